@@ -1,0 +1,57 @@
+"""Turns "the text contains one of its group's ids" into an equi-join.
+
+Testing every text against every id is quadratic in a large group. Instead each text offers
+the few of its substrings that could be an id, and these are looked up. No id is missed,
+whatever its form; only the number of substrings offered depends on it.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stowkeep.operators.joins import join_dimension
+
+UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+
+
+def with_id_candidates(
+    rows: DataFrame, result: str, text: str, ids: DataFrame, id_column: str, group: Sequence[str]
+) -> DataFrame:
+    """Add an array of distinct substrings of `text` that has all the group's ids found in it.
+
+    UUIDs, the usual ids, are found by their pattern. The other ids of a group, which must not
+    be empty, are summed up as the least and greatest one of each length, a summary that doesn't
+    grow with their number. Each substring of such a length and within its bounds is offered.
+    """
+    bounds = (
+        ids.where(~F.col(id_column).rlike(rf"\A{UUID}\z"))
+        .groupBy(*group, F.length(id_column).alias("length"))
+        .agg(F.min(id_column).alias("least"), F.max(id_column).alias("greatest"))
+        .withColumn("pattern", _window_pattern())
+        .groupBy(*group)
+        .agg(F.collect_list(F.struct("pattern", "least", "greatest")).alias("_bounds"))
+    )
+
+    def windows(bound: Column) -> Column:
+        found = F.regexp_extract_all(text, bound["pattern"], 1)
+        return F.filter(found, lambda window: window.between(bound["least"], bound["greatest"]))
+
+    # A lookahead finds overlapping matches too, as when an id runs into other hex digits.
+    uuids = F.regexp_extract_all(text, F.lit(f"(?=({UUID}))"), 1)
+    others = F.coalesce(F.flatten(F.transform("_bounds", windows)), F.array())
+    return (
+        join_dimension(rows, bounds, group, "left", spread=text)
+        .withColumn(result, F.array_union(uuids, others))
+        .drop("_bounds")
+    )
+
+
+def _window_pattern() -> Column:
+    """A pattern for all substrings of `length` that start with a character within the bounds."""
+    return F.format_string(
+        r"(?s)(?=([\x{%x}-\x{%x}&&[^\p{Cs}]].{%d}))",
+        F.ascii("least"),
+        F.ascii("greatest"),
+        F.col("length") - 1,
+    )
