@@ -1,0 +1,56 @@
+"""Leaves the log and the removal list of each move in its source and in its destination."""
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stowkeep.functions.measures import quotient
+from stowkeep.functions.paths import copy_log_name, removal_list_name, storage_path
+from stowkeep.operators.joins import join_dimension
+from stowkeep.plans.agenda import PAIR
+from stowkeep.sources.storage import Storage
+from stowkeep.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# A longer record goes on in files `<name>.2`, `<name>.3` and so on, each written by its own task.
+LINES_PER_VOLUME = 500_000
+VOLUME_SUFFIX = r"\.\d+\z"
+
+
+def record_paths() -> dict[str, Column]:
+    """The four places of an agenda entry's records; those of the list are null if it is unnamed."""
+    names = {
+        "log": copy_log_name(*PAIR),
+        "list": removal_list_name("workspace_namespace", "workspace_name"),
+    }
+    return {
+        f"{record}_at_{end}": storage_path(f"{end}_bucket", name)
+        for record, name in names.items()
+        for end in ("source", "destination")
+    }
+
+
+def write_records(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) -> None:
+    """Write each `line` to the file at its `url`, below the `header` if there is one.
+
+    Lines with the same `topic` share a volume and follow each other in the order of `time`.
+    """
+    volumes = lines.groupBy("url").agg((quotient(F.count("*") - 1, lines_per_volume) + 1).alias("n"))
+    volume_no = F.pmod(F.xxhash64("topic"), "n") + 1
+    file = F.when(volume_no == 1, F.col("url")).otherwise(F.concat_ws(".", "url", volume_no))
+    written = (
+        join_dimension(lines, volumes, "url", spread="topic")
+        .select(file.alias("url"), "header", "topic", "time", "line")
+        .groupBy("url", "header")
+        .applyInArrow(_write_volume, "n_lines bigint")
+    )
+    written.agg(F.sum("n_lines")).first()
+
+
+def _write_volume(key: tuple[pa.Scalar, ...], lines: pa.Table) -> pa.Table:
+    url, header = (value.as_py() for value in key)
+    ordered = lines.sort_by([("topic", "ascending"), ("time", "ascending")])["line"].to_pylist()
+    with Storage().create(url) as file:
+        file.write("".join(f"{line}\n" for line in [header, *ordered] if line is not None).encode())
+    return pa.table({"n_lines": [len(ordered)]})

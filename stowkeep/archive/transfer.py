@@ -1,0 +1,130 @@
+"""Carries out a copy plan on the executors and keeps a journal of every attempt.
+
+Plans name files `gs://bucket/name`. `store` is what stands for `gs://` when they are opened:
+the scheme itself, another one, or a shared folder with one subfolder per bucket.
+"""
+
+import base64
+import hashlib
+from collections.abc import Iterator
+from datetime import UTC, datetime
+from functools import partial
+from itertools import batched
+from uuid import uuid4
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from stowkeep.copylog.lines import ERROR, OK, is_ok
+from stowkeep.functions.paths import SCHEME
+from stowkeep.operators.partitions import spread_out
+from stowkeep.plans.copies import COPY
+from stowkeep.sinks import filesystem
+from stowkeep.sources.storage import Storage
+from stowkeep.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# A stop loses the record of at most this many copies per task; they are then made again.
+COPIES_PER_JOURNAL_FILE = 500
+_BLOCK_BYTES = 8 * 2**20
+
+_TIME = pa.timestamp("us", "UTC")
+_ATTEMPT = pa.schema(
+    [
+        ("log_name", pa.string()),
+        ("source", pa.string()),
+        ("destination", pa.string()),
+        ("started_at", _TIME),
+        ("ended_at", _TIME),
+        ("md5", pa.string()),
+        ("upload_id", pa.string()),
+        ("source_size", pa.int64()),
+        ("bytes_transferred", pa.int64()),
+        ("result", pa.string()),
+        ("description", pa.string()),
+        ("source_updated_at", _TIME),
+    ]
+)
+
+
+def in_store(path: Column | str, store: str) -> Column:
+    """Where the file with a `gs://` path really lies."""
+    prefix = store if store.endswith("/") else f"{store}/"
+    return F.concat(F.lit(prefix), F.substr(path, F.lit(len(SCHEME) + 1)))
+
+
+def read_journal(spark: SparkSession, journal: str) -> DataFrame:
+    """All attempts so far, with the fields of a copy log."""
+    folders = [journal] if filesystem.exists(spark, journal) else []
+    return spark.read.schema(from_arrow_schema(_ATTEMPT)).parquet(*folders)
+
+
+def outstanding(plan: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The planned copies without a success for the source at its present size and write time."""
+    version = F.struct(*COPY, "size_bytes", "updated_at").alias("version")
+    done = attempts.where(is_ok()).withColumnsRenamed(
+        {"source_size": "size_bytes", "source_updated_at": "updated_at"}
+    )
+    return plan.select("*", version).join(done.select(version), "version", "left_anti").drop("version")
+
+
+def copy_files(plan: DataFrame, store: str, journal: str) -> DataFrame:
+    """Make the plan's outstanding copies and return the whole journal.
+
+    A failed copy is journaled and doesn't stop the others. Making a copy twice does no harm,
+    so lost executors and restarts cost only time.
+    """
+    spark = plan.sparkSession
+    due = outstanding(plan, read_journal(spark, journal)).withColumns(
+        {"from_url": in_store("source", store), "to_url": in_store("destination", store)}
+    )
+    work = partial(_copy_batches, journal=filesystem.qualified(spark, journal))
+    spread_out(due, *COPY).mapInArrow(work, "n_attempts bigint").agg(F.sum("n_attempts")).first()
+    return read_journal(spark, journal)
+
+
+def _copy_batches(batches: Iterator[pa.RecordBatch], journal: str) -> Iterator[pa.RecordBatch]:
+    storage = Storage()
+    copies = (copy for batch in batches for copy in batch.to_pylist())
+    for some in batched(copies, COPIES_PER_JOURNAL_FILE):
+        attempts = pa.Table.from_pylist([_attempt(storage, copy) for copy in some], _ATTEMPT)
+        _append(storage, journal, attempts)
+        yield pa.record_batch({"n_attempts": [len(some)]})
+
+
+def _attempt(storage: Storage, copy: dict) -> dict:
+    started_at, digest, n_bytes = datetime.now(UTC), hashlib.md5(usedforsecurity=False), 0
+    try:
+        with storage.open(copy["from_url"]) as source, storage.create(copy["to_url"]) as target:
+            while block := source.read(_BLOCK_BYTES):
+                target.write(block)
+                digest.update(block)
+                n_bytes += len(block)
+        if copy["size_bytes"] not in (None, n_bytes):
+            raise OSError("the source has changed since it was listed")
+        outcome = {"result": OK, "md5": base64.b64encode(digest.digest()).decode()}
+    except OSError as error:
+        outcome = {"result": ERROR, "description": str(error)}
+    return outcome | {
+        "log_name": copy["log_name"],
+        "source": copy["source"],
+        "destination": copy["destination"],
+        "started_at": started_at,
+        "ended_at": datetime.now(UTC),
+        "source_size": copy["size_bytes"],
+        "bytes_transferred": n_bytes,
+        "source_updated_at": copy["updated_at"],
+    }
+
+
+def _append(storage: Storage, journal: str, attempts: pa.Table) -> None:
+    """Write under a name that readers skip and then rename, so that no half file is seen."""
+    name = f"{uuid4().hex}.parquet"
+    with storage.create(f"{journal}/_{name}") as draft:
+        pq.write_table(attempts, draft)
+    system, folder = storage.resolve(journal)
+    system.move(f"{folder}/_{name}", f"{folder}/{name}")
