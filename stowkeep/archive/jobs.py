@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowkeep.archive import audit, batch, candidates
-from stowkeep.cost.jobs import counted_holdings
+from stowkeep.cost.holdings import assess, priceable, with_file_counts
 from stowkeep.functions.paths import SCHEME
 from stowkeep.sinks.files import write_path_list
 from stowkeep.sinks.versions import new_version, output_root, publish_table
@@ -27,7 +27,9 @@ def archive_candidates(
     idle = candidates.idle_workspaces(
         tables.workspaces, tables.bucket_objects, tables.submissions, as_of, idle_days
     )
-    return candidates.rank_by_saving(idle, counted_holdings(tables), horizon_days)
+    priced = priceable(assess(tables.workspaces, tables.bucket_location, tables.bucket_usage))
+    holdings = with_file_counts(priced, tables.bucket_objects)
+    return candidates.rank_by_saving(idle, holdings, horizon_days)
 
 
 def archive_buckets(

@@ -71,7 +71,7 @@ def cost_workspace_info(
     tables = Tables(spark, data_dir, workspaces)
     with new_version(spark, output) as folder:
         write_table(unpriceable(_assessed(tables)), f"{folder}/quarantine")
-    return pages.information(counted_holdings(tables))
+    return pages.information(_counted(tables))
 
 
 def cost_break_even(
@@ -82,7 +82,7 @@ def cost_break_even(
     baseline_location: str = "us",
 ) -> DataFrame:
     """Find after how many idle days each option costs no more than standard storage."""
-    holdings = counted_holdings(Tables(spark, data_dir, workspaces))
+    holdings = _counted(Tables(spark, data_dir, workspaces))
     return choices.break_even(holdings, (baseline_location, "standard"))
 
 
@@ -104,12 +104,12 @@ def cost_operations(
     spark: SparkSession, data_dir: str, *, workspaces: Sequence[str] = ()
 ) -> DataFrame:
     """Show the per-file charges for copying a bucket into each class, with and without logs."""
-    return pages.operations(counted_holdings(Tables(spark, data_dir, workspaces)))
+    return pages.operations(_counted(Tables(spark, data_dir, workspaces)))
 
 
 def cost_fees(spark: SparkSession, data_dir: str, *, workspaces: Sequence[str] = ()) -> DataFrame:
     """Show the one-time charges for moving to each location and class and coming back."""
-    return pages.fees(counted_holdings(Tables(spark, data_dir, workspaces)))
+    return pages.fees(_counted(Tables(spark, data_dir, workspaces)))
 
 
 def cost_curve_monthly(
@@ -131,7 +131,7 @@ def cost_curve_daily(
     days: int = pages.CURVE_DAYS,
 ) -> DataFrame:
     """Show the cumulative cost day by day: plain, with the minimum duration, and with fees."""
-    return pages.daily_curves(counted_holdings(Tables(spark, data_dir, workspaces)), days)
+    return pages.daily_curves(_counted(Tables(spark, data_dir, workspaces)), days)
 
 
 def cleanup_then_archive(
@@ -148,8 +148,7 @@ def cleanup_then_archive(
     return choices.before_and_after_cleaning(flagged, homes, days)
 
 
-def counted_holdings(tables: Tables) -> DataFrame:
-    """The priceable workspaces with their file counts."""
+def _counted(tables: Tables) -> DataFrame:
     return with_file_counts(priceable(_assessed(tables)), tables.bucket_objects)
 
 

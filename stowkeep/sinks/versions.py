@@ -6,6 +6,7 @@ that stops halfway changes nothing, and a mistyped output path can't destroy dat
 has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from stowkeep.sinks.scratch import scratch_path
 COMPLETE_MARK = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v(\d{9})-[0-9a-f]{8}")
 
+logger = logging.getLogger(__name__)
+
 
 def output_root(spark: SparkSession, output: str | None) -> str:
     """The given output folder, or scratch space for callers who only want the returned rows."""
@@ -40,6 +43,7 @@ def new_version(
     folder = f"{root}/v{number:09d}-{uuid4().hex[:8]}"
     yield folder
     filesystem.touch(spark, f"{folder}/{COMPLETE_MARK}")
+    logger.info("wrote %s", folder)
 
 
 def publish_table(rows: DataFrame, output: str | None, name: str) -> DataFrame:
