@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowkeep.sinks import filesystem
 from stowkeep.sources.schemas import SCHEMAS, WORKSPACE
 
 
@@ -42,6 +43,8 @@ class Tables:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, whether it is one file or a growing folder."""
+        if not filesystem.exists(self.spark, f"{self._data_dir}/{table}.parquet"):
+            raise FileNotFoundError(f"{self._data_dir} has no table {table}")
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
