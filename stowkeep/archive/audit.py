@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from stowkeep.archive.records import record_paths
 from stowkeep.copylog.lines import distinct_lines, is_ok
 from stowkeep.fleet.tags import has_tag
 from stowkeep.functions.paths import (
@@ -16,7 +15,7 @@ from stowkeep.functions.paths import (
 from stowkeep.functions.times import utc_date
 from stowkeep.inventory.objects import distinct_objects, in_buckets
 from stowkeep.operators.joins import join_large
-from stowkeep.plans.agenda import ENTRY, PAIR, bucket_pairs, cleaned
+from stowkeep.plans.agenda import ENTRY, PAIR, bucket_pairs, cleaned, record_paths
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sinks.stored_table import StoredTable
 from stowkeep.sources.schemas import SCHEMAS, WORKSPACE
@@ -25,15 +24,16 @@ ARCHIVED_TAG = "archived"
 
 
 def reconcile(agenda: DataFrame, copy_log: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per agenda entry: what its log shows, what is left at the source, and where its records are."""
-    entries = cleaned(agenda).dropna(subset=PAIR).distinct().withColumn("log_name", copy_log_name(*PAIR))
+    """Per entry: what its log shows, what is left at the source, and where its records are."""
+    moves = cleaned(agenda).dropna(subset=PAIR).distinct()
+    entries = moves.withColumn("log_name", copy_log_name(*PAIR))
     logged = (
         distinct_lines(copy_log, "result")
         .groupBy("log_name")
         .agg(F.count("*").alias("n_attempted"), F.count_if(is_ok()).alias("n_ok"))
     )
     sources = entries.select(F.col("source_bucket").alias("bucket")).distinct()
-    left = materialize(distinct_objects(in_buckets(listing, sources)).toDF("source", "source_bucket"))
+    left = distinct_objects(in_buckets(listing, sources)).toDF("source", "source_bucket")
     n_left = left.groupBy("source_bucket").agg(F.count("*").alias("n_left"))
     copied = copy_log.where(is_ok()).select("log_name", "source").distinct()
     not_removed = (
@@ -61,8 +61,9 @@ def completed_moves(agenda: DataFrame, copy_log: DataFrame) -> DataFrame:
         copy_log.groupBy("log_name", "source")
         .agg(F.bool_or(is_ok()).alias("copied"), F.max("ended_at").alias("ended_at"))
         .groupBy("log_name")
-        .agg(F.bool_and("copied").alias("complete"), utc_date(F.max("ended_at")).alias("archived_on"))
+        .agg(F.bool_and("copied").alias("complete"), F.max("ended_at").alias("ended_at"))
         .where("complete")
+        .withColumn("archived_on", utc_date("ended_at"))
     )
     move = F.struct(storage_path("destination_bucket").alias("archived_to"), "archived_on")
     return (

@@ -5,16 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowkeep.archive.records import VOLUME_SUFFIX, record_paths, write_records
-from stowkeep.archive.transfer import copy_files, in_store, outstanding
 from stowkeep.copylog.lines import is_ok
-from stowkeep.functions.paths import copy_log_name, storage_path
+from stowkeep.functions.paths import copy_log_name, storage_path, without_volume_number
 from stowkeep.operators.joins import join_dimension
-from stowkeep.plans.agenda import PAIR, cleaned, is_incomplete
+from stowkeep.plans.agenda import PAIR, cleaned, is_incomplete, record_paths
 from stowkeep.plans.copies import nested_plan
 from stowkeep.sinks.scratch import materialize
-from stowkeep.sources.copy_logs import LOG_HEADER, log_record
 from stowkeep.sources.folders import list_files
+from stowkeep.transfers.copying import copy_files, in_store, outstanding
+from stowkeep.transfers.records import log_lines, write_records
 
 
 @dataclass(frozen=True)
@@ -36,58 +35,44 @@ def archive(agenda: DataFrame, store: str, journal: str) -> Outcome:
     _refuse_harmful(entries)
     pairs = entries.select(*PAIR).distinct()
     plan = materialize(nested_plan(pairs, _source_listing(entries, store), "updated_at"))
-    attempts = materialize(copy_files(plan, store, journal))
+    attempts = copy_files(plan, store, journal)
 
     unfinished = outstanding(plan, attempts).select("source")
-    copied = materialize(
-        attempts.where(is_ok()).select("log_name", "source").distinct().join(unfinished, "source", "left_anti")
-    )
-    write_records(_record_lines(entries, attempts, copied, store))
-    removable = copied.join(plan, "source", "left_semi").select(F.col("source").alias("path")).distinct()
-    return Outcome(attempts, removable.withColumn("url", in_store("path", store)))
+    successes = attempts.where(is_ok()).select("log_name", "source").distinct()
+    copied = materialize(successes.join(unfinished, "source", "left_anti"))
+    logs = _at_both_ends(log_lines(attempts), "log", entries, store)
+    lists = _at_both_ends(copied.withColumn("line", F.col("source")), "list", entries, store)
+    write_records(logs.unionByName(lists.distinct(), allowMissingColumns=True))
+
+    present = copied.join(plan, "source", "left_semi").select(F.col("source").alias("path"))
+    return Outcome(attempts, present.distinct().withColumn("url", in_store("path", store)))
 
 
 def _refuse_harmful(entries: DataFrame) -> None:
     """A source must be a whole bucket that nothing is being copied into."""
     target = F.substring_index("destination_bucket", "/", 1).alias("source_bucket")
-    receiving = entries.join(entries.select(target), "source_bucket", "left_semi")
-    malformed = entries.where(is_incomplete() | F.col("source_bucket").contains("/"))
+    receiving = entries.join(entries.select(target).distinct(), "source_bucket", "left_semi")
+    malformed = entries.where(is_incomplete() | F.col("source_bucket").rlike(r"/|\A\.+\z"))
     if entry := malformed.unionByName(receiving).first():
         raise ValueError(f"can't archive {entry.source_bucket!r} to {entry.destination_bucket!r}")
 
 
 def _source_listing(entries: DataFrame, store: str) -> DataFrame:
     """The files in the source buckets, without the records that an earlier run left there."""
-    roots = entries.select(
-        F.col("source_bucket").alias("bucket"),
-        in_store(storage_path("source_bucket"), store).alias("root"),
-    ).distinct()
+    roots = entries.select(in_store(storage_path("source_bucket"), store).alias("root"))
     files = (
-        join_dimension(list_files(roots), roots, "root", spread="relative_path")
+        list_files(roots)
+        .withColumn("bucket", F.substring_index("root", "/", -1))
         .withColumn("path", storage_path("bucket", "relative_path"))
-        .withColumn("record", F.regexp_replace("path", VOLUME_SUFFIX, ""))
+        .withColumn("record", without_volume_number("path"))
     )
     records = entries.select(F.explode(F.array(*record_paths().values())).alias("record"))
     return join_dimension(files, records, "record", "left_anti", spread="path")
 
 
-def _record_lines(
-    entries: DataFrame, attempts: DataFrame, copied: DataFrame, store: str
-) -> DataFrame:
+def _at_both_ends(lines: DataFrame, record: str, entries: DataFrame, store: str) -> DataFrame:
+    """Give the lines of each log the `url` of its `log` or `list` at the source and destination."""
     paths = record_paths()
-
-    def at_both_ends(lines: DataFrame, record: str) -> DataFrame:
-        ends = (in_store(paths[f"{record}_at_{end}"], store) for end in ("source", "destination"))
-        places = entries.select("log_name", F.explode(F.array(*ends)).alias("url")).distinct()
-        placed = join_dimension(lines, places, "log_name", spread="source")
-        return placed.withColumnRenamed("source", "topic").drop("log_name")
-
-    logs = attempts.select(
-        "log_name",
-        "source",
-        F.lit(LOG_HEADER).alias("header"),
-        F.col("started_at").alias("time"),
-        log_record().alias("line"),
-    )
-    lists = at_both_ends(copied.withColumn("line", F.col("source")), "list").distinct()
-    return at_both_ends(logs, "log").unionByName(lists, allowMissingColumns=True)
+    ends = (in_store(paths[f"{record}_at_{end}"], store) for end in ("source", "destination"))
+    places = entries.select("log_name", F.explode(F.array(*ends)).alias("url")).distinct()
+    return join_dimension(lines, places, "log_name", spread="source").drop("log_name")

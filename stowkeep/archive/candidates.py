@@ -17,11 +17,12 @@ def idle_workspaces(
     """The accessible, not yet archived workspaces with no write or submission for `idle_days`."""
     written = listing.groupBy("bucket").agg(F.max("updated_at").alias("written_at"))
     submitted = submissions.groupBy(*WORKSPACE).agg(F.max("submitted_at").alias("submitted_at"))
+    last_active = F.greatest("written_at", "submitted_at").alias("last_active_at")
     return (
         workspaces.where(is_accessible() & ~has_tag(ARCHIVED_TAG))
         .join(written, "bucket", "left")
         .join(submitted, WORKSPACE, "left")
-        .select(*WORKSPACE, "bucket", F.greatest("written_at", "submitted_at").alias("last_active_at"))
+        .select(*WORKSPACE, "bucket", last_active)
         .where(age_micros("last_active_at", as_of) >= idle_days * DAY)
     )
 
@@ -30,7 +31,8 @@ def rank_by_saving(idle: DataFrame, holdings: DataFrame, horizon_days: int) -> D
     """The idle workspaces for which the cheapest option beats staying, greatest saving first."""
     savings = (
         idle.join(recommendations(holdings, [horizon_days]), WORKSPACE)
-        .select(*idle.columns, "location", "storage_class", (-F.col("cost_difference")).alias("saving"))
+        .withColumn("saving", -F.col("cost_difference"))
+        .select(*idle.columns, "location", "storage_class", "saving")
         .where(F.col("saving") > 0)
     )
     return with_rank(savings, "saving_rank", "saving")

@@ -44,7 +44,7 @@ def archive_buckets(
     outcome = batch.archive(read_agenda(spark, agenda_file), store, f"{output}/journal")
     with new_version(spark, f"{output}/removable") as folder:
         write_path_list(outcome.removable.select(F.col("url").alias("path")), f"{folder}/paths")
-    return outcome.attempts
+    return outcome.attempts.drop("source_updated_at")
 
 
 def archive_batch_reconcile(
@@ -56,7 +56,8 @@ def archive_batch_reconcile(
     """
     tables = Tables(spark, data_dir)
     agenda = chosen_agenda(tables, agenda_file)
-    return publish_table(audit.reconcile(agenda, tables.copy_log, tables.bucket_objects), output, "audit")
+    findings = audit.reconcile(agenda, tables.copy_log, tables.bucket_objects)
+    return publish_table(findings, output, "audit")
 
 
 def archive_mark_workspaces(

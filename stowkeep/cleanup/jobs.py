@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from stowkeep.cleanup import outputs, reports, safety
 from stowkeep.cleanup.rules import NOMINATED, OBJECT, Rules, annotated_rows, flag_objects
+from stowkeep.cleanup.submissions import ids_by_bucket
 from stowkeep.fleet.usage import with_location
-from stowkeep.functions.paths import bucket_of
+from stowkeep.inventory.listings import read_listing
 from stowkeep.inventory.objects import distinct_objects, in_buckets, with_owner
-from stowkeep.model.paths import mentioned_paths, path_occurrences
+from stowkeep.model.paths import mentioned_paths, own_paths, path_occurrences
+from stowkeep.session import side_by_side
 from stowkeep.sinks.files import write_delimited, write_path_list, write_table
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sinks.versions import new_version
 from stowkeep.sources.schemas import WORKSPACE
 from stowkeep.sources.tables import Tables
-from stowkeep.sources.text_files import read_attribute_table, read_path_list
+from stowkeep.sources.text_files import read_attribute_table
 
 
 def cleanup_annotate(
@@ -37,10 +39,9 @@ def cleanup_annotate(
     Writes the tab-separated `annotated` table and the headerless `removal_list`.
     """
     tables = Tables(spark, data_dir, workspaces)
-    flagged = materialize(_flagged(tables, Rules(keep, submissions_only), all_flags=True))
+    flagged = _flagged(tables, Rules(keep, submissions_only), all_flags=True)
     with new_version(spark, output) as folder:
-        _write_verdicts(flagged, folder)
-    return annotated_rows(flagged)
+        return annotated_rows(_write_verdicts(flagged, tables.workspaces, folder))
 
 
 def cleanup_annotate_files(
@@ -57,11 +58,10 @@ def cleanup_annotate_files(
 
     Writes and returns the same as `cleanup_annotate`.
     """
-    rules = Rules(keep, submissions_only)
-    flagged = _flagged_files(Tables(spark, data_dir), attributes_file, listing_file, rules)
+    tables = Tables(spark, data_dir)
+    flagged = _flagged_files(tables, attributes_file, listing_file, Rules(keep, submissions_only))
     with new_version(spark, output) as folder:
-        _write_verdicts(flagged, folder)
-    return annotated_rows(flagged)
+        return annotated_rows(_write_verdicts(flagged, tables.workspaces, folder))
 
 
 def cleanup_submission_outputs(
@@ -78,17 +78,18 @@ def cleanup_submission_outputs(
     whoever checks `annotated` and `removal_list` sees exactly what they are based on.
     """
     tables = Tables(spark, data_dir, workspaces)
+    occurrences = path_occurrences(tables.workspaces, tables.entities)
     listing = in_buckets(tables.bucket_objects, tables.workspaces)
-    objects = materialize(distinct_objects(listing, "size_bytes").drop("bucket"))
+    rules = Rules(keep, submissions_only=True)
     with new_version(spark, output) as folder:
         attributes_file, listing_file = f"{folder}/attributes", f"{folder}/listing"
-        write_delimited(path_occurrences(tables.workspaces, tables.entities), attributes_file)
-        write_path_list(objects, listing_file)
-        rules = Rules(keep, submissions_only=True)
+        with side_by_side(spark) as start:
+            start(write_delimited, occurrences, attributes_file)
+            objects = materialize(distinct_objects(listing, "size_bytes").drop("bucket"))
+            write_path_list(objects, listing_file)
         flagged = _flagged_files(tables, attributes_file, listing_file, rules)
-        _write_verdicts(flagged, folder)
-    nominated = flagged.where(NOMINATED).select(*OBJECT)
-    return nominated.join(objects, "path").select(*OBJECT, "size_bytes")
+        nominated = _write_verdicts(flagged, tables.workspaces, folder).where(NOMINATED)
+    return nominated.select(*OBJECT).join(objects, "path").select(*OBJECT, "size_bytes")
 
 
 def cleanup_guarded_list(
@@ -105,18 +106,18 @@ def cleanup_guarded_list(
     `held_back`.
     """
     tables = Tables(spark, data_dir)
-    mentions = mentioned_paths(tables.workspaces, tables.entities)
+    flagged = flag_objects(
+        tables.bucket_objects,
+        mentioned_paths(tables.workspaces, tables.entities),
+        Rules(keep, submissions_only),
+        ids_by_bucket(tables.submissions, tables.workspaces) if submissions_only else None,
+    )
+    held_back = safety.held_back_workspaces(tables.submissions, tables.entities)
     with new_version(spark, output) as folder:
-        held_back = safety.held_back_workspaces(tables.submissions, tables.entities)
         held_back = write_table(held_back, f"{folder}/held_back")
         free = tables.workspaces.join(held_back, WORKSPACE, "left_anti")
-        flagged = flag_objects(
-            with_owner(tables.bucket_objects, free),
-            safety.mentions_by_owner(mentions, free),
-            tables.submissions if submissions_only else None,
-            Rules(keep, submissions_only),
-        )
-        nominated = materialize(flagged.where(NOMINATED).select(*OBJECT, "size_bytes"))
+        nominated = with_owner(flagged.where(NOMINATED), free)
+        nominated = materialize(nominated.select(*OBJECT, "size_bytes"))
         write_path_list(nominated, f"{folder}/removal_list")
     return nominated
 
@@ -131,7 +132,8 @@ def cleanup_summary(
 ) -> DataFrame:
     """Report per workspace how many files each cleaning rule catches, also as percentages."""
     tables = Tables(spark, data_dir, workspaces)
-    return reports.flag_summary(_flagged(tables, Rules(keep, submissions_only), all_flags=True))
+    flagged = _flagged(tables, Rules(keep, submissions_only), all_flags=True)
+    return reports.flag_summary(flagged, tables.workspaces)
 
 
 def cleanup_savings(
@@ -147,7 +149,8 @@ def cleanup_by_file_type(
     spark: SparkSession, data_dir: str, *, keep: Sequence[str] = (), submissions_only: bool = False
 ) -> DataFrame:
     """Show which file types hold the bytes that cleaning would delete, to choose what to keep."""
-    return reports.by_file_type(_flagged(Tables(spark, data_dir), Rules(keep, submissions_only)))
+    tables = Tables(spark, data_dir)
+    return reports.by_file_type(_flagged(tables, Rules(keep, submissions_only)), tables.workspaces)
 
 
 def cleanup_review_sample(
@@ -160,8 +163,9 @@ def cleanup_review_sample(
     submissions_only: bool = False,
 ) -> DataFrame:
     """Draw a repeatable random sample of each workspace's nominated files to check by hand."""
-    flagged = _flagged(Tables(spark, data_dir), Rules(keep, submissions_only))
-    return reports.review_sample(flagged, size, seed)
+    tables = Tables(spark, data_dir)
+    flagged = _flagged(tables, Rules(keep, submissions_only))
+    return reports.review_sample(flagged, tables.workspaces, size, seed)
 
 
 def cleanup_shared_conflicts(
@@ -169,10 +173,8 @@ def cleanup_shared_conflicts(
 ) -> DataFrame:
     """Find files that cleaning would delete although another workspace still uses them."""
     tables = Tables(spark, data_dir)
-    occurrences = materialize(path_occurrences(tables.workspaces, tables.entities).select(*OBJECT))
-    contents = with_owner(tables.bucket_objects, tables.workspaces)
-    flagged = flag_objects(contents, occurrences, rules=Rules(keep))
-    return safety.shared_conflicts(flagged, occurrences, tables.workspaces)
+    used = path_occurrences(tables.workspaces, tables.entities)
+    return safety.shared_conflicts(used, tables.workspaces, tables.bucket_objects, Rules(keep))
 
 
 def removal_list_review(
@@ -187,7 +189,7 @@ def removal_list_review(
 def submission_output_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute stored files and bytes to the workflow submissions that wrote them."""
     tables = Tables(spark, data_dir)
-    return outputs.output_sizes(_flagged(tables, Rules()), tables.submissions)
+    return outputs.output_sizes(_flagged(tables, Rules()), tables.workspaces, tables.submissions)
 
 
 def orphan_submission_folders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,25 +199,28 @@ def orphan_submission_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flagged(tables: Tables, rules: Rules, all_flags: bool = False) -> DataFrame:
-    return flag_objects(
-        with_owner(tables.bucket_objects, tables.workspaces),
-        mentioned_paths(tables.workspaces, tables.entities),
-        tables.submissions if all_flags or rules.submissions_only else None,
-        rules,
-    )
+    in_use = own_paths(mentioned_paths(tables.workspaces, tables.entities), tables.workspaces)
+    needs_ids = all_flags or rules.submissions_only
+    ids = ids_by_bucket(tables.submissions, tables.workspaces) if needs_ids else None
+    return flag_objects(tables.bucket_objects, in_use, rules, ids)
 
 
 def _flagged_files(
     tables: Tables, attributes_file: str, listing_file: str, rules: Rules
 ) -> DataFrame:
-    listing = read_path_list(tables.spark, listing_file).withColumns(
-        {"bucket": bucket_of("path"), "size_bytes": F.lit(None).cast("bigint")}
+    unknown_size = F.lit(None).cast("bigint")
+    return flag_objects(
+        read_listing(tables.spark, listing_file).withColumn("size_bytes", unknown_size),
+        own_paths(read_attribute_table(tables.spark, attributes_file), tables.workspaces),
+        rules,
+        ids_by_bucket(tables.submissions, tables.workspaces),
     )
-    mentions = read_attribute_table(tables.spark, attributes_file)
-    contents = with_owner(listing, tables.workspaces)
-    return materialize(flag_objects(contents, mentions, tables.submissions, rules))
 
 
-def _write_verdicts(flagged: DataFrame, folder: str) -> None:
-    write_delimited(annotated_rows(flagged), f"{folder}/annotated")
-    write_path_list(flagged.where(NOMINATED), f"{folder}/removal_list")
+def _write_verdicts(flagged: DataFrame, workspaces: DataFrame, folder: str) -> DataFrame:
+    """Write the two outputs of cleaning, and return the flagged objects of the workspaces."""
+    owned = materialize(with_owner(flagged, workspaces).drop("bucket", "size_bytes"))
+    with side_by_side(flagged.sparkSession) as start:
+        start(write_path_list, owned.where(NOMINATED), f"{folder}/removal_list")
+        start(write_delimited, annotated_rows(owned), f"{folder}/annotated")
+    return owned

@@ -3,35 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowkeep.cleanup.rules import with_submission_candidates
+from stowkeep.cleanup.submissions import SUBMISSION_ID, ids_by_bucket, with_candidates
 from stowkeep.functions.measures import object_totals, total
+from stowkeep.functions.paths import path_part, storage_path
 from stowkeep.inventory.objects import distinct_objects, with_owner
 from stowkeep.sources.schemas import WORKSPACE
 
-_OUTPUT_FOLDER = r"\Ags://[^/]*/submissions/([^/]+)/"
+# Outputs lie in `gs://bucket/submissions/<submission id>/`, the fifth part of their paths.
+_OUTPUTS_FOLDER = "submissions"
+_ID_PART = 5
 
 
-def output_sizes(flagged: DataFrame, submissions: DataFrame) -> DataFrame:
+def output_sizes(flagged: DataFrame, workspaces: DataFrame, submissions: DataFrame) -> DataFrame:
     """Each submission with the totals of its workspace's objects whose path contains its id.
 
     Objects are summed per candidate id first, so a huge submission joins as a single row.
     """
-    key = ["submission_id", *WORKSPACE]
+    referenced = total("size_bytes", F.col("in_attributes")).alias("referenced_bytes")
     totals = (
-        with_submission_candidates(flagged, submissions)
-        .withColumn("submission_id", F.explode_outer("candidates"))
-        .groupBy(*key)
-        .agg(*object_totals(), total("size_bytes", F.col("in_attributes")).alias("referenced_bytes"))
+        with_candidates(flagged, ids_by_bucket(submissions, workspaces))
+        .withColumn("submission_id", F.explode(F.array_distinct("candidates")))
+        .groupBy(*SUBMISSION_ID)
+        .agg(*object_totals(), referenced)
     )
-    return submissions.select(*key, "status").distinct().join(totals, key, "left").fillna(0)
+    owned = with_owner(totals, workspaces, spread="submission_id").drop("bucket")
+    key = ["submission_id", *WORKSPACE]
+    return submissions.select(*key, "status").distinct().join(owned, key, "left").fillna(0)
 
 
 def orphan_folders(listing: DataFrame, workspaces: DataFrame, submissions: DataFrame) -> DataFrame:
     """The folders under `submissions/` that are named after no submission of their workspace."""
-    outputs = listing.where(F.col("path").rlike(_OUTPUT_FOLDER))
+    folder_id = path_part("path", _ID_PART)
+    folder = storage_path("bucket", F.lit(_OUTPUTS_FOLDER), folder_id, F.lit(""))
+    outputs = listing.where(F.startswith("path", folder) & (folder_id != ""))
     folders = (
         distinct_objects(outputs, "size_bytes", "updated_at")
-        .groupBy("bucket", F.split_part("path", F.lit("/"), F.lit(5)).alias("folder_id"))
+        .groupBy("bucket", folder_id.alias("folder_id"))
         .agg(*object_totals(), F.max("updated_at").alias("last_updated_at"))
     )
     known = submissions.select(*WORKSPACE, F.col("submission_id").alias("folder_id")).distinct()

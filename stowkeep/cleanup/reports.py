@@ -1,30 +1,35 @@
-"""Reports over flagged objects: what each rule catches and what cleaning would save."""
+"""Reports over flagged objects: what each rule catches and what cleaning would save.
 
-from pyspark.sql import DataFrame
+Objects are summed per bucket before their owners are looked up, so the join is small.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowkeep.cleanup.rules import FLAGS, NOMINATED, OBJECT
 from stowkeep.fleet.usage import monthly_cost
 from stowkeep.functions.measures import object_totals, percent, total
 from stowkeep.functions.paths import file_type
+from stowkeep.inventory.objects import per_workspace, with_owner
 from stowkeep.operators.ordering import top_per_group, with_rank
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.schemas import WORKSPACE
 
 
-def flag_counts(flagged: DataFrame) -> DataFrame:
-    """Per workspace, the number of listing rows as `n_files` and how many have each flag."""
-    return flagged.groupBy(*WORKSPACE).agg(
+def flag_counts(flagged: DataFrame, *keys: str) -> DataFrame:
+    """Per group, the number of listing rows as `n_files` and how many of them have each flag."""
+    return flagged.groupBy(*keys).agg(
         total("n_listed").alias("n_files"),
         *(total("n_listed", F.col(flag)).alias(flag) for flag in FLAGS),
     )
 
 
-def flag_summary(flagged: DataFrame) -> DataFrame:
+def flag_summary(flagged: DataFrame, workspaces: DataFrame) -> DataFrame:
     """One row per workspace and flag, with counts and the percentage that has the flag."""
     n_files, n_true = F.col("n_files"), F.col("n_true")
     return (
-        flag_counts(flagged)
+        flag_counts(flagged, "bucket")
+        .join(workspaces, "bucket")
         .unpivot([*WORKSPACE, "n_files"], list(FLAGS), "flag", "n_true")
         .select(
             *WORKSPACE,
@@ -39,37 +44,39 @@ def flag_summary(flagged: DataFrame) -> DataFrame:
 
 def savings(flagged: DataFrame, located_workspaces: DataFrame) -> DataFrame:
     """Rank the workspaces, which carry their `location_type`, by the monthly saving."""
-    totals = _totals(flagged, *WORKSPACE).drop("n_objects")
-    priced = (
-        located_workspaces.join(totals, WORKSPACE, "left")
-        .fillna(0)
-        .select(*totals.columns, monthly_cost("nominated_bytes").alias("monthly_saving"))
+    priced = per_workspace(flagged, located_workspaces, *_totals()).select(
+        *WORKSPACE,
+        "total_bytes",
+        "n_nominated",
+        "nominated_bytes",
+        monthly_cost("nominated_bytes").alias("monthly_saving"),
     )
     return with_rank(priced, "saving_rank", "monthly_saving")
 
 
-def by_file_type(flagged: DataFrame) -> DataFrame:
+def by_file_type(flagged: DataFrame, workspaces: DataFrame) -> DataFrame:
     """All and nominated objects per namespace and file type."""
-    totals = _totals(flagged.withColumn("file_type", file_type("path")), *WORKSPACE, "file_type")
-    measures = ["n_objects", "total_bytes", "n_nominated", "nominated_bytes"]
-    return totals.groupBy("namespace", "file_type").agg(
-        *(F.sum(measure).alias(measure) for measure in measures),
-        F.count_if(F.col("n_nominated") > 0).alias("n_workspaces"),
+    totals = flagged.groupBy("bucket", file_type("path").alias("file_type")).agg(*_totals())
+    sums = [F.sum(measure).alias(measure) for measure in totals.columns[2:]]
+    return (
+        with_owner(totals, workspaces, spread="file_type")
+        .groupBy("namespace", "file_type")
+        .agg(*sums, F.count_if(F.col("n_nominated") > 0).alias("n_workspaces"))
     )
 
 
-def review_sample(flagged: DataFrame, size: int, seed: int) -> DataFrame:
+def review_sample(flagged: DataFrame, workspaces: DataFrame, size: int, seed: int) -> DataFrame:
     """A uniform sample of each workspace's nominated objects: those with the least hashes."""
-    nominated = materialize(flagged.where(NOMINATED).select(*OBJECT, "size_bytes"))
+    nominated = materialize(flagged.where(NOMINATED).select("bucket", "path", "size_bytes"))
     lot = F.xxhash64(F.lit(seed), "path")
-    drawn = top_per_group(nominated, "draw", size, group=WORKSPACE, order=[lot, "path"])
-    counts = nominated.groupBy(*WORKSPACE).agg(F.count("*").alias("n_nominated"))
-    return drawn.drop("draw").join(counts, WORKSPACE)
+    drawn = top_per_group(nominated, "draw", size, group=["bucket"], order=[lot, "path"])
+    counted = per_workspace(nominated, workspaces, F.count("*").alias("n_nominated"))
+    return drawn.join(counted, "bucket").select(*OBJECT, "size_bytes", "n_nominated")
 
 
-def _totals(flagged: DataFrame, *keys: str) -> DataFrame:
-    return flagged.groupBy(*keys).agg(
+def _totals() -> list[Column]:
+    return [
         *object_totals(),
         F.count_if(NOMINATED).alias("n_nominated"),
         total("size_bytes", F.col(NOMINATED)).alias("nominated_bytes"),
-    )
+    ]

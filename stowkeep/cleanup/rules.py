@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowkeep.functions.paths import has_file_type, is_log
-from stowkeep.operators.joins import join_dimension
-from stowkeep.operators.multisets import repeat_rows, with_membership
-from stowkeep.operators.substrings import with_id_candidates
+from stowkeep.cleanup.submissions import with_submission_flag
+from stowkeep.functions.paths import bucket_of, has_file_type, is_log
+from stowkeep.operators.multisets import repeat_rows
 from stowkeep.sources.schemas import WORKSPACE
 
 # Notebooks are always kept.
@@ -27,65 +26,54 @@ class Rules:
     keep: Sequence[str] = ()
     submissions_only: bool = False
 
+    def keeps_type(self, path: str) -> Column:
+        return has_file_type(path, [*DEFAULT_KEEP_TYPES, *self.keep])
+
 
 def flag_objects(
-    contents: DataFrame,
-    mentions: DataFrame,
-    submissions: DataFrame | None = None,
-    rules: Rules = Rules(),
+    listing: DataFrame, in_use: DataFrame, rules: Rules, submission_ids: DataFrame | None = None
 ) -> DataFrame:
-    """One row per object with the boolean `FLAGS`, and in `n_listed` how often it is listed.
+    """One row per object: `path`, `bucket`, `size_bytes`, `n_listed` and the boolean `FLAGS`.
 
-    `contents` has the workspace, `path` and `size_bytes` of listing rows. An object is kept if
-    its own workspace mentions it, if it is a log, or if it has a keep type. `from_submission`
-    costs a join and is left out without `submissions`.
+    An object is kept if its path is among those `in_use`, if it is a log, or if it has a keep
+    type. `from_submission` costs a join and is left out without `submission_ids`.
 
-    Rows are shuffled by workspace and path together, so a large bucket spreads over all tasks.
+    Listing rows and paths in use meet in one aggregation by path. So the inventory is shuffled
+    once and never sorted, and a large bucket spreads over all tasks.
     """
-    if submissions is not None:
-        objects = _objects_with_submission_flag(contents, submissions)
+    rows = listing.select("bucket", "path", "size_bytes")
+    marks = ["in_attributes"]
+    if submission_ids is not None:
+        rows = with_submission_flag(rows, submission_ids)
+        marks.append("from_submission")
     elif rules.submissions_only:
-        raise ValueError("cleaning only submission outputs needs the submissions")
+        raise ValueError("cleaning only submission outputs needs the submission ids")
     else:
-        objects = contents.groupBy(*OBJECT).agg(
-            F.max("size_bytes").alias("size_bytes"), F.count("*").alias("n_listed")
-        )
-    flagged = with_membership(objects, "in_attributes", mentions, OBJECT).withColumns(
-        {
-            "is_log": is_log("path"),
-            "file_type_in_keep_list": has_file_type("path", [*DEFAULT_KEEP_TYPES, *rules.keep]),
-        }
-    )
+        rows = rows.withColumn("n_listed", F.lit(1))
+
+    mentions = in_use.select("path", F.lit(True).alias("in_attributes"))
     dead = ~(F.col("in_attributes") | F.col("is_log") | F.col("file_type_in_keep_list"))
-    return flagged.withColumn(
-        NOMINATED, dead & F.col("from_submission") if rules.submissions_only else dead
+    return (
+        rows.unionByName(mentions, allowMissingColumns=True)
+        .groupBy("path")
+        .agg(
+            F.max("size_bytes").alias("size_bytes"),
+            F.sum("n_listed").alias("n_listed"),
+            *((F.count(mark) > 0).alias(mark) for mark in marks),
+        )
+        .where(F.col("n_listed") > 0)
+        .withColumns(
+            {
+                "bucket": bucket_of("path"),
+                "is_log": is_log("path"),
+                "file_type_in_keep_list": rules.keeps_type("path"),
+            }
+        )
+        .withColumn(NOMINATED, dead & F.col("from_submission") if rules.submissions_only else dead)
     )
 
 
 def annotated_rows(flagged: DataFrame) -> DataFrame:
-    """Stored flagged objects as the annotated listing: one row per listing row, flags 0 or 1."""
+    """Stored flagged objects with their owners as one row per listing row, the flags 0 or 1."""
     as_numbers = [F.col(flag).cast("int") for flag in FLAGS]
     return repeat_rows(flagged.select(*OBJECT, *as_numbers, "n_listed"), "n_listed")
-
-
-def with_submission_candidates(rows: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Add `candidates`: pieces of `path`, among them all its workspace's submission ids in it."""
-    return with_id_candidates(rows, "candidates", "path", submissions, "submission_id", WORKSPACE)
-
-
-def _objects_with_submission_flag(contents: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Look up the candidates of each row. One aggregation then folds them and the repeats."""
-    key = [*WORKSPACE, "submission_id"]
-    known = submissions.select(*key).distinct().withColumn("is_known", F.lit(True))
-    probes = with_submission_candidates(contents, submissions).select(
-        *OBJECT, "size_bytes", F.posexplode_outer("candidates").alias("position", "submission_id")
-    )
-    return (
-        join_dimension(probes, known, key, "left", spread="path")
-        .groupBy(*OBJECT)
-        .agg(
-            F.max("size_bytes").alias("size_bytes"),
-            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_listed"),
-            (F.count("is_known") > 0).alias("from_submission"),
-        )
-    )

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowkeep.cleanup.rules import NOMINATED, OBJECT
+from stowkeep.cleanup.rules import OBJECT, Rules
 from stowkeep.functions.measures import total
-from stowkeep.inventory.objects import object_sizes
+from stowkeep.functions.paths import is_log
+from stowkeep.inventory.objects import stored_sizes
 from stowkeep.model.sharing import OWNER, is_own_bucket, with_path_owner
 from stowkeep.model.values import value_errors
-from stowkeep.operators.joins import join_large
-from stowkeep.operators.multisets import with_membership
+from stowkeep.operators.joins import look_up
 from stowkeep.sources.schemas import WORKSPACE
 
 # The states of a submission that will write no more files.
@@ -30,35 +30,36 @@ def held_back_workspaces(submissions: DataFrame, entities: DataFrame) -> DataFra
     )
 
 
-def mentions_by_owner(mentions: DataFrame, workspaces: DataFrame) -> DataFrame:
-    """Credit every mention to the workspace that stores the file, so that any use keeps it."""
-    paths = mentions.select("path").distinct()
-    return with_path_owner(paths, workspaces).select(*OWNER, "path").toDF(*OBJECT)
-
-
-def shared_conflicts(flagged: DataFrame, occurrences: DataFrame, workspaces: DataFrame) -> DataFrame:
-    """The nominated objects that other workspaces mention, and how many do so how often."""
-    counted = occurrences.groupBy(*OBJECT).agg(F.count("*").alias("n_mentions"))
+def shared_conflicts(
+    occurrences: DataFrame, workspaces: DataFrame, listing: DataFrame, rules: Rules
+) -> DataFrame:
+    """The objects that only other workspaces mention and no rule keeps, with their users."""
+    unprotected = occurrences.where(~is_log("path") & ~rules.keeps_type("path"))
+    counted = unprotected.groupBy(*OBJECT).agg(F.count("*").alias("n_mentions"))
     foreign = (
         with_path_owner(counted, workspaces)
-        .where(~is_own_bucket())
         .groupBy(*OWNER, "path")
-        .agg(F.count("*"), F.sum("n_mentions"))
-        .toDF(*OBJECT, "n_workspaces", "n_mentions")
+        .agg(
+            F.count("*").alias("n_workspaces"),
+            F.sum("n_mentions").alias("n_mentions"),
+            F.bool_or(is_own_bucket()).alias("owner_uses_it"),
+        )
+        .where(~F.col("owner_uses_it"))
+        .withColumnsRenamed(dict(zip(OWNER, WORKSPACE)))
     )
-    return (
-        flagged.where(NOMINATED)
-        .join(foreign, OBJECT)
-        .select("path", *WORKSPACE, "size_bytes", "n_workspaces", "n_mentions")
+    return look_up(foreign, stored_sizes(listing), "path", "inner", spread="path").select(
+        "path", *WORKSPACE, "size_bytes", "n_workspaces", "n_mentions"
     )
 
 
 def review_lists(lines: DataFrame, listing: DataFrame, mentions: DataFrame) -> DataFrame:
     """Per removal list, how many of its paths exist and how many of those are still in use."""
     entries = lines.groupBy("list_name", "path").agg(F.count("*").alias("n_lines"))
-    stored = with_membership(object_sizes(listing), "in_use", mentions, ["path"])
+    mentioned = mentions.select("path", F.lit(True).alias("is_mentioned"))
+    known = stored_sizes(listing).unionByName(mentioned, allowMissingColumns=True)
+    in_use = F.col("is_stored") & F.col("is_mentioned")
     return (
-        join_large(entries, stored, "path", "left", spread="list_name")
+        look_up(entries, known, "path", spread="list_name")
         .groupBy("list_name")
         .agg(
             F.sum("n_lines").alias("n_lines"),
@@ -66,7 +67,7 @@ def review_lists(lines: DataFrame, listing: DataFrame, mentions: DataFrame) -> D
             F.count("is_stored").alias("n_existing"),
             (F.count("path") - F.count("is_stored")).alias("n_missing"),
             total("size_bytes").alias("bytes_existing"),
-            F.count_if("in_use").alias("n_in_use"),
-            total("size_bytes", F.col("in_use")).alias("bytes_in_use"),
+            F.count_if(in_use).alias("n_in_use"),
+            total("size_bytes", in_use).alias("bytes_in_use"),
         )
     )

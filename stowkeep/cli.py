@@ -24,6 +24,7 @@ PACKAGES = (
     "fleet",
     "cost",
     "plans",
+    "transfers",
     "archive",
     "copylog",
     "streaming",

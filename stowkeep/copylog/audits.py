@@ -3,38 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowkeep.copylog.lines import distinct_lines, is_ok
+from stowkeep.copylog.lines import distinct_lines, is_ok, with_both_ends
 from stowkeep.cost import rates
 from stowkeep.functions.measures import GIB, total
 from stowkeep.functions.paths import bucket_of
-from stowkeep.inventory.objects import distinct_objects
-from stowkeep.operators.joins import join_dimension, join_large
+from stowkeep.operators.joins import join_dimension, look_up
 from stowkeep.sources.schemas import LOG_LINE
 
 
 def verify_destinations(copy_log: DataFrame, listing: DataFrame) -> DataFrame:
-    """Give each successful line a `verdict` from the object now at its destination."""
+    """Give each successful line a `verdict` from the object now at its destination.
+
+    Both ends of all lines are looked up together, so the inventory is read once.
+    """
     lines = distinct_lines(copy_log.where(is_ok()), "source", "destination", "source_size", "md5")
-    copies = distinct_objects(listing, "size_bytes", "md5").select(
-        F.col("path").alias("destination"), F.struct("size_bytes", "md5").alias("copy")
+    ends = with_both_ends(lines).select(*LOG_LINE, "path", "arrives", "source_size", "md5")
+    stored = listing.select(
+        "path", "size_bytes", F.col("md5").alias("stored_md5"), F.lit(True).alias("is_stored")
     )
-    originals = distinct_objects(listing).select(
-        F.col("path").alias("source"), F.lit(True).alias("found")
-    )
-    same_size = F.col("source_size") == F.col("copy.size_bytes")
-    same_checksum = F.col("md5") == F.col("copy.md5")
+    arrives = F.col("arrives")
+    same_size = F.col("source_size") == F.col("size_bytes")
+    same_checksum = F.col("md5") == F.col("stored_md5")
     verdict = (
-        F.when(F.col("copy").isNull(), "missing")
+        F.when(F.isnull("is_stored"), "missing")
         .when(~same_size, "size_differs")
         .when(~same_checksum, "checksum_differs")
         .when(same_size & same_checksum, "verified")
         .otherwise("unverifiable")
     )
-    judged = join_large(lines, copies, "destination", "left", spread=LOG_LINE).select(
-        *LOG_LINE, "source", "destination", verdict.alias("verdict")
-    )
-    return join_large(judged, originals, "source", "left", spread=LOG_LINE).select(
-        *judged.columns, F.col("found").isNotNull().alias("source_exists")
+    return (
+        look_up(ends, stored, "path", spread=LOG_LINE)
+        .groupBy(*LOG_LINE)
+        .agg(
+            F.max(F.when(~arrives, F.col("path"))).alias("source"),
+            F.max(F.when(arrives, F.col("path"))).alias("destination"),
+            F.max(F.when(arrives, verdict)).alias("verdict"),
+            F.bool_or(~arrives & F.isnotnull("is_stored")).alias("source_exists"),
+        )
     )
 
 
@@ -44,9 +49,9 @@ def error_breakdown(copy_log: DataFrame) -> DataFrame:
     failures = distinct_lines(
         copy_log.where(~is_ok()), "source", "result", "description", "bytes_transferred"
     )
-    successes = copy_log.where(is_ok()).groupBy(*file).agg(F.max("line_no").alias("last_ok"))
+    successes = copy_log.where(is_ok()).select(*file, F.col("line_no").alias("last_ok"))
     return (
-        join_large(failures, successes, file, "left", spread="line_no")
+        look_up(failures, successes, file, spread="line_no")
         .groupBy("log_name", "result", "description")
         .agg(
             F.count("*").alias("n_lines"),

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowkeep.copylog.lines import is_ok
+from stowkeep.copylog.lines import is_ok, with_both_ends
 from stowkeep.functions.times import MINUTE, slot_number
-from stowkeep.inventory.objects import distinct_objects
+from stowkeep.inventory.objects import stored_sizes
 from stowkeep.operators.graphs import follow_chains
-from stowkeep.operators.joins import join_large
+from stowkeep.operators.joins import join_large, look_up
 from stowkeep.operators.ordering import with_running
 from stowkeep.sinks.scratch import materialize
-from stowkeep.sources.schemas import LOG_LINE
+from stowkeep.sources.schemas import LOG_LINE, WORKSPACE
 
 # A task sorts the traffic of one path during this long, however busy the path is overall.
 _TIME_BLOCK = 10 * MINUTE
@@ -24,7 +24,7 @@ def final_places(copy_log: DataFrame, listing: DataFrame) -> DataFrame:
     """
     events = materialize(_path_events(copy_log))
     starts = (
-        events.where("departs")
+        events.where(~F.col("arrives"))
         .groupBy(F.col("path").alias("original_path"))
         .agg(_arrival(F.min("hop")).alias("node"))
     )
@@ -32,29 +32,43 @@ def final_places(copy_log: DataFrame, listing: DataFrame) -> DataFrame:
     end = F.coalesce("target", "node")
     traced = join_large(starts, journeys, "node", "left", spread="original_path").select(
         "original_path",
-        end["path"].alias("final_path"),
+        end["path"].alias("path"),
         (F.coalesce("steps", F.lit(0)) + 1).alias("n_hops"),
         end["time"].alias("arrived_at"),
     )
-    stored = distinct_objects(listing).select(
-        F.col("path").alias("final_path"), F.lit(True).alias("found")
+    found = look_up(materialize(traced), stored_sizes(listing), "path", spread="original_path")
+    return found.select(
+        "original_path",
+        F.col("path").alias("final_path"),
+        "n_hops",
+        "arrived_at",
+        F.isnotnull("is_stored").alias("final_exists"),
     )
-    return join_large(traced, stored, "final_path", "left", spread="original_path").select(
-        *traced.columns, F.col("found").isNotNull().alias("final_exists")
+
+
+def with_whereabouts(missing: DataFrame, places: DataFrame) -> DataFrame:
+    """Add to each workspace's missing paths their `final_path` by `final_places`, and a `status`.
+
+    A file has `moved` if it is there now, is `lost_after_move` if not, or was `never_copied`.
+    """
+    status = (
+        F.when(F.col("final_exists"), "moved")
+        .when(~F.col("final_exists"), "lost_after_move")
+        .otherwise("never_copied")
+    )
+    by_origin = places.withColumnRenamed("original_path", "path")
+    return join_large(materialize(missing), by_origin, "path", "left", spread=WORKSPACE).select(
+        *WORKSPACE, "path", "n_mentions", "final_path", status.alias("status")
     )
 
 
 def _path_events(copy_log: DataFrame) -> DataFrame:
     """The moments at which files arrive at and depart from each path, with the first hop out."""
     hops = copy_log.where(is_ok()).dropna(subset=["destination", "ended_at"])
-    ends = F.array(
-        F.struct(F.col("source").alias("path"), F.lit(True).alias("departs")),
-        F.struct(F.col("destination").alias("path"), F.lit(False).alias("departs")),
-    )
-    hop = F.when(F.col("departs"), F.struct("ended_at", *LOG_LINE, "destination"))
+    hop = F.when(~F.col("arrives"), F.struct("ended_at", *LOG_LINE, "destination"))
     return (
-        hops.select("*", F.inline(ends))
-        .groupBy("path", F.col("ended_at").alias("time"), "departs")
+        with_both_ends(hops)
+        .groupBy(F.col("ended_at").alias("time"), "path", "arrives")
         .agg(F.min(hop).alias("hop"))
     )
 
@@ -68,9 +82,9 @@ def _onward_links(events: DataFrame) -> DataFrame:
         F.col("hop"),
         group=["path"],
         block=-slot_number("time", _TIME_BLOCK),
-        order=[F.desc("time"), "departs"],
+        order=[F.desc("time"), F.desc("arrives")],
     )
-    return scanned.where(~F.col("departs") & F.col("next_hop").isNotNull()).select(
+    return scanned.where(F.col("arrives") & F.col("next_hop").isNotNull()).select(
         F.struct("path", "time").alias("node"), _arrival(F.col("next_hop")).alias("target")
     )
 

@@ -3,11 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
-from stowkeep.copylog import audits, chains, lines
-from stowkeep.sinks.files import write_path_lists, write_table
-from stowkeep.sinks.versions import new_version, publish_table
+from pyspark.sql import functions as F
+
+from stowkeep.copylog import audits, chains, lines, removals
+from stowkeep.model.footprints import missing_paths
+from stowkeep.model.paths import mentioned_paths, path_occurrences
+from stowkeep.session import side_by_side
+from stowkeep.sinks.files import write_path_list, write_path_lists, write_table
+from stowkeep.sinks.versions import current_version, new_version, publish_table
 from stowkeep.sources.tables import Tables
+from stowkeep.sources.text_files import fetch_path_list
 
 
 def copy_log_summary(
@@ -26,7 +31,7 @@ def copy_log_removal_list(
 ) -> DataFrame:
     """List the source files that were copied successfully and may now be deleted.
 
-    Writes `removal_lists`, from which `fetch_path_list` gets one by the name of its log, and
+    Writes `removal_lists`, from which `removal_list_of` gets one by the name of its log, and
     the table `lines`, which says what line each path comes from.
     """
     sources = lines.ok_sources(Tables(spark, data_dir).logs(logs))
@@ -36,6 +41,28 @@ def copy_log_removal_list(
     return sources
 
 
+def removal_list_of(spark: SparkSession, listed: str, *, log: str) -> DataFrame:
+    """Fetch one log's list from the output of `copy_log_removal_list`."""
+    return fetch_path_list(spark, f"{current_version(spark, listed)}/removal_lists", log)
+
+
+def copy_log_safe_removals(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Narrow the copied sources down to those whose deletion can lose no data and break no link.
+
+    Writes the headerless `removal_list`, and the `verdicts` on all sources that still exist.
+    """
+    tables = Tables(spark, data_dir)
+    mentions = mentioned_paths(tables.workspaces, tables.entities)
+    verdicts = removals.judge_sources(tables.copy_log, tables.bucket_objects, mentions)
+    with new_version(spark, output) as folder:
+        verdicts = write_table(verdicts, f"{folder}/verdicts")
+        safe = verdicts.where(F.col("status") == removals.REMOVABLE)
+        write_path_list(safe, f"{folder}/removal_list")
+    return verdicts
+
+
 def copy_verify_destination(
     spark: SparkSession, data_dir: str, *, logs: Sequence[str] = ()
 ) -> DataFrame:
@@ -63,3 +90,13 @@ def copy_chain_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each copied file through later moves and restores to where it ended up."""
     tables = Tables(spark, data_dir)
     return chains.final_places(tables.copy_log, tables.bucket_objects)
+
+
+def missing_paths_traced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look in the copy logs for the files that data models point at in vain, to mend the links."""
+    tables = Tables(spark, data_dir)
+    occurrences = path_occurrences(tables.workspaces, tables.entities)
+    with side_by_side(spark) as start:
+        missing = start(missing_paths, occurrences, tables.bucket_objects)
+        places = chains.final_places(tables.copy_log, tables.bucket_objects)
+    return chains.with_whereabouts(missing.result(), places)

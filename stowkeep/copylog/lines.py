@@ -26,6 +26,13 @@ def distinct_lines(copy_log: DataFrame, *columns: str) -> DataFrame:
     return rows.dropDuplicates(LOG_LINE) if rows.isStreaming else rows.distinct()
 
 
+def with_both_ends(lines: DataFrame) -> DataFrame:
+    """Each line twice: with its source as `path`, and with its destination, where it `arrives`."""
+    departure = F.struct(F.col("source").alias("path"), F.lit(False).alias("arrives"))
+    arrival = F.struct(F.col("destination").alias("path"), F.lit(True).alias("arrives"))
+    return lines.select("*", F.inline(F.array(departure, arrival)))
+
+
 def ok_sources(copy_log: DataFrame) -> DataFrame:
     """The source of each successful line as `path`: the files that may now be removed."""
     return distinct_lines(copy_log.where(is_ok()), "source").withColumnRenamed("source", "path")

@@ -1,5 +1,7 @@
 """The results of the copy log jobs, stated directly in DuckDB SQL to test them against."""
 
+from stowkeep.model.sql import MISSING_PATHS, PATH_OCCURRENCES
+
 LINES = "(SELECT DISTINCT *, coalesce(result = 'OK', false) AS ok FROM copy_log)"
 
 LOG_TOTALS = f"""
@@ -17,6 +19,18 @@ FROM totals
 
 OK_SOURCES = f"SELECT log_name, line_no, source AS path FROM {LINES} WHERE ok"
 
+JUDGED_SOURCES = f"""
+SELECT o.path, o.size_bytes, count(DISTINCT destination) AS n_copies,
+       count(DISTINCT c.path) AS n_intact,
+       CASE WHEN n_intact = 0 THEN 'no_intact_copy'
+            WHEN bool_and(c.path IN (SELECT source FROM {LINES} WHERE ok)) THEN 'copy_is_a_source'
+            WHEN o.path IN (SELECT path FROM ({PATH_OCCURRENCES})) THEN 'still_mentioned'
+            ELSE 'removable' END AS status
+FROM {LINES} JOIN bucket_objects o ON o.path = source
+LEFT JOIN bucket_objects c ON c.path = destination AND c.size_bytes = o.size_bytes AND c.md5 = o.md5
+WHERE ok GROUP BY o.path, o.size_bytes
+"""
+
 VERIFIED_DESTINATIONS = f"""
 SELECT log_name, line_no, source, destination,
        CASE WHEN o.path IS NULL THEN 'missing'
@@ -70,3 +84,10 @@ SELECT original_path, destination AS final_path, n_hops, ended_at AS arrived_at,
        destination IN (SELECT path FROM bucket_objects) AS final_exists
 FROM walks JOIN hops USING (hop) ANTI JOIN successors USING (hop)
 """
+
+WHEREABOUTS = f"""
+SELECT namespace, name, path, n_mentions, final_path,
+       CASE WHEN final_exists THEN 'moved' WHEN NOT final_exists THEN 'lost_after_move'
+            ELSE 'never_copied' END AS status
+FROM ({MISSING_PATHS}) LEFT JOIN ({FINAL_PLACES}) ON original_path = path
+"""

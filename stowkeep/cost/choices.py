@@ -9,6 +9,7 @@ from stowkeep.cleanup.rules import NOMINATED
 from stowkeep.cost import formulas, rates
 from stowkeep.cost.pages import CURVE_DAYS, option_page
 from stowkeep.functions.measures import GIB, total
+from stowkeep.inventory.objects import per_workspace
 from stowkeep.sources.schemas import WORKSPACE
 
 # The idle periods, in days, for which an estimate recommends an option.
@@ -30,7 +31,7 @@ def with_cheapest(holdings: DataFrame, day: Column) -> DataFrame:
     least = F.array_min("offers.cumulative_cost")
     best = F.filter("offers", lambda one: formulas.at_most(one["cumulative_cost"], least))[0]
     return (
-        holdings.withColumn("offers", F.transform(rates.all_options(), offer))
+        holdings.withColumn("offers", F.transform(rates.option_rates(*rates.OPTIONS), offer))
         .withColumn("best", best)
         .select(*holdings.columns, "best.*")
     )
@@ -60,8 +61,8 @@ def break_even(
     rising part meets the option's flat or rising part. Only the days around these two points
     are tried, by the very formula of the daily curve, instead of all of them.
     """
-    option, base = F.col("option"), rates.option_rates(*baseline)
-    others = F.array(*(rates.option_rates(*one) for one in rates.OPTIONS if one != baseline))
+    option, base = F.col("option"), rates.option_rates(baseline)[0]
+    others = rates.option_rates(*(one for one in rates.OPTIONS if one != baseline))
     margin = 1 + formulas.TIE_TOLERANCE
     base_slope = formulas.daily_storage(base) * margin
     extra_fees = formulas.fees(option)["fees_total"] - formulas.fees(base)["fees_total"] * margin
@@ -76,29 +77,29 @@ def break_even(
         return F.sequence(day, F.least(day + 2, F.lit(days)))
 
     def pays(day: Column) -> Column:
-        return formulas.at_most(formulas.cost_with_fees(option, day), formulas.cost_with_fees(base, day))
+        cost, base_cost = (formulas.cost_with_fees(one, day) for one in (option, base))
+        return formulas.at_most(cost, base_cost)
 
     first_day = F.array_min(F.filter(F.flatten(F.transform(meetings, days_around)), pays))
-    return option_page(holdings.withColumn("option", F.explode(others)), first_day.alias("break_even_day"))
+    compared = holdings.withColumn("option", F.explode(others))
+    return option_page(compared, first_day.alias("break_even_day"))
 
 
 def before_and_after_cleaning(flagged: DataFrame, homes: DataFrame, days: int) -> DataFrame:
     """The cheapest option for each workspace `as_is`, and `cleaned` of its nominated objects."""
     kept = ~F.col(NOMINATED)
-    totals = flagged.groupBy(*WORKSPACE).agg(
+    totals = per_workspace(
+        flagged,
+        homes.where(F.isnotnull("home")),
         F.count("*").alias("all_files"),
         total("size_bytes").alias("all_bytes"),
         F.count_if(kept).alias("kept_files"),
         total("size_bytes", kept).alias("kept_bytes"),
     )
-    scenarios = F.stack(
-        F.lit(2), F.lit("as_is"), "all_files", "all_bytes", F.lit("cleaned"), "kept_files", "kept_bytes"
-    )
-    holdings = (
-        homes.where(F.col("home").isNotNull())
-        .join(totals, WORKSPACE, "left")
-        .fillna(0)
-        .select(*WORKSPACE, "home", scenarios.alias("scenario", "n_files", "total_bytes"))
-        .withColumn("usage_gib", F.col("total_bytes") / GIB)
+    as_is = F.lit("as_is"), "all_files", "all_bytes"
+    cleaned = F.lit("cleaned"), "kept_files", "kept_bytes"
+    scenarios = F.stack(F.lit(2), *as_is, *cleaned).alias("scenario", "n_files", "total_bytes")
+    holdings = totals.select(*WORKSPACE, "home", scenarios).withColumn(
+        "usage_gib", F.col("total_bytes") / GIB
     )
     return with_cheapest(holdings, F.lit(days)).drop("home", "usage_gib")

@@ -1,13 +1,14 @@
 """What keeping data in one location and storage class costs, as column expressions.
 
 They read a row's `usage_gib`, `n_files` and `home`, which is the location of its bucket.
-An `option` is a struct made by `rates.option_rates`.
+An `option` is an element of `rates.option_rates`.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stowkeep.cost import rates
+from stowkeep.functions.constants import constant
 
 # Costs that differ by no more than this share are equal, so that floating point decides nothing.
 TIE_TOLERANCE = 1e-9
@@ -58,8 +59,9 @@ def cost_with_fees(option: Column, day: Column) -> Column:
 
 def cost_to_remain(day: Column) -> Column:
     """Standard storage at home up to `day`, for which nothing moves and no fee is due."""
-    standard = [F.lit(v) for place in rates.LOCATIONS for v in (place, rates.STORAGE[place]["standard"])]
-    return F.create_map(*standard)[F.col("home")] * F.col("usage_gib") / rates.DAYS_PER_MONTH * day
+    standard = {location: prices["standard"] for location, prices in rates.STORAGE.items()}
+    rate = constant(standard, "map<string,double>")[F.col("home")]
+    return rate * F.col("usage_gib") / rates.DAYS_PER_MONTH * day
 
 
 def at_most(cost: Column, other: Column) -> Column:

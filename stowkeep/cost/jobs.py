@@ -7,19 +7,33 @@ They cover the workspaces whose latest poll brought a size and whose location ha
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stowkeep.cleanup.rules import Rules, flag_objects
-from stowkeep.cost import choices, pages, rates
+from stowkeep.cost import choices, pages
 from stowkeep.cost.holdings import assess, priceable, unpriceable, with_file_counts, with_home
-from stowkeep.inventory.objects import with_owner
-from stowkeep.model.paths import mentioned_paths
+from stowkeep.model.paths import mentioned_paths, own_paths
+from stowkeep.session import side_by_side
 from stowkeep.sinks.files import write_table
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sinks.versions import new_version
-from stowkeep.sources.schemas import WORKSPACE
 from stowkeep.sources.tables import Tables
 
+# The tables of an estimate by name, the largest first so that the others are written beside it.
+_DETAIL_PAGES = {
+    "daily_curves": pages.daily_curves,
+    "monthly_curve": pages.monthly_curve,
+    "storage": pages.storage,
+    "network": pages.network,
+    "operations": pages.operations,
+    "retrieval": pages.retrieval,
+    "fees": pages.fees,
+}
+_SHORT_PAGES = {
+    "information": pages.information,
+    "recommendations": choices.recommendations,
+    "break_even": choices.break_even,
+}
+
 
 def cost_estimate(
     spark: SparkSession,
@@ -38,27 +52,14 @@ def cost_estimate(
     tables = Tables(spark, data_dir, workspaces)
     assessed = materialize(with_file_counts(_assessed(tables), tables.bucket_objects))
     holdings = priceable(assessed)
-    report = {
-        "quarantine": unpriceable(assessed),
-        "information": pages.information(holdings),
-        "recommendations": choices.recommendations(holdings),
-        "break_even": choices.break_even(holdings),
-    }
-    if not short:
-        options = pages.storage_and_retrieval(holdings)
-        per_class = options.where(F.col("location") == rates.LOCATIONS[0])
-        report |= {
-            "storage": options.drop("retrieval_cost"),
-            "network": pages.network(holdings),
-            "operations": pages.operations(holdings),
-            "retrieval": per_class.select(*WORKSPACE, "storage_class", "retrieval_cost"),
-            "fees": pages.fees(holdings),
-            "monthly_curve": pages.monthly_curve(holdings),
-            "daily_curves": pages.daily_curves(holdings),
+    report = _SHORT_PAGES if short else _DETAIL_PAGES | _SHORT_PAGES
+    with new_version(spark, output) as folder, side_by_side(spark) as start:
+        start(write_table, unpriceable(assessed), f"{folder}/quarantine")
+        written = {
+            name: start(write_table, page(holdings), f"{folder}/{name}")
+            for name, page in report.items()
         }
-    with new_version(spark, output) as folder:
-        written = {name: write_table(page, f"{folder}/{name}") for name, page in report.items()}
-    return written["recommendations"]
+    return written["recommendations"].result()
 
 
 def cost_workspace_info(
@@ -139,11 +140,8 @@ def cleanup_then_archive(
 ) -> DataFrame:
     """Compare archiving each workspace as it is with archiving it after cleaning."""
     tables = Tables(spark, data_dir)
-    flagged = flag_objects(
-        with_owner(tables.bucket_objects, tables.workspaces),
-        mentioned_paths(tables.workspaces, tables.entities),
-        rules=Rules(keep),
-    )
+    in_use = own_paths(mentioned_paths(tables.workspaces, tables.entities), tables.workspaces)
+    flagged = flag_objects(tables.bucket_objects, in_use, Rules(keep))
     homes = with_home(tables.workspaces, tables.bucket_location)
     return choices.before_and_after_cleaning(flagged, homes, days)
 

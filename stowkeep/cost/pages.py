@@ -17,7 +17,7 @@ CURVE_DAYS = 550
 
 def with_options(holdings: DataFrame) -> DataFrame:
     """Each row once per `option`."""
-    return holdings.withColumn("option", F.explode(rates.all_options()))
+    return holdings.withColumn("option", F.explode(rates.option_rates(*rates.OPTIONS)))
 
 
 def option_page(rows: DataFrame, *measures: Column | str) -> DataFrame:
@@ -43,6 +43,7 @@ def information(holdings: DataFrame) -> DataFrame:
 
 
 def storage_and_retrieval(holdings: DataFrame) -> DataFrame:
+    """What keeping the data for a month or a day, and reading it back, costs in each option."""
     option = F.col("option")
     return option_page(
         with_options(holdings),
@@ -52,6 +53,16 @@ def storage_and_retrieval(holdings: DataFrame) -> DataFrame:
     )
 
 
+def storage(holdings: DataFrame) -> DataFrame:
+    return storage_and_retrieval(holdings).drop("retrieval_cost")
+
+
+def retrieval(holdings: DataFrame) -> DataFrame:
+    """What reading everything back costs in each class; the location makes no difference."""
+    one_location = storage_and_retrieval(holdings).where(F.col("location") == rates.LOCATIONS[0])
+    return one_location.select(*WORKSPACE, "storage_class", "retrieval_cost")
+
+
 def network(holdings: DataFrame) -> DataFrame:
     """The matrix of what moving all the data from one location to another costs."""
     origin = F.col("from_location")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stowkeep.functions.constants import constant
+
 # Storage per GiB and month.
 STORAGE = {
     "us": {"standard": 0.026, "nearline": 0.010, "coldline": 0.007, "archive": 0.004},
@@ -26,23 +28,26 @@ STORAGE_CLASSES = tuple(MINIMUM_DAYS)
 # Every (location, storage class), in the order that decides between equal costs.
 OPTIONS = tuple((location, name) for location in LOCATIONS for name in STORAGE_CLASSES)
 
-
-def option_rates(location: str, storage_class: str) -> Column:
-    """An option and its prices as one constant struct."""
-    fields = {
-        "location": location,
-        "storage_class": storage_class,
-        "storage": STORAGE[location][storage_class],
-        "minimum_days": MINIMUM_DAYS[storage_class],
-        "retrieval": RETRIEVAL[storage_class],
-        "class_a": CLASS_A[storage_class],
-    }
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
-
-
-def all_options() -> Column:
-    """The rates of all `OPTIONS` as a constant array, which takes the place of a rate table."""
-    return F.array(*(option_rates(*option) for option in OPTIONS))
+_OPTION = """struct<
+    location: string, storage_class: string, storage: double, minimum_days: int,
+    retrieval: double, class_a: double
+>"""
+
+
+def option_rates(*options: tuple[str, str]) -> Column:
+    """Options with their prices as a constant array, which takes the place of a rate table."""
+    prices = [
+        {
+            "location": location,
+            "storage_class": storage_class,
+            "storage": STORAGE[location][storage_class],
+            "minimum_days": MINIMUM_DAYS[storage_class],
+            "retrieval": RETRIEVAL[storage_class],
+            "class_a": CLASS_A[storage_class],
+        }
+        for location, storage_class in options
+    ]
+    return constant(prices, f"array<{_OPTION}>")
 
 
 def priced_location(location: str) -> Column:

@@ -119,9 +119,8 @@ def _settings(tables: Tables, settings_file: str | None) -> FleetSettings:
 
 def _billed(tables: Tables, settings: FleetSettings) -> DataFrame:
     reported = F.col("namespace").isin(list(settings.namespaces))
-    return billed_workspaces(
-        tables.workspaces.where(reported), tables.bucket_location, tables.bucket_usage.where(reported)
-    )
+    workspaces, polls = tables.workspaces.where(reported), tables.bucket_usage.where(reported)
+    return billed_workspaces(workspaces, tables.bucket_location, polls)
 
 
 def _write_report(report: DataFrame, output: str | None, report_name: str | None) -> None:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowkeep.fleet.tags import listed_tags, text_array
+from stowkeep.fleet.tags import listed_tags
+from stowkeep.functions.constants import constant
 from stowkeep.functions.measures import total
 from stowkeep.operators.ordering import with_rank
 from stowkeep.sources.schemas import HTTP_ACCEPTED, WORKSPACE
@@ -52,7 +53,7 @@ def cost_by_tag(billed: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Totals for every tag of the vocabulary, and under a null tag for workspaces with none."""
     tagged = billed.withColumn("tag", F.explode_outer(listed_tags(vocabulary)))
     every_tag = billed.sparkSession.range(1, numPartitions=1).select(
-        F.explode(text_array([*vocabulary, None])).alias("tag")
+        F.explode(constant([*vocabulary, None], "array<string>")).alias("tag")
     )
     return (
         tagged.unionByName(every_tag, allowMissingColumns=True)

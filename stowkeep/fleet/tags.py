@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowkeep.functions.constants import constant
 from stowkeep.sources.schemas import WORKSPACE
 
 NO_ACCESS = "NO ACCESS"
@@ -20,11 +21,8 @@ def has_tag(tag: str) -> Column:
 
 def listed_tags(vocabulary: Sequence[str]) -> Column:
     """The workspace's distinct tags that are in the vocabulary."""
-    return F.array_intersect(F.coalesce("tags", F.array()), text_array(vocabulary))
-
-
-def text_array(values: Sequence[str | None]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
+    listed = constant(list(vocabulary), "array<string>")
+    return F.array_intersect(F.coalesce("tags", F.array()), listed)
 
 
 def tag_columns(vocabulary: Sequence[str]) -> list[Column]:

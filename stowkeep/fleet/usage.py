@@ -42,7 +42,8 @@ def with_location(workspaces: DataFrame, locations: DataFrame) -> DataFrame:
 
 def monthly_cost(size_bytes: str) -> Column:
     """What the bytes cost per month at the row's `location_type`."""
-    rate = F.when(F.col("location_type") == MULTI_REGION, MULTI_REGION_RATE).otherwise(REGIONAL_RATE)
+    in_multi_region = F.col("location_type") == MULTI_REGION
+    rate = F.when(in_multi_region, MULTI_REGION_RATE).otherwise(REGIONAL_RATE)
     return rate * (F.col(size_bytes) / TIB)
 
 

@@ -1,6 +1,9 @@
-"""Open-ended JSON attributes, read as VARIANT so that every value keeps its type."""
+"""Open-ended JSON attributes, read as VARIANT so that every value keeps its type.
 
-from pyspark.sql import Column
+None of these expressions takes a lambda, so all of them stay inside generated code.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the stack flat on very long strings.
@@ -10,20 +13,17 @@ _ANY_TOKEN = STRING_TOKEN + r"|[\[\]{}]|[^\[\]{},:\s]++"
 _END_MARK = "end-of-text-7c1f0e52"
 
 
-def object_fields(text: Column | str) -> Column:
-    """A JSON object as `map<string,variant>`; null if the text is anything else.
+def with_fields(rows: DataFrame, text: str = "attributes") -> DataFrame:
+    """Add `fields`: the JSON object in `text` as `map<string,variant>`, or null if it is none.
 
     Spark's parser stops after the first value and ignores what follows it. The text is
     therefore parsed inside a list, where an end mark comes second only if nothing follows.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-    def fields(parsed: Column) -> Column:
-        whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-        return F.when(whole, F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
-
-    # Passing the parsed value through a lambda evaluates it once for both of its uses.
-    return F.transform(F.array(wrapped), fields)[0]
+    is_whole = F.try_variant_get("fields", "$[1]", "string") == _END_MARK
+    fields = F.when(is_whole, F.try_variant_get("fields", "$[0]", "map<string,variant>"))
+    # The optimizer doesn't inline through a generator, so each text is parsed exactly once.
+    return rows.withColumn("fields", F.explode(F.array(wrapped))).withColumn("fields", fields)
 
 
 def json_type(json: Column) -> Column:
@@ -54,13 +54,14 @@ def tokens(json: Column) -> Column:
     return F.regexp_extract_all(json, F.lit(_ANY_TOKEN), 0)
 
 
-def nested_strings(list_json: Column) -> Column:
-    """The strings of a JSON list at any depth, without those inside objects.
+def nested_strings(value: Column) -> Column:
+    """The strings of a VARIANT list at any depth, and filler that starts with `0` or `[`.
 
     Dropping all square brackets lifts every string to the top in one step. The braces of
-    objects become brackets, which keeps their contents one level down and out of the result.
+    objects become brackets, which keeps their contents one level down, as filler.
     """
-    kept = F.regexp_extract_all(list_json, F.lit(STRING_TOKEN + "|[{}]"), 0)
-    pieces = F.transform(kept, lambda t: F.when(t == "{", "[0").when(t == "}", "0]").otherwise(t))
-    flat = F.parse_json(F.concat(F.lit("["), F.array_join(pieces, ","), F.lit("]")))
-    return F.array_compact(F.transform(flat.cast("array<variant>"), string_value))
+    kept = F.regexp_extract_all(F.to_json(value), F.lit(STRING_TOKEN + "|[{}]"), 0)
+    # No JSON string holds a raw line break, so a brace that follows one belongs to no string.
+    flat = F.concat_ws(",\n", F.lit("[0"), kept, F.lit("0]"))
+    flat = F.replace(F.replace(flat, F.lit("\n{"), F.lit("[0")), F.lit("\n}"), F.lit("0]"))
+    return F.parse_json(flat).cast("array<string>")

@@ -23,13 +23,15 @@ SYSTEM_FILE_NAMES = (
     "gcs_transfer.sh",
 )
 
-# Endings of the names of copy logs, removal lists and bucket listings.
+# Endings of the names of copy logs, logs of restored files, removal lists and bucket listings.
 COPY_LOG_SUFFIX = ".gsutil_copy_log.csv"
+RESTORED_LOG_SUFFIX = ".restored.csv"
 REMOVAL_LIST_SUFFIX = ".files_to_remove.txt"
 LISTING_SUFFIX = ".bucket_contents.tsv"
 
 
 def is_storage_path(text: Column | str) -> Column:
+    """Whether the text starts with `gs://`, in just that spelling."""
     return F.startswith(text, F.lit(SCHEME))
 
 
@@ -54,6 +56,11 @@ def object_name(path: Column | str) -> Column:
     return F.substr(path, F.length(F.substring_index(path, "/", 3)) + 2)
 
 
+def path_part(path: Column | str, number: int) -> Column:
+    """The text before slash number `number`, or after the last slash if there are fewer."""
+    return base_name(F.substring_index(path, "/", number))
+
+
 def base_name(path: Column | str) -> Column:
     """The text after the last slash, which is empty for a folder marker."""
     return F.substring_index(path, "/", -1)
@@ -108,6 +115,11 @@ def listing_name(namespace: Column | str, name: Column | str) -> Column:
     return F.concat(namespace, F.lit("."), escaped, F.lit(LISTING_SUFFIX))
 
 
+def without_volume_number(name: Column | str) -> Column:
+    """The name of a log or list without the `.2`, `.3` and so on that its further volumes have."""
+    return F.regexp_replace(name, r"(\.csv|\.txt)\.\d+\z", "$1")
+
+
 def percent_decode(text: Column | str) -> Column:
     """Undo `%XX` escapes. Unlike in a web form, a plus stays a plus."""
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -1,17 +1,22 @@
-"""Loading jobs. Their input is a folder of raw files, not a data folder."""
+"""Loading jobs. Their input is a folder of raw files, not a data folder.
 
-from pyspark.sql import DataFrame, SparkSession
+`land_tables` builds a whole data folder at once. The `load_` jobs keep one table current; give
+them a data folder as `output`, and all other jobs read that table from then on.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowkeep.functions.json_values import object_fields
+from stowkeep.functions.json_values import with_fields
 from stowkeep.functions.paths import base_name
 from stowkeep.ingest.landing import READERS
+from stowkeep.session import side_by_side
 from stowkeep.sinks import filesystem
 from stowkeep.sinks.files import write_table
-from stowkeep.sinks.stored_table import StoredTable
 from stowkeep.sinks.versions import new_version, output_root, publish_table
 from stowkeep.sources.folders import list_files
-from stowkeep.sources.schemas import LOG_LINE, SCHEMAS, WORKSPACE
+from stowkeep.sources.schemas import ENTITY, SCHEMAS, WORKSPACE
+from stowkeep.sources.tables import stored_table
 
 # Completion marks and checksum files that Spark, Hadoop and this library write beside data.
 _BOOKKEEPING_NAME = r"(?s)\A(_SUCCESS|_COMPLETE|\..*\.crc)\z"
@@ -40,7 +45,7 @@ def load_copy_logs(spark: SparkSession, log_dir: str, *, output: str | None = No
     Lines are merged into `<output>/copy_log` by log and line number, so loading the logs again
     adds only what has been appended since. Broken records go to `<output>/quarantine`.
     """
-    return _load(spark, "copy_log", LOG_LINE, log_dir, output)
+    return _load(spark, "copy_log", log_dir, output)
 
 
 def load_workspaces(
@@ -51,19 +56,28 @@ def load_workspaces(
     Records are merged into `<output>/workspaces` by namespace and name; those without a key or
     a bucket go to `<output>/quarantine`. Returns the table with tags and attributes counted.
     """
-    return _load(spark, "workspaces", WORKSPACE, payload_dir, output).select(
+    workspaces = _load(spark, "workspaces", payload_dir, output)
+    return with_fields(workspaces).select(
         *WORKSPACE,
         "bucket",
         "access_level",
         "last_modified",
         "created_by",
         F.array_size("tags").alias("n_tags"),
-        F.coalesce(F.array_size(F.map_keys(object_fields("attributes"))), F.lit(0)).alias(
-            "n_attributes"
-        ),
+        _n_attributes(),
     )
 
 
+def load_entities(spark: SparkSession, payload_dir: str, *, output: str | None = None) -> DataFrame:
+    """Load JSON answers about the workspaces' entities into a table that can be refreshed.
+
+    Records are merged into `<output>/entities`; failed answers and records without a key go to
+    `<output>/quarantine`. Returns the table with the attributes counted.
+    """
+    entities = _load(spark, "entities", payload_dir, output)
+    return with_fields(entities).select(*ENTITY, _n_attributes())
+
+
 def list_folder_tree(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
     """List any folder tree into an inventory of paths and sizes, without bookkeeping files.
 
@@ -79,12 +93,17 @@ def list_folder_tree(spark: SparkSession, root: str, *, output: str | None = Non
     return publish_table(inventory, output, "inventory")
 
 
-def _load(
-    spark: SparkSession, table: str, key: list[str], source: str, output: str | None
-) -> DataFrame:
+def _n_attributes() -> Column:
+    return F.coalesce(F.array_size(F.map_keys("fields")), F.lit(0)).alias("n_attributes")
+
+
+def _load(spark: SparkSession, table: str, source: str, output: str | None) -> DataFrame:
     root = output_root(spark, output)
     rows, rejected = READERS[table](spark, source)
-    publish_table(rejected, f"{root}/quarantine", table)
-    stored = StoredTable(spark, f"{root}/{table}", SCHEMAS[table], key)
-    stored.merge(rows)
+    stored = stored_table(spark, root, table)
+    if filesystem.exists(spark, f"{root}/{table}.parquet"):
+        stored.seed(spark.read.schema(stored.schema).parquet(f"{root}/{table}.parquet").distinct())
+    with side_by_side(spark) as start:
+        start(publish_table, rejected, f"{root}/quarantine/{table}", "rejected")
+        start(stored.merge, rows)
     return stored.read()

@@ -15,6 +15,8 @@ A reader returns the table and, if it can reject input, what it rejected.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from stowkeep.sinks.scratch import materialize
 from stowkeep.sources import payloads
 from stowkeep.sources.copy_logs import read_copy_logs
 from stowkeep.sources.lines import read_numbered_lines, relative_name, without_carriage_return
-from stowkeep.sources.schemas import HTTP_OK, LOG_LINE, SCHEMAS, WORKSPACE
+from stowkeep.sources.schemas import ENTITY, HTTP_OK, KEYS, LOG_LINE, SCHEMAS, WORKSPACE
 from stowkeep.sources.settings import FleetSettings
 from stowkeep.sources.text_files import read_agenda, read_table_manifest
 
@@ -35,10 +37,8 @@ Landed = tuple[DataFrame, DataFrame | None]
 def land_workspaces(spark: SparkSession, path: str) -> Landed:
     """Of several records of one workspace the last modified wins."""
     records = payloads.read_workspace_records(spark, path)
-    has_key = F.isnotnull("namespace") & F.isnotnull("name") & F.isnotnull("bucket")
-    accepted, rejected = _split(records, has_key & F.col("malformed").isNull())
-    newest = F.max(F.struct("last_modified", F.struct(*SCHEMAS["workspaces"].names).alias("row")))
-    return accepted.groupBy(*WORKSPACE).agg(newest["row"].alias("row")).select("row.*"), rejected
+    accepted, rejected = _split(records, _has(*WORKSPACE, "bucket") & F.isnull("malformed"))
+    return _newest(accepted, "workspaces", "last_modified"), rejected
 
 
 def land_copy_log(spark: SparkSession, path: str) -> Landed:
@@ -47,18 +47,22 @@ def land_copy_log(spark: SparkSession, path: str) -> Landed:
 
 
 def land_entities(spark: SparkSession, path: str) -> Landed:
-    answers = payloads.read_answers(spark, path, payloads.ENTITIES_BODY)
-    return payloads.entity_rows(answers), _failed_answers(answers)
+    """Of several records of one entity the last fetched wins."""
+    accepted, rejected = _split(payloads.read_entity_records(spark, path), _has(*ENTITY))
+    return _newest(accepted, "entities", "fetched_at"), rejected
 
 
 def land_submissions(spark: SparkSession, path: str) -> Landed:
-    answers = payloads.read_answers(spark, path, payloads.SUBMISSIONS_BODY)
-    return payloads.submission_rows(answers), _failed_answers(answers)
+    """Of several records of one submission the last fetched wins, since its status moves on."""
+    complete = _has("submission_id", *WORKSPACE, "status", "submitted_at")
+    records = payloads.read_submission_records(spark, path)
+    accepted, rejected = _split(records, complete & (F.col("submission_id") != ""))
+    return _newest(accepted, "submissions", "fetched_at"), rejected
 
 
 def land_bucket_usage(spark: SparkSession, path: str) -> Landed:
-    answers = payloads.read_answers(spark, path, payloads.USAGE_BODY)
-    return payloads.usage_rows(answers), _failed_answers(answers)
+    """Failed polls stay, since a failed latest poll means an unknown size."""
+    return _split(payloads.read_polls(spark, path), _has(*WORKSPACE, "polled_at", "status_code"))
 
 
 def land_bucket_location(spark: SparkSession, path: str) -> Landed:
@@ -77,7 +81,8 @@ def land_entity_exports(spark: SparkSession, path: str) -> Landed:
     name = relative_name(spark, "_metadata.file_path", path)
     parts = F.split(F.regexp_replace(name, r"\.(tsv|zip)\z", ""), "/")
     well_placed = F.size(parts) == 3
-    exports = files.where(well_placed).select(parts[0], parts[1], parts[2], F.lit(HTTP_OK), "content")
+    key = parts[0], parts[1], parts[2]
+    exports = files.where(well_placed).select(*key, F.lit(HTTP_OK), "content")
     return exports.toDF(*SCHEMAS["entity_exports"].names), files.where(~well_placed).select("path")
 
 
@@ -122,5 +127,11 @@ def _split(rows: DataFrame, accept: Column) -> Landed:
     return parsed.where(accept), parsed.where(~accept.eqNullSafe(True))
 
 
-def _failed_answers(answers: DataFrame) -> DataFrame:
-    return answers.where(~payloads.is_usable_answer()).drop("body")
+def _has(*columns: str) -> Column:
+    return reduce(and_, map(F.isnotnull, columns))
+
+
+def _newest(records: DataFrame, table: str, time: str) -> DataFrame:
+    """One row per key of the table. Between equal times the values decide, so reruns agree."""
+    newest = F.max(F.struct(time, F.struct(*SCHEMAS[table].names).alias("row")))["row"]
+    return records.groupBy(*KEYS[table]).agg(newest.alias("row")).select("row.*")

@@ -1,5 +1,6 @@
 """Quick answers over the whole inventory, each with a stated bound on its error."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ QUANTILE_ACCURACY = 2_000
 # 2**14 registers give a HyperLogLog sketch a standard error of 0.8%.
 HLL_PRECISION = 14
 
+# Rarer names would need a larger frequent-items sketch than Spark allows.
+MIN_NAME_SHARE = 0.0001
+
 
 def size_quantiles(
     listing: DataFrame, workspaces: DataFrame, percentiles: Sequence[int]
@@ -69,16 +73,19 @@ def unreferenced_objects(listing: DataFrame, mentions: DataFrame) -> DataFrame:
 
 
 def common_file_names(listing: DataFrame, min_share: float) -> DataFrame:
-    """The base names that more than `min_share` of the listing rows have, with their counts.
+    """Every base name that `min_share` of the listing rows have, and none below half of that.
 
-    A frequent-items sketch first finds at most `1 / min_share` candidates and misses none.
-    Only these are counted, so the long tail of rare names is never shuffled.
+    One pass fills a frequent-items sketch per task, so the long tail of rare names is never
+    shuffled. A count is off by less than a quarter of `min_share` of the rows.
     """
-    names = listing.select(base_name("path").alias("file_name"))
-    (candidates,) = names.freqItems(["file_name"], min_share).first()
+    if not MIN_NAME_SHARE <= min_share <= 1:
+        raise ValueError(f"min_share must lie between {MIN_NAME_SHARE} and 1")
+    n_reported = math.ceil(2 / min_share)
+    n_tracked = 10 * n_reported
+    top = F.call_function("approx_top_k", base_name("path"), F.lit(n_reported), F.lit(n_tracked))
     return (
-        names.where(F.col("file_name").isin(candidates))
-        .groupBy("file_name")
-        .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > min_share * listing.count())
+        listing.agg(F.count("*").alias("n_all"), top.alias("top"))
+        .select("n_all", F.inline("top").alias("file_name", "n_rows"))
+        .where(F.col("n_rows") >= 0.75 * min_share * F.col("n_all"))
+        .drop("n_all")
     )

@@ -6,24 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowkeep.fleet.usage import latest_usage
-from stowkeep.functions.paths import listing_name
-from stowkeep.inventory import estimates, profiles, sizes, upkeep
-from stowkeep.inventory.objects import distinct_objects, with_owner
+from stowkeep.inventory import estimates, listings, profiles, sizes, upkeep
+from stowkeep.inventory.objects import distinct_objects
 from stowkeep.model.paths import mentioned_paths
-from stowkeep.operators.joins import join_dimension
-from stowkeep.sinks.files import (
-    LIST_FOLDER,
-    list_folder,
-    write_delimited,
-    write_path_list,
-    write_path_lists,
-    write_table,
-)
+from stowkeep.sinks.files import write_delimited, write_path_list, write_table
+from stowkeep.sinks.scratch import materialize
 from stowkeep.sinks.stored_table import StoredTable
-from stowkeep.sinks.versions import new_version, output_root
-from stowkeep.sources.schemas import WORKSPACE
-from stowkeep.sources.tables import Tables
-from stowkeep.sources.text_files import read_path_lists
+from stowkeep.sinks.versions import current_version, new_version, output_root
+from stowkeep.sources.tables import Tables, parse_workspace, stored_table
 
 
 def bucket_contents(
@@ -31,23 +21,18 @@ def bucket_contents(
 ) -> DataFrame:
     """Write each workspace's bucket listing, one path per line, as the input of cleaning.
 
-    Writes `listings`, from which `fetch_path_list` gets one by namespace and name, and an
-    `index` of their folders. Returns what the listings hold when they are read back.
+    Writes `listings` and their `index`, with which `listing_of` gets one workspace's lines.
+    Returns what the listings hold when they are read back.
     """
     tables = Tables(spark, data_dir, workspaces)
-    contents = with_owner(distinct_objects(tables.bucket_objects), tables.workspaces)
-    index = tables.workspaces.select(
-        *WORKSPACE,
-        listing_name(*WORKSPACE).alias("listing_name"),
-        list_folder(*WORKSPACE).alias(LIST_FOLDER),
-    )
     with new_version(spark, output) as folder:
-        write_path_lists(contents, f"{folder}/listings", *WORKSPACE)
-        index = write_table(index, f"{folder}/index")
-    listed = read_path_lists(spark, f"{folder}/listings")
-    return join_dimension(listed, index, LIST_FOLDER, spread="path").select(
-        *WORKSPACE, "listing_name", "path"
-    )
+        return listings.write_listings(tables.bucket_objects, tables.workspaces, folder)
+
+
+def listing_of(spark: SparkSession, listed: str, *, workspace: str) -> DataFrame:
+    """Fetch the listing of one workspace, written `namespace/name`, from `bucket_contents`."""
+    folder = current_version(spark, listed)
+    return listings.fetch_listing(spark, folder, *parse_workspace(workspace))
 
 
 def path_sizes(
@@ -65,7 +50,8 @@ def path_sizes(
     """
     tables = Tables(spark, data_dir)
     lines = tables.list_lines("size", lists).where(F.col("path").isNotNull())
-    measured = sizes.measure_paths(sizes.with_batch_numbers(lines, batch_size), tables.bucket_objects)
+    batched = sizes.with_batch_numbers(lines, batch_size)
+    measured = sizes.measure_paths(batched, tables.bucket_objects)
     columns = ["list_name", "line_no", "path", "batch_no", "n_objects", "size_bytes"]
     with new_version(spark, output) as folder:
         measured = write_table(measured.select(*columns), f"{folder}/measured")
@@ -129,7 +115,7 @@ def approx_unreferenced_objects(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_common_file_names(
-    spark: SparkSession, data_dir: str, *, min_share: float = 0.001
+    spark: SparkSession, data_dir: str, *, min_share: float = 0.002
 ) -> DataFrame:
     """Find the most frequent file names, to spot system files and clutter."""
     return estimates.common_file_names(Tables(spark, data_dir).bucket_objects, min_share)
@@ -140,16 +126,17 @@ def removal_apply(
 ) -> DataFrame:
     """Apply the removal lists to the stored inventory and report what each bucket lost.
 
-    The inventory lies in `<output>/inventory` and starts as a copy of the listing. Listed
+    The inventory lies in `<output>/bucket_objects` and starts as a copy of the listing. Listed
     paths that it didn't hold go to `<output>/unmatched`. No file is deleted.
     """
     tables = Tables(spark, data_dir)
     root = output_root(spark, output)
     inventory = _seeded_inventory(tables, root)
     paths = tables.list_lines("remove", lists).select("path").dropna().distinct()
+    listed = materialize(paths.join(inventory.read(), "path", "left"))
     with new_version(spark, f"{root}/unmatched") as folder:
-        write_path_list(paths.join(inventory.read(), "path", "left_anti"), f"{folder}/paths")
-    return upkeep.apply_removals(inventory, paths)
+        write_path_list(listed.where(F.col("bucket").isNull()), f"{folder}/paths")
+    return upkeep.apply_removals(inventory, listed.where(F.col("bucket").isNotNull()))
 
 
 def move_apply_to_inventory(
@@ -157,7 +144,7 @@ def move_apply_to_inventory(
 ) -> DataFrame:
     """Merge logged moves into the stored inventory instead of listing the buckets again.
 
-    The inventory lies in `<output>/inventory` and starts as a copy of the listing.
+    The inventory lies in `<output>/bucket_objects` and starts as a copy of the listing.
     """
     tables = Tables(spark, data_dir)
     inventory = _seeded_inventory(tables, output_root(spark, output))
@@ -166,6 +153,6 @@ def move_apply_to_inventory(
 
 
 def _seeded_inventory(tables: Tables, root: str) -> StoredTable:
-    inventory = upkeep.stored_inventory(tables.spark, f"{root}/inventory")
+    inventory = stored_table(tables.spark, root, "bucket_objects")
     inventory.seed(tables.bucket_objects.distinct())
     return inventory

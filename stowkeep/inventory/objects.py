@@ -22,10 +22,9 @@ def distinct_objects(listing: DataFrame, *columns: str) -> DataFrame:
     return objects.withColumn("bucket", bucket_of("path"))
 
 
-def object_sizes(listing: DataFrame) -> DataFrame:
-    """`path`, `size_bytes` and an `is_stored` mark that shows after a left join."""
-    objects = distinct_objects(listing, "size_bytes")
-    return objects.select("path", "size_bytes", F.lit(True).alias("is_stored"))
+def stored_sizes(listing: DataFrame) -> DataFrame:
+    """The listing as a table to `look_up`: `path`, `size_bytes` and the mark `is_stored`."""
+    return listing.select("path", "size_bytes", F.lit(True).alias("is_stored"))
 
 
 def with_owner(rows: DataFrame, workspaces: DataFrame, spread: str = "path") -> DataFrame:
@@ -33,9 +32,9 @@ def with_owner(rows: DataFrame, workspaces: DataFrame, spread: str = "path") ->
     return join_dimension(rows, workspaces.select("bucket", *WORKSPACE), "bucket", spread=spread)
 
 
-def in_buckets(listing: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The listing rows whose bucket is one of the `bucket` column of `buckets`."""
-    return join_dimension(listing, buckets.select("bucket"), "bucket", "left_semi", spread="path")
+def in_buckets(rows: DataFrame, buckets: DataFrame, spread: str = "path") -> DataFrame:
+    """The rows whose `bucket` is one of the `bucket` column of `buckets`."""
+    return join_dimension(rows, buckets.select("bucket"), "bucket", "left_semi", spread=spread)
 
 
 def per_workspace(objects: DataFrame, workspaces: DataFrame, *counters: Column) -> DataFrame:

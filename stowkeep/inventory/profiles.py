@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowkeep.functions.measures import object_totals
+from stowkeep.functions.paths import bucket_of
 from stowkeep.functions.times import DAY, age_micros
 from stowkeep.inventory.objects import distinct_objects, with_owner
 from stowkeep.operators.multisets import with_membership
@@ -33,9 +34,9 @@ def repeated_content(listing: DataFrame) -> DataFrame:
     content = ["md5", "size_bytes"]
     return (
         listing.where(F.col("md5").isNotNull() & (F.col("size_bytes") > 0))
-        .select(*content, "bucket", "path")
+        .select(*content, "path")
         .distinct()
-        .groupBy(*content, "bucket")
+        .groupBy(*content, bucket_of("path"))
         .agg(F.count("*").alias("n_copies"), F.min("path").alias("first_path"))
         .groupBy(*content)
         .agg(

@@ -28,8 +28,8 @@ FROM lines l LEFT JOIN covers ON prefix = l.path GROUP BY ALL
 FOLDER_TOTALS = f"""
 SELECT folder, (len(string_split(folder, '/')) - 4)::INT AS depth, count(*) AS n_objects,
        coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes
-FROM (SELECT size_bytes, unnest(
-          [path[:i] FOR i IN range(6 + length(bucket), length(path) + 1) IF path[i] = '/']) AS folder
+FROM (SELECT size_bytes, unnest([path[:i] FOR i IN range(6 + length(bucket), length(path) + 1)
+                                 IF path[i] = '/']) AS folder
       FROM {_OBJECTS})
 GROUP BY folder
 """

@@ -1,23 +1,19 @@
 """Keeps a stored inventory current from removal lists and copy logs, without listing again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowkeep.copylog.lines import is_ok
+from stowkeep.copylog.lines import is_ok, with_both_ends
 from stowkeep.functions.measures import total
 from stowkeep.functions.paths import bucket_of
 from stowkeep.sinks.stored_table import StoredTable
-from stowkeep.sources.schemas import LOG_LINE, SCHEMAS
+from stowkeep.sources.schemas import LOG_LINE
 
 
-def stored_inventory(spark: SparkSession, root: str) -> StoredTable:
-    return StoredTable(spark, root, SCHEMAS["bucket_objects"], ["path"])
-
-
-def apply_removals(inventory: StoredTable, paths: DataFrame) -> DataFrame:
-    """Delete the objects with exactly these distinct paths and report on each bucket."""
+def apply_removals(inventory: StoredTable, removed: DataFrame) -> DataFrame:
+    """Delete these rows of the inventory, and compare each bucket before and after."""
     before = inventory.read()
-    inventory.merge(before.join(paths, "path", "left_semi"), delete_where=True)
+    inventory.merge(removed, delete_where=True)
 
     def totals(objects: DataFrame, moment: str) -> DataFrame:
         return objects.groupBy("bucket").agg(
@@ -46,11 +42,9 @@ def apply_moves(inventory: StoredTable, copy_log: DataFrame) -> None:
     So only that last event is looked for, by an aggregate that ignores repeated log rows.
     """
     moves = copy_log.where(is_ok() & F.col("destination").isNotNull())
-    departure = F.struct(F.col("source").alias("path"), F.lit(False).alias("arrives"))
-    arrival = F.struct(F.col("destination").alias("path"), F.lit(True).alias("arrives"))
     event = F.struct("ended_at", *LOG_LINE, "arrives", "source_size", "md5")
     last_events = (
-        moves.select("*", F.inline(F.array(departure, arrival)))
+        with_both_ends(moves)
         .groupBy("path")
         .agg(F.max(event).alias("last"))
         .select(

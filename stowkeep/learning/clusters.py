@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowkeep.functions.constants import constant
 from stowkeep.functions.measures import MIB, total
 from stowkeep.inventory.objects import distinct_objects
 from stowkeep.sinks.scratch import materialize
@@ -41,7 +42,7 @@ def with_clusters(shapes: DataFrame, k: int) -> DataFrame:
     shape = F.array(*SHAPE)
     few = sorted(list(row) for row in shapes.select(*SHAPE).distinct().take(k + 1))
     if len(few) <= k:
-        position = F.array_position(F.lit(few).cast("array<array<double>>"), shape)
+        position = F.array_position(constant(few, "array<array<double>>"), shape)
         return shapes.withColumn("cluster_no", (position - 1).cast("int"))
     points = shapes.withColumn("features", array_to_vector(shape))
     return _best_model(points, k).transform(points).drop("features")
@@ -50,10 +51,12 @@ def with_clusters(shapes: DataFrame, k: int) -> DataFrame:
 def _best_model(points: DataFrame, k: int) -> KMeansModel:
     n_points, variance = points.agg(F.count("*"), sum(F.var_pop(axis) for axis in SHAPE)).first()
     # The random start depends on the order of the points, so that order is made from them alone.
-    ordered = points.repartition(n_points // _POINTS_PER_PARTITION + 1, *WORKSPACE).sortWithinPartitions(*WORKSPACE)
+    n_partitions = n_points // _POINTS_PER_PARTITION + 1
+    ordered = points.repartition(n_partitions, *WORKSPACE).sortWithinPartitions(*WORKSPACE)
+    k_means = KMeans(k=k, maxIter=100, tol=5e-3, predictionCol="cluster_no")
     starts = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster_no").fit(ordered)
+        model = k_means.setSeed(seed).fit(ordered)
         n_empty = k - sum(size > 0 for size in model.summary.clusterSizes)
         scatter = model.summary.trainingCost
         starts.append((n_empty, scatter, seed, model))

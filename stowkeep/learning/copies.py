@@ -5,9 +5,8 @@ bucket. That leaves some thousands of distinct inputs however long the logs are.
 aggregation reduces the logs to weighted cells, and the optimizer's many passes see only those.
 """
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,8 @@ from stowkeep.functions.times import SECOND
 from stowkeep.learning.cells import training_cells
 from stowkeep.plans.agenda import PAIR
 
+CopyModel = GeneralizedLinearRegressionModel
+
 # Every line whose number is a multiple of this is held out, to measure the models on.
 HOLD_OUT_EVERY = 5
 
@@ -58,39 +59,31 @@ def with_inputs(copies: DataFrame, size: str) -> DataFrame:
     )
 
 
-def fit_duration(timed: DataFrame) -> LinearRegressionModel:
+def fit_duration(timed: DataFrame) -> CopyModel:
     """Ridge regression of the logarithm of the duration."""
     # Summing decimals is exact, so the fit doesn't depend on the order of the rows.
     log_seconds = F.avg(F.log("actual_seconds").cast("decimal(18,12)")).cast("double")
-    cells = timed.groupBy(*_CELL).agg(log_seconds.alias("label"), F.count("*").alias("weight"))
-    regression = LinearRegression(weightCol="weight", regParam=1e-4, standardization=False)
-    return regression.fit(_with_features(training_cells(cells)))
+    return _fit(timed, log_seconds, "gaussian", penalty=1e-4)
 
 
-def fit_failure(decided: DataFrame) -> LogisticRegressionModel:
+def fit_failure(decided: DataFrame) -> CopyModel:
     """Logistic regression, in which a ridge penalty keeps rare destinations from standing out."""
-    cells = decided.groupBy(*_CELL, F.col("failed").cast("double").alias("label")).agg(
-        F.count("*").alias("weight")
-    )
-    regression = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, tol=1e-4)
-    return regression.fit(_with_features(training_cells(cells)))
+    return _fit(decided, F.count_if("failed") / F.count("*"), "binomial", penalty=5e-3)
 
 
-def with_duration(copies: DataFrame, model: LinearRegressionModel) -> DataFrame:
+def with_duration(copies: DataFrame, model: CopyModel) -> DataFrame:
     """Add `predicted_seconds` to rows that have the models' inputs."""
     scored = model.transform(_with_features(copies))
     return scored.select(*copies.columns, F.exp("prediction").alias("predicted_seconds"))
 
 
-def with_failure_risk(copies: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def with_failure_risk(copies: DataFrame, model: CopyModel) -> DataFrame:
     """Add `p_error` to rows that have the models' inputs."""
     scored = model.transform(_with_features(copies))
-    return scored.select(*copies.columns, vector_to_array("probability")[1].alias("p_error"))
+    return scored.select(*copies.columns, F.col("prediction").alias("p_error"))
 
 
-def forecast_moves(
-    plan: DataFrame, duration: LinearRegressionModel, failure: LogisticRegressionModel
-) -> DataFrame:
+def forecast_moves(plan: DataFrame, duration: CopyModel, failure: CopyModel) -> DataFrame:
     """Per planned move: the copy time, that of its slowest file, and the errors to expect."""
     scored = with_failure_risk(with_duration(with_inputs(plan, "size_bytes"), duration), failure)
     return scored.groupBy(*PAIR).agg(
@@ -102,11 +95,18 @@ def forecast_moves(
     )
 
 
+def _fit(copies: DataFrame, mean_label: Column, family: str, penalty: float) -> CopyModel:
+    cells = copies.groupBy(*_CELL).agg(mean_label.alias("label"), F.count("*").alias("weight"))
+    regression = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=penalty, tol=1e-4
+    )
+    return regression.fit(_with_features(training_cells(cells)))
+
+
 def _with_features(copies: DataFrame) -> DataFrame:
     decades = (F.col("size_step") + 0.5) / _STEPS_PER_DECADE
     bends = [F.greatest(decades - knot, F.lit(0.0)) for knot in _SIZE_KNOTS]
-    slots = F.transform(
-        F.sequence(F.lit(0), F.lit(_DESTINATION_SLOTS - 1)),
-        lambda slot: F.when(slot == F.col("destination_slot"), _DESTINATION_SCALE).otherwise(0.0),
-    )
+    other_slots = F.array_repeat(F.lit(0.0), _DESTINATION_SLOTS - 1)
+    position = F.col("destination_slot").cast("int") + 1
+    slots = F.array_insert(other_slots, position, F.lit(_DESTINATION_SCALE))
     return copies.withColumn("features", array_to_vector(F.concat(F.array(*bends), slots)))

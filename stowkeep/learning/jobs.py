@@ -1,7 +1,5 @@
 """Model-fitting jobs over a data folder. The same input always gives the same model."""
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from stowkeep.learning import activity, clusters, copies
@@ -58,11 +56,11 @@ def copy_plan_forecast(
     """
     tables = Tables(spark, data_dir)
     if duration_model:
-        duration = LinearRegressionModel.load(f"{current_version(spark, duration_model)}/model")
+        duration = copies.CopyModel.load(f"{current_version(spark, duration_model)}/model")
     else:
         duration = copies.fit_duration(copies.timed_copies(tables.copy_log))
     if failure_model:
-        failure = LogisticRegressionModel.load(f"{current_version(spark, failure_model)}/model")
+        failure = copies.CopyModel.load(f"{current_version(spark, failure_model)}/model")
     else:
         failure = copies.fit_failure(copies.decided_copies(tables.copy_log))
     plan = nested_plan(bucket_pairs(chosen_agenda(tables, agenda_file)), tables.bucket_objects)
@@ -78,7 +76,8 @@ def workspace_activity_model(
     days: int = 90,
 ) -> DataFrame:
     """Predict whether each workspace will be used soon, since archiving pays only if it isn't."""
-    return activity.predict_activity(Tables(spark, data_dir).submissions, train_cutoff, cutoff, days)
+    submissions = Tables(spark, data_dir).submissions
+    return activity.predict_activity(submissions, train_cutoff, cutoff, days)
 
 
 def workspace_storage_clusters(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:

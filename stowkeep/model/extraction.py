@@ -55,9 +55,10 @@ def rejected_requests(checked: DataFrame, chunks: DataFrame) -> DataFrame:
 
 def table_cells(chunks: DataFrame) -> DataFrame:
     """One row per record and header column, so that tables of any shape share one schema."""
+    columns = F.posexplode("header").alias("index", "column_name")
     return (
         export_records(chunks)
-        .select(*ENTITY_TABLE, "row_no", "cells", F.posexplode("header").alias("index", "column_name"))
+        .select(*ENTITY_TABLE, "row_no", "cells", columns)
         .select(
             *ENTITY_TABLE,
             "row_no",

@@ -5,21 +5,25 @@ from pyspark.sql import functions as F
 
 from stowkeep.functions import json_values as json
 from stowkeep.functions.measures import total
-from stowkeep.inventory.objects import object_sizes
+from stowkeep.inventory.objects import stored_sizes
 from stowkeep.model.paths import MODEL_COLUMN
 from stowkeep.model.sharing import is_own_bucket, with_path_owner
 from stowkeep.model.values import ENTITY_LIST, tagged_items, top_level_values
 from stowkeep.operators.graphs import shortest_distances
-from stowkeep.operators.joins import join_large
+from stowkeep.operators.joins import join_large, look_up
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.schemas import ENTITY, WORKSPACE
 
 
-def missing_paths(occurrences: DataFrame, workspaces: DataFrame, listing: DataFrame) -> DataFrame:
-    """The mentioned paths that no object has, and whose bucket they point into."""
+def missing_paths(occurrences: DataFrame, listing: DataFrame) -> DataFrame:
+    """The paths that no object has, with each workspace's `n_mentions` of them."""
     counted = occurrences.groupBy(*WORKSPACE, "path").agg(F.count("*").alias("n_mentions"))
-    stored = listing.select("path").distinct()
-    missing = join_large(counted, stored, "path", "left_anti", spread=WORKSPACE)
+    stored = listing.select("path")
+    return look_up(materialize(counted), stored, "path", "left_anti", spread=WORKSPACE)
+
+
+def with_bucket_kind(missing: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """Say whose bucket each of `missing_paths` points into."""
     kind = (
         F.when(F.col("owner_name").isNull(), "outside")
         .when(is_own_bucket(), "own")
@@ -33,9 +37,10 @@ def missing_paths(occurrences: DataFrame, workspaces: DataFrame, listing: DataFr
 def column_footprints(mentions: DataFrame, listing: DataFrame) -> DataFrame:
     """The files and bytes behind each column, and the bytes that no other column mentions."""
     uses = materialize(mentions.select(*MODEL_COLUMN, "path").distinct())
-    stored = uses.groupBy("path").agg(F.count("*").alias("n_columns")).join(object_sizes(listing), "path")
+    shares = uses.groupBy("path").agg(F.count("*").alias("n_columns"))
+    known = stored_sizes(listing).unionByName(shares, allowMissingColumns=True)
     return (
-        join_large(uses, stored, "path", "left", spread=MODEL_COLUMN)
+        look_up(uses, known, "path", spread=MODEL_COLUMN)
         .groupBy(*MODEL_COLUMN)
         .agg(
             F.count("*").alias("n_paths"),
@@ -48,42 +53,45 @@ def column_footprints(mentions: DataFrame, listing: DataFrame) -> DataFrame:
 
 def set_footprints(entities: DataFrame, mentions: DataFrame, listing: DataFrame) -> DataFrame:
     """For each entity of a set type, the entities it leads to and the files they all need."""
-    nodes = entities.select(*ENTITY).distinct().select(_node("entity_type", "entity").alias("node"))
-    is_set = F.col("node.entity_type").endswith("_set")
-    links = _entity_links(entities)
-    existing = nodes.withColumnRenamed("node", "target")
-    edges = materialize(join_large(links, existing, "target", "left_semi", spread="node"))
-
-    itself = nodes.where(is_set).select(F.col("node").alias("root"), "node", F.lit(0).alias("distance"))
-    reached = shortest_distances(edges.where(is_set), edges).unionByName(itself)
-    reach = reached.groupBy("root").agg(
-        (F.count("*") - 1).alias("n_reached"), F.max("distance").alias("max_depth")
+    node = _node("entity_type", "entity")
+    existing = entities.select(node.alias("target"))
+    edges = look_up(materialize(_links(entities)), existing, "target", "left_semi", spread="node")
+    others = shortest_distances(materialize(edges))
+    reach = others.groupBy("root").agg(
+        F.count("*").alias("n_reached"), F.max("distance").alias("max_depth")
     )
-    files = mentions.select(_node("table_name", "entity").alias("node"), "path").distinct()
-    needed = materialize(
-        join_large(reached, files, "node", spread="root").select("root", "path").distinct()
+
+    sets = entities.where(_is_set()).select(*ENTITY).distinct().withColumn("root", node)
+    members = others.select("root", "node").union(sets.select("root", "root"))
+    files = materialize(
+        mentions.where(F.isnotnull("entity"))
+        .select(_node("table_name", "entity").alias("node"), "path")
+        .distinct()
     )
+    needed = join_large(members, files, "node", spread="root").select("root", "path").distinct()
     sizes = (
-        join_large(needed, object_sizes(listing), "path", "left", spread="root")
+        look_up(materialize(needed), stored_sizes(listing), "path", spread="root")
         .groupBy("root")
         .agg(F.count("*").alias("n_paths"), total("size_bytes").alias("total_bytes"))
     )
-    return (
-        reach.join(sizes, "root", "left")
-        .select("root.*", "n_reached", "max_depth", "n_paths", "total_bytes")
-        .fillna(0)
-    )
+    return sets.join(reach, "root", "left").join(sizes, "root", "left").drop("root").fillna(0)
+
+
+def _is_set() -> Column:
+    return F.col("entity_type").endswith("_set")
 
 
 def _node(entity_type: Column | str, entity: Column | str) -> Column:
-    """An entity's whole key as one value."""
-    return F.struct(*WORKSPACE, entity_type, entity).cast(
-        f"struct<{', '.join(f'{column}: string' for column in ENTITY)}>"
-    )
+    return _key_text(entity, entity_type, *WORKSPACE)
+
+
+def _key_text(*parts: Column | str) -> Column:
+    """A compound key as one text. The lengths at its end keep different keys apart."""
+    return F.concat_ws(" ", *parts, *(F.octet_length(part).cast("string") for part in parts))
 
 
-def _entity_links(entities: DataFrame) -> DataFrame:
-    """The distinct `(node, target)` of the values and entity-list items that name an entity."""
+def _links(entities: DataFrame) -> DataFrame:
+    """The distinct edges made by values and entity-list items that name an entity."""
     value, link = F.col("value"), F.col("link")
     items = F.coalesce(tagged_items(value, ENTITY_LIST, "variant"), F.array())
     target_type = json.string_value(json.field(link, "entityType"))
@@ -93,8 +101,10 @@ def _entity_links(entities: DataFrame) -> DataFrame:
         .select(*ENTITY, F.explode(F.concat(F.array(value), items)).alias("link"))
         .where(target_type.isNotNull() & target_name.isNotNull())
         .select(
+            _key_text(*WORKSPACE).alias("graph"),
             _node("entity_type", "entity").alias("node"),
             _node(target_type, target_name).alias("target"),
+            _is_set().alias("from_root"),
         )
         .distinct()
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stowkeep.model import extraction, footprints, rewrite, sharing, values
 from stowkeep.model.paths import mentioned_paths, path_occurrences
 from stowkeep.plans.agenda import bucket_pairs
+from stowkeep.session import side_by_side
 from stowkeep.sinks.files import clustered, write_delimited, write_table
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sinks.versions import new_version
@@ -26,13 +27,13 @@ def model_paths(
     unpacked to `quarantine`.
     """
     tables = Tables(spark, data_dir, workspaces)
-    occurrences = materialize(path_occurrences(tables.workspaces, tables.entities))
     problems = values.value_errors(tables.entities).unionByName(
         values.unreadable_workspaces(tables.workspaces), allowMissingColumns=True
     )
-    with new_version(spark, output) as folder:
+    with new_version(spark, output) as folder, side_by_side(spark) as start:
+        start(write_table, problems, f"{folder}/quarantine")
+        occurrences = materialize(path_occurrences(tables.workspaces, tables.entities))
         write_delimited(occurrences, f"{folder}/attributes")
-        write_table(problems, f"{folder}/quarantine")
     return occurrences
 
 
@@ -64,7 +65,8 @@ def model_paths_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the mentioned paths that don't exist in any bucket."""
     tables = Tables(spark, data_dir)
     occurrences = path_occurrences(tables.workspaces, tables.entities)
-    return footprints.missing_paths(occurrences, tables.workspaces, tables.bucket_objects)
+    missing = footprints.missing_paths(occurrences, tables.bucket_objects)
+    return footprints.with_bucket_kind(missing, tables.workspaces)
 
 
 def model_column_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +116,12 @@ def model_path_rewrite(
     occurrences = path_occurrences(tables.workspaces, tables.entities)
     moved = materialize(rewrite.moved_paths(occurrences, pairs))
     ambiguous = rewrite.destinations_by_source(pairs).where(F.col("n_destinations") > 1)
-    with new_version(spark, output) as folder:
+    with new_version(spark, output) as folder, side_by_side(spark) as start:
         entities = rewrite.rewrite_entities(tables.entities, moved, layout)
-        write_table(entities, f"{folder}/entities.parquet")
+        start(write_table, entities, f"{folder}/entities.parquet")
         workspaces = rewrite.rewrite_workspaces(tables.workspaces, moved, layout)
-        write_table(workspaces, f"{folder}/workspaces.parquet")
-        write_table(ambiguous.drop("destination_bucket"), f"{folder}/ambiguous_sources")
+        start(write_table, workspaces, f"{folder}/workspaces.parquet")
+        start(write_table, ambiguous.drop("destination_bucket"), f"{folder}/ambiguous_sources")
     return rewrite.path_changes(moved)
 
 
@@ -151,14 +153,16 @@ def entity_table_extract(
     """
     tables = Tables(spark, data_dir, [workspace] if workspace else ())
     manifest = chosen_manifest(tables, manifest_file, workspace, entity_type)
-    checked = materialize(extraction.check_requests(manifest, tables.entities, tables.entity_exports))
+    checked = materialize(
+        extraction.check_requests(manifest, tables.entities, tables.entity_exports)
+    )
     accepted = checked.where(F.col("status") == "ok")
     exports = tables.entity_exports.join(accepted, ENTITY_TABLE, "left_semi")
     chunks = materialize(read_export_chunks(exports))
-    with new_version(spark, output) as folder:
+    with new_version(spark, output) as folder, side_by_side(spark) as start:
+        start(write_table, extraction.rejected_requests(checked, chunks), f"{folder}/rejected")
         spread = clustered(chunks, *ENTITY_TABLE, "rows_before")
         cells = write_table(extraction.table_cells(spread), f"{folder}/cells")
-        write_table(extraction.rejected_requests(checked, chunks), f"{folder}/rejected")
         if workspace and not cells.isEmpty():
             table = extraction.wide_table(cells, *parse_workspace(workspace), entity_type)
             write_delimited(table, f"{folder}/table")

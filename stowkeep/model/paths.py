@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowkeep.functions.json_values import nested_strings
-from stowkeep.functions.paths import SCHEME, is_storage_path
+from stowkeep.functions.paths import bucket_of, is_storage_path
 from stowkeep.model.values import (
     NON_FILE_KEYS,
     VALUE_LIST,
@@ -12,6 +12,7 @@ from stowkeep.model.values import (
     top_level_values,
     without_link_columns,
 )
+from stowkeep.operators.joins import join_dimension
 from stowkeep.sources.schemas import ENTITY, WORKSPACE
 
 # The `table_name` of a workspace's own attributes, which have no entity.
@@ -36,6 +37,14 @@ def mentioned_paths(workspaces: DataFrame, entities: DataFrame) -> DataFrame:
     return _workspace_paths(workspaces).unionByName(_entity_paths(holders, entities))
 
 
+def own_paths(mentions: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """The `path` and `bucket` of the mentions that point into their own workspace's bucket."""
+    home = ["bucket", *WORKSPACE]
+    placed = mentions.withColumn("bucket", bucket_of("path"))
+    own = join_dimension(placed, workspaces.select(*home), home, spread=["entity", "path"])
+    return own.select("path", "bucket")
+
+
 def _may_hold_path() -> Column:
     """A cheap test before parsing: JSON spells `gs:` as it is or with a Unicode escape."""
     return F.col("attributes").contains("gs:") | F.col("attributes").contains("\\u00")
@@ -62,17 +71,17 @@ def _entity_paths(holders: DataFrame, entities: DataFrame) -> DataFrame:
 
     Cast to text, a list or an object starts with a bracket, so it is never taken for a path.
     """
-    value, text = F.col("value"), F.col("text")
+    value, kind = F.col("value"), F.col("kind")
     strings = (
-        F.when(~text.contains(f'"{SCHEME}'), F.lit(None))
-        .when(text.startswith('"'), F.array(value.cast("string")))
-        .when(text.startswith("["), nested_strings(text))
+        F.when(kind == "STRING", F.array(value.cast("string")))
+        .when(kind == "ARRAY<STRING>", value.cast("array<string>"))
+        .when(kind.startswith("ARRAY"), nested_strings(value))
         .otherwise(tagged_items(value, VALUE_LIST, "string"))
     )
     found = (
         top_level_values(holders, *ENTITY)
         .withColumnsRenamed({"entity_type": "table_name"})
-        .withColumn("text", F.to_json(value))
+        .withColumn("kind", F.schema_of_variant(value))
         .select(*MODEL_CELL, F.explode(strings).alias("path"))
         .where(is_storage_path("path"))
     )

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from stowkeep.functions.measures import total
 from stowkeep.functions.paths import bucket_of
-from stowkeep.inventory.objects import object_sizes
+from stowkeep.inventory.objects import stored_sizes
 from stowkeep.operators.graphs import connected_components
-from stowkeep.operators.joins import join_dimension, join_large
+from stowkeep.operators.joins import join_dimension, join_large, look_up
+from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.schemas import WORKSPACE
 
 OWNER = ["owner_namespace", "owner_name"]
@@ -27,9 +28,9 @@ def is_own_bucket() -> Column:
 def dependencies(mentions: DataFrame, workspaces: DataFrame, listing: DataFrame) -> DataFrame:
     """For each workspace and each other one whose bucket it points into, the files involved."""
     used = with_path_owner(mentions.select(*WORKSPACE, "path").distinct(), workspaces)
-    foreign = used.where(~is_own_bucket())
+    foreign = materialize(used.where(~is_own_bucket()))
     return (
-        join_large(foreign, object_sizes(listing), "path", "left", spread=WORKSPACE)
+        look_up(foreign, stored_sizes(listing), "path", spread=WORKSPACE)
         .groupBy(*WORKSPACE, *OWNER)
         .agg(
             F.count("*").alias("n_paths"),
@@ -44,8 +45,8 @@ def move_groups(mentions: DataFrame, workspaces: DataFrame) -> DataFrame:
     buckets = workspaces.select(*WORKSPACE, F.col("bucket").alias("node"))
     pointers = mentions.select(*WORKSPACE, bucket_of("path").alias("target")).distinct()
     targets = workspaces.select(F.col("bucket").alias("target"))
-    links = join_large(pointers, targets, "target", "left_semi", spread=WORKSPACE)
-    edges = join_large(links, buckets, WORKSPACE, spread="target").select("node", "target")
+    links = join_dimension(pointers, targets, "target", "left_semi", spread=WORKSPACE)
+    edges = join_dimension(links, buckets, WORKSPACE, spread="target")
 
     members = buckets.join(connected_components(edges), "node", "left").select(
         *WORKSPACE, F.coalesce("component", "node").alias("group_bucket")

@@ -20,7 +20,9 @@ NON_FILE_KEYS = ("description", TAGS_KEY)
 
 def top_level_values(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per key of `attributes`, as `column_name` and a VARIANT `value`."""
-    return rows.select(*keep, F.explode(json.object_fields("attributes")).alias("column_name", "value"))
+    # An inner `explode` would have the optimizer add a filter that builds the map twice more.
+    entries = F.explode_outer("fields").alias("column_name", "value")
+    return json.with_fields(rows).select(*keep, entries).where(F.isnotnull("column_name"))
 
 
 def tagged_items(value: Column, items_type: str, element_type: str) -> Column:
@@ -52,8 +54,8 @@ def workspace_attributes(workspaces: DataFrame) -> DataFrame:
 
 def unreadable_workspaces(workspaces: DataFrame) -> DataFrame:
     """The workspaces that have attributes which are no JSON object."""
-    unreadable = F.col("attributes").isNotNull() & json.object_fields("attributes").isNull()
-    return workspaces.where(unreadable).select(*WORKSPACE, F.lit("unreadable").alias("problem"))
+    parsed = json.with_fields(workspaces.where(F.isnotnull("attributes")))
+    return parsed.where(F.isnull("fields")).select(*WORKSPACE, F.lit("unreadable").alias("problem"))
 
 
 def value_errors(entities: DataFrame) -> DataFrame:
@@ -64,16 +66,16 @@ def value_errors(entities: DataFrame) -> DataFrame:
     """
     tag = json.field(F.col("value"), "itemsType")
     known_tag = F.coalesce(tag.cast("string").isin(VALUE_LIST, ENTITY_LIST), F.lit(False))
+    problem = F.when(F.col("unreadable"), "unreadable").otherwise("unknown_items_type")
     errors = (
-        entities.where(F.col("attributes").isNotNull())
-        .withColumn("fields", json.object_fields("attributes"))
+        json.with_fields(entities.where(F.isnotnull("attributes")))
         .withColumn("unreadable", F.col("fields").isNull())
         .select(*ENTITY, "unreadable", F.explode_outer("fields").alias("column_name", "value"))
         .where(F.col("unreadable") | (tag.isNotNull() & ~known_tag))
         .select(
             *ENTITY,
             "column_name",
-            F.when(F.col("unreadable"), "unreadable").otherwise("unknown_items_type").alias("problem"),
+            problem.alias("problem"),
             json.string_value(tag).alias("items_type"),
         )
         .distinct()
@@ -90,8 +92,8 @@ def list_leaves(entities: DataFrame) -> DataFrame:
     values = top_level_values(
         entities.where(F.col("attributes").contains("[")).dropDuplicates(ENTITY), *ENTITY
     )
-    text = F.to_json("value")
-    list_tokens = F.posexplode(F.when(text.startswith("["), json.tokens(text)))
+    has_elements = F.try_variant_get("value", "$[0]", "variant").isNotNull()
+    list_tokens = F.posexplode(F.when(has_elements, json.tokens(F.to_json("value"))))
     token = F.col("token")
     so_far = (
         Window.partitionBy(*ENTITY, "column_name")
@@ -120,9 +122,9 @@ def list_leaves(entities: DataFrame) -> DataFrame:
 
 def type_catalogue(entities: DataFrame) -> DataFrame:
     """Each table of each data model with its numbers of rows and columns."""
-    keys = F.map_keys(json.object_fields("attributes"))
     return (
-        entities.select(*ENTITY, keys.alias("keys"))
+        json.with_fields(entities)
+        .select(*ENTITY, F.map_keys("fields").alias("keys"))
         .distinct()
         .select(*ENTITY_TABLE, F.posexplode_outer("keys").alias("position", "key"))
         .groupBy(*ENTITY_TABLE, "key")

@@ -1,17 +1,28 @@
 """Chains, connected components and reachability as repeated joins.
 
-Nodes may be of any orderable type, structs included. Each pass is written to shared scratch
-space, and the passes go on until nothing is left to do, so there is no limit on depth.
+Each pass is written to shared scratch space, and the passes go on until nothing is left to do,
+so there is no limit on depth. To save passes, a task first does what it can with a bounded
+number of edges in its own memory.
 """
 
-from functools import reduce
+from collections import defaultdict
+from functools import partial, reduce
+from itertools import batched, count, groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowkeep.operators.joins import join_large
+from stowkeep.operators.joins import join_dimension, join_large
 from stowkeep.sinks.scratch import materialize
+from stowkeep.workers import Rows, map_partitions, ship_with_tasks
 
+ship_with_tasks(__name__)
+
+# A task holds at most this many edges, and searches them from at most so many roots that it
+# follows no more than _STEPS_PER_TASK.
+EDGES_PER_TASK = 500_000
+_STEPS_PER_TASK = 10**9
 _MAX_UNION_PARTS = 16
 
 
@@ -23,7 +34,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     pending = materialize(links.withColumns({"steps": F.lit(1), "done": F.lit(False)}))
     finished = []
-    while not pending.isEmpty():
+    while not finished or not pending.isEmpty():
         onward = _union([pending, *finished]).select(
             F.col("node").alias("target"), F.struct("target", "steps", "done").alias("onward")
         )
@@ -37,42 +48,64 @@ def follow_chains(links: DataFrame) -> DataFrame:
         )
         finished.append(advanced.where("done"))
         pending = advanced.where(~F.col("done"))
-    return _union(finished or [pending]).drop("done")
+    return _union(finished).drop("done")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label the nodes of undirected `(node, target)` edges with the least node they connect to.
 
-    Returns `(node, component)` for all nodes but those least ones. In a pass, each node joins
-    its least smaller neighbour and the trees so formed shrink to their roots. Every two passes
-    at least halve the number of nodes that still have an edge.
+    Nodes are strings. Returns `(node, component)` for all nodes but those least ones. In a pass,
+    each node joins its least smaller neighbour and the trees so formed shrink to their roots.
+    Every two passes at least halve the number of nodes that still have an edge.
     """
-    edges = _pointing_down(edges)
+
+    def contracted(pairs: DataFrame) -> DataFrame:
+        proper = pairs.where(F.col("node") != F.col("target")).select("node", "target").distinct()
+        stars = partial(_stars, edges_per_task=edges_per_task)
+        return materialize(map_partitions(proper, stars, "node string, target string"))
+
+    edges = contracted(edges)
     merges = []
     while not edges.isEmpty():
         hooks = edges.groupBy("node").agg(F.min("target").alias("target"))
         roots = follow_chains(hooks).drop("steps")
         merges.append(roots)
-        edges = _pointing_down(_relabel(_relabel(edges, roots, "node"), roots, "target"))
+        edges = contracted(_relabel(_relabel(edges, roots, "node"), roots, "target"))
     labels = follow_chains(_union(merges)) if len(merges) > 1 else _union(merges or [edges])
     return labels.select("node", F.col("target").alias("component"))
 
 
-def shortest_distances(first_steps: DataFrame, edges: DataFrame) -> DataFrame:
-    """Search breadth first from many roots at once along directed `(node, target)` edges.
+def shortest_distances(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Search breadth first from many roots at once.
 
-    `first_steps` holds the distinct edges that leave the roots. Returns `(root, node, distance)`
-    for each other node that a root reaches. Both sides of the join are stored tables, which
-    lets adaptive execution split a node with very many edges or very many visitors.
+    `edges` is a stored table of distinct, directed `(graph, node, target, from_root)`. Nodes are
+    strings, and no edge leaves its `graph`. Returns `(root, node, distance)` for each other node
+    that a root reaches. A graph that is measured to be small is searched by one task in one
+    go; all others take one join per level.
     """
-    frontier = first_steps.where(F.col("node") != F.col("target")).select(
+    n_roots = F.count_distinct(F.when(F.col("from_root"), F.col("node")))
+    too_large = (F.count("*") > edges_per_task) | (n_roots > _STEPS_PER_TASK / F.count("*"))
+    large = materialize(edges.groupBy("graph").agg(too_large.alias("large")).where("large"))
+    sized = join_dimension(edges, large, "graph", "left", spread=["node", "target"])
+
+    small = sized.where(F.isnull("large")).repartition("graph").sortWithinPartitions("graph")
+    found = materialize(map_partitions(small, _search, "root string, node string, distance int"))
+    if large.isEmpty():
+        return found
+    return found.unionByName(_search_by_levels(materialize(sized.where("large"))))
+
+
+def _search_by_levels(edges: DataFrame) -> DataFrame:
+    """Joins two stored tables, so adaptive execution can split a busy node on either side."""
+    frontier = edges.where(F.col("from_root") & (F.col("node") != F.col("target"))).select(
         F.col("node").alias("root"), F.col("target").alias("node"), F.lit(1).alias("distance")
     )
     levels = [frontier]
     while not frontier.isEmpty():
+        further = (F.col("distance") + 1).alias("distance")
         frontier = materialize(
             frontier.join(edges, "node")
-            .select("root", F.col("target").alias("node"), (F.col("distance") + 1).alias("distance"))
+            .select("root", F.col("target").alias("node"), further)
             .where(F.col("root") != F.col("node"))
             .distinct()
             .join(_union(levels), ["root", "node"], "left_anti")
@@ -83,10 +116,40 @@ def shortest_distances(first_steps: DataFrame, edges: DataFrame) -> DataFrame:
     return _union(levels)
 
 
-def _pointing_down(edges: DataFrame) -> DataFrame:
-    """The distinct edges, each from its greater to its lesser end, without loops."""
-    ends = F.greatest("node", "target").alias("node"), F.least("node", "target").alias("target")
-    return materialize(edges.where(F.col("node") != F.col("target")).select(*ends).distinct())
+def _search(edges: Rows) -> Rows:
+    for _, graph in groupby(edges, itemgetter("graph")):
+        targets, roots = defaultdict(list), set()
+        for edge in graph:
+            targets[edge["node"]].append(edge["target"])
+            if edge["from_root"]:
+                roots.add(edge["node"])
+        for root in roots:
+            seen, frontier = {root}, {root}
+            for distance in count(1):
+                frontier = {target for node in frontier for target in targets[node]} - seen
+                if not frontier:
+                    break
+                seen |= frontier
+                yield from ({"root": root, "node": node, "distance": distance} for node in frontier)
+
+
+def _stars(edges: Rows, edges_per_task: int) -> Rows:
+    """Replace each slice of edges by links from its nodes to the least that they connect to."""
+    for some in batched(edges, edges_per_task):
+        parents = {}
+        for edge in some:
+            lesser, greater = sorted(_root(parents, edge[end]) for end in ("node", "target"))
+            if lesser != greater:
+                parents[greater] = lesser
+        yield from ({"node": node, "target": _root(parents, node)} for node in parents)
+
+
+def _root(parents: dict[str, str], node: str) -> str:
+    """The top of a node's tree. The way there is halved for the next time."""
+    while node in parents:
+        parents[node] = parents.get(parents[node], parents[node])
+        node = parents[node]
+    return node
 
 
 def _relabel(edges: DataFrame, roots: DataFrame, end: str) -> DataFrame:

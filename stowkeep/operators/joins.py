@@ -1,8 +1,11 @@
 """Equi-joins whose left side may have a hot key, such as one bucket with a third of all rows.
 
 The right side is broadcast only if it is within `spark.sql.autoBroadcastJoinThreshold`.
-Beyond that, the rows of each key are dealt out over `SALTS` tasks by a hash of the `spread`
-columns, which a retried task repeats exactly. Adaptive execution splits what is still large.
+Beyond that, the rows of each key are dealt out over many tasks by a hash of the `spread`
+columns, which a retried task repeats exactly. Both sides of that join are fresh shuffles, the
+one shape in which adaptive execution can go on to split a share that is still too large.
+
+`how` is `inner`, `left`, `left_semi` or `left_anti`.
 """
 
 from collections.abc import Sequence
@@ -10,9 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowkeep.functions.constants import constant
 from stowkeep.sinks.scratch import materialize
 
+# A dimension is copied once per salt, so it gets few. A large table is copied only for the
+# salts that a key really has, and these are noted as the bits of one positive number.
 SALTS = 16
+_SALT_BITS = 63
 _SALT = "_salt"
 
 Names = str | Sequence[str]
@@ -21,34 +28,58 @@ Names = str | Sequence[str]
 def join_dimension(
     rows: DataFrame, dimension: DataFrame, on: Names, how: str = "inner", *, spread: Names
 ) -> DataFrame:
-    """Join (inner, left, semi or anti) with a table that is far smaller than `rows`.
+    """Join with a table that is far smaller than `rows`.
 
     Estimates for joined or aggregated tables are much too high, so a dimension that looks too
     large is computed and measured. If it really is too large, each salt gets a copy.
     """
-    if _broadcast_limit(dimension) > 0 and not fits_broadcast(dimension):
+    fits = fits_broadcast(dimension)
+    if not fits and _broadcast_limit(dimension) > 0:
         dimension = materialize(dimension)
-    if fits_broadcast(dimension):
+        fits = fits_broadcast(dimension)
+    if fits:
         return rows.join(F.broadcast(dimension), _listed(on), how)
     copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = rows.withColumn(_SALT, salt(*_listed(spread)))
-    return salted.join(copies, [*_listed(on), _SALT], how).drop(_SALT)
+    return salted.join(copies, [_SALT, *_listed(on)], how).drop(_SALT)
 
 
 def join_large(
     rows: DataFrame, table: DataFrame, on: Names, how: str = "inner", *, spread: Names
 ) -> DataFrame:
-    """Join (inner, left, semi or anti) with a table too large to copy, like the inventory.
+    """Join with a table that is too large to copy.
 
-    The table meets only the distinct pairs of key and salt, among which no key is hot. So it
-    is shuffled once, and only those of its rows are repeated that a hot key asks for.
+    The table meets only the distinct keys of `rows`, among which none is hot. So only those
+    of its rows are repeated that a hot key asks for.
     """
     keys = _listed(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    salted = rows.withColumn(_SALT, salt(*_listed(spread)))
-    answers = salted.select(*keys, _SALT).distinct().join(table, keys)
-    return salted.join(answers, [*keys, _SALT], how).drop(_SALT)
+    salted = _with_salt_bit(rows, spread)
+    asked = salted.groupBy(*keys).agg(F.bit_or(_SALT).alias(_SALT))
+    return _join_answers(salted, asked.join(table, keys), keys, how)
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, on: Names, how: str = "left", *, spread: Names
+) -> DataFrame:
+    """Like `join_large`, for a table that repeats its keys, as the inventory does.
+
+    A key's answer holds the greatest value of each other column. One aggregation both folds
+    the repeats and drops the keys that nobody asks for, so the table is shuffled only once.
+    """
+    keys = _listed(on)
+    salted = _with_salt_bit(rows, spread)
+    values = [F.max(column).alias(column) for column in table.columns if column not in keys]
+    answers = (
+        salted.select(*keys, _SALT)
+        .unionByName(table, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.bit_or(_SALT).alias(_SALT), F.bool_or(F.isnull(_SALT)).alias("_found"), *values)
+        .where(F.col("_found") & F.isnotnull(_SALT))
+        .drop("_found")
+    )
+    return _join_answers(salted, answers, keys, how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -57,8 +88,25 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= _broadcast_limit(table)
 
 
-def salt(*columns: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
+def salt(*columns: Column | str, salts: int = SALTS) -> Column:
+    """A number below `salts` that depends on nothing but the columns' values."""
+    return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")
+
+
+def _with_salt_bit(rows: DataFrame, spread: Names) -> DataFrame:
+    position = salt(*_listed(spread), salts=_SALT_BITS)
+    return rows.withColumn(_SALT, F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+
+
+def _join_answers(salted: DataFrame, answers: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Send each answer to every salt whose bit it has. Most have just one."""
+    bits = F.col(_SALT)
+    all_bits = constant([1 << position for position in range(_SALT_BITS)], "array<bigint>")
+    own_bits = F.when(F.bit_count(bits) == 1, F.array(bits)).otherwise(
+        F.filter(all_bits, lambda bit: bit.bitwiseAND(bits) != 0)
+    )
+    copies = answers.withColumn(_SALT, F.explode(own_bits))
+    return salted.join(copies, [_SALT, *keys], how).drop(_SALT)
 
 
 def _broadcast_limit(table: DataFrame) -> int:

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowkeep.functions.constants import constant
 from stowkeep.operators.joins import salt
 from stowkeep.sinks.scratch import materialize
 
@@ -29,11 +30,13 @@ def with_running(
     then enters that block as an extra first row, which saves a join.
     """
     blocked = rows.withColumns({"_block": block, result: value, "_is_data": F.lit(True)})
-    by_block = Window.partitionBy(*group).orderBy("_block")
+    earlier_blocks = (
+        Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
     carried = (
         blocked.groupBy(*group, "_block")
         .agg(combine(result).alias(result))
-        .withColumn(result, combine(result).over(by_block.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn(result, combine(result).over(earlier_blocks))
         .where(F.col(result).isNotNull())
         .withColumn("_is_data", F.lit(False))
     )
@@ -61,7 +64,7 @@ def with_rank(rows: DataFrame, result: str, by: str) -> DataFrame:
     value = F.col("_value")
     shares = [step / RANK_RANGES for step in range(RANK_RANGES + 1)]
     quantiles = sorted(set(rows.approxQuantile("_value", shares, 0.1 / RANK_RANGES)))
-    cuts = F.lit(quantiles).cast("array<double>")
+    cuts = constant(quantiles, "array<double>")
     on_cut = F.array_contains(cuts, value)
     cuts_above = F.size(F.filter(cuts, lambda cut: cut > value))
     ranged = rows.withColumn("_range", 2 * cuts_above + on_cut.cast("int"))
@@ -70,7 +73,7 @@ def with_rank(rows: DataFrame, result: str, by: str) -> DataFrame:
     sizes = dict(ranged.groupBy("_range").count().take(n_ranges))
     offsets = list(accumulate((sizes.get(n, 0) for n in range(n_ranges)), initial=0))
     window = Window.partitionBy("_range", F.when(on_cut, salt(*rows.columns))).orderBy(value.desc())
-    rank = F.lit(offsets).cast("array<bigint>")[F.col("_range")] + F.rank().over(window)
+    rank = constant(offsets, "array<bigint>")[F.col("_range")] + F.rank().over(window)
     return ranged.withColumn(result, rank).drop("_value", "_range")
 
 

@@ -1,6 +1,6 @@
 """Partitioning for rows that are small but stand for much work."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
@@ -9,4 +9,10 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by bytes. It would give a single task all of a table whose
     rows each unfold into thousands, or each name a file to copy or a folder to list.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks for the cores there are now and for those that the session is tuned for."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, configured)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowkeep.fleet.tags import has_tag, is_accessible
-from stowkeep.functions.paths import without_scheme
+from stowkeep.functions.paths import copy_log_name, removal_list_name, storage_path, without_scheme
 from stowkeep.operators.joins import join_large
 from stowkeep.sources.schemas import SCHEMAS, WORKSPACE
 
@@ -25,6 +25,19 @@ def bucket_pairs(agenda: DataFrame) -> DataFrame:
     return cleaned(agenda).select(*PAIR).dropna().distinct()
 
 
+def record_paths() -> dict[str, Column]:
+    """The four places of an entry's log and removal list; the list's are null if it is unnamed."""
+    names = {
+        "log": copy_log_name(*PAIR),
+        "list": removal_list_name("workspace_namespace", "workspace_name"),
+    }
+    return {
+        f"{record}_at_{end}": storage_path(f"{end}_bucket", name)
+        for record, name in names.items()
+        for end in ("source", "destination")
+    }
+
+
 def tagged_agenda(workspaces: DataFrame, tag: str, destination: str) -> DataFrame:
     """An agenda that sends every accessible workspace with the tag to one destination."""
     return workspaces.where(is_accessible() & has_tag(tag)).select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stowkeep.plans import copies, downloads, restores
 from stowkeep.plans.agenda import ENTRY, bucket_pairs, check_entries, tagged_agenda
+from stowkeep.session import side_by_side
 from stowkeep.sinks.files import clustered, write_delimited, write_table
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sinks.versions import new_version, publish_table
@@ -46,9 +47,9 @@ def agenda_validate(
     tables = Tables(spark, data_dir)
     checked = materialize(check_entries(chosen_agenda(tables, agenda_file), tables.workspaces))
     sound = F.col("status") == "ok"
-    with new_version(spark, output) as folder:
+    with new_version(spark, output) as folder, side_by_side(spark) as start:
+        start(write_table, checked.where(~sound), f"{folder}/quarantine")
         write_delimited(checked.where(sound).select(*ENTRY), f"{folder}/agenda", header=False)
-        write_table(checked.where(~sound), f"{folder}/quarantine")
     return checked
 
 
@@ -96,9 +97,10 @@ def copy_resume_plan(
     Writes the table `plan`.
     """
     tables = Tables(spark, data_dir)
-    plan = copies.nested_plan(bucket_pairs(chosen_agenda(tables, agenda_file)), tables.bucket_objects)
-    remaining = copies.remaining_copies(plan.drop("log_name"), tables.copy_log)
-    return publish_table(remaining, output, "plan")
+    pairs = bucket_pairs(chosen_agenda(tables, agenda_file))
+    plan = copies.nested_plan(pairs, tables.bucket_objects)
+    remaining = copies.remaining_copies(plan, tables.copy_log)
+    return publish_table(remaining, output, "plan").drop("log_name")
 
 
 def mirror_collisions(
@@ -142,8 +144,8 @@ def plan_restore_files(
     """
     copy_log = Tables(spark, data_dir).logs(logs)
     plan = restores.file_restores(copy_log)
-    with new_version(spark, output) as folder:
-        write_table(restores.unrestorable_lines(copy_log), f"{folder}/quarantine")
+    with new_version(spark, output) as folder, side_by_side(spark) as start:
+        start(write_table, restores.unrestorable_lines(copy_log), f"{folder}/quarantine")
         return write_table(plan.where("was_ok") if ok_only else plan, f"{folder}/plan")
 
 
@@ -166,8 +168,8 @@ def download_batches(
     tables = Tables(spark, data_dir, [workspace] if workspace else ())
     manifest = chosen_manifest(tables, manifest_file, workspace, entity_type, column)
     planned, rejected = downloads.plan_downloads(manifest, tables.entity_exports, batches)
-    with new_version(spark, output) as folder:
-        write_table(rejected, f"{folder}/rejected")
+    with new_version(spark, output) as folder, side_by_side(spark) as start:
+        start(write_table, rejected, f"{folder}/rejected")
         return write_table(clustered(planned, *downloads.REQUEST, "row_no"), f"{folder}/downloads")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowkeep.copylog.lines import distinct_lines, is_ok
-from stowkeep.functions.paths import restore_log_name, storage_path
+from stowkeep.functions.paths import RESTORED_LOG_SUFFIX, restore_log_name, storage_path
 from stowkeep.operators.prefixes import join_folders
 from stowkeep.plans.agenda import PAIR
 from stowkeep.sources.schemas import LOG_LINE
@@ -44,6 +44,24 @@ def file_restores(copy_log: DataFrame) -> DataFrame:
     )
 
 
+def restore_copies(restores: DataFrame) -> DataFrame:
+    """`file_restores` as a copy plan with one copy for each file that is to come back.
+
+    Of several lines about a file the last successful one counts, or else the last.
+    """
+    line = F.max(F.struct("was_ok", *LOG_LINE, "restore_from"))
+    return (
+        restores.groupBy(F.col("restore_to").alias("destination"))
+        .agg(line.alias("line"))
+        .select(
+            F.concat("line.log_name", F.lit(RESTORED_LOG_SUFFIX)).alias("log_name"),
+            F.col("line.restore_from").alias("source"),
+            "destination",
+            F.lit(None).cast("bigint").alias("size_bytes"),
+        )
+    )
+
+
 def unrestorable_lines(copy_log: DataFrame) -> DataFrame:
     """The lines that were cut off before their destination."""
     return copy_log.where(F.col("destination").isNull()).distinct()

@@ -1,8 +1,10 @@
-"""The Spark session that the command line uses, and temporary changes to any session."""
+"""The Spark session that the command line uses, and helpers for working with any session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results never depend on these settings; the jobs run in any session.
@@ -15,6 +17,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_CONCURRENT_ACTIONS = 6
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,3 +42,22 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield `start(action, *arguments)`, which runs independent Spark actions at the same time.
+
+    The short tail of one then doesn't leave the cluster idle. The block ends when all actions
+    have, and raises the error of the first one that failed.
+    """
+    started = []
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+
+        def start(action: Callable, *args, **kwargs) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *args, **kwargs))
+            return started[-1]
+
+        yield start
+    for action in started:
+        action.result()

@@ -6,6 +6,8 @@ Every target is a folder of part files, written in parallel, and must not exist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowkeep.operators.partitions import task_count
+
 LIST_FOLDER = "list"
 
 # RFC 4180 quoting, white space kept, and times in UTC to the microsecond.
@@ -47,7 +49,9 @@ def write_path_list(rows: DataFrame, path: str) -> None:
 
 def write_path_lists(rows: DataFrame, path: str, *keys: str) -> None:
     """Write one path list per value of `keys`, each in a subfolder named by `list_folder`."""
-    keyed = clustered(rows.select(*keys, "path"), *keys, "path")
+    # The work lies in opening many small files, so it is shared out by cores and not by bytes.
+    n_tasks = task_count(rows.sparkSession)
+    keyed = rows.select(*keys, "path").repartitionByRange(n_tasks, *keys, "path")
     lines = keyed.select(list_folder(*keys).alias(LIST_FOLDER), "path")
     lines.sortWithinPartitions(LIST_FOLDER, "path").write.partitionBy(LIST_FOLDER).text(path)
 

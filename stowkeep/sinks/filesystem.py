@@ -1,5 +1,7 @@
 """The few Hadoop file system calls that the sinks need. They work on any configured store."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -33,10 +35,16 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
-    system, location = _open(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class OwnFolder:
+    """A folder that this process makes under a new, random name, and so may remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = qualified(spark, f"{parent}/{label}-{uuid4().hex}")
+        self._system, self._location = _open(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)

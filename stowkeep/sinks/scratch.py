@@ -1,6 +1,10 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +16,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The folder made for each application id and shared folder.
 _application_folders: dict[tuple[str, str], str] = {}
+_lock = Lock()
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that all executors can reach and that lasts as long as the application."""
-    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_short_lived_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -28,6 +34,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "step"))
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give up at the end of the block what was materialized in it, as an endless stream must."""
+    folder = filesystem.OwnFolder(spark, _application_folder(spark), "batch")
+    earlier = _short_lived_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(earlier)
+        folder.remove()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
     context = spark.sparkContext
@@ -42,8 +60,9 @@ def shared_folder(spark: SparkSession) -> str:
 def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     key = spark.sparkContext.applicationId, parent
-    if key not in _application_folders:
-        folder = filesystem.qualified(spark, f"{parent}/stowkeep-{uuid4().hex}")
-        filesystem.make_temporary_folder(spark, folder)
-        _application_folders[key] = folder
-    return _application_folders[key]
+    with _lock:
+        if key not in _application_folders:
+            folder = filesystem.OwnFolder(spark, parent, "stowkeep")
+            folder.remove_at_exit()
+            _application_folders[key] = folder.path
+        return _application_folders[key]

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stowkeep.sinks import filesystem
 from stowkeep.sinks.files import write_table
@@ -33,10 +34,7 @@ def output_root(spark: SparkSession, output: str | None) -> str:
 def new_version(
     spark: SparkSession, output: str | None, number: int | None = None
 ) -> Iterator[str]:
-    """Yield a new folder that becomes the current version if the block ends without an error.
-
-    A stream passes its batch id as `number`, so that a replayed batch is counted once.
-    """
+    """Yield a new folder that becomes the current version if the block ends without an error."""
     root = output_root(spark, output)
     if number is None:
         number = max((n for n, _ in _attempts(spark, root)), default=0) + 1
@@ -52,6 +50,18 @@ def publish_table(rows: DataFrame, output: str | None, name: str) -> DataFrame:
         return write_table(rows, f"{folder}/{name}")
 
 
+def append_batch(rows: DataFrame, output: str, batch_no: int) -> None:
+    """Store a stream's batch as the version of that number, so that a replay is counted once."""
+    with new_version(rows.sparkSession, output, batch_no) as folder:
+        rows.write.parquet(f"{folder}/rows")
+
+
+def read_batches(spark: SparkSession, output: str, schema: StructType | str) -> DataFrame:
+    """The rows of all the batches that `append_batch` has stored."""
+    batches = [f"{folder}/rows" for folder in complete_versions(spark, output)]
+    return spark.read.schema(schema).parquet(*batches)
+
+
 def complete_versions(spark: SparkSession, output: str) -> Iterator[str]:
     """The folders of the complete versions, newest first and one per number."""
     seen = set()

@@ -30,6 +30,9 @@ LOG_FIELDS = {
 }
 LOG_HEADER = ",".join(LOG_FIELDS)
 
+# Logs, and the numbered further volumes of very long ones.
+_LOG_FILES = "*.{csv,csv.[0-9]*}"
+
 # A quote that is never closed would make one record of the rest of its file. That text is
 # set aside in pieces of this many lines instead.
 _LINES_PER_PIECE = 100_000
@@ -41,19 +44,19 @@ def log_record() -> Column:
     return F.to_csv(F.struct(*LOG_FIELDS.values()), options)
 
 
-def read_copy_logs(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+def read_copy_logs(spark: SparkSession, folder: str, pattern: str = _LOG_FILES) -> DataFrame:
     """The records of all logs in a folder, typed like the `copy_log` table.
 
     A log is named by its path below the folder, and `line_no` is the line that a record starts
     on. `record` is its text. It `is_broken` if it is malformed or lacks destination or result.
     """
-    lines = materialize(read_numbered_lines(spark, folder, pattern).withColumnRenamed("name", "log_name"))
+    lines = read_numbered_lines(spark, folder, pattern).withColumnRenamed("name", "log_name")
     schema = StructType([SCHEMAS["copy_log"][column] for column in LOG_FIELDS.values()])
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "malformed"}
     fields = F.from_csv("record", schema.add("malformed", "string").toDDL(), options)
-    broken = F.col("malformed").isNotNull() | F.col("destination").isNull() | F.col("result").isNull()
+    broken = F.isnotnull("malformed") | F.isnull("destination") | F.isnull("result")
     return (
-        _records(lines.where(~F.col("is_first")))
+        _records(materialize(lines.where(~F.col("is_first"))))
         .withColumn("record", without_carriage_return(F.col("record")))
         .where(F.col("record") != "")
         .select(*LOG_LINE, F.inline(F.array(fields)), "record")

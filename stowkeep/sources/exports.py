@@ -12,28 +12,20 @@ import zlib
 from collections.abc import Iterator
 from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from stowkeep.sources.schemas import ENTITY_TABLE
-from stowkeep.workers import ship_with_tasks
+from stowkeep.workers import Rows, map_partitions, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 RECORDS_PER_CHUNK = 1_000
 _CHUNKS_PER_BATCH = 32
 
-_CHUNK = pa.schema(
-    [
-        *((column, pa.string()) for column in ENTITY_TABLE),
-        ("problem", pa.string()),
-        ("header", pa.list_(pa.string())),
-        ("rows_before", pa.int64()),
-        ("records", pa.list_(pa.list_(pa.string()))),
-    ]
-)
+_CHUNK = """
+    namespace string, name string, entity_type string, problem string,
+    header array<string>, rows_before bigint, records array<array<string>>"""
 
 # An optional quoted part, any plain text, and what ends the cell.
 _CELL = re.compile(r'(?:"((?:[^"]++|"")*+)"?)?((?:[^\t\r\n]++|\r(?!\n))*+)(\t|\r?\n|\Z)')
@@ -66,7 +58,7 @@ def read_export_chunks(exports: DataFrame) -> DataFrame:
     """
     member = F.when(is_set_type("entity_type"), F.concat("entity_type", F.lit("_entity.tsv")))
     bodies = exports.select(*ENTITY_TABLE, member.alias("member"), "content")
-    return bodies.mapInArrow(_open_exports, from_arrow_schema(_CHUNK))
+    return map_partitions(bodies, _open_exports, _CHUNK, _CHUNKS_PER_BATCH)
 
 
 def export_records(chunks: DataFrame) -> DataFrame:
@@ -118,7 +110,7 @@ def _table_text(content: bytes | None, member: str | None) -> str:
         raise UnreadableExport("broken_zip") from error
 
 
-def _chunks(export: dict) -> Iterator[dict]:
+def _chunks(export: dict) -> Rows:
     first = {column: export[column] for column in ENTITY_TABLE} | {"rows_before": 0}
     try:
         records = split_records(_table_text(export["content"], export["member"]))
@@ -132,8 +124,6 @@ def _chunks(export: dict) -> Iterator[dict]:
         yield first | {"rows_before": number * RECORDS_PER_CHUNK, "records": chunk}
 
 
-def _open_exports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    exports = (export for batch in batches for export in batch.to_pylist())
-    chunks = (chunk for export in exports for chunk in _chunks(export))
-    for some in batched(chunks, _CHUNKS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(some), _CHUNK)
+def _open_exports(exports: Rows) -> Rows:
+    for export in exports:
+        yield from _chunks(export)

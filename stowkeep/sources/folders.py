@@ -5,35 +5,24 @@ that start with a dot or an underscore, so they won't do for an inventory.
 """
 
 from collections import deque
-from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
 
-import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from stowkeep.operators.partitions import spread_out
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.storage import Storage
-from stowkeep.workers import ship_with_tasks
+from stowkeep.workers import Rows, map_partitions, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # After this many folders beneath its starting point, a task hands the rest on to others.
 FOLDERS_PER_VISIT = 64
-_ENTRIES_PER_BATCH = 10_000
 
-_ENTRY = pa.schema(
-    [
-        ("root", pa.string()),
-        ("relative_path", pa.string()),
-        ("size_bytes", pa.int64()),
-        ("updated_at", pa.timestamp("us", "UTC")),
-        ("is_folder", pa.bool_()),
-    ]
+_ENTRY = (
+    "root string, relative_path string, size_bytes bigint, updated_at timestamp, is_folder boolean"
 )
 
 
@@ -46,21 +35,19 @@ def list_files(roots: DataFrame) -> DataFrame:
     found = []
     while not found or not unvisited.isEmpty():
         visits = spread_out(unvisited, "root", "relative_path")
-        entries = materialize(visits.mapInArrow(_visit_folders, from_arrow_schema(_ENTRY)))
+        entries = materialize(map_partitions(visits, _visit_folders, _ENTRY))
         found.append(entries.where(~F.col("is_folder")).drop("is_folder"))
         unvisited = entries.where("is_folder").select("root", "relative_path")
     return reduce(DataFrame.unionByName, found)
 
 
-def _visit_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _visit_folders(starts: Rows) -> Rows:
     storage = Storage()
-    starts = (start for batch in batches for start in batch.to_pylist())
-    entries = (entry for start in starts for entry in _walk(storage, **start))
-    for some in batched(entries, _ENTRIES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
+    for start in starts:
+        yield from _walk(storage, **start)
 
 
-def _walk(storage: Storage, root: str, relative_path: str) -> Iterator[dict]:
+def _walk(storage: Storage, root: str, relative_path: str) -> Rows:
     """The files of the first folders, breadth first, and then the folders not yet opened."""
     waiting = deque([relative_path])
     for _ in range(FOLDERS_PER_VISIT):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowkeep.functions.paths import percent_decode
+from stowkeep.functions.paths import percent_decode, without_volume_number
 from stowkeep.operators.joins import join_dimension
 from stowkeep.sinks import filesystem
 from stowkeep.sources.storage import split_url
@@ -40,7 +40,11 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*") ->
 
     path = relative_name(spark, "file", folder)
     part_of = percent_decode(F.regexp_extract(path, _PART_FILE, 1))
-    name = F.when(part_of == _UNNAMED_PART, "").when(path.rlike(_PART_FILE), part_of).otherwise(path)
+    name = (
+        F.when(part_of == _UNNAMED_PART, "")
+        .when(path.rlike(_PART_FILE), part_of)
+        .otherwise(without_volume_number(path))
+    )
     in_text = Window.partitionBy("name").orderBy("file", "split")
     in_file = Window.partitionBy("name", "file").orderBy("split")
     offsets = (

@@ -6,11 +6,11 @@ requests about one workspace are wrapped as
 many lines, one per page.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowkeep.functions.json_values import field
-from stowkeep.sources.schemas import HTTP_ACCEPTED, SCHEMAS, TAGS_KEY, WORKSPACE
+from stowkeep.sources.schemas import HTTP_ACCEPTED, TAGS_KEY, WORKSPACE
 
 WORKSPACE_RECORD = """
     accessLevel string,
@@ -25,6 +25,8 @@ SUBMISSIONS_BODY = """array<struct<
 >>"""
 USAGE_BODY = "struct<usageInBytes: bigint>"
 
+_ANSWER = [*WORKSPACE, "fetched_at", "status_code", "malformed"]
+
 
 def read_workspace_records(spark: SparkSession, path: str) -> DataFrame:
     """The columns of the `workspaces` table, and as `malformed` any text that wasn't understood."""
@@ -42,44 +44,47 @@ def read_workspace_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_answers(spark: SparkSession, path: str, body: str) -> DataFrame:
-    """Wrapped answers with `body` cast to the given type, which is null if it doesn't fit."""
-    wrapper = "namespace string, name string, fetched_at timestamp, status_code int, body variant"
-    return _read_json(spark, path, wrapper).withColumn("body", F.try_variant_get("body", "$", body))
-
-
-def is_usable_answer() -> Column:
-    """Whether an answer was accepted and has a body of the expected shape."""
-    return F.coalesce(F.col("status_code").isin(*HTTP_ACCEPTED), F.lit(False)) & F.isnotnull("body")
-
-
-def entity_rows(answers: DataFrame) -> DataFrame:
-    return _records(answers).select(
-        *WORKSPACE,
+def read_entity_records(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of the `entities` table, beside those of the answer that each row came in."""
+    return _read_records(spark, path, ENTITIES_BODY).select(
+        *_ANSWER,
         F.col("record.entityType").alias("entity_type"),
         F.col("record.name").alias("entity"),
         F.nullif(F.to_json("record.attributes"), F.lit("null")).alias("attributes"),
     )
 
 
-def submission_rows(answers: DataFrame) -> DataFrame:
-    return _records(answers).select(
+def read_submission_records(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of the `submissions` table, beside those of the answer that each row came in."""
+    return _read_records(spark, path, SUBMISSIONS_BODY).select(
+        *_ANSWER,
         F.col("record.submissionId").alias("submission_id"),
-        *WORKSPACE,
         F.col("record.methodConfigurationName").alias("method_name"),
         "record.status",
         F.col("record.submissionDate").alias("submitted_at"),
     )
 
 
-def usage_rows(answers: DataFrame) -> DataFrame:
-    """One poll per answer. Failed polls stay, since a failed latest poll means an unknown size."""
-    polls = answers.select(*WORKSPACE, "fetched_at", "status_code", "body.usageInBytes")
-    return polls.dropna(subset=polls.columns[:-1]).toDF(*SCHEMAS["bucket_usage"].names)
+def read_polls(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of the `bucket_usage` table, one row per answer, and `malformed`."""
+    return (
+        _read_answers(spark, path, USAGE_BODY)
+        .select(*_ANSWER, F.col("body.usageInBytes").alias("usage_bytes"))
+        .withColumnRenamed("fetched_at", "polled_at")
+    )
+
+
+def _read_records(spark: SparkSession, path: str, body: str) -> DataFrame:
+    """Each `record` of each answer. A failed or misshapen answer gives one row without any."""
+    records = F.when(F.col("status_code").isin(*HTTP_ACCEPTED), F.col("body"))
+    answers = _read_answers(spark, path, body)
+    return answers.withColumn("record", F.explode(F.coalesce(records, F.array(F.lit(None)))))
 
 
-def _records(answers: DataFrame) -> DataFrame:
-    return answers.where(is_usable_answer()).select(*WORKSPACE, F.explode("body").alias("record"))
+def _read_answers(spark: SparkSession, path: str, body: str) -> DataFrame:
+    """Wrapped answers with `body` cast to the given type, which is null if it doesn't fit."""
+    wrapper = "namespace string, name string, fetched_at timestamp, status_code int, body variant"
+    return _read_json(spark, path, wrapper).withColumn("body", F.try_variant_get("body", "$", body))
 
 
 def _read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:

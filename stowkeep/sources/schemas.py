@@ -17,6 +17,15 @@ ENTITY_TABLE = [*WORKSPACE, "entity_type"]
 ENTITY = [*ENTITY_TABLE, "entity"]
 LOG_LINE = ["log_name", "line_no"]
 
+# The tables that can be kept current by merging, each with the columns that identify a row.
+KEYS = {
+    "workspaces": WORKSPACE,
+    "entities": ENTITY,
+    "submissions": ["submission_id"],
+    "bucket_objects": ["path"],
+    "copy_log": LOG_LINE,
+}
+
 # The attribute in which the platform keeps a workspace's tags.
 TAGS_KEY = "tag:tags"
 

@@ -1,7 +1,10 @@
 """File access from inside tasks, on any store that Arrow knows: local, GCS, S3 or HDFS."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from functools import cache
+from uuid import uuid4
 
 from pyarrow import NativeFile
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -10,7 +13,10 @@ from stowkeep.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_URL = re.compile(r"(?:(?P<scheme>[a-z][a-z0-9]*):(?://(?P<host>[^/]*))?)?(?P<path>.*)", re.DOTALL)
+_URL = re.compile(r"(?s)(?:(?P<scheme>[a-z][a-z0-9]*):(?://(?P<host>[^/]*))?)?(?P<path>.*)")
+
+# Arrow's names for the stores that have no folders and show an upload only once it is closed.
+_OBJECT_STORES = ("gcs", "s3", "abfs")
 
 
 def split_url(url: str) -> tuple[str, str, str]:
@@ -33,11 +39,32 @@ class Storage:
 
     def open(self, url: str) -> NativeFile:
         """The bytes of a file as they are stored, even if its name says `.gz`."""
-        system, path = self.resolve(url)
+        system, path = self._resolve_file(url)
         return system.open_input_stream(path, compression=None)
 
-    def create(self, url: str) -> NativeFile:
+    @contextmanager
+    def create(self, url: str) -> Iterator[NativeFile]:
+        """Write a file so that a task which is lost halfway leaves no half file at `url`."""
+        system, path = self._resolve_file(url)
+        if system.type_name in _OBJECT_STORES:
+            with system.open_output_stream(path, compression=None) as file:
+                yield file
+            return
+        folder = path.rpartition("/")[0]
+        draft = f"{folder}/.{uuid4().hex}.draft"
+        system.create_dir(folder)
+        try:
+            with system.open_output_stream(draft, compression=None) as file:
+                yield file
+            system.move(draft, path)
+        except OSError:
+            with suppress(OSError):
+                system.delete_file(draft)
+            raise
+
+    def _resolve_file(self, url: str) -> tuple[FileSystem, str]:
+        """In an object's name `..` is plain text, but in a folder tree it leaves the bucket."""
         system, path = self.resolve(url)
-        if isinstance(system, LocalFileSystem):
-            system.create_dir(path.rpartition("/")[0])
-        return system.open_output_stream(path, compression=None)
+        if system.type_name not in _OBJECT_STORES and ".." in path.split("/"):
+            raise PermissionError(f"{url} leads out of its folder")
+        return system, path

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowkeep.sinks import filesystem
-from stowkeep.sources.schemas import SCHEMAS, WORKSPACE
+from stowkeep.sinks.stored_table import StoredTable
+from stowkeep.sources.schemas import KEYS, SCHEMAS, WORKSPACE
 
 
 class Tables:
     """Gives each table of `SCHEMAS` as an attribute, read from `<data_dir>/<table>.parquet`.
 
+    If a job keeps a `stored_table` of that name in the data folder, this is read instead.
     With `workspaces`, each written `namespace/name`, tables that belong to workspaces are
     narrowed to these by filters that reach the Parquet scan.
     """
@@ -26,7 +28,7 @@ class Tables:
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
             raise AttributeError(f"no input table is called {table}")
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(f"{self._data_dir}/{table}.parquet")
+        rows = self._read(table)
         if self._chosen and table == "bucket_objects":
             return rows.where(F.col("bucket").isin(self._chosen_buckets))
         if self._chosen and set(WORKSPACE) <= set(SCHEMAS[table].names):
@@ -51,11 +53,21 @@ class Tables:
         # A file stream takes a single file only if it is named by a pattern.
         return reader.parquet(f"{self._data_dir}/{{{table}.parquet}}")
 
+    def _read(self, table: str) -> DataFrame:
+        if table in KEYS and (stored := stored_table(self.spark, self._data_dir, table)).exists():
+            return stored.read()
+        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self._data_dir}/{table}.parquet")
+
     @cached_property
     def _chosen_buckets(self) -> list[str]:
         return [row.bucket for row in self.workspaces.select("bucket").take(len(self._chosen))]
 
 
+def stored_table(spark: SparkSession, folder: str, table: str) -> StoredTable:
+    """One of the tables of `KEYS` in the form that takes merges, at `<folder>/<table>`."""
+    return StoredTable(spark, f"{folder}/{table}", SCHEMAS[table], KEYS[table])
+
+
 def parse_workspace(text: str) -> tuple[str, str]:
     namespace, slash, name = text.partition("/")
     if not slash:

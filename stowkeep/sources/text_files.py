@@ -47,18 +47,13 @@ def read_attribute_table(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, ATTRIBUTE_TABLE)
 
 
-def read_path_list(spark: SparkSession, path: str) -> DataFrame:
+def read_path_list(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One path per line. The first line is no header, and commas or quotes mean nothing."""
     return spark.read.schema("path string").text(path)
 
 
-def read_path_lists(spark: SparkSession, path: str) -> DataFrame:
-    """All the lists made by `write_path_lists`, with the name of each one's folder."""
-    return spark.read.schema(f"path string, {LIST_FOLDER} string").text(path)
-
-
 def fetch_path_list(spark: SparkSession, path: str, *key: str) -> DataFrame:
     """The list of one key among those made by `write_path_lists`; empty if it has none."""
     (name,) = spark.range(1).select(list_folder(*map(F.lit, key))).first()
     folder = f"{path}/{LIST_FOLDER}={name}"
-    return spark.read.schema("path string").text([folder] * filesystem.exists(spark, folder))
+    return read_path_list(spark, [folder] if filesystem.exists(spark, folder) else [])

@@ -9,9 +9,20 @@ from stowkeep.functions.paths import bucket_of
 from stowkeep.functions.times import MINUTE, slot_number
 
 
-def copied_sources(copy_log: DataFrame) -> DataFrame:
-    """Each successfully copied source once, as `path`."""
-    return copy_log.where(is_ok()).select(F.col("source").alias("path")).dropDuplicates()
+def newly_copied_sources(copy_log: DataFrame) -> DataFrame:
+    """Each successfully copied source as `path`; of a stream, only in the first batch that has it.
+
+    Unlike `dropDuplicates` on a stream, an aggregation folds a very common source within each
+    task before the shuffle. All rows of a batch have the same time, also when it is replayed.
+    """
+    return (
+        copy_log.where(is_ok())
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(F.col("source").alias("path"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select("path")
+    )
 
 
 def hourly_throughput(copy_log: DataFrame) -> DataFrame:
@@ -23,8 +34,14 @@ def hourly_throughput(copy_log: DataFrame) -> DataFrame:
         distinct_lines(placed, "destination_bucket", "ended_at", "result", "bytes_transferred")
         .groupBy("destination_bucket", F.window("ended_at", "1 hour"))
         .agg(*_volume(), F.count_if(is_error()).alias("n_errors"))
-        .withColumn("window_start", F.col("window.start"))
-        .select("destination_bucket", "window_start", "n_lines", "n_ok", "n_errors", "bytes_transferred")
+        .select(
+            "destination_bucket",
+            F.col("window.start").alias("window_start"),
+            "n_lines",
+            "n_ok",
+            "n_errors",
+            "bytes_transferred",
+        )
     )
 
 

@@ -15,7 +15,7 @@ from stowkeep.cleanup.rules import Rules
 from stowkeep.copylog.lines import log_totals
 from stowkeep.fleet.usage import with_location
 from stowkeep.model.paths import mentioned_paths
-from stowkeep.sinks.versions import output_root
+from stowkeep.sinks.versions import append_batch, output_root, read_batches
 from stowkeep.sources.schemas import WORKSPACE
 from stowkeep.sources.tables import Tables
 from stowkeep.streaming import copies, usage
@@ -45,11 +45,17 @@ def stream_removal_list(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Queue each source for deletion exactly once, as soon as a log shows it copied."""
+    """Queue each source for deletion exactly once, as soon as a log shows it copied.
+
+    Each batch appends one version to `<output>/queue`, which holds only the new paths.
+    """
     root = output_root(spark, output)
-    paths = copies.copied_sources(Tables(spark, data_dir).stream("copy_log", files_per_batch))
-    run(spark, paths.writeStream.format("parquet").option("path", f"{root}/queue"), root, poll_seconds)
-    return spark.read.schema(paths.schema).parquet(f"{root}/queue")
+    paths = copies.newly_copied_sources(Tables(spark, data_dir).stream("copy_log", files_per_batch))
+    writer = paths.writeStream.outputMode("update").foreachBatch(
+        lambda new_paths, batch_no: append_batch(new_paths, f"{root}/queue", batch_no)
+    )
+    run(spark, writer, root, poll_seconds)
+    return read_batches(spark, f"{root}/queue", paths.schema)
 
 
 def stream_copy_throughput(
@@ -81,7 +87,8 @@ def stream_copy_runs(
     """
     copy_log = Tables(spark, data_dir).stream("copy_log", files_per_batch)
     updates = copies.activity_slots(copy_log, gap_minutes)
-    slots = keep_table_current(updates, output_root(spark, output), ["log_name", "slot"], poll_seconds)
+    key = ["log_name", "slot"]
+    slots = keep_table_current(updates, output_root(spark, output), key, poll_seconds)
     return copies.runs_of_activity(slots, gap_minutes)
 
 

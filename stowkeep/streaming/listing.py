@@ -6,12 +6,13 @@ from pyspark.sql.types import StructType
 
 from stowkeep.cleanup.reports import flag_counts
 from stowkeep.cleanup.rules import FLAGS, OBJECT, Rules, annotated_rows, flag_objects
-from stowkeep.inventory.objects import with_owner
-from stowkeep.operators.joins import join_dimension
-from stowkeep.sinks.files import write_table
-from stowkeep.sinks.scratch import materialize
+from stowkeep.cleanup.submissions import ids_by_bucket
+from stowkeep.inventory.objects import in_buckets, with_owner
+from stowkeep.model.paths import own_paths
+from stowkeep.session import side_by_side
+from stowkeep.sinks.scratch import materialize, short_lived_scratch
 from stowkeep.sinks.stored_table import StoredTable
-from stowkeep.sinks.versions import complete_versions, new_version
+from stowkeep.sinks.versions import append_batch, read_batches
 from stowkeep.sources.schemas import WORKSPACE
 
 # The number of rows, and then how many have each of the cleaning flags, in their order.
@@ -33,32 +34,32 @@ class ChunkAnnotator:
         submissions: DataFrame,
         rules: Rules,
     ):
+        spark = workspaces.sparkSession
         self._root = root
         self._workspaces = workspaces
-        self._mentions = materialize(mentions.select(*OBJECT))
-        self._submissions = submissions
         self._rules = rules
+        with side_by_side(spark) as start:
+            in_use = start(materialize, own_paths(mentions, workspaces))
+            self._submission_ids = ids_by_bucket(submissions, workspaces)
+        self._in_use = in_use.result()
         numbers = ", ".join(f"{count} bigint" for count in (*COUNTS, "last_chunk"))
         schema = StructType.fromDDL(f"namespace string, name string, {numbers}")
-        self.counts = StoredTable(workspaces.sparkSession, f"{root}/counts", schema, WORKSPACE)
+        self.counts = StoredTable(spark, f"{root}/counts", schema, WORKSPACE)
 
     def __call__(self, chunk: DataFrame, chunk_no: int) -> None:
-        flagged = materialize(self._flag(chunk))
-        with new_version(chunk.sparkSession, f"{self._root}/annotated", chunk_no) as folder:
-            write_table(annotated_rows(flagged), f"{folder}/rows")
-        self._add_counts(flag_counts(flagged).toDF(*WORKSPACE, *COUNTS), chunk_no)
+        spark = chunk.sparkSession
+        with short_lived_scratch(spark), side_by_side(spark) as start:
+            flagged = materialize(self._flag(chunk))
+            start(append_batch, annotated_rows(flagged), f"{self._root}/annotated", chunk_no)
+            self._add_counts(flag_counts(flagged, *WORKSPACE).toDF(*WORKSPACE, *COUNTS), chunk_no)
 
     def _flag(self, chunk: DataFrame) -> DataFrame:
-        """Only the mentions and submissions of the chunk's own workspaces are shuffled."""
-        present = materialize(
-            self._workspaces.select("bucket", *WORKSPACE).join(chunk.select("bucket").distinct(), "bucket")
-        )
-        return flag_objects(
-            with_owner(chunk, present),
-            join_dimension(self._mentions, present, WORKSPACE, "left_semi", spread="path"),
-            join_dimension(self._submissions, present, WORKSPACE, "left_semi", spread="submission_id"),
-            self._rules,
-        )
+        """Only the mentions and submissions of the chunk's own buckets are shuffled with it."""
+        owners = self._workspaces.select("bucket", *WORKSPACE)
+        present = materialize(owners.join(chunk.select("bucket").distinct(), "bucket"))
+        ids = in_buckets(self._submission_ids, present, spread="submission_id")
+        flagged = flag_objects(chunk, in_buckets(self._in_use, present), self._rules, ids)
+        return with_owner(flagged, present).drop("bucket", "size_bytes")
 
     def _add_counts(self, added: DataFrame, chunk_no: int) -> None:
         so_far = self.counts.read().select(*WORKSPACE, "last_chunk", F.struct(*COUNTS).alias("old"))
@@ -73,5 +74,4 @@ class ChunkAnnotator:
 def read_annotated(spark: SparkSession, root: str) -> DataFrame:
     """The annotated rows of all chunks so far."""
     columns = [*(f"{key} string" for key in OBJECT), *(f"{flag} int" for flag in FLAGS)]
-    chunks = [f"{folder}/rows" for folder in complete_versions(spark, f"{root}/annotated")]
-    return spark.read.schema(", ".join(columns)).parquet(*chunks)
+    return read_batches(spark, f"{root}/annotated", ", ".join(columns))

@@ -21,10 +21,13 @@ def run(
     spark: SparkSession, writer: DataStreamWriter, root: str, poll_seconds: int | None = None
 ) -> None:
     """Process what has arrived and return; with `poll_seconds`, keep looking for more."""
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    if poll_seconds:
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     unset = {key: value for key, value in STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
     with overriding(spark, unset):
-        query = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
+        query = writer.option("checkpointLocation", f"{root}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:

@@ -61,6 +61,8 @@ DEFINITIONS = {
     copylog.copy_error_breakdown: copylog_sql.ERROR_BREAKDOWN,
     copylog.copy_fees_incurred: copylog_sql.INCURRED_FEES,
     copylog.copy_chain_resolve: copylog_sql.FINAL_PLACES,
+    copylog.copy_log_safe_removals: copylog_sql.JUDGED_SOURCES,
+    copylog.missing_paths_traced: copylog_sql.WHEREABOUTS,
     fleet.fleet_report: fleet_sql.RANKED_REPORT,
     fleet.fleet_report_tags: fleet_sql.TAG_FLAGS,
     fleet.workspace_tag_list: fleet_sql.TAG_LIST,
