@@ -14,7 +14,7 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from stowkeep.session import build_session
-from stowkeep.sinks.files import write_delimited, write_table
+from stowkeep.sinks.files import write_delimited, write_path_list, write_table
 
 PACKAGES = (
     "ingest",
@@ -31,10 +31,13 @@ PACKAGES = (
     "learning",
 )
 
+WRITERS = {"parquet": write_table, "tsv": write_delimited, "paths": write_path_list}
+
 Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
+    """Every job under the name of its command."""
     modules = [import_module(f"stowkeep.{package}.jobs") for package in PACKAGES]
     return {
         name.replace("_", "-"): job
@@ -57,8 +60,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option.name.replace('_', '-')}", **_option_settings(option))
         result = command.add_argument_group("the returned rows")
         result.add_argument("--save", metavar="PATH", help="write them to a new folder")
-        result.add_argument("--format", choices=["parquet", "tsv"], default="parquet")
-        result.add_argument("--show", type=int, default=10, metavar="N", help="print the first N")
+        result.add_argument("--format", choices=WRITERS, default="parquet")
+        result.add_argument("--show", type=int, default=10, metavar="N", help="or print N of them")
     return parser
 
 
@@ -68,11 +71,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stowkeep").setLevel(logging.INFO)
     rows = job(spark or build_session(), **options)
-    if save and save_format == "tsv":
-        write_delimited(rows, save)
-    elif save:
-        rows = write_table(rows, save)
-    if show:
+    if save:
+        WRITERS[save_format](rows, save)
+    elif show:
         rows.show(show, truncate=100)
 
 
@@ -83,10 +84,10 @@ def _option_settings(option: inspect.Parameter) -> dict:
     if origin is Literal:
         settings = {"choices": inner}
     elif origin is Sequence:
-        settings = {"nargs": "+", "type": inner[0]}
+        settings = {"action": "extend", "nargs": "+", "type": inner[0]}
     else:
         settings = {"type": inner[0] if inner else option.annotation}
     if option.default is option.empty:
         return settings | {"required": True}
-    shown = None if option.default in (None, ()) else "default: %(default)s"
-    return settings | {"default": option.default, "help": shown}
+    shown = None if option.default in (None, ()) else f"default: {option.default}"
+    return settings | {"default": argparse.SUPPRESS, "help": shown}

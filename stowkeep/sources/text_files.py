@@ -3,6 +3,8 @@
 Each takes a file, a folder of files or a pattern, and declares its schema.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,7 +28,8 @@ def read_delimited(
     header: bool = True,
 ) -> DataFrame:
     """Read delimited text whose quoted fields may span lines; all as text if `schema` is None."""
-    reader = spark.read.options(**CSV_DIALECT)
+    # Spark reads `""` as null too, unless the marker for null is something that no field holds.
+    reader = spark.read.options(**CSV_DIALECT, nullValue=uuid4().hex)
     return reader.csv(path, schema, sep=separator, header=header, multiLine=True)
 
 

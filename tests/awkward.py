@@ -90,9 +90,16 @@ ENTITIES = [
     entity("a", "s6", {"deep": reduce(lambda inner, n: [n, inner], range(60), ["gs://a/deep"])}),
     entity("a", "s7", {"items": _values("gs://a/item", ["gs://a/inner"], 2, None, "GS://a/x")}),
     entity("a", "s8", {"odd": [f"gs://a/{name}" for name in ODD_NAMES[::2]], "gone": link("no")}),
-    entity("a", "s9", {"text": " gs://a/x", "break": "gs://a/new\r\nline\r", "list": '["gs://a/x"]'}),
+    entity(
+        "a", "s9", {"text": " gs://a/x", "break": "gs://a/new\r\nline\r", "list": '["gs://a/x"]'}
+    ),
     entity("a", "7", {"not_items": {"itemsType": "AttributeValue", "items": "gs://a/x"}}),
-    entity("a", "all", {"samples": _members(link("s1"), link("s1"), link(7), [link("s4")])}, "sample_set"),
+    entity(
+        "a",
+        "all",
+        {"samples": _members(link("s1"), link("s1"), link(7), [link("s4")])},
+        "sample_set",
+    ),
     entity("a", "none", {"self": link("none", "sample_set"), "list": [link("s1")]}, "sample_set"),
     entity("a", "top", {"sets": _members(link("all", "sample_set"))}, "sample_set_set"),
     entity("a", "r", {"file": "gs://b/shared.bam", "lost": "gs://b/lost"}, "run_settings"),
@@ -103,10 +110,18 @@ ENTITIES = [
     entity("b", "s4", None),
     entity("b", "s5", {}),
     entity("b", "s6", "null"),
-    entity("b", "s7", {"blob": {"itemsType": "Blob", "items": ["gs://b/x"]}, "sample": {"itemsType": 1}}),
-    entity("b", "s8", {"null": {"itemsType": None}, "n": {"itemsType": 5}, "l": [{"itemsType": 5}]}),
+    entity(
+        "b",
+        "s7",
+        {"blob": {"itemsType": "Blob", "items": ["gs://b/x"]}, "sample": {"itemsType": 1}},
+    ),
+    entity(
+        "b", "s8", {"null": {"itemsType": None}, "n": {"itemsType": 5}, "l": [{"itemsType": 5}]}
+    ),
     entity("b", "broken", "{", "sample_set"),
-    entity("deleted", "s1", {"file": "gs://a/dead.txt", "outside": "gs://elsewhere/x", "bare": "gs://"}),
+    entity(
+        "deleted", "s1", {"file": "gs://a/dead.txt", "outside": "gs://elsewhere/x", "bare": "gs://"}
+    ),
 ]
 
 SUBMISSIONS = [
@@ -126,9 +141,11 @@ SUBMISSIONS = [
 
 OBJECTS = [
     *(stored(f"gs://a/{name}", size, "same", at(size)) for size, name in enumerate(ODD_NAMES)),
-    *(stored(f"gs://a/{name}", 7, "same") for name in ("kept.bam", "twice", "deep", "item", "inner")),
+    *(stored(f"gs://a/{name}", 7, "same") for name in ("kept.bam", "twice", "deep")),
+    *(stored(f"gs://a/{name}", 7, "same") for name in ("item", "inner")),
     *(stored(f"gs://a/{name}", 7, "Same") for name in ("closed", "described", "under-a-type-key")),
-    *(stored(f"gs://a/x/{name}") for name in ("catalog", "RUN.LOG", "rc", "stdout.txt", "ipynb", "n.ipynb")),
+    *(stored(f"gs://a/x/{name}") for name in ("catalog", "RUN.LOG", "rc", "stdout.txt")),
+    *(stored(f"gs://a/x/{name}") for name in ("ipynb", "n.ipynb")),
     *[stored("gs://a/dead.txt", 5 * GIB, "dead", at(days=336))] * 3,
     stored("gs://a/", 0),
     stored("gs://a/sub", 3, None, at(days=276)),
@@ -163,17 +180,19 @@ OBJECTS = [
 ]
 
 _MAIN = f"a-to-vault.cold{SUFFIX}"
+_KEPT = "gs://a/kept.bam", "gs://vault/cold/a/kept.bam"
+_ITEM = "gs://a/item", "gs://vault/cold/a/item"
 COPY_LOG = [
-    *[line(_MAIN, 1, "gs://a/kept.bam", "gs://vault/cold/a/kept.bam", "error", description="503")] * 2,
-    *[line(_MAIN, 3, "gs://a/kept.bam", "gs://vault/cold/a/kept.bam", minute=30, md5="m1")] * 2,
-    line(_MAIN, 4, "gs://a/kept.bam", "gs://vault/cold/a/kept.bam", "error", 60.001, description="503"),
+    *[line(_MAIN, 1, *_KEPT, "error", description="503")] * 2,
+    *[line(_MAIN, 3, *_KEPT, minute=30, md5="m1")] * 2,
+    line(_MAIN, 4, *_KEPT, "error", 60.001, description="503"),
     *(
         line(_MAIN, 5 + n, f"gs://a/{name}", f"gs://vault/cold/a/{name}", minute=61, md5="m1")
         for n, name in enumerate(["sub", "twice", "deep", *ODD_NAMES])
     ),
-    line(_MAIN, 100, "gs://a/item", "gs://vault/cold/a/item", "ok", description=' a, "b"\r\n\n c\r'),
-    line(_MAIN, 101, "gs://a/item", "gs://vault/cold/a/item", "OK ", description="gs://a,\ngs://b"),
-    line(_MAIN, 102, "gs://a/item", "gs://vault/cold/a/item", "error", 59.99, description=""),
+    line(_MAIN, 100, *_ITEM, "ok", description=' a, "b"\r\n\n c\r'),
+    line(_MAIN, 101, *_ITEM, "OK ", description="gs://a,\ngs://b"),
+    line(_MAIN, 102, *_ITEM, "error", 59.99, description=""),
     line(_MAIN, 2**40, "gs://a/item", None, "error", None, source_size=None),
     line(_MAIN, 104, "gs://a/inner", None, None, None, source_size=None, bytes_transferred=None),
     line(f"b-to-vault.cold{SUFFIX}", 1, "gs://b/dead.txt", "gs://vault/x", "error", 1439),
@@ -213,14 +232,14 @@ AGENDA = [
     ]
 ]
 
-_SAMPLES = "\r\n".join(
-    ["id\tfile\tFile", "", *(f"s{n}\t{f'gs://a/{n % 7}/f{n % 2}' * (n % 5 > 0)}" for n in range(23))]
-)
+_RECORDS = [f"s{n}\tgs://a/{n % 7}/f{n % 2}" if n % 5 else f"s{n}\t" for n in range(23)]
+_SAMPLES = "\r\n".join(["id\tfile\tFile", "", *_RECORDS])
+_QUOTED = b'\nid\t"a\tb"\n"x\n\n""y"""\t 1\textra\n""\n\t\n'
 EXPORTS = [
     row("entity_exports", "lab", *export)
     for export in [
         ("a", "sample", 200, _SAMPLES.encode()),
-        ("a", "sample_set", 200, zipped(sample_set_entity=b'\nid\t"a\tb"\n"x\n\n""y"""\t 1\textra\n""\n\t\n')),
+        ("a", "sample_set", 200, zipped(sample_set_entity=_QUOTED)),
         ("a", "sample_set_set", 200, zipped(sample_set_set_membership=b"id\nx\n")),
         ("a", "run_settings", 200, b"id\tfile\nr\tgs://a/x\n"),
         ("b", "sample", 200, b"id\tfile\ns\t\xff\n"),
@@ -247,13 +266,18 @@ MANIFEST = [
 ]
 
 _LISTED = [
-    *("gs://a/sub", "gs://a/sub", "gs://a/sub/", "gs://a/su", "gs://a", "gs://a/", "gs://a/x", None),
+    *("gs://a/sub", "gs://a/sub", "gs://a/sub/", "gs://a/su", "gs://a", "gs://a/", "gs://a/x"),
+    None,
     *("gs://a/double/", "gs://a/double//", "gs://a/*", "GS://A", "a/sub", "", "gs://a/dead.txt"),
     *("gs://b/shared.bam", "gs://c/unsized", *(f"gs://a/{name}" for name in ODD_NAMES)),
 ]
 PATH_LISTS = [
-    *(row("path_lists", kind, 3 * n + 1, kind, path) for kind in ("size", "remove") for n, path in enumerate(_LISTED)),
-    *(row("path_lists", "all", n, "size", path) for n, path in enumerate(["gs:", "gs:/", "gs://", "gs"])),
+    *(
+        row("path_lists", kind, 3 * n + 1, kind, path)
+        for kind in ("size", "remove")
+        for n, path in enumerate(_LISTED)
+    ),
+    *(row("path_lists", "all", n, "size", "gs://"[:n]) for n in range(2, 6)),
     *(row("path_lists", "long", n * 997, "size", "gs://b") for n in range(2_100)),
     row("path_lists", "blank", 1, "remove", None),
 ]
@@ -297,7 +321,10 @@ TABLES = {
     "entity_exports": EXPORTS,
     "path_lists": PATH_LISTS,
     "fleet_config": [
-        *(row("fleet_config", "namespaces", n, name) for n, name in enumerate(["lab", "lab", "Lab"])),
+        *(
+            row("fleet_config", "namespaces", n, name)
+            for n, name in enumerate(["lab", "lab", "Lab"])
+        ),
         *(
             row("fleet_config", "tags", -n, tag)
             for n, tag in enumerate(["archive", "un.used`", "Archive", "archived", "archive"])

@@ -4,17 +4,20 @@ import csv
 import io
 import json
 import zipfile
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stowkeep.sinks.versions import current_version
 from stowkeep.sources.schemas import SCHEMAS
+from stowkeep.sources.storage import split_url
 
 GIB = 2**30
 
@@ -78,6 +81,28 @@ def zipped(**members: bytes) -> bytes:
     return buffer.getvalue()
 
 
+def frame(spark: SparkSession, rows: Iterable, schema: str = "value string") -> DataFrame:
+    """A DataFrame whose size Spark knows, as it does that of a stored table."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.names, values)) for values in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
+
+
+def write_files(folder: Path, files: dict[str, bytes]) -> None:
+    for name, content in files.items():
+        Path(folder, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder, name).write_bytes(content)
+
+
+def files_under(folder: Path) -> dict[str, bytes]:
+    files = filter(Path.is_file, folder.rglob("*"))
+    return {str(file.relative_to(folder)): file.read_bytes() for file in files}
+
+
+def local_path(url: str) -> Path:
+    return Path(split_url(url)[2])
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Make a data folder, or add a file to each of its tables. Tables not given get no rows."""
     for table, schema in SCHEMAS.items():

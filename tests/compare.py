@@ -61,6 +61,11 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """What `explain` prints. Capturing the output instead would mix up concurrent writes."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

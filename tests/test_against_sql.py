@@ -1,6 +1,9 @@
 """Every job whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stowkeep.archive import jobs as archive
 from stowkeep.archive import sql as archive_sql
@@ -18,9 +21,11 @@ from stowkeep.model import jobs as model
 from stowkeep.model import sql as model_sql
 from stowkeep.plans import jobs as plans
 from stowkeep.plans import sql as plans_sql
+from stowkeep.session import overriding, side_by_side
 from stowkeep.streaming import jobs as streaming
 from stowkeep.streaming import sql as streaming_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
+from tests.conftest import AT_SCALE
 
 DEFINITIONS = {
     model.model_paths: model_sql.PATH_OCCURRENCES,
@@ -101,7 +106,48 @@ DEFINITIONS = {
     streaming.stream_cleanup_counts: streaming_sql.CLEANUP_COUNTS,
 }
 
+# Steps that pair all rows, sort all rows in one task, or call Python row by row.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"|Sort \[.*\n.*Exchange SinglePartition"
+)
+
+
+@pytest.fixture(scope="module")
+def cluster(spark):
+    """A second session that takes the ways of a large cluster."""
+    session = spark.newSession()
+    with overriding(session, AT_SCALE):
+        yield session
+
+
+@pytest.fixture
+def written_plans(cluster, monkeypatch):
+    """The physical plans of everything that the cluster session writes during the test."""
+    plans_seen, make_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        if rows.sparkSession is cluster:
+            plans_seen.append(plan_of(rows, "simple"))
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans_seen
+
 
 @pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, any_dir, job):
-    assert_matches_sql(job(spark, any_dir), DEFINITIONS[job], any_dir)
+def test_job_matches_its_sql_with_plans_that_scale(
+    spark, cluster, medium_dir, empty_dir, awkward_dir, written_plans, job
+):
+    def compare(session, data_dir):
+        rows = job(session, data_dir)
+        plan = plan_of(rows, "simple")
+        assert_matches_sql(rows, DEFINITIONS[job], data_dir)
+        return plan
+
+    with side_by_side(spark) as start:
+        start(compare, spark, medium_dir)
+        start(compare, spark, empty_dir)
+        last_plan = compare(cluster, awkward_dir)
+    for plan in [*written_plans, last_plan]:
+        assert not UNSCALABLE.search(plan) and "BroadcastExchange" not in plan, plan
