@@ -186,6 +186,15 @@ def removal_list_review(
     return safety.review_lists(tables.list_lines("remove", lists), tables.bucket_objects, mentions)
 
 
+def removal_list_compare(
+    spark: SparkSession, data_dir: str, *, lists: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Show where the hand-made removal lists and the cleaning rules agree and where they don't."""
+    tables = Tables(spark, data_dir)
+    lines, flagged = tables.list_lines("remove", lists), _flagged(tables, Rules(keep))
+    return safety.compare_with_nominations(lines, flagged, tables.workspaces)
+
+
 def submission_output_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute stored files and bytes to the workflow submissions that wrote them."""
     tables = Tables(spark, data_dir)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowkeep.cleanup.rules import OBJECT, Rules
-from stowkeep.functions.measures import total
+from stowkeep.cleanup.rules import NOMINATED, OBJECT, Rules
+from stowkeep.functions.measures import object_totals, total
 from stowkeep.functions.paths import is_log
 from stowkeep.inventory.objects import stored_sizes
 from stowkeep.model.sharing import OWNER, is_own_bucket, with_path_owner
 from stowkeep.model.values import value_errors
 from stowkeep.operators.joins import look_up
+from stowkeep.operators.multisets import with_membership
 from stowkeep.sources.schemas import WORKSPACE
 
 # The states of a submission that will write no more files.
@@ -52,6 +53,25 @@ def shared_conflicts(
     )
 
 
+def compare_with_nominations(
+    lines: DataFrame, flagged: DataFrame, workspaces: DataFrame
+) -> DataFrame:
+    """The intersection and both differences of listed and nominated objects, per workspace.
+
+    `chosen_by` is `both`, `hand` or `rules`. The rules would keep what only a hand chose.
+    """
+    by_hand, by_rules = F.col("is_listed"), F.col(NOMINATED)
+    chosen_by = F.when(by_hand & by_rules, "both").when(by_hand, "hand").otherwise("rules")
+    return (
+        with_membership(flagged, "is_listed", lines, ["path"])
+        .where(by_hand | by_rules)
+        .groupBy("bucket", chosen_by.alias("chosen_by"))
+        .agg(*object_totals())
+        .join(workspaces, "bucket")
+        .select(*WORKSPACE, "chosen_by", "n_objects", "total_bytes")
+    )
+
+
 def review_lists(lines: DataFrame, listing: DataFrame, mentions: DataFrame) -> DataFrame:
     """Per removal list, how many of its paths exist and how many of those are still in use."""
     entries = lines.groupBy("list_name", "path").agg(F.count("*").alias("n_lines"))

@@ -96,6 +96,18 @@ SELECT list_name, sum(n)::BIGINT AS n_lines, count(path) AS n_paths, count(bucke
 FROM entries LEFT JOIN (SELECT DISTINCT * FROM bucket_objects) USING (path) GROUP BY list_name
 """
 
+LISTS_AND_NOMINATIONS = f"""
+WITH listed AS (SELECT path FROM path_lists WHERE list_kind = 'remove'),
+nominated AS (SELECT path FROM ({NOMINATED_OBJECTS})),
+chosen AS (
+    SELECT path, 'both' AS chosen_by FROM (FROM listed INTERSECT FROM nominated)
+    UNION ALL SELECT path, 'hand' FROM (FROM listed EXCEPT FROM nominated)
+    UNION ALL SELECT path, 'rules' FROM (FROM nominated EXCEPT FROM listed))
+SELECT namespace, name, chosen_by, count(*) AS n_objects,
+       coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes
+FROM chosen JOIN ({FLAGGED_OBJECTS}) USING (path) GROUP BY ALL
+"""
+
 OUTPUT_SIZES = f"""
 SELECT submission_id, s.namespace, s.name, status, count(path) AS n_objects,
        coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes,

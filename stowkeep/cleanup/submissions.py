@@ -15,10 +15,11 @@ from stowkeep.sources.schemas import WORKSPACE
 
 SUBMISSION_ID = ["bucket", "submission_id"]
 
-_UUID_START = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-"
-_UUID_END = "[0-9a-f]{12}"
-# A match leaves the last group unconsumed, because another UUID may begin inside it.
-_EVERY_UUID = f"{_UUID_START}(?={_UUID_END}(?<=(.{{36}})))"
+# Java tests a spelled-out class by one lookup, and a class of ranges several times slower.
+_HEX = "[0123456789abcdef]"
+_UUID_TAIL = "".join(f"-{_HEX}{{{length}}}" for length in (4, 4, 4, 12))
+# Looking back for the first group also finds a UUID that begins inside the end of another.
+_EVERY_UUID = _UUID_TAIL + "(?<=(.{36}))"
 
 
 def ids_by_bucket(submissions: DataFrame, workspaces: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def _unusual_shapes(ids: DataFrame) -> DataFrame:
 
     The bucket's own name isn't searched for UUIDs, so an id that is part of it counts here.
     """
-    is_uuid = F.col("submission_id").rlike(rf"\A{_UUID_START}{_UUID_END}\z")
+    is_uuid = F.col("submission_id").rlike(rf"\A{_HEX}{{8}}{_UUID_TAIL}\z")
     characters = F.posexplode(F.split("submission_id", "")).alias("position", "character")
     pattern = F.format_string(
         "(?=([%s][%s]{%d,%d}))",

@@ -98,7 +98,9 @@ def leading_folder(path: Column | str, slashes: Column | str) -> Column:
 def copy_log_name(source: Column | str, destination: Column | str) -> Column:
     """The name of the log of a copy between two roots. Only its first slash becomes a dot."""
     route = F.concat(source, F.lit("-to-"), destination)
-    return F.concat(F.regexp_replace(route, r"\A([^/]*)/", "$1."), F.lit(COPY_LOG_SUFFIX))
+    slash = F.instr(route, "/")
+    dotted = F.when(slash > 0, F.overlay(route, F.lit("."), slash)).otherwise(route)
+    return F.concat(dotted, F.lit(COPY_LOG_SUFFIX))
 
 
 def restore_log_name(bucket: Column | str, archive: Column | str) -> Column:

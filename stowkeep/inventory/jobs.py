@@ -133,10 +133,11 @@ def removal_apply(
     root = output_root(spark, output)
     inventory = _seeded_inventory(tables, root)
     paths = tables.list_lines("remove", lists).select("path").dropna().distinct()
-    listed = materialize(paths.join(inventory.read(), "path", "left"))
+    stored = inventory.read().withColumn("is_stored", F.lit(True))
+    listed = materialize(paths.join(stored, "path", "left"))
     with new_version(spark, f"{root}/unmatched") as folder:
-        write_path_list(listed.where(F.col("bucket").isNull()), f"{folder}/paths")
-    return upkeep.apply_removals(inventory, listed.where(F.col("bucket").isNotNull()))
+        write_path_list(listed.where(F.isnull("is_stored")), f"{folder}/paths")
+    return upkeep.apply_removals(inventory, listed.where("is_stored"))
 
 
 def move_apply_to_inventory(

@@ -1,5 +1,7 @@
 """Clusters workspaces by the number, total size and smallness of their files."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ SHAPE = ["log_files", "log_bytes", "small_share"]
 # this share of the scatter remains within the clusters; failing that, the best start wins.
 _GOOD_SCATTER_SHARE = 0.25
 _MAX_STARTS = 10
+# A start has settled when no centre moves by more than this share of the standard deviation.
+_SETTLED_SHARE = 0.002
 _POINTS_PER_PARTITION = 100_000
 
 
@@ -39,27 +43,36 @@ def storage_shapes(listing: DataFrame, workspaces: DataFrame) -> DataFrame:
 def with_clusters(shapes: DataFrame, k: int) -> DataFrame:
     """Add `cluster_no`, from 0, for `k` clusters or one per distinct shape if there are fewer."""
     shapes = materialize(shapes)
-    shape = F.array(*SHAPE)
-    few = sorted(list(row) for row in shapes.select(*SHAPE).distinct().take(k + 1))
-    if len(few) <= k:
-        position = F.array_position(constant(few, "array<array<double>>"), shape)
-        return shapes.withColumn("cluster_no", (position - 1).cast("int"))
-    points = shapes.withColumn("features", array_to_vector(shape))
-    return _best_model(points, k).transform(points).drop("features")
-
+    points = materialize(shapes.groupBy(*SHAPE).agg(F.count("*").alias("weight")))
+    shape, n_points = F.array(*SHAPE), points.count()
+    if n_points <= k:
+        few = constant(sorted(points.select(*SHAPE).take(k)), "array<array<double>>")
+        return shapes.withColumn("cluster_no", (F.array_position(few, shape) - 1).cast("int"))
 
-def _best_model(points: DataFrame, k: int) -> KMeansModel:
-    n_points, variance = points.agg(F.count("*"), sum(F.var_pop(axis) for axis in SHAPE)).first()
     # The random start depends on the order of the points, so that order is made from them alone.
     n_partitions = n_points // _POINTS_PER_PARTITION + 1
-    ordered = points.repartition(n_partitions, *WORKSPACE).sortWithinPartitions(*WORKSPACE)
-    k_means = KMeans(k=k, maxIter=100, tol=5e-3, predictionCol="cluster_no")
+    ordered = points.repartition(n_partitions, *SHAPE).sortWithinPartitions(*SHAPE)
+    n_shapes, variance = shapes.agg(F.count("*"), sum(F.var_pop(axis) for axis in SHAPE)).first()
+    features = {"features": array_to_vector(shape)}
+    model = _best_model(ordered.withColumns(features), k, n_shapes, variance)
+    return model.transform(shapes.withColumns(features)).drop("features")
+
+
+def _best_model(points: DataFrame, k: int, total_weight: int, variance: float) -> KMeansModel:
+    k_means = KMeans(
+        k=k,
+        weightCol="weight",
+        predictionCol="cluster_no",
+        initSteps=3,
+        maxIter=200,
+        tol=_SETTLED_SHARE * math.sqrt(variance),
+    )
     starts = []
     for seed in range(_MAX_STARTS):
-        model = k_means.setSeed(seed).fit(ordered)
+        model = k_means.setSeed(seed).fit(points)
         n_empty = k - sum(size > 0 for size in model.summary.clusterSizes)
         scatter = model.summary.trainingCost
         starts.append((n_empty, scatter, seed, model))
-        if n_empty == 0 and scatter <= _GOOD_SCATTER_SHARE * variance * n_points:
+        if n_empty == 0 and scatter <= _GOOD_SCATTER_SHARE * variance * total_weight:
             break
     return min(starts)[-1]

@@ -8,10 +8,6 @@ from stowkeep.operators.joins import join_dimension
 from stowkeep.sinks import filesystem
 from stowkeep.sources.storage import split_url
 
-# A file inside a folder `key=value`, as Spark writes it, is one part of the text named `value`.
-_PART_FILE = r"(?s)\A[a-z_]+=([^/]*)/.*"
-_UNNAMED_PART = "__HIVE_DEFAULT_PARTITION__"
-
 
 def relative_name(spark: SparkSession, file_url: Column | str, folder: str) -> Column:
     """The path, below `folder`, of a file that Spark's `_metadata.file_path` names."""
@@ -21,11 +17,12 @@ def relative_name(spark: SparkSession, file_url: Column | str, folder: str) -> C
 
 
 def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Every `line` of the files at any depth in a folder, with its text's `name` and `line_no`.
+    """Every `line` of the files at any depth in a folder, with its file's `name` and `line_no`.
 
-    For CSV, `is_first` marks the first line of a file, and `starts_quoted` and `ends_quoted`
-    say whether a double quote is open there. One pass counts the lines and quotes of each file
-    split; with the counts of the splits before it, every split can then number itself.
+    The numbered volumes of a file go by its name and continue its line numbers. For CSV,
+    `is_first` marks the first line of a volume, and `starts_quoted` and `ends_quoted` say whether
+    a double quote is open there. One pass counts the lines and quotes of each file split; with
+    the counts of the splits before it, every split can then number itself.
     """
     line = F.col("value")
     n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
@@ -38,14 +35,8 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*") ->
         n_quotes.alias("n_quotes"),
     )
 
-    path = relative_name(spark, "file", folder)
-    part_of = percent_decode(F.regexp_extract(path, _PART_FILE, 1))
-    name = (
-        F.when(part_of == _UNNAMED_PART, "")
-        .when(path.rlike(_PART_FILE), part_of)
-        .otherwise(without_volume_number(path))
-    )
-    in_text = Window.partitionBy("name").orderBy("file", "split")
+    name = without_volume_number(relative_name(spark, "file", folder))
+    in_text = Window.partitionBy("name").orderBy(F.length("file"), "file", "split")
     in_file = Window.partitionBy("name", "file").orderBy("split")
     offsets = (
         lines.groupBy("file", "split")

@@ -1,7 +1,7 @@
 """The input tables of a data folder."""
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,19 +20,35 @@ class Tables:
     narrowed to these by filters that reach the Parquet scan.
     """
 
+    workspaces: DataFrame
+    bucket_location: DataFrame
+    bucket_usage: DataFrame
+    entities: DataFrame
+    submissions: DataFrame
+    bucket_objects: DataFrame
+    copy_log: DataFrame
+    agenda: DataFrame
+    table_manifest: DataFrame
+    entity_exports: DataFrame
+    path_lists: DataFrame
+    fleet_config: DataFrame
+
     def __init__(self, spark: SparkSession, data_dir: str, workspaces: Sequence[str] = ()):
         self.spark = spark
         self._data_dir = str(data_dir).rstrip("/")
         self._chosen = [parse_workspace(text) for text in workspaces]
 
     def __getattr__(self, table: str) -> DataFrame:
+        """Open a table on first use and keep it, so that a job lists its files only once."""
         if table not in SCHEMAS:
             raise AttributeError(f"no input table is called {table}")
         rows = self._read(table)
         if self._chosen and table == "bucket_objects":
-            return rows.where(F.col("bucket").isin(self._chosen_buckets))
-        if self._chosen and set(WORKSPACE) <= set(SCHEMAS[table].names):
-            return rows.where(reduce(or_, (is_workspace(*key) for key in self._chosen)))
+            buckets = self.workspaces.select("bucket").take(len(self._chosen))
+            rows = rows.where(F.col("bucket").isin([bucket for (bucket,) in buckets]))
+        elif self._chosen and set(WORKSPACE) <= set(rows.columns):
+            rows = rows.where(reduce(or_, (is_workspace(*key) for key in self._chosen)))
+        setattr(self, table, rows)
         return rows
 
     def logs(self, names: Sequence[str] = ()) -> DataFrame:
@@ -58,10 +74,6 @@ class Tables:
             return stored.read()
         return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self._data_dir}/{table}.parquet")
 
-    @cached_property
-    def _chosen_buckets(self) -> list[str]:
-        return [row.bucket for row in self.workspaces.select("bucket").take(len(self._chosen))]
-
 
 def stored_table(spark: SparkSession, folder: str, table: str) -> StoredTable:
     """One of the tables of `KEYS` in the form that takes merges, at `<folder>/<table>`."""

@@ -1,6 +1,6 @@
 """Writes copy logs and removal lists as single files with the names that people look for."""
 
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ ship_with_tasks(__name__)
 
 # A longer record goes on in files `<name>.2`, `<name>.3` and so on, each written by its own task.
 LINES_PER_VOLUME = 500_000
+_LINES_PER_WRITE = 5_000
 
 
 def log_lines(attempts: DataFrame) -> DataFrame:
@@ -54,5 +55,5 @@ def _write_volumes(lines: Rows) -> None:
         with storage.create(url) as file:
             if header is not None:
                 file.write(f"{header}\n".encode())
-            for line in volume:
-                file.write(f"{line['line']}\n".encode())
+            for some in batched(volume, _LINES_PER_WRITE):
+                file.write("".join(f"{row['line']}\n" for row in some).encode())

@@ -201,6 +201,7 @@ COPY_LOG = [
     line(f"a2-to-vault.cold{SUFFIX}", 1, "/local/file", "gs://b", bytes_transferred=3),
     line("odd name/%41+\u00e9=1", 1, "gs://c/1", "gs://c/1", minute=7),
     line("odd name/%41+\u00e9=1", 2, "", "no-scheme", minute=8),
+    line("long.csv.2" * 40, 1, "#first", "gs://b/x", description="ends\r"),
     line("", 1, "gs://a/unnamed", "gs://abroad/unnamed"),
     line(f"a-from-vault/cold{SUFFIX}", 1, "gs://vault/cold/a/sub", "gs://a/sub", minute=5000),
     line("tie-2", 1, "gs://vault/cold/a/twice", "gs://b/second", minute=62),
@@ -252,6 +253,7 @@ EXPORTS = [
         ("c", "failed", 404, b'{"message": "made-up error"}'),
         ("deleted", "sample", 200, "id\tfile\n\u00e9\u2028\tgs://a/x\ns2".encode()),
         ("\u00e9tude 1/%41+", "..", 500, b"\x00"),
+        ("~/~" + "\u00e9" * 150, "", 500, b"x"),
     ]
 ]
 

@@ -48,6 +48,7 @@ DEFINITIONS = {
     cleanup.cleanup_by_file_type: cleanup_sql.BY_FILE_TYPE,
     cleanup.cleanup_shared_conflicts: cleanup_sql.SHARED_CONFLICTS,
     cleanup.removal_list_review: cleanup_sql.CHECKED_REMOVAL_LISTS,
+    cleanup.removal_list_compare: cleanup_sql.LISTS_AND_NOMINATIONS,
     cleanup.submission_output_sizes: cleanup_sql.OUTPUT_SIZES,
     cleanup.orphan_submission_folders: cleanup_sql.ORPHAN_FOLDERS,
     inventory.bucket_contents: inventory_sql.LISTED_CONTENTS,

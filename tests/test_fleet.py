@@ -22,8 +22,8 @@ def test_the_report_is_dated_and_runs_from_dearest_to_unknown(spark, medium_dir,
 def test_given_namespaces_override_the_settings_file(spark, awkward_dir, tmp_path):
     settings = tmp_path / "settings.json"
     settings.write_text(json.dumps({"namespaces": ["other lab"], "tags": []}, indent=2))
-    for given, expected in [((), "other lab"), (["lab"], "lab")]:
-        report = jobs.fleet_report(spark, awkward_dir, settings_file=str(settings), namespaces=given)
+    for given, expected in [({}, "other lab"), ({"namespaces": ["lab"]}, "lab")]:
+        report = jobs.fleet_report(spark, awkward_dir, settings_file=str(settings), **given)
         assert rows_of(report.select("namespace").distinct()) == [(expected,)]
 
 
