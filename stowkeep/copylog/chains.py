@@ -13,7 +13,7 @@ from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.schemas import LOG_LINE, WORKSPACE
 
 # A task sorts the traffic of one path during this long, however busy the path is overall.
-_TIME_BLOCK = 10 * MINUTE
+_TIME_BLOCK = MINUTE
 
 
 def final_places(copy_log: DataFrame, listing: DataFrame) -> DataFrame:

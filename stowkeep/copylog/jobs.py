@@ -37,7 +37,7 @@ def copy_log_removal_list(
     sources = lines.ok_sources(Tables(spark, data_dir).logs(logs))
     with new_version(spark, output) as folder:
         sources = write_table(sources, f"{folder}/lines")
-        write_path_lists(sources, f"{folder}/removal_lists", "log_name")
+        write_path_lists(sources, f"{folder}/removal_lists", key="log_name", order="line_no")
     return sources
 
 

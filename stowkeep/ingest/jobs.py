@@ -18,8 +18,8 @@ from stowkeep.sources.folders import list_files
 from stowkeep.sources.schemas import ENTITY, SCHEMAS, WORKSPACE
 from stowkeep.sources.tables import stored_table
 
-# Completion marks and checksum files that Spark, Hadoop and this library write beside data.
-_BOOKKEEPING_NAME = r"(?s)\A(_SUCCESS|_COMPLETE|\..*\.crc)\z"
+# Completion marks, checksums and drafts that Spark, Hadoop and this library write beside data.
+_BOOKKEEPING_NAME = r"(?s)\A(_SUCCESS|_COMPLETE|\..*\.crc|\.[0-9a-f]{32}\.draft)\z"
 
 
 def land_tables(spark: SparkSession, landing_dir: str, *, output: str | None = None) -> DataFrame:

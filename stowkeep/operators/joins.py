@@ -47,7 +47,7 @@ def join_dimension(
 def join_large(
     rows: DataFrame, table: DataFrame, on: Names, how: str = "inner", *, spread: Names
 ) -> DataFrame:
-    """Join with a table that is too large to copy.
+    """Join distinct rows with a table that is too large to copy.
 
     The table meets only the distinct keys of `rows`, among which none is hot. So only those
     of its rows are repeated that a hot key asks for.
@@ -88,13 +88,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= _broadcast_limit(table)
 
 
-def salt(*columns: Column | str, salts: int = SALTS) -> Column:
-    """A number below `salts` that depends on nothing but the columns' values."""
-    return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")
+def salt(*columns: Column | str) -> Column:
+    """A number below `SALTS`, made from the columns and the partition that the row is in.
+
+    The partition tells exact copies of a row apart, and it is the same for a retried task.
+    """
+    return _hash_below(SALTS, *columns, F.spark_partition_id())
+
+
+def _hash_below(limit: int, *columns: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(limit)).cast("int")
 
 
 def _with_salt_bit(rows: DataFrame, spread: Names) -> DataFrame:
-    position = salt(*_listed(spread), salts=_SALT_BITS)
+    """These rows are read twice, perhaps in other partitions, so only their values may count."""
+    position = _hash_below(_SALT_BITS, *_listed(spread))
     return rows.withColumn(_SALT, F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
 
 

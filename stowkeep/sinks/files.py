@@ -47,17 +47,19 @@ def write_path_list(rows: DataFrame, path: str) -> None:
     rows.select("path").write.text(path)
 
 
-def write_path_lists(rows: DataFrame, path: str, *keys: str) -> None:
-    """Write one path list per value of `keys`, each in a subfolder named by `list_folder`."""
-    # The work lies in opening many small files, so it is shared out by cores and not by bytes.
-    n_tasks = task_count(rows.sparkSession)
-    keyed = rows.select(*keys, "path").repartitionByRange(n_tasks, *keys, "path")
-    lines = keyed.select(list_folder(*keys).alias(LIST_FOLDER), "path")
-    lines.sortWithinPartitions(LIST_FOLDER, "path").write.partitionBy(LIST_FOLDER).text(path)
-
-
-def list_folder(*keys: Column | str) -> Column:
-    """A folder name for any key: readable, short, plain ASCII, and made unique by a digest."""
-    readable = F.regexp_replace(F.concat_ws(".", *keys), r"[^A-Za-z0-9._-]", "_")
-    digest = F.md5(F.to_json(F.array(*keys)))
-    return F.concat(F.substring(readable, 1, 160), F.lit("-"), digest)
+def write_path_lists(rows: DataFrame, path: str, *, key: str, order: str) -> None:
+    """Write one path list per value of `key`, each in a subfolder named by `list_folder`.
+
+    A long list is cut into part files by ranges of `order`. Much of the work lies in opening
+    small files, so it is shared out by cores and not by bytes.
+    """
+    ranged = rows.repartitionByRange(task_count(rows.sparkSession), key, order)
+    named = ranged.withColumn(LIST_FOLDER, list_folder(key))
+    lines = named.sortWithinPartitions(LIST_FOLDER, order).select(LIST_FOLDER, "path")
+    lines.write.partitionBy(LIST_FOLDER).text(path)
+
+
+def list_folder(key: Column | str) -> Column:
+    """A folder name for any text: readable, short, plain ASCII, and made unique by a digest."""
+    readable = F.regexp_replace(F.substring(key, 1, 160), r"[^\w.-]", "_")
+    return F.concat(readable, F.lit("-"), F.md5(key))

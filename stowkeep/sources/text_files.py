@@ -55,8 +55,8 @@ def read_path_list(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.schema("path string").text(path)
 
 
-def fetch_path_list(spark: SparkSession, path: str, *key: str) -> DataFrame:
+def fetch_path_list(spark: SparkSession, path: str, key: str) -> DataFrame:
     """The list of one key among those made by `write_path_lists`; empty if it has none."""
-    (name,) = spark.range(1).select(list_folder(*map(F.lit, key))).first()
+    (name,) = spark.range(1).select(list_folder(F.lit(key))).first()
     folder = f"{path}/{LIST_FOLDER}={name}"
     return read_path_list(spark, [folder] if filesystem.exists(spark, folder) else [])

@@ -18,6 +18,12 @@ from tests.build import frame
 from tests.compare import in_order, plan_of, rows_of
 
 
+def largest_share(rows) -> float:
+    """The part of the rows that the busiest task produces."""
+    sizes = Counter(task for (task,) in rows.select(F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 @pytest.fixture
 def skewed(spark):
     """Three rows in four have the key 0, and a few have none."""
@@ -46,9 +52,14 @@ def test_a_hot_key_is_shared_out_even_without_adaptive_execution(
     spark, skewed, table, join, at_scale
 ):
     with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = join(skewed, table, "key", "left", spread="id")
-        sizes = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
-    assert max(sizes.values()) < sizes.total() / 3
+        assert largest_share(join(skewed, table, "key", "left", spread="id")) < 1 / 3
+
+
+def test_exact_copies_of_a_row_are_shared_out_too(spark, table, at_scale):
+    copies = spark.range(4_000, numPartitions=32).select(F.sign(F.col("id")).cast("bigint"))
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_dimension(copies.toDF("key"), table, "key", spread="key")
+        assert largest_share(joined) < 1 / 2
 
 
 def test_a_dimension_is_broadcast_by_its_measured_size(spark, skewed):

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from stowkeep.sinks import files, scratch, versions
 from stowkeep.sinks.stored_table import StoredTable
 from stowkeep.sources.text_files import fetch_path_list, read_delimited
 from tests.awkward import ODD_NAMES
-from tests.build import frame, local_path
+from tests.build import frame, lines_in, local_path
 from tests.compare import in_order, rows_of
 
 
@@ -68,13 +69,15 @@ def test_delimited_text_comes_back_unchanged(spark, output):
     assert rows_of(read_delimited(spark, output, "id int, text string")) == rows
 
 
-def test_path_lists_are_fetched_by_any_key(spark, output):
+def test_path_lists_keep_their_order_and_are_fetched_by_any_key(spark, output):
     keys = ["a/b", "a_b", "A_b", "", "é" * 300]
-    rows = [(key, f"gs://{number}/{name}") for number, key in enumerate(keys) for name in ODD_NAMES]
-    files.write_path_lists(frame(spark, rows, "key string, path string"), output, "key")
-    for wanted in [*keys, "unknown"]:
-        expected = in_order((path,) for key, path in rows if key == wanted)
-        assert rows_of(fetch_path_list(spark, output, wanted)) == expected
+    lists = {key: [f"gs://{n}/{name}" for name in ODD_NAMES] for n, key in enumerate(keys)}
+    rows = [(key, n, path) for key in keys for n, path in enumerate(lists[key])]
+    lines = frame(spark, reversed(rows), "key string, n int, path string")
+    files.write_path_lists(lines, output, key="key", order="n")
+    assert sorted(map(lines_in, Path(output).glob("list=*"))) == list(lists.values())
+    for key in [*keys, "unknown"]:
+        assert rows_of(fetch_path_list(spark, output, key)) == in_order(zip(lists.get(key, [])))
 
 
 def test_steps_are_stored_in_the_shared_folder(spark):

@@ -80,6 +80,21 @@ def test_a_restart_copies_only_what_failed_or_changed(spark, archive, store, out
     assert removable(spark, output, store) == set(FILES)
 
 
+def test_after_a_stop_nothing_is_removable_and_nothing_is_copied_twice(
+    spark, archive, store, output, monkeypatch
+):
+    def stop(_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("stowkeep.archive.batch.write_records", stop)
+        archive()
+    with pytest.raises(FileNotFoundError):
+        removable(spark, output, store)
+    assert archive().count() == len(FILES)
+    assert removable(spark, output, store) == set(FILES)
+
+
 @pytest.mark.parametrize(
     "agenda",
     ["a\ta/in\tlab\ta\n", "a\tb\tlab\ta\nb\tc\tlab\tb\n", "gs://\tb\tlab\ta\n", "..\tb\tlab\ta\n"],
