@@ -79,14 +79,13 @@ def cleanup_submission_outputs(
     """
     tables = Tables(spark, data_dir, workspaces)
     occurrences = path_occurrences(tables.workspaces, tables.entities)
-    listing = in_buckets(tables.bucket_objects, tables.workspaces)
+    objects = distinct_objects(in_buckets(tables.bucket_objects, tables.workspaces), "size_bytes")
     rules = Rules(keep, submissions_only=True)
     with new_version(spark, output) as folder:
         attributes_file, listing_file = f"{folder}/attributes", f"{folder}/listing"
         with side_by_side(spark) as start:
             start(write_delimited, occurrences, attributes_file)
-            objects = materialize(distinct_objects(listing, "size_bytes").drop("bucket"))
-            write_path_list(objects, listing_file)
+            start(write_path_list, objects, listing_file)
         flagged = _flagged_files(tables, attributes_file, listing_file, rules)
         nominated = _write_verdicts(flagged, tables.workspaces, folder).where(NOMINATED)
     return nominated.select(*OBJECT).join(objects, "path").select(*OBJECT, "size_bytes")

@@ -31,6 +31,26 @@ PACKAGES = (
     "learning",
 )
 
+# The parameters that many jobs share. The others are explained in their job's docstring.
+SHARED_HELP = {
+    "data_dir": "the folder of input tables",
+    "planned": "the output folder of the planning job",
+    "listed": "the output folder of the job that wrote the lists",
+    "output": "where to keep the files that the job writes; without it they are thrown away",
+    "workspaces": "only these workspaces, each written namespace/name",
+    "workspace": "one workspace, written namespace/name",
+    "logs": "only the copy logs with these names",
+    "lists": "only the path lists with these names",
+    "keep": "file types to spare besides notebooks",
+    "submissions_only": "nominate only the outputs of workflow submissions",
+    "agenda_file": "a headerless, tab-separated agenda",
+    "manifest_file": "a tab-separated manifest with a header",
+    "settings_file": "a JSON file with the lists `namespaces` and `tags`",
+    "store": "what stands for gs:// when files are opened",
+    "files_per_batch": "the most input files to take at a time",
+    "poll_seconds": "keep running, and look for new files this often",
+}
+
 WRITERS = {"parquet": write_table, "tsv": write_delimited, "paths": write_path_list}
 
 Job = Callable[..., DataFrame]
@@ -48,14 +68,21 @@ def all_jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="stowkeep", description="Storage housekeeping on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in all_jobs().items():
         text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            epilog=inspect.getdoc(inspect.getmodule(job)),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         _, source, *options = inspect.signature(job).parameters.values()
-        command.add_argument(source.name)
+        command.add_argument(source.name, help=SHARED_HELP.get(source.name))
         for option in options:
             command.add_argument(f"--{option.name.replace('_', '-')}", **_option_settings(option))
         result = command.add_argument_group("the returned rows")
@@ -66,11 +93,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+    """Run one job, and save or print the rows that it returns."""
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     job, save, save_format, show = (options.pop(key) for key in ("job", "save", "format", "show"))
     logging.basicConfig(format="%(message)s")
-    logging.getLogger("stowkeep").setLevel(logging.INFO)
-    rows = job(spark or build_session(), **options)
+    logging.getLogger("stowkeep").setLevel(logging.INFO if "output" in options else logging.WARNING)
+    try:
+        rows = job(spark or build_session(), **options)
+    except (ValueError, FileNotFoundError) as error:
+        parser.exit(1, f"stowkeep: {error}\n")
     if save:
         WRITERS[save_format](rows, save)
     elif show:
@@ -78,16 +110,18 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _option_settings(option: inspect.Parameter) -> dict:
+    """An option that isn't given is left out of the call, so the job's own default applies."""
+    required = option.default is option.empty
+    text = SHARED_HELP.get(option.name, "")
+    if option.default and not required:
+        text += f" (default: {option.default})"
+    settings = {"required": required, "default": argparse.SUPPRESS, "help": text}
+
     origin, inner = get_origin(option.annotation), get_args(option.annotation)
     if option.annotation is bool:
-        return {"action": "store_true"}
+        return settings | {"action": "store_true"}
     if origin is Literal:
-        settings = {"choices": inner}
-    elif origin is Sequence:
-        settings = {"action": "extend", "nargs": "+", "type": inner[0]}
-    else:
-        settings = {"type": inner[0] if inner else option.annotation}
-    if option.default is option.empty:
-        return settings | {"required": True}
-    shown = None if option.default in (None, ()) else f"default: {option.default}"
-    return settings | {"default": argparse.SUPPRESS, "help": shown}
+        return settings | {"choices": inner}
+    if origin is Sequence:
+        return settings | {"action": "extend", "nargs": "+", "type": inner[0]}
+    return settings | {"type": inner[0] if inner else option.annotation}

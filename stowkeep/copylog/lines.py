@@ -17,6 +17,7 @@ def is_ok() -> Column:
 
 
 def is_error() -> Column:
+    """Whether a line failed. A skipped or cut-off line has neither failed nor succeeded."""
     return F.col("result").eqNullSafe(ERROR)
 
 

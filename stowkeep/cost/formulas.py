@@ -15,18 +15,22 @@ TIE_TOLERANCE = 1e-9
 
 
 def monthly_storage(option: Column) -> Column:
+    """Keeping the data for a month."""
     return option["storage"] * F.col("usage_gib")
 
 
 def daily_storage(option: Column) -> Column:
+    """Keeping the data for a day."""
     return monthly_storage(option) / rates.DAYS_PER_MONTH
 
 
 def retrieval(option: Column) -> Column:
+    """Reading all the data back once."""
     return option["retrieval"] * F.col("usage_gib")
 
 
 def network(origin: Column, target: Column) -> Column:
+    """Moving all the data from one location to another."""
     return F.when(origin == target, 0.0).otherwise(rates.NETWORK * F.col("usage_gib"))
 
 
@@ -54,6 +58,7 @@ def cost_with_minimum(option: Column, day: Column) -> Column:
 
 
 def cost_with_fees(option: Column, day: Column) -> Column:
+    """Everything that an option costs if the data comes back on `day`."""
     return cost_with_minimum(option, day) + fees(option)["fees_total"]
 
 
@@ -65,4 +70,5 @@ def cost_to_remain(day: Column) -> Column:
 
 
 def at_most(cost: Column, other: Column) -> Column:
+    """Whether a cost is below the other or ties with it."""
     return cost <= other * (1 + TIE_TOLERANCE)

@@ -32,10 +32,12 @@ def assess(workspaces: DataFrame, locations: DataFrame, polls: DataFrame) -> Dat
 
 
 def priceable(assessed: DataFrame) -> DataFrame:
+    """The holdings: those assessed workspaces that have a size and a priced location."""
     return assessed.where(F.col("reason").isNull()).drop("reason")
 
 
 def unpriceable(assessed: DataFrame) -> DataFrame:
+    """The other assessed workspaces, each with its `reason`."""
     return assessed.where(F.col("reason").isNotNull()).select(*WORKSPACE, "bucket", "reason")
 
 

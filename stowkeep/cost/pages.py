@@ -21,6 +21,7 @@ def with_options(holdings: DataFrame) -> DataFrame:
 
 
 def option_page(rows: DataFrame, *measures: Column | str) -> DataFrame:
+    """The measures, led by the workspace and the option that they are about."""
     return rows.select(*WORKSPACE, "option.location", "option.storage_class", *measures)
 
 
@@ -54,6 +55,7 @@ def storage_and_retrieval(holdings: DataFrame) -> DataFrame:
 
 
 def storage(holdings: DataFrame) -> DataFrame:
+    """What keeping the data for a month or a day costs in each option."""
     return storage_and_retrieval(holdings).drop("retrieval_cost")
 
 
@@ -90,6 +92,7 @@ def operations(holdings: DataFrame) -> DataFrame:
 
 
 def fees(holdings: DataFrame) -> DataFrame:
+    """The one-time charges of each option, part by part and in total."""
     charges = [fee.alias(name) for name, fee in formulas.fees(F.col("option")).items()]
     return option_page(with_options(holdings), *charges)
 

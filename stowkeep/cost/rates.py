@@ -56,4 +56,5 @@ def priced_location(location: str) -> Column:
 
 
 def operations_fee(n_files: str, rate: Column | float) -> Column:
+    """The charge for one operation on each file."""
     return F.col(n_files) * rate / OPERATIONS_PER_UNIT

@@ -12,10 +12,12 @@ NO_ACCESS = "NO ACCESS"
 
 
 def is_accessible() -> Column:
+    """Whether the workspace may be read; an unknown access level passes."""
     return ~F.col("access_level").eqNullSafe(NO_ACCESS)
 
 
 def has_tag(tag: str) -> Column:
+    """Whether the workspace carries the tag; false if it has no tags at all."""
     return F.coalesce(F.array_contains("tags", tag), F.lit(False))
 
 
@@ -38,6 +40,7 @@ def tag_columns(vocabulary: Sequence[str]) -> list[Column]:
 
 
 def no_tags(vocabulary: Sequence[str]) -> Column:
+    """A 0/1 column for carrying no tag of the vocabulary."""
     return (F.size(listed_tags(vocabulary)) == 0).cast("int").alias("no_tags")
 
 

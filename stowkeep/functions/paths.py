@@ -82,6 +82,7 @@ def is_log(path: Column | str) -> Column:
 
 
 def slash_count(path: Column | str) -> Column:
+    """The number of slashes, the two of `gs://` included."""
     return F.octet_length(path) - F.octet_length(F.replace(path, F.lit("/"), F.lit("")))
 
 
@@ -104,10 +105,12 @@ def copy_log_name(source: Column | str, destination: Column | str) -> Column:
 
 
 def restore_log_name(bucket: Column | str, archive: Column | str) -> Column:
+    """The name of the log of a bucket's return from an archive. Slashes stay."""
     return F.concat(bucket, F.lit("-from-"), archive, F.lit(COPY_LOG_SUFFIX))
 
 
 def removal_list_name(namespace: Column | str, name: Column | str) -> Column:
+    """The name of the list of a workspace's files that may be deleted."""
     return F.concat(namespace, F.lit("."), name, F.lit(REMOVAL_LIST_SUFFIX))
 
 

@@ -33,8 +33,10 @@ def slot_number(time: Column | str, length: int) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
+    """The day on which the time falls."""
     return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
 def utc_month_start(time: Column | str) -> Column:
+    """The first day of the month in which the time falls."""
     return F.trunc(utc_date(time), "month")

@@ -13,6 +13,7 @@ from stowkeep.ingest.landing import READERS
 from stowkeep.session import side_by_side
 from stowkeep.sinks import filesystem
 from stowkeep.sinks.files import write_table
+from stowkeep.sinks.stored_table import StoredTable
 from stowkeep.sinks.versions import new_version, output_root, publish_table
 from stowkeep.sources.folders import list_files
 from stowkeep.sources.schemas import ENTITY, SCHEMAS, WORKSPACE
@@ -78,13 +79,18 @@ def load_entities(spark: SparkSession, payload_dir: str, *, output: str | None =
     return with_fields(entities).select(*ENTITY, _n_attributes())
 
 
+def stored_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Read any table that is kept current by merging, such as the `table` of a running stream."""
+    return StoredTable.open(spark, table_dir).read()
+
+
 def list_folder_tree(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
     """List any folder tree into an inventory of paths and sizes, without bookkeeping files.
 
     Writes the table `inventory`.
     """
     if not filesystem.exists(spark, root):
-        raise FileNotFoundError(root)
+        raise FileNotFoundError(f"there is no folder {root}")
     start = F.lit(filesystem.qualified(spark, root).rstrip("/")).alias("root")
     files = list_files(spark.range(1, numPartitions=1).select(start))
     inventory = files.where(~base_name("relative_path").rlike(_BOOKKEEPING_NAME)).select(
@@ -101,9 +107,10 @@ def _load(spark: SparkSession, table: str, source: str, output: str | None) -> D
     root = output_root(spark, output)
     rows, rejected = READERS[table](spark, source)
     stored = stored_table(spark, root, table)
+    rows = rows.select(*stored.schema.names)
     if filesystem.exists(spark, f"{root}/{table}.parquet"):
         stored.seed(spark.read.schema(stored.schema).parquet(f"{root}/{table}.parquet").distinct())
     with side_by_side(spark) as start:
         start(publish_table, rejected, f"{root}/quarantine/{table}", "rejected")
-        start(stored.merge, rows)
+        start(stored.merge, rows.subtract(stored.read()) if stored.exists() else rows)
     return stored.read()

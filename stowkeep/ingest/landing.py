@@ -38,10 +38,11 @@ def land_workspaces(spark: SparkSession, path: str) -> Landed:
     """Of several records of one workspace the last modified wins."""
     records = payloads.read_workspace_records(spark, path)
     accepted, rejected = _split(records, _has(*WORKSPACE, "bucket") & F.isnull("malformed"))
-    return _newest(accepted, "workspaces", "last_modified"), rejected
+    return _one_per_key(accepted, "workspaces", greatest="last_modified"), rejected
 
 
 def land_copy_log(spark: SparkSession, path: str) -> Landed:
+    """Broken records are rejected with their log, line number and text."""
     accepted, rejected = _split(read_copy_logs(spark, path), ~F.col("is_broken"))
     return accepted, rejected.select(*LOG_LINE, "record")
 
@@ -49,7 +50,7 @@ def land_copy_log(spark: SparkSession, path: str) -> Landed:
 def land_entities(spark: SparkSession, path: str) -> Landed:
     """Of several records of one entity the last fetched wins."""
     accepted, rejected = _split(payloads.read_entity_records(spark, path), _has(*ENTITY))
-    return _newest(accepted, "entities", "fetched_at"), rejected
+    return _one_per_key(accepted, "entities", greatest="fetched_at"), rejected
 
 
 def land_submissions(spark: SparkSession, path: str) -> Landed:
@@ -57,7 +58,7 @@ def land_submissions(spark: SparkSession, path: str) -> Landed:
     complete = _has("submission_id", *WORKSPACE, "status", "submitted_at")
     records = payloads.read_submission_records(spark, path)
     accepted, rejected = _split(records, complete & (F.col("submission_id") != ""))
-    return _newest(accepted, "submissions", "fetched_at"), rejected
+    return _one_per_key(accepted, "submissions", greatest="fetched_at"), rejected
 
 
 def land_bucket_usage(spark: SparkSession, path: str) -> Landed:
@@ -66,10 +67,13 @@ def land_bucket_usage(spark: SparkSession, path: str) -> Landed:
 
 
 def land_bucket_location(spark: SparkSession, path: str) -> Landed:
-    return spark.read.json(path, SCHEMAS["bucket_location"], mode="FAILFAST").distinct(), None
+    """A failed lookup names only its bucket, and gives way to one that succeeded."""
+    accepted, rejected = _split(payloads.read_locations(spark, path), _has("bucket"))
+    return _one_per_key(accepted, "bucket_location", greatest="location"), rejected
 
 
 def land_bucket_objects(spark: SparkSession, path: str) -> Landed:
+    """Lines whose path lies in no bucket are rejected."""
     schema = "path string, size_bytes bigint, md5 string, updated_at timestamp"
     listed = spark.read.options(**CSV_DIALECT).csv(path, schema, header=True)
     is_object = F.col("path").rlike(r"\Ags://[^/]+/")
@@ -77,6 +81,7 @@ def land_bucket_objects(spark: SparkSession, path: str) -> Landed:
 
 
 def land_entity_exports(spark: SparkSession, path: str) -> Landed:
+    """Only successful exports are landed as files. Files at another depth are rejected."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     name = relative_name(spark, "_metadata.file_path", path)
     parts = F.split(F.regexp_replace(name, r"\.(tsv|zip)\z", ""), "/")
@@ -87,6 +92,7 @@ def land_entity_exports(spark: SparkSession, path: str) -> Landed:
 
 
 def land_path_lists(spark: SparkSession, path: str) -> Landed:
+    """Blank lines keep their numbers and have no path."""
     lines = read_numbered_lines(spark, path).select(
         F.col("name").alias("list_name"),
         "line_no",
@@ -97,6 +103,7 @@ def land_path_lists(spark: SparkSession, path: str) -> Landed:
 
 
 def land_fleet_config(spark: SparkSession, path: str) -> Landed:
+    """Each list of the settings file becomes rows that are numbered from 1."""
     entries = [
         (setting, ordinal, entry)
         for setting, listed in vars(FleetSettings.from_json(spark, path)).items()
@@ -131,7 +138,7 @@ def _has(*columns: str) -> Column:
     return reduce(and_, map(F.isnotnull, columns))
 
 
-def _newest(records: DataFrame, table: str, time: str) -> DataFrame:
-    """One row per key of the table. Between equal times the values decide, so reruns agree."""
-    newest = F.max(F.struct(time, F.struct(*SCHEMAS[table].names).alias("row")))["row"]
-    return records.groupBy(*KEYS[table]).agg(newest.alias("row")).select("row.*")
+def _one_per_key(records: DataFrame, table: str, greatest: str) -> DataFrame:
+    """Each key's record with the `greatest` value. In a tie the rest decides, so reruns agree."""
+    winner = F.max(F.struct(greatest, F.struct(*SCHEMAS[table].names).alias("row")))["row"]
+    return records.groupBy(*KEYS[table]).agg(winner.alias("row")).select("row.*")

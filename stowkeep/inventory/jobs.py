@@ -45,8 +45,8 @@ def path_sizes(
 ) -> DataFrame:
     """Give the size of every file, folder or bucket that the size lists name.
 
-    Writes `sizes` as headerless CSV, the size first and the path second, and the returned
-    rows as `measured`.
+    Writes `sizes` as headerless CSV in the order of the lists, the size first and the path
+    second, and the returned rows as `measured`. Lines are numbered in batches of `batch_size`.
     """
     tables = Tables(spark, data_dir)
     lines = tables.list_lines("size", lists).where(F.col("path").isNotNull())
@@ -55,7 +55,7 @@ def path_sizes(
     columns = ["list_name", "line_no", "path", "batch_no", "n_objects", "size_bytes"]
     with new_version(spark, output) as folder:
         measured = write_table(measured.select(*columns), f"{folder}/measured")
-        report = measured.select("size_bytes", "path")
+        report = measured.orderBy("list_name", "line_no").select("size_bytes", "path")
         write_delimited(report, f"{folder}/sizes", separator=",", header=False)
     return measured
 

@@ -32,6 +32,7 @@ _CELL = ["size_step", "destination_slot"]
 
 
 def is_held_out() -> Column:
+    """Whether a line is kept out of training."""
     return F.col("line_no") % HOLD_OUT_EVERY == 0
 
 

@@ -11,7 +11,7 @@ from stowkeep.plans.agenda import bucket_pairs
 from stowkeep.session import side_by_side
 from stowkeep.sinks.files import clustered, write_delimited, write_table
 from stowkeep.sinks.scratch import materialize
-from stowkeep.sinks.versions import new_version
+from stowkeep.sinks.versions import current_version, new_version
 from stowkeep.sources.exports import read_export_chunks
 from stowkeep.sources.requests import chosen_agenda, chosen_manifest
 from stowkeep.sources.schemas import ENTITY_TABLE
@@ -147,7 +147,7 @@ def entity_table_extract(
 ) -> DataFrame:
     """Extract the requested data-model tables from their plain or zipped exports.
 
-    Writes `cells`, ordered so that a filter on workspace and type reads only that table, and
+    Writes `cells`, ordered so that `table_of` reads only the table that it is asked for, and
     `rejected` with the reason for every request that gave none. A single table asked for by
     `workspace` and `entity_type` is also written in its own shape, as the tab-separated `table`.
     """
@@ -167,3 +167,9 @@ def entity_table_extract(
             table = extraction.wide_table(cells, *parse_workspace(workspace), entity_type)
             write_delimited(table, f"{folder}/table")
     return cells
+
+
+def table_of(spark: SparkSession, extracted: str, *, workspace: str, entity_type: str) -> DataFrame:
+    """Fetch one table, in its own shape, from the output of `entity_table_extract`."""
+    cells = spark.read.parquet(f"{current_version(spark, extracted)}/cells")
+    return extraction.wide_table(cells, *parse_workspace(workspace), entity_type)

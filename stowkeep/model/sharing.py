@@ -22,6 +22,7 @@ def with_path_owner(mentions: DataFrame, workspaces: DataFrame, how: str = "inne
 
 
 def is_own_bucket() -> Column:
+    """Whether the mentioning workspace is itself the path's `OWNER`."""
     return (F.col("namespace") == F.col("owner_namespace")) & (F.col("name") == F.col("owner_name"))
 
 

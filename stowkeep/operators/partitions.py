@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowkeep.session import is_local
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal the rows out to all cores.
@@ -13,6 +17,6 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Enough tasks for the cores there are now and for those that the session is tuned for."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, configured)
+    """Enough tasks for the cores there are now, and for those that a cluster may yet be given."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -14,9 +14,9 @@ from stowkeep.plans.agenda import ENTRY, bucket_pairs, check_entries, tagged_age
 from stowkeep.session import side_by_side
 from stowkeep.sinks.files import clustered, write_delimited, write_table
 from stowkeep.sinks.scratch import materialize
-from stowkeep.sinks.versions import new_version, publish_table
+from stowkeep.sinks.versions import current_version, new_version, publish_table
 from stowkeep.sources.requests import chosen_agenda, chosen_manifest
-from stowkeep.sources.tables import Tables
+from stowkeep.sources.tables import Tables, parse_workspace
 
 
 def archive_agenda(
@@ -162,7 +162,7 @@ def download_batches(
 ) -> DataFrame:
     """Plan the download of the files in the requested data-model columns, in batches.
 
-    Writes `downloads`, ordered so that a filter on request and batch reads only that list, and
+    Writes `downloads`, ordered so that `download_list_of` reads only the list asked for, and
     `rejected` with the reason for every request that can't be served.
     """
     tables = Tables(spark, data_dir, [workspace] if workspace else ())
@@ -173,6 +173,17 @@ def download_batches(
         return write_table(clustered(planned, *downloads.REQUEST, "row_no"), f"{folder}/downloads")
 
 
+def download_list_of(
+    spark: SparkSession, planned: str, *, workspace: str, entity_type: str, column: str, batch: int
+) -> DataFrame:
+    """Fetch the paths of one request and batch from the output of `download_batches`."""
+    rows = spark.read.parquet(f"{current_version(spark, planned)}/downloads")
+    wanted = *parse_workspace(workspace), entity_type, column, batch
+    for name, value in zip([*downloads.REQUEST, "batch_no"], wanted):
+        rows = rows.where(F.col(name) == value)
+    return rows.orderBy("row_no").select("path")
+
+
 def download_name_collisions(
     spark: SparkSession, data_dir: str, *, manifest_file: str | None = None
 ) -> DataFrame:

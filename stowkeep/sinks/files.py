@@ -3,8 +3,9 @@
 Every target is a folder of part files, written in parallel, and must not exist yet.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stowkeep.operators.partitions import task_count
 
@@ -20,10 +21,17 @@ CSV_DIALECT = {
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it, so that later steps don't compute it again."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    rows.write.parquet(path)
+    return read_tables(rows.sparkSession, [path], rows.schema)
+
+
+def read_tables(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
+    """Read back any number of written Parquet tables as one."""
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:

@@ -17,6 +17,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _open(spark, path)
     return system.exists(location)
 

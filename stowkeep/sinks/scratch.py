@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowkeep.session import is_local
 from stowkeep.sinks import filesystem
 from stowkeep.sinks.files import write_table
 
@@ -48,11 +49,10 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.startswith("local"):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 

@@ -3,15 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from stowkeep.sinks import filesystem
-from stowkeep.sinks.versions import complete_versions, new_version
+from stowkeep.sinks.files import read_tables
+from stowkeep.sinks.versions import complete_versions, current_version, new_version
 
 DELETED = "is_deleted"
+# A pattern for the one folder of rows that each version has.
+PARTS = "{snapshot,changes}"
+# Spark keeps a column's metadata in the files, so they can say which columns are the key.
+_KEY_MARK = "is_key"
 
 
 @dataclass(frozen=True)
@@ -29,6 +35,14 @@ class StoredTable:
     key: Sequence[str]
     max_change_sets: int = 16
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Self:
+        """The table that lies at `root`, with the columns and key of its last version."""
+        schema = spark.read.parquet(f"{current_version(spark, root)}/{PARTS}").schema
+        key = [field.name for field in schema if field.metadata.get(_KEY_MARK)]
+        columns = [field for field in schema if field.name != DELETED]
+        return cls(spark, root, StructType(columns), key)
+
     def exists(self) -> bool:
         return any(complete_versions(self.spark, self.root))
 
@@ -38,14 +52,12 @@ class StoredTable:
             self.replace(rows)
 
     def replace(self, rows: DataFrame) -> None:
-        with new_version(self.spark, self.root) as folder:
-            rows.select(*self.schema.names).write.parquet(f"{folder}/snapshot")
+        """Make these rows, which have distinct keys, the whole table."""
+        self._write(rows, "snapshot")
 
     def merge(self, rows: DataFrame, delete_where: Column | bool = False) -> None:
         """Upsert rows with distinct keys, but delete the keys of those matching `delete_where`."""
-        changes = rows.select(*self.schema.names, F.lit(delete_where).alias(DELETED))
-        with new_version(self.spark, self.root) as folder:
-            changes.write.parquet(f"{folder}/changes")
+        self._write(rows, "changes", F.lit(delete_where).alias(DELETED))
         _, change_sets = self._live_parts()
         if len(change_sets) >= self.max_change_sets:
             self.replace(self.read())
@@ -53,15 +65,21 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows as they are now; later merges don't alter the returned DataFrame."""
         snapshots, change_sets = self._live_parts()
-        base = self.spark.read.schema(self.schema).parquet(*snapshots)
+        base = read_tables(self.spark, snapshots, self.schema)
         if not change_sets:
             return base
         changes = self._last_changes(change_sets)
         current = changes.where(~F.col(DELETED)).select(*self.schema.names)
-        if not snapshots:
-            return current
         return current.unionByName(base.join(changes, list(self.key), "left_anti"))
 
+    def _write(self, rows: DataFrame, part: str, *more: Column) -> None:
+        columns = [
+            F.col(name).alias(name, metadata={_KEY_MARK: name in self.key})
+            for name in self.schema.names
+        ]
+        with new_version(self.spark, self.root) as folder:
+            rows.select(*columns, *more).write.parquet(f"{folder}/{part}")
+
     def _live_parts(self) -> tuple[list[str], list[str]]:
         """The newest snapshot, if any, and the change sets after it, newest first."""
         change_sets = []
@@ -73,7 +91,7 @@ class StoredTable:
 
     def _last_changes(self, change_sets: list[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(DELETED, BooleanType())])
-        parts = [self.spark.read.schema(schema).parquet(path) for path in change_sets]
+        parts = [read_tables(self.spark, [path], schema) for path in change_sets]
         if len(parts) == 1:
             return parts[0]
         aged = (part.withColumn("age", F.lit(age)) for age, part in enumerate(parts))

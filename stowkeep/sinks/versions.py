@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stowkeep.sinks import filesystem
-from stowkeep.sinks.files import write_table
+from stowkeep.sinks.files import read_tables, write_table
 from stowkeep.sinks.scratch import scratch_path
 
 COMPLETE_MARK = "_COMPLETE"
@@ -59,7 +59,7 @@ def append_batch(rows: DataFrame, output: str, batch_no: int) -> None:
 def read_batches(spark: SparkSession, output: str, schema: StructType | str) -> DataFrame:
     """The rows of all the batches that `append_batch` has stored."""
     batches = [f"{folder}/rows" for folder in complete_versions(spark, output)]
-    return spark.read.schema(schema).parquet(*batches)
+    return read_tables(spark, batches, schema)
 
 
 def complete_versions(spark: SparkSession, output: str) -> Iterator[str]:

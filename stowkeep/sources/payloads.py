@@ -74,6 +74,11 @@ def read_polls(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_locations(spark: SparkSession, path: str) -> DataFrame:
+    """Lookups of buckets, landed with the columns of `bucket_location`, and `malformed`."""
+    return _read_json(spark, path, "bucket string, location_type string, location string")
+
+
 def _read_records(spark: SparkSession, path: str, body: str) -> DataFrame:
     """Each `record` of each answer. A failed or misshapen answer gives one row without any."""
     records = F.when(F.col("status_code").isin(*HTTP_ACCEPTED), F.col("body"))

@@ -20,6 +20,7 @@ LOG_LINE = ["log_name", "line_no"]
 # The tables that can be kept current by merging, each with the columns that identify a row.
 KEYS = {
     "workspaces": WORKSPACE,
+    "bucket_location": ["bucket"],
     "entities": ENTITY,
     "submissions": ["submission_id"],
     "bucket_objects": ["path"],

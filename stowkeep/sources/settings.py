@@ -12,6 +12,8 @@ MAX_ENTRIES = 100_000
 
 @dataclass(frozen=True)
 class FleetSettings:
+    """The namespaces to report, and the tag vocabulary in the order of its columns."""
+
     namespaces: tuple[str, ...]
     tags: tuple[str, ...]
 

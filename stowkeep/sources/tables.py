@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowkeep.sinks import filesystem
-from stowkeep.sinks.stored_table import StoredTable
+from stowkeep.sinks.stored_table import PARTS, StoredTable
 from stowkeep.sources.schemas import KEYS, SCHEMAS, WORKSPACE
 
 
@@ -61,11 +61,14 @@ class Tables:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, whether it is one file or a growing folder."""
-        if not filesystem.exists(self.spark, f"{self._data_dir}/{table}.parquet"):
-            raise FileNotFoundError(f"{self._data_dir} has no table {table}")
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # Log lines are never deleted, and their streams ignore those that a snapshot repeats.
+        if table == "copy_log" and stored_table(self.spark, self._data_dir, table).exists():
+            return reader.parquet(f"{self._data_dir}/{table}/*/{PARTS}")
+        if not filesystem.exists(self.spark, f"{self._data_dir}/{table}.parquet"):
+            raise FileNotFoundError(f"{self._data_dir} has no table {table}")
         # A file stream takes a single file only if it is named by a pattern.
         return reader.parquet(f"{self._data_dir}/{{{table}.parquet}}")
 
@@ -81,6 +84,7 @@ def stored_table(spark: SparkSession, folder: str, table: str) -> StoredTable:
 
 
 def parse_workspace(text: str) -> tuple[str, str]:
+    """Split `namespace/name` at its first slash."""
     namespace, slash, name = text.partition("/")
     if not slash:
         raise ValueError(f"a workspace is written namespace/name, not {text!r}")
@@ -88,6 +92,7 @@ def parse_workspace(text: str) -> tuple[str, str]:
 
 
 def is_workspace(namespace: str, name: str) -> Column:
+    """Whether a row belongs to this workspace."""
     return (F.col("namespace") == namespace) & (F.col("name") == name)
 
 

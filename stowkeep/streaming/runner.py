@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from stowkeep.operators.partitions import SHUFFLE_PARTITIONS, task_count
 from stowkeep.session import overriding
 from stowkeep.sinks.stored_table import StoredTable
 
@@ -25,7 +26,9 @@ def run(
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    unset = {key: value for key, value in STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
+    # The first run fixes the number of state partitions, and adaptive execution can't alter it.
+    defaults = STATE_DEFAULTS | {SHUFFLE_PARTITIONS: str(task_count(spark))}
+    unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
     with overriding(spark, unset):
         query = writer.option("checkpointLocation", f"{root}/checkpoint").start()
     try:
@@ -49,7 +52,7 @@ def keep_table_current(
     so a batch that is replayed after a stop changes nothing.
     """
     spark = updates.sparkSession
-    no_rows = spark.read.schema(updates.schema).parquet()
+    no_rows = spark.createDataFrame([], updates.schema)
     table = StoredTable(spark, f"{root}/table", finish(no_rows).schema, key)
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda changed, _: table.merge(finish(changed), delete_where)

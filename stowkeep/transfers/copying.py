@@ -23,6 +23,7 @@ from stowkeep.functions.paths import SCHEME, is_storage_path
 from stowkeep.operators.partitions import spread_out
 from stowkeep.plans.copies import COPY
 from stowkeep.sinks import filesystem
+from stowkeep.sinks.files import read_tables
 from stowkeep.sources.storage import Storage
 from stowkeep.workers import Rows, for_each_partition, ship_with_tasks
 
@@ -66,7 +67,7 @@ def in_store(path: Column | str, store: str) -> Column:
 def read_journal(spark: SparkSession, journal: str) -> DataFrame:
     """All attempts so far, with the fields of a copy log."""
     folders = [journal] if filesystem.exists(spark, journal) else []
-    return spark.read.schema(from_arrow_schema(_ATTEMPT)).parquet(*folders)
+    return read_tables(spark, folders, from_arrow_schema(_ATTEMPT))
 
 
 def outstanding(plan: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def log_lines(attempts: DataFrame) -> DataFrame:
 def write_records(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) -> None:
     """Write each `line` to the file at its `url`, below the `header` if there is one.
 
-    The lines about one `source` share a volume and follow each other as they were `started_at`.
+    Lines follow each other as they were `started_at`. Those about one `source` share a volume.
     """
     lines = materialize(lines.select("url", "header", "source", "started_at", "line"))
     n_volumes = (quotient(F.count("*") - 1, lines_per_volume) + 1).alias("n_volumes")
@@ -44,7 +44,7 @@ def write_records(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) ->
         join_dimension(lines, lines.groupBy("url").agg(n_volumes), "url", spread="source")
         .withColumn("url", file)
         .repartition("url")
-        .sortWithinPartitions("url", "source", "started_at")
+        .sortWithinPartitions("url", "started_at", "source")
     )
     for_each_partition(in_order.select("url", "header", "line"), _write_volumes)
 

@@ -28,6 +28,12 @@ def test_options_reach_the_job(spark, awkward_dir, output, capsys):
     assert "nominated_for_removal" in capsys.readouterr().out
 
 
+def test_a_mistake_ends_with_a_message(spark, awkward_dir, capsys):
+    with pytest.raises(SystemExit) as ended:
+        cli.main(["cleanup-summary", awkward_dir, "--workspaces", "a"], spark)
+    assert ended.value.code == 1 and "namespace/name" in capsys.readouterr().err
+
+
 def test_the_returned_rows_can_be_saved(spark, awkward_dir, tmp_path, output):
     saved = str(tmp_path / "largest")
     options = ["--count", "1", "--save", saved, "--format", "tsv", "--show", "0"]

@@ -27,10 +27,21 @@ def test_the_daily_curve_by_hand(hundred_gib):
     assert costs[540] == pytest.approx(12.75)
 
 
-def test_an_exact_tie_breaks_even(hundred_gib):
-    days = {tuple(found[2:4]): found[4] for found in rows_of(choices.break_even(hundred_gib))}
-    assert days["us-central1", "standard"] == 100
-    assert (days["us", "nearline"], days["us", "archive"]) == (25, 120)
+def test_break_even_days_by_hand(hundred_gib):
+    """Regional standard storage ties exactly on day 100, which counts."""
+    days = [found.break_even_day for found in choices.break_even(hundred_gib).collect()]
+    assert days == [25, 49, 120, 100, 58, 61, 103]
+
+
+def test_the_longer_the_rest_the_colder_the_class(hundred_gib):
+    best = choices.recommendations(hundred_gib, [15, 90, 180, 360, 540])
+    assert rows_of(best.select("days_archived", *OPTION, F.round("cumulative_cost", 2))) == [
+        (15, "us", "standard", 1.40),
+        (90, "us", "nearline", 4.15),
+        (180, "us", "coldline", 6.35),
+        (360, "us-central1", "coldline", 8.95),
+        (540, "us-central1", "archive", 9.71),
+    ]
 
 
 @pytest.mark.parametrize("baseline", LOCATIONS)

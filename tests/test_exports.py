@@ -10,8 +10,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stowkeep.model.jobs import entity_table_extract
-from stowkeep.plans.jobs import download_batches, download_name_collisions
+from stowkeep.model.jobs import entity_table_extract, table_of
+from stowkeep.plans.jobs import download_batches, download_list_of, download_name_collisions
 from stowkeep.sources.exports import split_records
 from stowkeep.sources.schemas import ENTITY_TABLE
 from tests.build import read_table, records_in, written
@@ -90,8 +90,10 @@ def test_download_name_collisions(spark, any_dir):
     assert rows_of(download_name_collisions(spark, any_dir)) == colliding
 
 
-def test_every_request_without_a_table_gets_a_reason(spark, awkward_dir, output):
+def test_a_requested_table_can_be_fetched_or_has_a_reason(spark, awkward_dir, output):
     entity_table_extract(spark, awkward_dir, output=output)
+    table = table_of(spark, output, workspace="lab/a", entity_type="sample_set")
+    assert table.first().asDict() == {"id": 'x\n\n"y"', "a\tb": " 1"}
     rejected = spark.read.parquet(written(spark, output, "rejected")).where("namespace = 'lab'")
     assert set(rows_of(rejected.select("name", "entity_type", "reason"))) >= {
         ("a", "Sample", "unknown_type"),
@@ -102,8 +104,11 @@ def test_every_request_without_a_table_gets_a_reason(spark, awkward_dir, output)
     }
 
 
-def test_every_download_that_cannot_be_served_gets_a_reason(spark, awkward_dir, output):
+def test_a_download_list_can_be_fetched_or_has_a_reason(spark, awkward_dir, output):
     download_batches(spark, awkward_dir, output=output)
+    request = {"workspace": "lab/a", "entity_type": "sample", "column": "file"}
+    first_batch = download_list_of(spark, output, **request, batch=1)
+    assert rows_of(first_batch) == [("gs://a/1/f1",), ("gs://a/2/f0",)]
     rejected = spark.read.parquet(written(spark, output, "rejected"))
     assert set(rows_of(rejected.drop("namespace"))) >= {
         ("a", "sample", "file ", "unknown_column"),

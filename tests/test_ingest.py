@@ -103,7 +103,7 @@ def test_a_landing_folder_becomes_a_data_folder(spark, tmp_path, output):
 
     landing = {
         "workspaces/list.json": json_lines([workspace_record("a")]),
-        "bucket_location/all.json": json_lines({"bucket": "a", "location": "US"}),
+        "bucket_location/all.json": json_lines({"bucket": "a", "location": "US"}, {"bucket": "a"}),
         "bucket_usage/a.json": json_lines(answer({"usageInBytes": 9}), answer("busy", 2, 503)),
         "entities/a.json": json_lines(
             answer([sample("gs://a/run1/old")]),
@@ -134,6 +134,7 @@ def test_a_landing_folder_becomes_a_data_folder(spark, tmp_path, output):
 
     data_dir = current_version(spark, output)
     assert [found["status"] for found in read_table(data_dir, "submissions")] == ["Done"]
+    assert [found["location"] for found in read_table(data_dir, "bucket_location")] == ["US"]
     annotated = cleanup_annotate(spark, data_dir, submissions_only=True)
     assert rows_of(annotated.select("path", "nominated_for_removal")) == [
         ("gs://a/run1/old", 1),

@@ -59,10 +59,9 @@ def test_a_listing_is_fetched_from_only_the_files_that_hold_it(spark, tmp_path,
 def test_sizes_are_written_before_their_paths(spark, awkward_dir, output):
     measured = jobs.path_sizes(spark, awkward_dir, output=output, lists=["size"], batch_size=20)
     records = records_in(written(spark, output, "sizes"), ",", header=False)
-    assert in_order((int(size), path) for size, path in records) == rows_of(
-        measured.select("size_bytes", "path")
-    )
-    assert [n for _, n in rows_of(measured.select("line_no", "batch_no"))] == [1] * 20 + [2] * 11
+    lines = measured.orderBy("line_no").collect()
+    assert records == [[str(found.size_bytes), found.path] for found in lines]
+    assert [found.batch_no for found in lines] == [1] * 20 + [2] * 11
 
 
 def test_removals_can_be_applied_twice_and_other_jobs_see_them(spark, tmp_path):

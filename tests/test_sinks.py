@@ -59,7 +59,7 @@ def test_a_stored_table_behaves_like_a_dictionary(spark, output):
     for changes in [{"a": 3, "c": 4}, {"b": -1, "z": -1}, {"b": 5, "c": -1}, {}, {"a": -1}]:
         table.merge(frame(spark, changes.items(), schema), delete_where=F.col("value") < 0)
         expected = {key: value for key, value in (expected | changes).items() if value >= 0}
-        assert dict(rows_of(table.read())) == expected
+        assert rows_of(StoredTable.open(spark, output).read()) == in_order(expected.items())
     assert rows_of(at_first) == [("a", 1), ("b", 2)]
 
 

@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 
 from stowkeep.cleanup.sql import ANNOTATED_ROWS
+from stowkeep.ingest.jobs import load_copy_logs, stored_rows
+from stowkeep.sources.copy_logs import LOG_HEADER
 from stowkeep.streaming import jobs, sql
 from stowkeep.streaming.listing import read_annotated
 from tests import awkward
-from tests.build import line, write_tables
+from tests.build import line, write_files, write_tables
 from tests.compare import assert_matches_sql, rows_of
 
 STREAMS = {
@@ -51,6 +53,17 @@ def test_a_success_clears_a_failure_for_good(spark, tmp_path, output):
         assert [count for (count,) in rows_of(failures.select("n_errors"))] == n_errors
 
 
+def test_a_stream_follows_a_csv_log_that_is_loaded_as_it_grows(spark, tmp_path, output):
+    data_dir, text = str(tmp_path / "data"), f"{LOG_HEADER}\n"
+    for n_lines in (1, 2):
+        text += f"gs://a/{n_lines},gs://v/{n_lines},,,,,1,1,OK,\n"
+        write_files(tmp_path / "logs", {"log.csv": text.encode()})
+        load_copy_logs(spark, str(tmp_path / "logs"), output=data_dir)
+        jobs.stream_copy_progress(spark, data_dir, output=output)
+        totals = stored_rows(spark, f"{output}/table")
+        assert rows_of(totals.select("log_name", "n_files_transferred")) == [("log.csv", n_lines)]
+
+
 def test_a_late_line_joins_two_runs(spark, tmp_path, output):
     for minutes, run_lengths in [([0, 60], [(1,), (1,)]), ([30], [(3,)])]:
         lines = [line("log", minute, "gs://a/x", "gs://v/x", minute=minute) for minute in minutes]
