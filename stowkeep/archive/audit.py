@@ -13,8 +13,8 @@ from stowkeep.functions.paths import (
     storage_path,
 )
 from stowkeep.functions.times import utc_date
-from stowkeep.inventory.objects import distinct_objects, in_buckets
-from stowkeep.operators.joins import join_large
+from stowkeep.inventory.objects import distinct_objects
+from stowkeep.operators.joins import join_large, prefilter
 from stowkeep.plans.agenda import ENTRY, PAIR, bucket_pairs, cleaned, record_paths
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sinks.stored_table import StoredTable
@@ -32,8 +32,8 @@ def reconcile(agenda: DataFrame, copy_log: DataFrame, listing: DataFrame) -> Dat
         .groupBy("log_name")
         .agg(F.count("*").alias("n_attempted"), F.count_if(is_ok()).alias("n_ok"))
     )
-    sources = entries.select(F.col("source_bucket").alias("bucket")).distinct()
-    left = distinct_objects(in_buckets(listing, sources)).toDF("source", "source_bucket")
+    sources = moves.select(F.col("source_bucket").alias("bucket"))
+    left = distinct_objects(prefilter(listing, sources, "bucket")).toDF("source", "source_bucket")
     n_left = left.groupBy("source_bucket").agg(F.count("*").alias("n_left"))
     copied = copy_log.where(is_ok()).select("log_name", "source").distinct()
     not_removed = (

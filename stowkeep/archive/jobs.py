@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from stowkeep.archive import audit, batch, candidates
 from stowkeep.cost.holdings import assess, priceable, with_file_counts
 from stowkeep.functions.paths import SCHEME
+from stowkeep.operators.joins import prefilter
 from stowkeep.sinks.files import write_path_list
+from stowkeep.sinks.scratch import materialize
 from stowkeep.sinks.versions import new_version, output_root, publish_table
 from stowkeep.sources.requests import chosen_agenda
 from stowkeep.sources.schemas import WORKSPACE
@@ -27,8 +29,9 @@ def archive_candidates(
     idle = candidates.idle_workspaces(
         tables.workspaces, tables.bucket_objects, tables.submissions, as_of, idle_days
     )
-    priced = priceable(assess(tables.workspaces, tables.bucket_location, tables.bucket_usage))
-    holdings = with_file_counts(priced, tables.bucket_objects)
+    idle = materialize(idle)
+    priced = priceable(assess(idle, tables.bucket_location, tables.bucket_usage))
+    holdings = with_file_counts(priced, prefilter(tables.bucket_objects, idle, "bucket"))
     return candidates.rank_by_saving(idle, holdings, horizon_days)
 
 

@@ -11,6 +11,7 @@ from stowkeep.model.sharing import OWNER, is_own_bucket, with_path_owner
 from stowkeep.model.values import value_errors
 from stowkeep.operators.joins import look_up
 from stowkeep.operators.multisets import with_membership
+from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.schemas import WORKSPACE
 
 # The states of a submission that will write no more files.
@@ -37,7 +38,7 @@ def shared_conflicts(
     """The objects that only other workspaces mention and no rule keeps, with their users."""
     unprotected = occurrences.where(~is_log("path") & ~rules.keeps_type("path"))
     counted = unprotected.groupBy(*OBJECT).agg(F.count("*").alias("n_mentions"))
-    foreign = (
+    foreign = materialize(
         with_path_owner(counted, workspaces)
         .groupBy(*OWNER, "path")
         .agg(

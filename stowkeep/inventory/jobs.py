@@ -50,7 +50,7 @@ def path_sizes(
     """
     tables = Tables(spark, data_dir)
     lines = tables.list_lines("size", lists).where(F.col("path").isNotNull())
-    batched = sizes.with_batch_numbers(lines, batch_size)
+    batched = materialize(sizes.with_batch_numbers(lines, batch_size))
     measured = sizes.measure_paths(batched, tables.bucket_objects)
     columns = ["list_name", "line_no", "path", "batch_no", "n_objects", "size_bytes"]
     with new_version(spark, output) as folder:

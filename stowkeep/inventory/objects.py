@@ -32,9 +32,9 @@ def with_owner(rows: DataFrame, workspaces: DataFrame, spread: str = "path") ->
     return join_dimension(rows, workspaces.select("bucket", *WORKSPACE), "bucket", spread=spread)
 
 
-def in_buckets(rows: DataFrame, buckets: DataFrame, spread: str = "path") -> DataFrame:
+def in_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
     """The rows whose `bucket` is one of the `bucket` column of `buckets`."""
-    return join_dimension(rows, buckets.select("bucket"), "bucket", "left_semi", spread=spread)
+    return join_dimension(rows, buckets.select("bucket"), "bucket", "left_semi", spread="path")
 
 
 def per_workspace(objects: DataFrame, workspaces: DataFrame, *counters: Column) -> DataFrame:

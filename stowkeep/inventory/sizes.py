@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from stowkeep.functions.measures import object_totals, quotient, total
 from stowkeep.functions.paths import SCHEME, bucket_of, leading_folder, parent_folder, slash_count
-from stowkeep.inventory.objects import distinct_objects, in_buckets, per_workspace
-from stowkeep.operators.joins import join_large
+from stowkeep.inventory.objects import distinct_objects, per_workspace
+from stowkeep.operators.joins import join_large, prefilter
 from stowkeep.operators.ordering import with_running
 from stowkeep.sources.schemas import WORKSPACE
 
@@ -17,20 +17,20 @@ _ROOT_SLASHES = 3
 _LINES_PER_BLOCK = 100_000
 
 
-def folder_totals(objects: DataFrame) -> DataFrame:
+def folder_totals(objects: DataFrame, needed: DataFrame | None = None) -> DataFrame:
     """Objects and bytes beneath every folder, a bucket's root having `depth` 0.
 
     `gs:/` and `gs://`, which hold everything, are there with negative depths. Objects are
     first summed into the folder that holds them, and only these sums go to the ancestors.
+    Folders that aren't among those `needed` may be left out.
     """
     direct = objects.groupBy(parent_folder("path").alias("parent")).agg(*object_totals())
-    return (
-        direct.withColumn("slashes", F.explode(F.sequence(F.lit(1), slash_count("parent"))))
-        .groupBy(
-            leading_folder("parent", "slashes").alias("folder"),
-            (F.col("slashes") - _ROOT_SLASHES).alias("depth"),
-        )
-        .agg(F.sum("n_objects").alias("n_objects"), F.sum("total_bytes").alias("total_bytes"))
+    levels = direct.withColumn("slashes", F.explode(F.sequence(F.lit(1), slash_count("parent"))))
+    shares = levels.withColumn("folder", leading_folder("parent", "slashes"))
+    if needed is not None:
+        shares = prefilter(shares, needed, "folder")
+    return shares.groupBy("folder", (F.col("slashes") - _ROOT_SLASHES).alias("depth")).agg(
+        F.sum("n_objects").alias("n_objects"), F.sum("total_bytes").alias("total_bytes")
     )
 
 
@@ -39,17 +39,18 @@ def measure_paths(lines: DataFrame, listing: DataFrame) -> DataFrame:
     path = F.col("path")
     as_folder = F.when(path.endswith("/"), path).otherwise(F.concat(path, F.lit("/")))
     if lines.where(as_folder.isin(SCHEME, SCHEME[:-1])).isEmpty():
-        listing = in_buckets(listing, lines.select(bucket_of(path).alias("bucket")).distinct())
+        listing = prefilter(listing, lines.withColumn("bucket", bucket_of(path)), "bucket")
     objects = distinct_objects(listing, "size_bytes")
+    folders = folder_totals(objects, lines.withColumn("folder", as_folder))
 
     # A folder marker is already counted among the objects beneath its own path.
     itself = F.col("bucket").isNotNull() & ~path.endswith("/")
     measured = (
         lines.select(path)
         .distinct()
-        .join(objects, "path", "left")
+        .join(prefilter(objects, lines, "path"), "path", "left")
         .withColumn("folder", as_folder)
-        .join(folder_totals(objects), "folder", "left")
+        .join(folders, "folder", "left")
         .fillna(0, ["size_bytes", "n_objects", "total_bytes"])
         .select(
             path,

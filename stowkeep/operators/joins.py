@@ -22,6 +22,9 @@ SALTS = 16
 _SALT_BITS = 63
 _SALT = "_salt"
 
+_BYTES_PER_SLOT = 16
+_MAX_SLOTS = 2**24
+
 Names = str | Sequence[str]
 
 
@@ -73,7 +76,7 @@ def look_up(
     values = [F.max(column).alias(column) for column in table.columns if column not in keys]
     answers = (
         salted.select(*keys, _SALT)
-        .unionByName(table, allowMissingColumns=True)
+        .unionByName(prefilter(table, rows, keys), allowMissingColumns=True)
         .groupBy(*keys)
         .agg(F.bit_or(_SALT).alias(_SALT), F.bool_or(F.isnull(_SALT)).alias("_found"), *values)
         .where(F.col("_found") & F.isnotnull(_SALT))
@@ -82,6 +85,21 @@ def look_up(
     return _join_answers(salted, answers, keys, how)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, on: Names) -> DataFrame:
+    """Keep every row whose key is in `wanted`, and drop many others, without shuffling `rows`.
+
+    Keys are hashed into just as many slots as the broadcast limit has room for, and only the
+    used slots are sent. The more keys are wanted, the more of the other rows get through.
+    """
+    n_slots = min(_broadcast_limit(rows) // _BYTES_PER_SLOT, _MAX_SLOTS)
+    if n_slots < 2:
+        return rows
+    keys = [F.col(key).cast(rows.schema[key].dataType) for key in _listed(on)]
+    slot = _hash_below(n_slots, *keys)
+    used = wanted.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(used), slot == F.col("_slot"), "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for the table is within the session's broadcast limit."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from stowkeep.copylog.lines import distinct_lines, is_ok
 from stowkeep.functions.paths import bucket_of, copy_log_name, object_name, storage_path
-from stowkeep.inventory.objects import in_buckets
-from stowkeep.operators.joins import join_dimension
+from stowkeep.operators.joins import join_dimension, prefilter
 from stowkeep.plans.agenda import PAIR
 
 COPY = ["source", "destination"]
@@ -42,8 +41,8 @@ def overwritten_paths(pairs: DataFrame, listing: DataFrame) -> DataFrame:
     """
     pairs = pairs.where(F.col("source_bucket") != F.col("destination_bucket"))
     arriving = mirror_plan(pairs, listing, "md5").select("destination", "md5", F.lit(True))
-    targets = pairs.select(bucket_of(storage_path("destination_bucket")).alias("bucket")).distinct()
-    present = in_buckets(listing, targets).select("path", "md5", F.lit(False))
+    targets = pairs.select(bucket_of(storage_path("destination_bucket")).alias("bucket"))
+    present = prefilter(listing, targets, "bucket").select("path", "md5", F.lit(False))
     return (
         arriving.union(present)
         .toDF("destination", "md5", "arrives")

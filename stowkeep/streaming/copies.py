@@ -86,13 +86,15 @@ def runs_of_activity(slots: DataFrame, gap_minutes: int) -> DataFrame:
 def failure_states(copy_log: DataFrame) -> DataFrame:
     """Per log and source that has had an error: its last error, and whether it `succeeded`.
 
-    A success is remembered even before any error, because errors may arrive after it.
+    A success is remembered even before any error, because errors may arrive after it. Only
+    errors are counted, so only their lines have to be told from repeats.
     """
     details = ["destination", "source_size", "description"]
-    error = F.when(is_error(), F.struct(F.col("line_no").alias("last_line_no"), *details))
-    decisive = copy_log.where(is_ok() | is_error()).withColumn("error", error)
+    error = F.struct(F.col("line_no").alias("last_line_no"), *details).alias("error")
+    errors = distinct_lines(copy_log.where(is_error()).select("*", error), "source", "error")
+    successes = copy_log.where(is_ok()).select("log_name", "source")
     return (
-        distinct_lines(decisive, "source", "error")
+        errors.unionByName(successes, allowMissingColumns=True)
         .groupBy("log_name", "source")
         .agg(
             F.count("error").alias("n_errors"),

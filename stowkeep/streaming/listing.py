@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 from stowkeep.cleanup.reports import flag_counts
 from stowkeep.cleanup.rules import FLAGS, OBJECT, Rules, annotated_rows, flag_objects
 from stowkeep.cleanup.submissions import ids_by_bucket
-from stowkeep.inventory.objects import in_buckets, with_owner
+from stowkeep.inventory.objects import with_owner
 from stowkeep.model.paths import own_paths
+from stowkeep.operators.joins import prefilter
 from stowkeep.session import side_by_side
 from stowkeep.sinks.scratch import materialize, short_lived_scratch
 from stowkeep.sinks.stored_table import StoredTable
@@ -54,12 +55,14 @@ class ChunkAnnotator:
             self._add_counts(flag_counts(flagged, *WORKSPACE).toDF(*WORKSPACE, *COUNTS), chunk_no)
 
     def _flag(self, chunk: DataFrame) -> DataFrame:
-        """Only the mentions and submissions of the chunk's own buckets are shuffled with it."""
-        owners = self._workspaces.select("bucket", *WORKSPACE)
-        present = materialize(owners.join(chunk.select("bucket").distinct(), "bucket"))
-        ids = in_buckets(self._submission_ids, present, spread="submission_id")
-        flagged = flag_objects(chunk, in_buckets(self._in_use, present), self._rules, ids)
-        return with_owner(flagged, present).drop("bucket", "size_bytes")
+        """Few mentions and submissions but those of the chunk's buckets are shuffled with it."""
+        buckets = materialize(chunk.select("bucket").distinct())
+        in_use, ids, owners = (
+            prefilter(table, buckets, "bucket")
+            for table in (self._in_use, self._submission_ids, self._workspaces)
+        )
+        flagged = flag_objects(chunk, in_use, self._rules, ids)
+        return with_owner(flagged, owners).drop("bucket", "size_bytes")
 
     def _add_counts(self, added: DataFrame, chunk_no: int) -> None:
         so_far = self.counts.read().select(*WORKSPACE, "last_chunk", F.struct(*COUNTS).alias("old"))

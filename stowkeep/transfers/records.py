@@ -16,7 +16,7 @@ from stowkeep.workers import Rows, for_each_partition, ship_with_tasks
 ship_with_tasks(__name__)
 
 # A longer record goes on in files `<name>.2`, `<name>.3` and so on, each written by its own task.
-LINES_PER_VOLUME = 500_000
+LINES_PER_VOLUME = 100_000
 _LINES_PER_WRITE = 5_000
 
 

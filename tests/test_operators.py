@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stowkeep.operators import multisets
 from stowkeep.operators.graphs import connected_components, follow_chains, shortest_distances
-from stowkeep.operators.joins import join_dimension, join_large, look_up
+from stowkeep.operators.joins import join_dimension, join_large, look_up, prefilter
 from stowkeep.operators.ordering import top_per_group, with_rank, with_running
 from stowkeep.operators.prefixes import join_folders
 from stowkeep.session import overriding
@@ -72,6 +72,14 @@ def test_a_dimension_is_broadcast_by_its_measured_size(spark, skewed):
         assert "Broadcast" not in plan_of(many)
 
 
+def test_a_prefilter_loses_no_wanted_row_however_few_slots_it_has(spark):
+    rows, wanted = spark.range(5_000), spark.range(50).select(F.col("id").cast("int"))
+    for limit, most in [("-1", 5_000), ("100", 5_000), ("8k", 1_000), ("10m", 60)]:
+        with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            kept = rows_of(prefilter(rows, wanted, "id"))
+        assert kept[:50] == rows_of(wanted) and len(kept) <= most
+
+
 def test_running_sums_carry_over_from_block_to_block(skewed):
     running = with_running(
         skewed, "sum", F.sum, F.col("id"), group=["key"], block=F.expr("id div 300"), order=["id"]
