@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowkeep.functions.measures import object_totals
-from stowkeep.functions.paths import bucket_of
 from stowkeep.functions.times import DAY, age_micros
 from stowkeep.inventory.objects import distinct_objects, with_owner
 from stowkeep.operators.multisets import with_membership
@@ -30,19 +29,22 @@ def largest_per_workspace(
 
 
 def repeated_content(listing: DataFrame) -> DataFrame:
-    """One row per checksum and size that several non-empty objects share."""
+    """One row per checksum and size that several non-empty objects share.
+
+    A content's paths and its buckets are made distinct in one shuffle, by their own values, so
+    even the most common content is spread over all tasks.
+    """
     content = ["md5", "size_bytes"]
+    filled = listing.where(F.col("md5").isNotNull() & (F.col("size_bytes") > 0))
     return (
-        listing.where(F.col("md5").isNotNull() & (F.col("size_bytes") > 0))
-        .select(*content, "path")
+        filled.select(*content, "path")
+        .unionByName(filled.select(*content, "bucket"), allowMissingColumns=True)
         .distinct()
-        .groupBy(*content, bucket_of("path"))
-        .agg(F.count("*").alias("n_copies"), F.min("path").alias("first_path"))
         .groupBy(*content)
         .agg(
-            F.sum("n_copies").alias("n_copies"),
-            F.count("*").alias("n_buckets"),
-            F.min("first_path").alias("first_path"),
+            F.count("path").alias("n_copies"),
+            F.count("bucket").alias("n_buckets"),
+            F.min("path").alias("first_path"),
         )
         .where(F.col("n_copies") > 1)
         .withColumn("redundant_bytes", (F.col("n_copies") - 1) * F.col("size_bytes"))

@@ -11,6 +11,7 @@ from stowkeep.model.sharing import is_own_bucket, with_path_owner
 from stowkeep.model.values import ENTITY_LIST, tagged_items, top_level_values
 from stowkeep.operators.graphs import shortest_distances
 from stowkeep.operators.joins import join_large, look_up
+from stowkeep.session import side_by_side
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.schemas import ENTITY, WORKSPACE
 
@@ -53,21 +54,18 @@ def column_footprints(mentions: DataFrame, listing: DataFrame) -> DataFrame:
 
 def set_footprints(entities: DataFrame, mentions: DataFrame, listing: DataFrame) -> DataFrame:
     """For each entity of a set type, the entities it leads to and the files they all need."""
-    node = _node("entity_type", "entity")
-    existing = entities.select(node.alias("target"))
-    edges = look_up(materialize(_links(entities)), existing, "target", "left_semi", spread="node")
-    others = shortest_distances(materialize(edges))
+    held = mentions.where(F.isnotnull("entity")).withColumn("node", _node("table_name", "entity"))
+    with side_by_side(entities.sparkSession) as start:
+        search = start(_reached_by_sets, entities)
+        files = materialize(held.select("node", "path").distinct())
+    others = search.result()
     reach = others.groupBy("root").agg(
         F.count("*").alias("n_reached"), F.max("distance").alias("max_depth")
     )
 
-    sets = entities.where(_is_set()).select(*ENTITY).distinct().withColumn("root", node)
+    root = _node("entity_type", "entity")
+    sets = entities.where(_is_set()).select(*ENTITY).distinct().withColumn("root", root)
     members = others.select("root", "node").union(sets.select("root", "root"))
-    files = materialize(
-        mentions.where(F.isnotnull("entity"))
-        .select(_node("table_name", "entity").alias("node"), "path")
-        .distinct()
-    )
     needed = join_large(members, files, "node", spread="root").select("root", "path").distinct()
     sizes = (
         look_up(materialize(needed), stored_sizes(listing), "path", spread="root")
@@ -77,6 +75,12 @@ def set_footprints(entities: DataFrame, mentions: DataFrame, listing: DataFrame)
     return sets.join(reach, "root", "left").join(sizes, "root", "left").drop("root").fillna(0)
 
 
+def _reached_by_sets(entities: DataFrame) -> DataFrame:
+    existing = entities.select(_node("entity_type", "entity").alias("target"))
+    edges = look_up(materialize(_links(entities)), existing, "target", "left_semi", spread="node")
+    return shortest_distances(materialize(edges))
+
+
 def _is_set() -> Column:
     return F.col("entity_type").endswith("_set")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowkeep.session import is_local
 from stowkeep.sinks import filesystem
-from stowkeep.sinks.files import write_table
+from stowkeep.sinks.files import read_tables
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,9 +30,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared scratch space and continue from there.
 
     This cuts the lineage in a way that survives the loss of any executor, and tells the
-    optimizer the true size of the rows.
+    optimizer how large the rows are. Dictionary encoding is off, because it could make a table
+    of any size look small enough to broadcast.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "step"))
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="snappy")
+    return read_tables(rows.sparkSession, [path], rows.schema)
 
 
 @contextmanager

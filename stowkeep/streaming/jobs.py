@@ -137,7 +137,10 @@ def stream_cleanup_counts(
     keep: Sequence[str] = (),
     submissions_only: bool = False,
 ) -> DataFrame:
-    """Annotate a bucket listing chunk by chunk as it arrives, with running counts per workspace."""
+    """Annotate a bucket listing chunk by chunk as it arrives, with running counts per workspace.
+
+    Data models and submissions are taken as they are when the job starts.
+    """
     tables = Tables(spark, data_dir)
     root = output_root(spark, output)
     mentions = mentioned_paths(tables.workspaces, tables.entities)
