@@ -24,10 +24,10 @@ class Outcome:
     removable: DataFrame
 
 
-def archive(agenda: DataFrame, store: str, journal: str) -> Outcome:
+def archive(agenda: DataFrame, store: str, journal: str, replace: bool = False) -> Outcome:
     """Copy each bucket into a folder named after it, and leave log and list at both ends.
 
-    With the same `journal`, a second run copies only what has failed, changed or been added.
+    With the same `journal`, a second run tries only what has failed, changed or been added.
     A source is removable once the journal shows it, as it is now, at all its destinations.
     Nothing is removed here.
     """
@@ -35,7 +35,7 @@ def archive(agenda: DataFrame, store: str, journal: str) -> Outcome:
     _refuse_harmful(entries)
     pairs = entries.select(*PAIR).distinct()
     plan = materialize(nested_plan(pairs, _source_listing(entries, store), "updated_at"))
-    attempts = copy_files(plan, store, journal)
+    attempts = copy_files(plan, store, journal, replace)
 
     unfinished = outstanding(plan, attempts).select("source")
     successes = attempts.where(is_ok()).select("log_name", "source").distinct()

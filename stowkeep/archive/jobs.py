@@ -36,7 +36,12 @@ def archive_candidates(
 
 
 def archive_buckets(
-    spark: SparkSession, agenda_file: str, *, output: str, store: str = SCHEME
+    spark: SparkSession,
+    agenda_file: str,
+    *,
+    output: str,
+    store: str = SCHEME,
+    replace: bool = False,
 ) -> DataFrame:
     """Copy the buckets of an agenda to their destinations and leave the records at both ends.
 
@@ -44,7 +49,7 @@ def archive_buckets(
     on where the last one stopped. The sources that may now be deleted are written to
     `<output>/removable` as the list `paths`, for the storage provider's own tool to remove.
     """
-    outcome = batch.archive(read_agenda(spark, agenda_file), store, f"{output}/journal")
+    outcome = batch.archive(read_agenda(spark, agenda_file), store, f"{output}/journal", replace)
     with new_version(spark, f"{output}/removable") as folder:
         write_path_list(outcome.removable.select(F.col("url").alias("path")), f"{folder}/paths")
     return outcome.attempts.drop("source_updated_at")

@@ -47,6 +47,7 @@ SHARED_HELP = {
     "manifest_file": "a tab-separated manifest with a header",
     "settings_file": "a JSON file with the lists `namespaces` and `tags`",
     "store": "what stands for gs:// when files are opened",
+    "replace": "let a copy replace a different file at its destination, instead of failing",
     "files_per_batch": "the most input files to take at a time",
     "poll_seconds": "keep running, and look for new files this often",
 }

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stowkeep.functions.measures import quotient
 from stowkeep.functions.paths import base_name, storage_path, without_scheme
-from stowkeep.operators.joins import join_dimension, join_large
+from stowkeep.operators.joins import join_dimension
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.exports import export_records, is_set_type, read_export_chunks
 from stowkeep.sources.schemas import ENTITY_TABLE, HTTP_OK
@@ -61,21 +61,15 @@ def name_collisions(downloads: DataFrame) -> DataFrame:
     )
 
 
-def download_copies(downloads: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
-    """A copy plan into one folder per request under `target`, and the files whose names collide."""
+def download_copies(downloads: DataFrame, target: str) -> DataFrame:
+    """The downloads as a copy plan into one folder per request under `target`."""
     root = without_scheme(F.lit(target.rstrip("/")))
-    wanted = downloads.select(
+    return downloads.select(
+        F.lit(DOWNLOAD_LOG).alias("log_name"),
         F.col("path").alias("source"),
         storage_path(root, *REQUEST, base_name("path")).alias("destination"),
+        F.lit(None).cast("bigint").alias("size_bytes"),
     ).distinct()
-    places = wanted.groupBy("destination").agg(
-        F.count("*").alias("n_sources"), F.min("source").alias("source")
-    )
-    copies = places.where(F.col("n_sources") == 1).withColumns(
-        {"log_name": F.lit(DOWNLOAD_LOG), "size_bytes": F.lit(None).cast("bigint")}
-    )
-    shared = places.where(F.col("n_sources") > 1).select("destination")
-    return copies, join_large(wanted, shared, "destination", "left_semi", spread="source")
 
 
 def _check(requests: DataFrame, exports: DataFrame, chunks: DataFrame) -> DataFrame:

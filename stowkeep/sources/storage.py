@@ -31,12 +31,18 @@ class Storage:
         self._connect = cache(FileSystem.from_uri)
 
     def resolve(self, url: str) -> tuple[FileSystem, str]:
+        """The store that a location is on, and its path there."""
         scheme, host, path = split_url(url)
         if scheme in ("", "file"):
             return LocalFileSystem(), path
         system, root = self._connect(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
         return system, root.rstrip("/") + path
 
+    def exists(self, url: str) -> bool:
+        """Whether a file lies at the location."""
+        system, path = self._resolve_file(url)
+        return system.get_file_info(path).is_file
+
     def open(self, url: str) -> NativeFile:
         """The bytes of a file as they are stored, even if its name says `.gz`."""
         system, path = self._resolve_file(url)

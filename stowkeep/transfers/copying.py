@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stowkeep.copylog.lines import ERROR, OK, is_ok
 from stowkeep.functions.paths import SCHEME, is_storage_path
+from stowkeep.operators.joins import join_dimension
 from stowkeep.operators.partitions import spread_out
 from stowkeep.plans.copies import COPY
 from stowkeep.sinks import filesystem
@@ -80,31 +81,38 @@ def outstanding(plan: DataFrame, attempts: DataFrame) -> DataFrame:
     return plan.join(done, same, "left_anti")
 
 
-def copy_files(plan: DataFrame, store: str, journal: str) -> DataFrame:
-    """Make the plan's outstanding copies and return the whole journal.
+def copy_files(plan: DataFrame, store: str, journal: str, replace: bool = False) -> DataFrame:
+    """Make the outstanding copies of a stored plan and return the whole journal.
 
-    A failed copy is journaled and doesn't stop the others. Making a copy twice does no harm,
-    so lost executors and restarts cost only time.
+    A copy fails if another one has the same destination, or if a different file already lies
+    there and `replace` is off. A failed copy is journaled and doesn't stop the others. Making a
+    copy twice does no harm, so lost executors and restarts cost only time.
     """
     spark = plan.sparkSession
-    due = outstanding(plan.select(*PLANNED_COPY), read_journal(spark, journal)).withColumns(
-        {"from_url": in_store("source", store), "to_url": in_store("destination", store)}
+    contested = plan.groupBy("destination").agg((F.count("*") > 1).alias("is_contested"))
+    due = outstanding(plan.select(*PLANNED_COPY), read_journal(spark, journal))
+    due = join_dimension(due, contested.where("is_contested"), "destination", "left", spread=COPY)
+    refusal = (
+        F.when(~is_storage_path("source") | ~is_storage_path("destination"), "not a storage path")
+        .when(F.col("source") == F.col("destination"), "source and destination are the same file")
+        .when(F.col("is_contested"), "several sources have this destination")
     )
-    work = partial(_copy_all, journal=filesystem.qualified(spark, journal))
-    for_each_partition(spread_out(due, *COPY), work)
+    urls = {"from_url": in_store("source", store), "to_url": in_store("destination", store)}
+    work = partial(_copy_all, journal=filesystem.qualified(spark, journal), replace=replace)
+    for_each_partition(spread_out(due, *COPY).withColumns(urls | {"refusal": refusal}), work)
     return read_journal(spark, journal)
 
 
-def _copy_all(copies: Rows, journal: str) -> None:
+def _copy_all(copies: Rows, journal: str, replace: bool) -> None:
     storage = Storage()
     with ThreadPoolExecutor(_COPIES_AT_ONCE) as pool:
         for some in batched(copies, COPIES_PER_JOURNAL_FILE):
-            attempts = list(pool.map(partial(_attempt, storage), some))
+            attempts = list(pool.map(partial(_attempt, storage, replace), some))
             with storage.create(f"{journal}/{uuid4().hex}.parquet") as file:
                 pq.write_table(pa.Table.from_pylist(attempts, _ATTEMPT), file)
 
 
-def _attempt(storage: Storage, copy: dict) -> dict:
+def _attempt(storage: Storage, replace: bool, copy: dict) -> dict:
     line = {
         "log_name": copy["log_name"],
         "source": copy["source"],
@@ -115,27 +123,38 @@ def _attempt(storage: Storage, copy: dict) -> dict:
         "source_updated_at": copy["updated_at"],
     }
     try:
-        n_bytes, md5 = _copy(storage, copy["from_url"], copy["to_url"], copy["size_bytes"])
+        n_bytes, md5 = _copy(storage, replace, copy)
         line |= {"result": OK, "md5": md5, "source_size": n_bytes, "bytes_transferred": n_bytes}
     except OSError as error:
         line |= {"result": ERROR, "description": str(error)}
     return line | {"ended_at": datetime.now(UTC)}
 
 
-def _copy(
-    storage: Storage, from_url: str | None, to_url: str | None, size: int | None
+def _copy(storage: Storage, replace: bool, copy: dict) -> tuple[int, str]:
+    """Copy one file unless it has already arrived, and return its length and checksum."""
+    if copy["refusal"]:
+        raise OSError(copy["refusal"])
+    with storage.open(copy["from_url"]) as source:
+        if replace or not storage.exists(copy["to_url"]):
+            with storage.create(copy["to_url"]) as target:
+                return _read_through(source, copy["size_bytes"], target)
+        content = _read_through(source, copy["size_bytes"])
+    with storage.open(copy["to_url"]) as present:
+        if _read_through(present) != content:
+            raise FileExistsError("a different file lies at the destination")
+    return content
+
+
+def _read_through(
+    file: pa.NativeFile, listed_size: int | None = None, target: pa.NativeFile | None = None
 ) -> tuple[int, str]:
-    """Copy one file, and return its length and its checksum as copy logs give it."""
-    if from_url is None or to_url is None:
-        raise OSError("not a storage path")
-    if from_url == to_url:
-        raise OSError("source and destination are the same file")
+    """The length and the base64 MD5 of a file, whose bytes also go to `target` if there is one."""
     digest, n_bytes = hashlib.md5(usedforsecurity=False), 0
-    with storage.open(from_url) as source, storage.create(to_url) as target:
-        while block := source.read(_BLOCK_BYTES):
+    while block := file.read(_BLOCK_BYTES):
+        digest.update(block)
+        n_bytes += len(block)
+        if target is not None:
             target.write(block)
-            digest.update(block)
-            n_bytes += len(block)
-        if size not in (None, n_bytes):
-            raise OSError("the source has changed since it was listed")
+    if listed_size not in (None, n_bytes):
+        raise OSError("the source has changed since it was listed")
     return n_bytes, base64.b64encode(digest.digest()).decode()

@@ -1,8 +1,8 @@
 """Jobs that move bytes. Their input is the output of a planning job, once it has been reviewed.
 
 Every attempt is kept in `<output>/journal` and returned, so a run with the same output makes
-only the copies that haven't succeeded yet. `<output>/logs` gets them as CSV copy logs. `store`
-is what stands for `gs://`. No source is removed.
+only the copies that haven't succeeded yet. `<output>/logs` gets them as CSV copy logs. Copies that
+would overwrite each other are logged as errors and not made. No source is removed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,35 +12,43 @@ from stowkeep.functions.paths import SCHEME
 from stowkeep.plans.downloads import download_copies
 from stowkeep.plans.restores import restore_copies
 from stowkeep.sinks import filesystem
-from stowkeep.sinks.versions import current_version, new_version, publish_table
+from stowkeep.sinks.scratch import materialize
+from stowkeep.sinks.versions import current_version, new_version
 from stowkeep.transfers.copying import copy_files
 from stowkeep.transfers.records import log_lines, write_records
 
 
-def run_plan(spark: SparkSession, planned: str, *, output: str, store: str = SCHEME) -> DataFrame:
+def run_plan(
+    spark: SparkSession, planned: str, *, output: str, store: str = SCHEME, replace: bool = False
+) -> DataFrame:
     """Make the copies of a nested, mirror, resume or restore plan."""
     plan = spark.read.parquet(f"{current_version(spark, planned)}/plan")
-    return _run(restore_copies(plan) if "restore_from" in plan.columns else plan, store, output)
+    if "restore_from" in plan.columns:
+        plan = materialize(restore_copies(plan))
+    return _run(plan, store, output, replace)
 
 
 def run_downloads(
-    spark: SparkSession, planned: str, *, target: str, output: str, store: str = SCHEME
+    spark: SparkSession,
+    planned: str,
+    *,
+    target: str,
+    output: str,
+    store: str = SCHEME,
+    replace: bool = False,
 ) -> DataFrame:
     """Fetch planned downloads into `<target>/<namespace>/<name>/<entity type>/<column>/`.
 
-    `target` is a bucket or a folder in one. Files that would overwrite each other there are
-    not fetched but listed in `<output>/skipped`.
+    `target` is a bucket or a folder in one.
     """
     downloads = spark.read.parquet(f"{current_version(spark, planned)}/downloads")
-    copies, colliding = download_copies(downloads, target)
-    publish_table(colliding, f"{output}/skipped", "files")
-    return _run(copies, store, output)
+    return _run(materialize(download_copies(downloads, target)), store, output, replace)
 
 
-def _run(plan: DataFrame, store: str, output: str) -> DataFrame:
+def _run(plan: DataFrame, store: str, output: str, replace: bool) -> DataFrame:
     spark = plan.sparkSession
     undated = plan.withColumn("updated_at", F.lit(None).cast("timestamp"))
-    attempts = copy_files(undated, store, f"{output}/journal")
+    attempts = copy_files(undated, store, f"{output}/journal", replace)
     with new_version(spark, f"{output}/logs") as folder:
         url = F.concat(F.lit(f"{filesystem.qualified(spark, folder)}/"), "log_name")
         write_records(log_lines(attempts).withColumn("url", url))

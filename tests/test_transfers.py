@@ -38,9 +38,10 @@ def store(tmp_path):
 
 @pytest.fixture
 def archive(spark, tmp_path, store, output):
-    def run(agenda: str = "gs://a\tvault/cold\tlab\tstudy\n"):
-        (tmp_path / "agenda.tsv").write_text(agenda)
-        return archive_buckets(spark, str(tmp_path / "agenda.tsv"), output=output, store=str(store))
+    def run(agenda: str = "gs://a\tvault/cold\tlab\tstudy\n", **options):
+        file = tmp_path / "agenda.tsv"
+        file.write_text(agenda)
+        return archive_buckets(spark, str(file), output=output, store=str(store), **options)
 
     return run
 
@@ -74,12 +75,20 @@ def test_a_restart_copies_only_what_failed_or_changed(spark, archive, store, out
 
     (store / "vault/cold/a/deep").unlink()
     (store / "a/x.gz").write_bytes(b"rewritten")
-    added = archive().exceptAll(first).select("source", "result")
+    added = archive(replace=True).exceptAll(first).select("source", "result")
     assert rows_of(added) == [("gs://a/deep/er/_y", "OK"), ("gs://a/x.gz", "OK")]
     assert files_under(store / "vault/cold/a") == FILES | {"x.gz": b"rewritten"}
     assert removable(spark, output, store) == set(FILES)
 
 
+def test_a_file_at_the_destination_counts_if_equal_and_stays_if_not(spark, archive, store, output):
+    present = {"deep/er/_y": b"", "x.gz": b"someone else's data"}
+    write_files(store / "vault/cold/a", present)
+    archive()
+    assert files_under(store / "vault/cold/a") == FILES | present
+    assert removable(spark, output, store) == set(FILES) - {"x.gz"}
+
+
 def test_after_a_stop_nothing_is_removable_and_nothing_is_copied_twice(
     spark, archive, store, output, monkeypatch
 ):
@@ -141,9 +150,9 @@ def test_downloads_skip_files_that_would_overwrite_each_other(spark, store, tmp_
     plans.download_batches(
         spark, data_dir, output=planned, workspace="lab/a", entity_type="sample", column="file"
     )
-    run_downloads(spark, planned, target="gs://inbox/", output=output, store=str(store))
+    attempts = run_downloads(spark, planned, target="gs://inbox/", output=output, store=str(store))
     assert files_under(store / "inbox") == {"lab/a/sample/file/x.gz": FILES["x.gz"]}
-    skipped = spark.read.parquet(written(spark, f"{output}/skipped", "files"))
+    skipped = attempts.where("description = 'several sources have this destination'")
     assert rows_of(skipped.select("source")) == [("gs://a/1/same",), ("gs://a/2/same",)]
 
 
