@@ -22,6 +22,7 @@ SALTS = 16
 _SALT_BITS = 63
 _SALT = "_salt"
 
+# What a slot of a prefilter takes in a broadcast, and a number of slots that Spark can send.
 _BYTES_PER_SLOT = 16
 _MAX_SLOTS = 2**24
 

@@ -12,7 +12,7 @@ from stowkeep.functions.measures import quotient
 from stowkeep.operators.ordering import with_running
 from stowkeep.sinks.files import CSV_DIALECT, TIME_FORMAT
 from stowkeep.sinks.scratch import materialize
-from stowkeep.sources.lines import read_numbered_lines, without_carriage_return
+from stowkeep.sources.lines import quote_count, read_numbered_lines, without_carriage_return
 from stowkeep.sources.schemas import LOG_LINE, SCHEMAS
 
 # The header of a copy log, and the column that each of its fields is loaded into.
@@ -34,9 +34,12 @@ LOG_HEADER = ",".join(LOG_FIELDS)
 _LOG_FILES = "*.{csv,csv.[0-9]*}"
 
 # A quote that is never closed would make one record of the rest of its file. That text is
-# set aside in pieces of this many lines instead.
+# looked at in pieces of this many lines instead.
 _LINES_PER_PIECE = 100_000
 
+_FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LOG_FIELDS) - 1}}}\r?\z"
+
 
 def log_record() -> Column:
     """The ten fields of a row as one CSV record."""
@@ -54,19 +57,23 @@ def read_copy_logs(spark: SparkSession, folder: str, pattern: str = _LOG_FILES)
     schema = StructType([SCHEMAS["copy_log"][column] for column in LOG_FIELDS.values()])
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "malformed"}
     fields = F.from_csv("record", schema.add("malformed", "string").toDDL(), options)
-    broken = F.isnotnull("malformed") | F.isnull("destination") | F.isnull("result")
+    cut_off = (quote_count("record") % 2 == 1) | F.isnull("destination") | F.isnull("result")
     return (
         _records(materialize(lines.where(~F.col("is_first"))))
         .withColumn("record", without_carriage_return(F.col("record")))
         .where(F.col("record") != "")
         .select(*LOG_LINE, F.inline(F.array(fields)), "record")
-        .withColumn("is_broken", broken)
+        .withColumn("is_broken", F.isnotnull("malformed") | cut_off)
         .drop("malformed")
     )
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    """Join the lines that a quoted field spans. All other lines are records as they stand."""
+    """Join the lines that a quoted field spans. All other lines are records as they stand.
+
+    So are lines that don't add up to a whole record. A line that was cut off inside a quoted
+    field therefore doesn't take along the lines that were appended after it.
+    """
     in_long_record = F.col("starts_quoted") | F.col("ends_quoted")
     pieces = with_running(
         lines.where(in_long_record),
@@ -79,8 +86,13 @@ def _records(lines: DataFrame) -> DataFrame:
     )
     in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))
     piece_no = quotient(F.col("line_no") - F.col("opened_on"), _LINES_PER_PIECE)
-    joined = pieces.groupBy("log_name", "opened_on", piece_no).agg(
-        F.min("line_no").alias("line_no"), F.array_join(in_order["line"], "\n").alias("record")
+    text = F.array_join("lines.line", "\n")
+    as_one = F.array(F.col("lines")[0].withField("line", text))
+    joined = (
+        pieces.groupBy("log_name", "opened_on", piece_no)
+        .agg(in_order.alias("lines"))
+        .withColumn("lines", F.when(text.rlike(_WHOLE_RECORD), as_one).otherwise(F.col("lines")))
+        .select("log_name", F.inline("lines"))
     )
-    single = lines.where(~in_long_record).select(*LOG_LINE, F.col("line").alias("record"))
-    return single.unionByName(joined.select(*single.columns))
+    single = lines.where(~in_long_record).select(*LOG_LINE, "line")
+    return single.unionByName(joined).withColumnRenamed("line", "record")

@@ -24,15 +24,13 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*") ->
     a double quote is open there. One pass counts the lines and quotes of each file split; with
     the counts of the splits before it, every split can then number itself.
     """
-    line = F.col("value")
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
     lines = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
-        line.alias("line"),
-        n_quotes.alias("n_quotes"),
+        F.col("value").alias("line"),
+        quote_count("value").alias("n_quotes"),
     )
 
     name = without_volume_number(relative_name(spark, "file", folder))
@@ -64,6 +62,11 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*") ->
     )
 
 
+def quote_count(text: str) -> Column:
+    """The number of double quotes in a column's text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'), F.lit("")))
+
+
 def without_carriage_return(line: Column) -> Column:
     """A line without the CR of a CRLF ending."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -52,6 +52,15 @@ def test_records_that_span_lines_and_splits_are_put_together(spark, tmp_path, li
     ]
 
 
+def test_a_line_cut_off_inside_quotes_costs_no_other_line(spark, tmp_path, output):
+    lines = [LOG_HEADER, 'a,b,,,,,1,1,error,"cut, o', "c,d,,,,,1,1,OK,", 'e,f,,,,,1,1,error,"x, y"']
+    write_files(tmp_path / "logs", {"log.csv": "\n".join(lines).encode()})
+    loaded = jobs.load_copy_logs(spark, str(tmp_path / "logs"), output=output)
+    assert rows_of(loaded.select("source", "description")) == [("c", None), ("e", "x, y")]
+    rejected = spark.read.parquet(written(spark, f"{output}/quarantine/copy_log", "rejected"))
+    assert rows_of(rejected) == [("log.csv", 2, lines[1])]
+
+
 def test_a_growing_log_is_loaded_again_without_repeats(spark, tmp_path, output):
     log = tmp_path / "logs" / "log.csv"
     write_files(log.parent, {log.name: f"{LOG_HEADER}\na,b,,,,,1,1,OK,\nc,d,,,,,2".encode()})
