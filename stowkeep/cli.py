@@ -29,6 +29,7 @@ PACKAGES = (
     "copylog",
     "streaming",
     "learning",
+    "sinks",
 )
 
 # The parameters that many jobs share. The others are explained in their job's docstring.

@@ -13,7 +13,6 @@ from stowkeep.ingest.landing import READERS
 from stowkeep.session import side_by_side
 from stowkeep.sinks import filesystem
 from stowkeep.sinks.files import write_table
-from stowkeep.sinks.stored_table import StoredTable
 from stowkeep.sinks.versions import new_version, output_root, publish_table
 from stowkeep.sources.folders import list_files
 from stowkeep.sources.schemas import ENTITY, SCHEMAS, WORKSPACE
@@ -79,11 +78,6 @@ def load_entities(spark: SparkSession, payload_dir: str, *, output: str | None =
     return with_fields(entities).select(*ENTITY, _n_attributes())
 
 
-def stored_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Read any table that is kept current by merging, such as the `table` of a running stream."""
-    return StoredTable.open(spark, table_dir).read()
-
-
 def list_folder_tree(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
     """List any folder tree into an inventory of paths and sizes, without bookkeeping files.
 

@@ -14,8 +14,9 @@ from stowkeep.sinks.files import read_tables
 from stowkeep.sinks.versions import complete_versions, current_version, new_version
 
 DELETED = "is_deleted"
-# A pattern for the one folder of rows that each version has.
-PARTS = "{snapshot,changes}"
+# Each version has one of these two folders. PARTS is a pattern for either.
+SNAPSHOT, CHANGES = "snapshot", "changes"
+PARTS = f"{{{SNAPSHOT},{CHANGES}}}"
 # Spark keeps a column's metadata in the files, so they can say which columns are the key.
 _KEY_MARK = "is_key"
 
@@ -53,11 +54,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, which have distinct keys, the whole table."""
-        self._write(rows, "snapshot")
+        self._write(rows, SNAPSHOT)
 
     def merge(self, rows: DataFrame, delete_where: Column | bool = False) -> None:
         """Upsert rows with distinct keys, but delete the keys of those matching `delete_where`."""
-        self._write(rows, "changes", F.lit(delete_where).alias(DELETED))
+        self._write(rows, CHANGES, F.lit(delete_where).alias(DELETED))
         _, change_sets = self._live_parts()
         if len(change_sets) >= self.max_change_sets:
             self.replace(self.read())
@@ -84,9 +85,9 @@ class StoredTable:
         """The newest snapshot, if any, and the change sets after it, newest first."""
         change_sets = []
         for folder in complete_versions(self.spark, self.root):
-            if filesystem.exists(self.spark, f"{folder}/snapshot"):
-                return [f"{folder}/snapshot"], change_sets
-            change_sets.append(f"{folder}/changes")
+            if filesystem.exists(self.spark, f"{folder}/{SNAPSHOT}"):
+                return [f"{folder}/{SNAPSHOT}"], change_sets
+            change_sets.append(f"{folder}/{CHANGES}")
         return [], change_sets
 
     def _last_changes(self, change_sets: list[str]) -> DataFrame:

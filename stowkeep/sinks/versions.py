@@ -20,6 +20,7 @@ from stowkeep.sinks.files import read_tables, write_table
 from stowkeep.sinks.scratch import scratch_path
 
 COMPLETE_MARK = "_COMPLETE"
+BATCH = "batch"
 _VERSION_NAME = re.compile(r"v(\d{9})-[0-9a-f]{8}")
 
 logger = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ def new_version(
     """Yield a new folder that becomes the current version if the block ends without an error."""
     root = output_root(spark, output)
     if number is None:
-        number = max((n for n, _ in _attempts(spark, root)), default=0) + 1
+        number = max((n for n, _ in attempted_versions(spark, root)), default=0) + 1
     folder = f"{root}/v{number:09d}-{uuid4().hex[:8]}"
     yield folder
     filesystem.touch(spark, f"{folder}/{COMPLETE_MARK}")
@@ -53,19 +54,19 @@ def publish_table(rows: DataFrame, output: str | None, name: str) -> DataFrame:
 def append_batch(rows: DataFrame, output: str, batch_no: int) -> None:
     """Store a stream's batch as the version of that number, so that a replay is counted once."""
     with new_version(rows.sparkSession, output, batch_no) as folder:
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.parquet(f"{folder}/{BATCH}")
 
 
 def read_batches(spark: SparkSession, output: str, schema: StructType | str) -> DataFrame:
     """The rows of all the batches that `append_batch` has stored."""
-    batches = [f"{folder}/rows" for folder in complete_versions(spark, output)]
+    batches = [f"{folder}/{BATCH}" for folder in complete_versions(spark, output)]
     return read_tables(spark, batches, schema)
 
 
 def complete_versions(spark: SparkSession, output: str) -> Iterator[str]:
     """The folders of the complete versions, newest first and one per number."""
     seen = set()
-    for number, folder in reversed(_attempts(spark, output.rstrip("/"))):
+    for number, folder in reversed(attempted_versions(spark, output)):
         if number not in seen and filesystem.exists(spark, f"{folder}/{COMPLETE_MARK}"):
             seen.add(number)
             yield folder
@@ -78,6 +79,8 @@ def current_version(spark: SparkSession, output: str) -> str:
     raise FileNotFoundError(f"no complete run under {output}")
 
 
-def _attempts(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+def attempted_versions(spark: SparkSession, output: str) -> list[tuple[int, str]]:
+    """The number and folder of every version, complete or not, oldest first."""
+    root = output.rstrip("/")
     matches = map(_VERSION_NAME.fullmatch, filesystem.child_names(spark, root))
     return [(int(match[1]), f"{root}/{match[0]}") for match in matches if match]

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from stowkeep.session import side_by_side
 from stowkeep.sinks import files, scratch, versions
+from stowkeep.sinks.jobs import obsolete_versions
 from stowkeep.sinks.stored_table import StoredTable
 from stowkeep.sources.text_files import fetch_path_list, read_delimited
 from tests.awkward import ODD_NAMES
@@ -63,6 +64,18 @@ def test_a_stored_table_behaves_like_a_dictionary(spark, output):
     assert rows_of(at_first) == [("a", 1), ("b", 2)]
 
 
+def test_only_versions_that_nothing_builds_on_are_obsolete(spark, tmp_path):
+    parts = ["snapshot", "changes", "snapshot", "stopped", "changes", "batch", "stopped"]
+    folders = [tmp_path / f"v{number:09d}-0123abcd" for number in range(len(parts))]
+    for folder, part in zip(folders, parts):
+        (folder / part).mkdir(parents=True)
+        if part != "stopped":
+            (folder / versions.COMPLETE_MARK).touch()
+    assert rows_of(obsolete_versions(spark, str(tmp_path))) == [
+        (str(folders[number]),) for number in (0, 1, 3)
+    ]
+
+
 def test_delimited_text_comes_back_unchanged(spark, output):
     rows = list(enumerate([*ODD_NAMES, "", None, "two\r\nlines\n", "#x", '"', "\\"]))
     files.write_delimited(frame(spark, rows, "id int, text string"), output)

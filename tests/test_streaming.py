@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from stowkeep.cleanup.sql import ANNOTATED_ROWS
-from stowkeep.ingest.jobs import load_copy_logs, stored_rows
+from stowkeep.ingest.jobs import load_copy_logs
+from stowkeep.sinks.jobs import stored_rows
 from stowkeep.sources.copy_logs import LOG_HEADER
 from stowkeep.streaming import jobs, sql
 from stowkeep.streaming.listing import read_annotated
