@@ -54,15 +54,16 @@ def follow_chains(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label the nodes of undirected `(node, target)` edges with the least node they connect to.
 
-    Nodes are strings. Returns `(node, component)` for all nodes but those least ones. In a pass,
-    each node joins its least smaller neighbour and the trees so formed shrink to their roots.
-    Every two passes at least halve the number of nodes that still have an edge.
+    Nodes are strings or numbers. Returns `(node, component)` for all nodes but those least ones.
+    In a pass, each node joins its least smaller neighbour and the trees so formed shrink to their
+    roots. Every two passes at least halve the number of nodes that still have an edge.
     """
+    node_type = edges.schema["node"].dataType.simpleString()
 
     def contracted(pairs: DataFrame) -> DataFrame:
         proper = pairs.where(F.col("node") != F.col("target")).select("node", "target").distinct()
         stars = partial(_stars, edges_per_task=edges_per_task)
-        return materialize(map_partitions(proper, stars, "node string, target string"))
+        return materialize(map_partitions(proper, stars, f"node {node_type}, target {node_type}"))
 
     edges = contracted(edges)
     merges = []

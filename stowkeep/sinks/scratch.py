@@ -26,7 +26,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_short_lived_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute the rows once into shared scratch space and continue from there.
 
     This cuts the lineage in a way that survives the loss of any executor, and tells the
@@ -34,7 +34,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     of any size look small enough to broadcast.
     """
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="snappy")
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
     return read_tables(rows.sparkSession, [path], rows.schema)
 
 
