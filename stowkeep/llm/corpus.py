@@ -40,9 +40,9 @@ def id_of(ranked: Column) -> Column:
     return F.when(ranked != LAST_RANK, ranked)
 
 
-def document_key() -> Column:
+def document_key(id_column: str = "doc_id") -> Column:
     """What tells documents apart. Rows that share it are the same to every operator."""
-    return F.struct(rank().alias("rank"), F.xxhash64(utf8()).alias("text_hash"))
+    return F.struct(rank(id_column).alias("rank"), F.xxhash64(utf8()).alias("text_hash"))
 
 
 def unused_name() -> str:
@@ -76,16 +76,21 @@ def with_results(
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """Store each text once: `(text_id, first_id, copies, n_bytes, text)`.
+    """Store each text once: `(text, first_id, copies, text_id, key, n_bytes)`.
 
     Copies are folded in every task before the shuffle, so no group of them is too large.
-    `first_id` is the least rank among them, and `text_id` holds for this stored table only.
+    `first_id` and `key` are those of the copy with the least rank. `text_id` is a number that
+    holds for this stored table only.
     """
     folded = docs.groupBy(utf8().alias("text")).agg(
         F.min(rank()).alias("first_id"), F.count("*").alias("copies")
     )
-    numbered = {"text_id": F.monotonically_increasing_id(), "n_bytes": F.octet_length("text")}
-    return store(folded.withColumns(numbered))
+    described = {
+        "text_id": F.monotonically_increasing_id(),
+        "key": document_key("first_id"),
+        "n_bytes": F.octet_length("text"),
+    }
+    return store(folded.withColumns(described))
 
 
 def store(rows: DataFrame) -> DataFrame:

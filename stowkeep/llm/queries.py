@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from stowkeep.llm import warc
 from stowkeep.llm.corpus import store, utf8
+from stowkeep.llm.decontamination import with_contamination
+from stowkeep.llm.embedding_dedup import with_similar_vectors
+from stowkeep.llm.jaccard import with_near_duplicate_groups
 from stowkeep.llm.packing import pack_documents
 from stowkeep.llm.quality import fit_quality
+from stowkeep.llm.substring_dedup import remove_repeated_words
+from stowkeep.llm.suffix_dedup import remove_repeated_bytes
 from stowkeep.llm.tokens import with_token_counts
 from stowkeep.llm.toxicity import fit_toxicity
 from stowkeep.llm.training import Classifier, in_fold, with_scores
@@ -44,6 +49,17 @@ def token_counts(
     )
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier ones have."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), width=50).select(
+        "doc_id",
+        _size(utf8()).alias("n_bytes"),
+        "n_removed",
+        (F.size("removed_spans") / 2).cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and describe each page's record."""
     pages = read_table(spark, data_dir, "pages")
@@ -63,6 +79,27 @@ def sequence_packing(
     return pack_documents(docs, tokenizer, capacity=CONTEXT_TOKENS)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 35 words that occur twice anywhere."""
+    return remove_repeated_words(read_table(spark, data_dir, "documents"), width=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the group of each embedding, at a cosine of 0.9 or more."""
+    grouped = with_similar_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document covers half of a benchmark item, and which it covers best."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return with_contamination(docs, benchmark).select(
+        "doc_id", "contaminated", "coverage", "n_leaked_items", "leaked_item"
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, learned without the labels of a third of them."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -70,6 +107,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(docs, fit_quality(docs, labels.where(~held_out)), held_out, 0.5)
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, linking those whose 4-word shingles are 85% alike."""
+    docs = read_table(spark, data_dir, "documents")
+    grouped = with_near_duplicate_groups(docs, shingle_words=4, percent=85)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned without the labels of a quarter of them."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
