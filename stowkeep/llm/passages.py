@@ -169,7 +169,8 @@ def spans_by_document(texts: DataFrame, covered: DataFrame) -> DataFrame:
 
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     spans = covered.groupBy("text_id").agg(united(F.collect_list(packed)).alias("spans"))
-    return texts.join(spans, "text_id", "left").select("key", "copies", "spans")
+    or_none = F.coalesce("spans", F.array().cast("array<int>")).alias("spans")
+    return texts.join(spans, "text_id", "left").select("key", "copies", or_none)
 
 
 def covered_length(spans: str) -> Column:
