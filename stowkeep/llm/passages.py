@@ -7,7 +7,7 @@ some anchors. No shard need be compared with another, and the work is linear in
 
 Three steps keep shards small without changing any result. A passage whose anchor occurs nowhere
 else can't repeat and is left out. Equal passages are indexed once. And the passages of an anchor
-that still has too many are taken apart into single windows, which are dealt out by their hashes.
+that still has too many are cut again, into single windows that are their own anchors.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -23,13 +23,19 @@ from pyspark.sql import functions as F
 from stowkeep.llm.arrays import Ragged, bounds_of, ranges, runs, text_batches
 from stowkeep.llm.corpus import group_count, store, total
 from stowkeep.llm.repeats import Keys, repeated_keys
-from stowkeep.llm.words import FIRST_BYTES, find_words, mix, octets, rolling_hashes
+from stowkeep.llm.words import FIRST_BYTES, GOLDEN, find_words, mix, octets, rolling_hashes
 
 PASSAGES_PER_ANCHOR = 48
 
 _WINDOWS_AT_ONCE = 1 << 15
 _PASSAGES_AT_ONCE = 10_000
+
+# With its anchor, 128 bits of hash lead from a verdict back to the places of its passage.
 _KEY = ["anchor", "passage_hash"]
+_OWNER = ["text_id", "first_id", "copies"]
+_PLACE = """
+    text_id long, first_id long, copies long,
+    start int, n_windows int, anchor long, passage binary"""
 
 
 class Verdicts(NamedTuple):
@@ -52,29 +58,27 @@ class Cuts(NamedTuple):
 
 @dataclass(frozen=True)
 class ByteWindows:
-    """Windows of `width` bytes."""
+    """Windows of `width` bytes, which count as repeated only if two texts have them."""
 
     width: int
     bytes_per_symbol = 1
+    within_texts = False
 
-    def cut(self, texts: Ragged) -> Cuts:
-        half = max(self.width // 2, 1)
-        n_octets, mask = max(half // 8, 1), FIRST_BYTES[min(half, 8)]
-
+    def cut(self, texts: Ragged, gram: int) -> Cuts:
         def gram_hashes(data: np.ndarray) -> np.ndarray:
-            return rolling_hashes(octets(data) & mask, n_octets, stride=8)
+            loaded, count = octets(data) & FIRST_BYTES[min(gram, 8)], len(data) - gram + 1
+            hashes = loaded[max(gram - 8, 0) :][:count]
+            for offset in range(0, gram - 8, 8):
+                hashes = hashes * GOLDEN + loaded[offset : offset + count]
+            return mix(hashes)
 
-        return _cut_at_anchors(texts, gram_hashes, min(half, 8 * n_octets), self.width)
+        return _cut_at_anchors(texts, gram_hashes, gram, self.width)
 
     def spell(self, texts: Ragged, batches: list[Cuts]) -> Iterator[pa.Array]:
         for cuts in batches:
             starts = texts.starts[cuts.text] + cuts.start
             yield texts.spans(starts, cuts.n_windows + self.width - 1).to_binary()
 
-    def windows_of(self, passage: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.octet_length(passage) - self.width + 1)
-        return F.transform(starts, lambda start: F.substring(passage, start, self.width))
-
 
 @dataclass(frozen=True)
 class WordWindows:
@@ -82,11 +86,11 @@ class WordWindows:
 
     width: int
     bytes_per_symbol = 5
+    within_texts = True
 
-    def cut(self, texts: Ragged) -> Cuts:
-        half = max(self.width // 2, 1)
+    def cut(self, texts: Ragged, gram: int) -> Cuts:
         hashes = find_words(texts).hashes()
-        return _cut_at_anchors(hashes, lambda some: rolling_hashes(some, half), half, self.width)
+        return _cut_at_anchors(hashes, lambda some: rolling_hashes(some, gram), gram, self.width)
 
     def spell(self, texts: Ragged, batches: list[Cuts]) -> Iterator[pa.Array]:
         words = find_words(texts)
@@ -96,13 +100,6 @@ class WordWindows:
             chosen = spellings.take(ranges(words.bounds[cuts.text] + cuts.start, lengths))
             yield pc.binary_join(pa.LargeListArray.from_arrays(bounds_of(lengths), chosen), b" ")
 
-    def windows_of(self, passage: Column) -> Column:
-        words = F.split(F.decode(passage, "ISO-8859-1"), " ")
-        return F.transform(
-            F.sequence(F.lit(1), F.size(words) - self.width + 1),
-            lambda at: F.encode(F.array_join(F.slice(words, at, self.width), " "), "ISO-8859-1"),
-        )
-
 
 Windows = ByteWindows | WordWindows
 
@@ -120,32 +117,26 @@ def repeated_windows(
     anchor. Returns `(text_id, first_id, start, end, holder)` for the symbols that each run of
     repeated windows covers.
     """
-    places = store(_candidate_passages(texts, windows))
+    places = _candidate_passages(texts, windows, gram=max((windows.width - 1) // 2, 1))
     passages = store(_folded(places))
-    crowded = store(
-        passages.groupBy("anchor").count().where(F.col("count") > passages_per_anchor).drop("count")
-    )
-    taken_apart = passages.join(crowded, "anchor", "left_semi").select(
-        F.struct(*_KEY).alias("origin"),
-        "first_id",
-        "copies",
-        F.posexplode(windows.windows_of(F.col("passage"))).alias("start", "passage"),
-    )
-    singles = store(_keyed(taken_apart.withColumn("anchor", F.xxhash64("passage", F.lit(1)))))
-    indexed = passages.join(crowded, "anchor", "left_anti").unionByName(_folded(singles))
-
-    size = total(passages.select("passage").union(singles.select("passage")), F.length("passage"))
-    verdicts = store(_search_shards(indexed, search, group_count(texts.sparkSession, size, shard_bytes)))
-    of_singles = singles.join(verdicts.hint("merge"), _KEY).select(
-        "origin.*", F.col("start").alias("offset"), "n_windows", "holder"
-    )
-    start = F.col("start") + F.col("offset")
-    return places.join(verdicts.unionByName(store(of_singles)).hint("merge"), _KEY).select(
-        "text_id",
-        "first_id",
-        start.alias("start"),
-        (start + F.col("n_windows") + windows.width - 1).alias("end"),
-        "holder",
+    crowded = store(passages.groupBy("anchor").count().where(F.col("count") > passages_per_anchor))
+    as_texts = {"text_id": F.monotonically_increasing_id(), "n_bytes": F.octet_length("passage")}
+    crowds = _keyed(passages.join(crowded, "anchor", "left_semi")).withColumns(as_texts)
+    crowds = store(crowds.withColumnRenamed("passage", "text"))
+    singles = _candidate_passages(crowds, windows, gram=windows.width)
+
+    distinct_singles = store(_folded(singles))
+    size = total(passages.unionByName(distinct_singles), F.octet_length("passage"))
+    indexed = passages.join(crowded, "anchor", "left_anti").unionByName(distinct_singles)
+    n_shards = group_count(texts.sparkSession, size, shard_bytes)
+    verdicts = store(_search_shards(_keyed(indexed), search, n_shards))
+
+    in_crowds = _placed(verdicts, singles).join(crowds.select("text_id", *_KEY), "text_id")
+    of_copies = crowds.where(F.col("copies") > 1).select(*_KEY, F.lit(0), "n_windows", "first_id")
+    of_crowds = store(in_crowds.select(verdicts.columns).union(of_copies))
+    end = F.col("offset") + F.col("n_windows") + windows.width - 1
+    return _placed(verdicts.union(of_crowds), places).select(
+        "text_id", "first_id", F.col("offset").alias("start"), end.alias("end"), "holder"
     )
 
 
@@ -184,45 +175,57 @@ def outside(spans: list[int], symbols: Sequence) -> list[Sequence]:
     return [symbols[start:end] for start, end in zip(edges[::2], edges[1::2])]
 
 
-def _candidate_passages(texts: DataFrame, windows: Windows) -> DataFrame:
-    """Every place of a passage whose anchor occurs twice. Only numbers are shuffled to find them."""
+def _candidate_passages(texts: DataFrame, windows: Windows, gram: int) -> DataFrame:
+    """Every place of a passage whose anchor is repeated. Only numbers are shuffled to tell."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[Keys]:
         for batch, data in text_batches(batches):
-            cuts = windows.cut(data)
+            cuts = windows.cut(data, gram)
             slots = ranges(0, np.bincount(cuts.text))
             yield Keys(cuts.anchor, batch["text_id"].to_numpy()[cuts.text], slots)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data in text_batches(batches):
-            every, slots = windows.cut(data), Ragged.of_lists(batch["slots"])
+            every, slots = windows.cut(data, gram), Ragged.of_lists(batch["slots"])
             chosen = np.sort(np.searchsorted(every.text, slots.owners()) + slots.values)
             parts = np.array_split(chosen, len(chosen) // _PASSAGES_AT_ONCE + 1)
             wanted = [Cuts(*(column[part] for column in every)) for part in parts]
             for cuts, spelled in zip(wanted, windows.spell(data, wanted)):
-                owners = {name: batch[name].take(cuts.text) for name in owner_columns}
-                start, anchor = cuts.start.astype(np.int32), cuts.anchor.view(np.int64)
-                yield pa.record_batch(owners | dict(start=start, anchor=anchor, passage=spelled))
-
-    owner_columns = "text_id", "first_id", "copies"
-    n_anchors = 4 * total(texts, "n_bytes") // (windows.bytes_per_symbol * (windows.width + 3))
-    repeated = repeated_keys(texts.select("text_id", "text"), anchors, n_anchors)
+                yield pa.record_batch(
+                    {
+                        **{name: batch[name].take(cuts.text) for name in _OWNER},
+                        "start": cuts.start.astype(np.int32),
+                        "n_windows": cuts.n_windows.astype(np.int32),
+                        "anchor": cuts.anchor.view(np.int64),
+                        "passage": spelled,
+                    }
+                )
+
+    n_symbols = total(texts, "n_bytes") // windows.bytes_per_symbol
+    n_anchors = 2 * n_symbols // (windows.width - gram + 2)
+    repeated = repeated_keys(texts["text_id", "text"], anchors, n_anchors, windows.within_texts)
     slots = store(repeated.groupBy("text_id").agg(F.collect_list("slot").alias("slots")))
-    schema = "text_id long, first_id long, copies long, start int, anchor long, passage binary"
-    wanted = texts.select(*owner_columns, "text").join(slots.hint("merge"), "text_id")
-    return _keyed(wanted.mapInArrow(extract, schema))
+    wanted = texts.select(*_OWNER, "text").join(slots.hint("merge"), "text_id")
+    return store(wanted.mapInArrow(extract, _PLACE))
 
 
-def _keyed(places: DataFrame) -> DataFrame:
-    return places.withColumn("passage_hash", F.xxhash64("passage"))
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("passage_hash", F.xxhash64("passage"))
 
 
 def _folded(places: DataFrame) -> DataFrame:
-    return places.groupBy(*_KEY, "passage").agg(
+    return places.groupBy("anchor", "passage", "n_windows").agg(
         F.min("first_id").alias("first_id"), F.sum("copies").alias("copies")
     )
 
 
+def _placed(verdicts: DataFrame, places: DataFrame) -> DataFrame:
+    """The verdicts at every place of their passage, with offsets from the start of that text."""
+    joined = _keyed(places.drop("n_windows")).join(verdicts.hint("merge"), _KEY)
+    offset = (F.col("start") + F.col("offset")).alias("offset")
+    return joined.select("text_id", "first_id", offset, "n_windows", "holder")
+
+
 def _search_shards(
     passages: DataFrame, search: Callable[[pa.Table], Verdicts], n_shards: int
 ) -> DataFrame:
@@ -247,7 +250,7 @@ def _cut_at_anchors(
     changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for first in range(0, len(symbols.values) - width + 1, _WINDOWS_AT_ONCE):
         some = symbols.values[first : first + _WINDOWS_AT_ONCE + width]
-        least = _sliding_minimum(gram_hashes(some)[: len(some) - gram + 1], n_grams)
+        least = _sliding_minimum(gram_hashes(some), n_grams)
         starts = runs(least)[0][1 if first else 0 :]
         changes.append(first + starts)
         anchors.append(least[starts])

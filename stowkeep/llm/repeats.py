@@ -30,10 +30,14 @@ class Keys(NamedTuple):
 
 
 def repeated_keys(
-    rows: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[Keys]], n_keys: int
+    rows: DataFrame,
+    keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[Keys]],
+    n_keys: int,
+    within_texts: bool = False,
 ) -> DataFrame:
-    """The `(text_id, slot)` of every key that occurs at least twice among about `n_keys`.
+    """The `(text_id, slot)` of each of about `n_keys` keys that occurs in two texts.
 
+    With `within_texts`, occurring twice in one text is enough.
     A task sends a common key to its bucket once per batch. The other occurrences are dealt out
     by their texts, so no bucket grows with the number of copies of anything.
     """
@@ -44,18 +48,26 @@ def repeated_keys(
         for keys in keys_of(batches):
             held.append(keys)
             if sum(len(some.key) for some in held) >= KEYS_PER_BUCKET:
-                yield _by_bucket(held, n_buckets)
+                yield _by_bucket(held, n_buckets, within_texts)
                 held = []
         if held:
-            yield _by_bucket(held, n_buckets)
+            yield _by_bucket(held, n_buckets, within_texts)
+
+    def repeated_in(bucket: pa.Table) -> pa.Table:
+        key = Ragged.of_bytes(bucket["key"]).values.view(np.uint64)
+        text_id = Ragged.of_bytes(bucket["text_id"]).values.view(np.int64)
+        slot = Ragged.of_bytes(bucket["slot"]).values.view(np.int32)
+        twice, _ = _find_repeats(key, text_id, within_texts)
+        found = (twice | (key == _SEEN_TWICE)) & (text_id >= 0)
+        return pa.table({"text_id": text_id[found], "slot": slot[found]})
 
     dealt = rows.mapInArrow(deal, "bucket int, key binary, text_id binary, slot binary")
-    return dealt.groupBy("bucket").applyInArrow(_repeated_in, "text_id long, slot int")
+    return dealt.groupBy("bucket").applyInArrow(repeated_in, "text_id long, slot int")
 
 
-def _by_bucket(held: list[Keys], n_buckets: int) -> pa.RecordBatch:
+def _by_bucket(held: list[Keys], n_buckets: int, within_texts: bool) -> pa.RecordBatch:
     key, text_id, slot = map(np.concatenate, zip(*held))
-    twice, messengers = _find_repeats(key)
+    twice, messengers = _find_repeats(key, text_id, within_texts)
     bucket = np.append(np.where(twice, mix(text_id.view(np.uint64)), key), key[messengers])
     columns = {
         "key": np.append(np.where(twice, _SEEN_TWICE, key), key[messengers]),
@@ -72,18 +84,14 @@ def _by_bucket(held: list[Keys], n_buckets: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), **arrays})
 
 
-def _repeated_in(bucket: pa.Table) -> pa.Table:
-    key = Ragged.of_bytes(bucket["key"]).values.view(np.uint64)
-    text_id = Ragged.of_bytes(bucket["text_id"]).values.view(np.int64)
-    slot = Ragged.of_bytes(bucket["slot"]).values.view(np.int32)
-    found = (_find_repeats(key)[0] | (key == _SEEN_TWICE)) & (text_id >= 0)
-    return pa.table({"text_id": text_id[found], "slot": slot[found]})
-
-
-def _find_repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each key occurs twice, and one position of each that does."""
+def _find_repeats(
+    keys: np.ndarray, text_ids: np.ndarray, within_texts: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key is repeated, and one position of each that is."""
     order = np.argsort(keys)
     starts, counts = runs(keys[order])
+    places = order if within_texts else text_ids[order]
+    is_repeated = np.minimum.reduceat(places, starts) < np.maximum.reduceat(places, starts)
     twice = np.zeros(len(keys), bool)
-    twice[order[np.repeat(counts > 1, counts)]] = True
-    return twice, order[starts[counts > 1]]
+    twice[order[is_repeated.repeat(counts)]] = True
+    return twice, order[starts[is_repeated]]

@@ -64,14 +64,15 @@ def test_the_wavelet_tree_takes_about_the_entropy():
     assert 64 * len(WaveletTree(symbols).words) / len(symbols) < entropy + 2 < np.log2(len(counts))
 
 
-@pytest.mark.parametrize("windows", [ByteWindows(50), ByteWindows(1), WordWindows(35)], ids=str)
-def test_each_window_is_in_one_passage_and_equal_windows_share_an_anchor(windows):
+@pytest.mark.parametrize("gram", [1, 17, 35])
+@pytest.mark.parametrize("windows", [ByteWindows(35), WordWindows(35)], ids=str)
+def test_each_window_is_in_one_passage_and_equal_windows_share_an_anchor(windows, gram):
     def windows_in(data):
         symbols = data if isinstance(windows, ByteWindows) else tuple(data.split())
         return brute_force.windows(symbols, windows.width)
 
     texts = [brute_force.utf8(text) for _, text in awkward_docs()]
-    cuts = windows.cut(Ragged.of_bytes(texts))
+    cuts = windows.cut(Ragged.of_bytes(texts), gram)
     (passages,) = windows.spell(Ragged.of_bytes(texts), [cuts])
     found, anchors = [], defaultdict(set)
     for passage, anchor in zip(passages.to_pylist(), cuts.anchor):
