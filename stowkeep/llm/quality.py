@@ -19,6 +19,7 @@ LEVEL = 3
 
 # One example in so many is kept out of the dictionaries, to calibrate on texts they haven't seen.
 _CALIBRATION_STEP = 3
+_PIECE_BYTES = 1024
 _FRAME_BYTES = 16
 _RIDGE = 0.3
 _NEWTON_STEPS = 30
@@ -97,11 +98,15 @@ def _dictionary(texts: Ragged, size: int) -> bytes:
 
 
 def _compressed_sizes(texts: Ragged, dictionaries: Sequence[bytes]) -> np.ndarray:
-    compressors = [
-        zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False)
-        for content in dictionaries
-    ]
-    return np.array([[len(each.compress(text)) for text in texts] for each in compressors], float)
+    """A dictionary helps only the start of a frame, so each text is compressed in short pieces."""
+    sizes = np.zeros((len(dictionaries), len(texts)))
+    for own, content in zip(sizes, dictionaries):
+        dictionary = zstandard.ZstdCompressionDict(content)
+        compress = zstandard.ZstdCompressor(LEVEL, dictionary, write_dict_id=False).compress
+        for row, text in enumerate(texts):
+            starts = range(0, max(len(text), 1), _PIECE_BYTES)
+            own[row] = sum(len(compress(text[start : start + _PIECE_BYTES])) for start in starts)
+    return sizes
 
 
 def _calibrate(
