@@ -86,11 +86,8 @@ def _is_set() -> Column:
 
 
 def _node(entity_type: Column | str, entity: Column | str) -> Column:
-    return _key_text(entity, entity_type, *WORKSPACE)
-
-
-def _key_text(*parts: Column | str) -> Column:
-    """A compound key as one text. The lengths at its end keep different keys apart."""
+    """An entity's key as one text. The lengths at its end keep different keys apart."""
+    parts = entity, entity_type, *WORKSPACE
     return F.concat_ws(" ", *parts, *(F.octet_length(part).cast("string") for part in parts))
 
 
@@ -105,7 +102,6 @@ def _links(entities: DataFrame) -> DataFrame:
         .select(*ENTITY, F.explode(F.concat(F.array(value), items)).alias("link"))
         .where(target_type.isNotNull() & target_name.isNotNull())
         .select(
-            _key_text(*WORKSPACE).alias("graph"),
             _node("entity_type", "entity").alias("node"),
             _node(target_type, target_name).alias("target"),
             _is_set().alias("from_root"),

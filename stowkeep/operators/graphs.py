@@ -1,14 +1,11 @@
 """Chains, connected components and reachability as repeated joins.
 
 Each pass is written to shared scratch space, and the passes go on until nothing is left to do,
-so there is no limit on depth. To save passes, a task first does what it can with a bounded
-number of edges in its own memory.
+so there is no limit on depth.
 """
 
-from collections import defaultdict
 from functools import partial, reduce
-from itertools import batched, count, groupby
-from operator import itemgetter
+from itertools import batched, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +16,10 @@ from stowkeep.workers import Rows, map_partitions, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A task holds at most this many edges, and searches them from at most so many roots that it
-# follows no more than _STEPS_PER_TASK.
+# The most edges that a task holds while it shrinks components.
 EDGES_PER_TASK = 500_000
-_STEPS_PER_TASK = 10**9
+# About the most edges of one node that a task follows.
+EDGES_PER_SLICE = 10_000
 _MAX_UNION_PARTS = 16
 
 
@@ -60,78 +57,59 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     node_type = edges.schema["node"].dataType.simpleString()
 
-    def contracted(pairs: DataFrame) -> DataFrame:
+    def contracted(pairs: DataFrame, at_most: int) -> DataFrame:
         proper = pairs.where(F.col("node") != F.col("target")).select("node", "target").distinct()
+        slices = proper.coalesce(at_most // edges_per_task + 1)
         stars = partial(_stars, edges_per_task=edges_per_task)
-        return materialize(map_partitions(proper, stars, f"node {node_type}, target {node_type}"))
+        return materialize(map_partitions(slices, stars, f"node {node_type}, target {node_type}"))
 
-    edges = contracted(edges)
+    edges = materialize(edges)
+    edges = contracted(edges, edges.count())
     merges = []
-    while not edges.isEmpty():
+    while n_edges := edges.count():
         hooks = edges.groupBy("node").agg(F.min("target").alias("target"))
         roots = follow_chains(hooks).drop("steps")
         merges.append(roots)
-        edges = contracted(_relabel(_relabel(edges, roots, "node"), roots, "target"))
+        edges = contracted(_relabel(_relabel(edges, roots, "node"), roots, "target"), n_edges)
     labels = follow_chains(_union(merges)) if len(merges) > 1 else _union(merges or [edges])
     return labels.select("node", F.col("target").alias("component"))
 
 
-def shortest_distances(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Search breadth first from many roots at once.
+def shortest_distances(edges: DataFrame, edges_per_slice: int = EDGES_PER_SLICE) -> DataFrame:
+    """Search breadth first from many roots at once, with one join per level.
 
-    `edges` is a stored table of distinct, directed `(graph, node, target, from_root)`. Nodes are
-    strings, and no edge leaves its `graph`. Returns `(root, node, distance)` for each other node
-    that a root reaches. A graph that is measured to be small is searched by one task in one
-    go; all others take one join per level.
+    `edges` is a stored table of distinct, directed `(node, target, from_root)`. Returns
+    `(root, node, distance)` for each other node that a root reaches. The edges of a node are cut
+    into slices, and the roots that arrive at it are salted, so neither falls to a single task.
     """
-    n_roots = F.count_distinct(F.when(F.col("from_root"), F.col("node")))
-    too_large = (F.count("*") > edges_per_task) | (n_roots > _STEPS_PER_TASK / F.count("*"))
-    large = materialize(edges.groupBy("graph").agg(too_large.alias("large")).where("large"))
-    sized = join_dimension(edges, large, "graph", "left", spread=["node", "target"])
-
-    small = sized.where(F.isnull("large")).repartition("graph").sortWithinPartitions("graph")
-    found = materialize(map_partitions(small, _search, "root string, node string, distance int"))
-    if large.isEmpty():
-        return found
-    return found.unionByName(_search_by_levels(materialize(sized.where("large"))))
-
+    n_slices = F.ceil(F.count("*") / edges_per_slice).alias("n_slices")
+    degrees = materialize(edges.groupBy("node").agg(n_slices))
+    spread = ["node", "target"]
+    sliced = join_large(edges, degrees, "node", spread=spread).select(
+        *edges.columns, F.pmod(F.xxhash64("target"), "n_slices").alias("slice")
+    )
+    onward = degrees.withColumnRenamed("node", "target")
+    edges = materialize(join_large(sliced, onward, "target", "left", spread=spread))
 
-def _search_by_levels(edges: DataFrame) -> DataFrame:
-    """Joins two stored tables, so adaptive execution can split a busy node on either side."""
     frontier = edges.where(F.col("from_root") & (F.col("node") != F.col("target"))).select(
-        F.col("node").alias("root"), F.col("target").alias("node"), F.lit(1).alias("distance")
+        F.col("node").alias("root"), F.col("target").alias("node"), "n_slices"
     )
-    levels = [frontier]
-    while not frontier.isEmpty():
-        further = (F.col("distance") + 1).alias("distance")
+    levels = []
+    for distance in count(1):
+        levels.append(frontier.select("root", "node", F.lit(distance).alias("distance")))
+        if len(levels) > _MAX_UNION_PARTS:
+            levels = [materialize(_union(levels))]
+        slices = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice")
+        leaving = frontier.select("root", "node", slices)
+        if leaving.isEmpty():
+            return _union(levels)
         frontier = materialize(
-            frontier.join(edges, "node")
-            .select("root", F.col("target").alias("node"), further)
+            join_large(leaving, edges, ["node", "slice"], spread="root")
+            .select("root", F.col("target").alias("node"), "n_slices")
             .where(F.col("root") != F.col("node"))
             .distinct()
             .join(_union(levels), ["root", "node"], "left_anti")
         )
-        levels.append(frontier)
-        if len(levels) > _MAX_UNION_PARTS:
-            levels = [materialize(_union(levels))]
-    return _union(levels)
-
-
-def _search(edges: Rows) -> Rows:
-    for _, graph in groupby(edges, itemgetter("graph")):
-        targets, roots = defaultdict(list), set()
-        for edge in graph:
-            targets[edge["node"]].append(edge["target"])
-            if edge["from_root"]:
-                roots.add(edge["node"])
-        for root in roots:
-            seen, frontier = {root}, {root}
-            for distance in count(1):
-                frontier = {target for node in frontier for target in targets[node]} - seen
-                if not frontier:
-                    break
-                seen |= frontier
-                yield from ({"root": root, "node": node, "distance": distance} for node in frontier)
 
 
 def _stars(edges: Rows, edges_per_task: int) -> Rows:
