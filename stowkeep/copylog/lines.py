@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowkeep.functions.measures import GIB, total
+from stowkeep.operators.multisets import without_nearby_repeats
 from stowkeep.sources.schemas import LOG_LINE
 
 # The results of a copy that succeeded and of one that failed. No other spelling counts.
@@ -22,9 +23,15 @@ def is_error() -> Column:
 
 
 def distinct_lines(copy_log: DataFrame, *columns: str) -> DataFrame:
-    """Each line once, with its key and the named columns. A stream remembers only the keys."""
+    """Each line once, with its key and the named columns. A stream remembers only the keys.
+
+    Spark sends every row of a stream to the task that holds its key's state. So repeats are
+    folded where they are read, and a line that makes up much of a log reaches that task rarely.
+    """
     rows = copy_log.select(*LOG_LINE, *columns)
-    return rows.dropDuplicates(LOG_LINE) if rows.isStreaming else rows.distinct()
+    if not rows.isStreaming:
+        return rows.distinct()
+    return without_nearby_repeats(rows, LOG_LINE).dropDuplicates(LOG_LINE)
 
 
 def with_both_ends(lines: DataFrame) -> DataFrame:

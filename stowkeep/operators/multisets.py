@@ -1,7 +1,8 @@
 """Membership flags and repeated rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,18 @@ def with_membership(
     return rows.join(marks, list(on), "left").withColumn(result, F.col(result).isNotNull())
 
 
+def without_nearby_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per key of each Arrow batch. It takes no shuffle and no state."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", [range(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(fold, rows.schema)
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Turn counted rows back into repeated ones. `rows` is read twice, so it should be stored.
 

@@ -138,17 +138,24 @@ def test_components_agree_with_flooding(spark, edges_per_task):
     assert rows_of(found) == in_order(pair for pair in labels.items() if pair[0] != pair[1])
 
 
-@pytest.mark.parametrize("edges_per_task", [10, 1_000], ids=["by levels", "in one task"])
-def test_distances_agree_with_relaxation(spark, edges_per_task):
+@pytest.mark.parametrize("edges_per_slice", [2, 1_000])
+def test_distances_agree_with_relaxation(spark, at_scale, edges_per_slice):
     draw = random.Random(3)
-    edges = {("small", "s0", "s1"), ("small", "s1", "s0"), ("small", "s0", "s0")}
-    edges |= {("large", f"l{draw.randrange(25)}", f"l{draw.randrange(25)}") for _ in range(70)}
+    edges = {("s0", "s1"), ("s1", "s0"), ("s0", "s0")}
+    edges |= {(f"l{draw.randrange(25)}", f"l{draw.randrange(25)}") for _ in range(70)}
     roots = {"s0", "l0", "l1", "l2"}
     best = {(root, root): 0 for root in roots}
-    for _, node, target in [*edges] * 25:
+    for node, target in [*edges] * 25:
         for root in (root for root in roots if (root, node) in best):
             best[root, target] = min(best.get((root, target), 99), best[root, node] + 1)
-    rows = [(*edge, edge[1] in roots) for edge in edges]
-    schema = "graph string, node string, target string, from_root boolean"
-    found = shortest_distances(materialize(frame(spark, rows, schema)), edges_per_task)
+    rows = [(*edge, edge[0] in roots) for edge in edges]
+    schema = "node string, target string, from_root boolean"
+    found = shortest_distances(materialize(frame(spark, rows, schema)), edges_per_slice)
     assert rows_of(found) == in_order((*pair, steps) for pair, steps in best.items() if steps)
+
+
+def test_repeats_are_folded_where_they_are_read(spark):
+    rows = spark.range(9_000, numPartitions=3).select(F.least(F.col("id"), F.lit(5)).alias("key"))
+    folded = multisets.without_nearby_repeats(rows, ["key"])
+    assert [key for (key,) in rows_of(folded)] == [0, 1, 2, 3, 4, 5, 5, 5]
+    assert "Exchange" not in plan_of(folded)
