@@ -6,24 +6,57 @@ None of these expressions takes a lambda, so all of them stay inside generated c
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowkeep.functions.json_scan import scan_object
+from stowkeep.workers import Rows, map_partitions
+
 # Possessive quantifiers keep the stack flat on very long strings.
 STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _ANY_TOKEN = STRING_TOKEN + r"|[\[\]{}]|[^\[\]{},:\s]++"
 
 _END_MARK = "end-of-text-7c1f0e52"
 
+# Spark's parser refuses over 1,000 levels or digits, so it takes all valid JSON shorter than this.
+_ALWAYS_PARSED_BYTES = 1_000
+# The start of a number that a VARIANT may not hold exactly.
+_INEXACT_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9.]++[eE]|-?[0-9.]{38})"
+
 
-def with_fields(rows: DataFrame, text: str = "attributes") -> DataFrame:
+def with_fields(rows: DataFrame, text: str = "attributes", exact_numbers: bool = False) -> DataFrame:
     """Add `fields`: the JSON object in `text` as `map<string,variant>`, or null if it is none.
 
-    Spark's parser stops after the first value and ignores what follows it. The text is
-    therefore parsed inside a list, where an end mark comes second only if nothing follows.
+    The few long texts that Spark's parser refuses get a second look, which has no limit on
+    depth. Their `fields` are an outline (see `scan_object`), and `written` maps their keys to
+    the values' own text. With `exact_numbers`, so do texts whose numbers might be rounded.
+    """
+    may_be_odd = F.octet_length(text) >= _ALWAYS_PARSED_BYTES
+    is_odd = may_be_odd & F.isnull("fields")
+    if exact_numbers:
+        is_inexact = F.col(text).rlike(_INEXACT_NUMBER)
+        is_odd, may_be_odd = is_odd | is_inexact, may_be_odd | is_inexact
+
+    def scan(odd: Rows) -> Rows:
+        for row in odd:
+            yield row | dict(zip(("outline", "written"), scan_object(row[text]) or ()))
+
+    odd = _parsed(rows.where(may_be_odd), text).where(is_odd).drop("fields")
+    schema = f"{rows.schema.toNullable().toDDL()}, outline string, written map<string,string>"
+    scanned = _parsed(map_partitions(odd, scan, schema), "outline").drop("outline")
+    ordinary = _parsed(rows, text).where(~is_odd.eqNullSafe(True))
+    return ordinary.unionByName(scanned, allowMissingColumns=True)
+
+
+def _parsed(rows: DataFrame, text: str) -> DataFrame:
+    """Spark's parser stops after the first value and ignores what follows it.
+
+    The text is therefore parsed inside a list, where an end mark comes second only if nothing does.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     is_whole = F.try_variant_get("fields", "$[1]", "string") == _END_MARK
     fields = F.when(is_whole, F.try_variant_get("fields", "$[0]", "map<string,variant>"))
-    # The optimizer doesn't inline through a generator, so each text is parsed exactly once.
-    return rows.withColumn("fields", F.explode(F.array(wrapped))).withColumn("fields", fields)
+    # The optimizer doesn't inline through a generator, so each step is taken exactly once.
+    for step in (wrapped, fields):
+        rows = rows.withColumn("fields", F.explode(F.array(step)))
+    return rows
 
 
 def json_type(json: Column) -> Column:

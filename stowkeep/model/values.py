@@ -18,11 +18,17 @@ ENTITY_LIST = "EntityReference"
 NON_FILE_KEYS = ("description", TAGS_KEY)
 
 
-def top_level_values(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per key of `attributes`, as `column_name` and a VARIANT `value`."""
+def top_level_values(rows: DataFrame, *keep: str, exact_numbers: bool = False) -> DataFrame:
+    """One row per key of `attributes`: `column_name`, a VARIANT `value` and its `value_json`."""
     # An inner `explode` would have the optimizer add a filter that builds the map twice more.
     entries = F.explode_outer("fields").alias("column_name", "value")
-    return json.with_fields(rows).select(*keep, entries).where(F.isnotnull("column_name"))
+    text = F.coalesce(F.col("written")[F.col("column_name")], F.to_json("value"))
+    return (
+        json.with_fields(rows.select(*keep, "attributes"), exact_numbers=exact_numbers)
+        .select(*keep, "written", entries)
+        .where(F.isnotnull("column_name"))
+        .select(*keep, "column_name", "value", text.alias("value_json"))
+    )
 
 
 def tagged_items(value: Column, items_type: str, element_type: str) -> Column:
@@ -42,12 +48,12 @@ def workspace_attributes(workspaces: DataFrame) -> DataFrame:
     value = F.col("value")
     text = json.string_value(value)
     names_file = is_storage_path(text) & ~F.col("column_name").isin(*NON_FILE_KEYS)
-    return top_level_values(workspaces, *WORKSPACE).select(
+    return top_level_values(workspaces, *WORKSPACE, exact_numbers=True).select(
         *WORKSPACE,
         "column_name",
-        json.json_type(F.to_json(value)).alias("value_type"),
+        json.json_type(F.col("value_json")).alias("value_type"),
         text.alias("string_value"),
-        F.to_json(value).alias("value_json"),
+        "value_json",
         F.coalesce(names_file, F.lit(False)).alias("is_bucket_path"),
     )
 
@@ -93,7 +99,7 @@ def list_leaves(entities: DataFrame) -> DataFrame:
         entities.where(F.col("attributes").contains("[")).dropDuplicates(ENTITY), *ENTITY
     )
     has_elements = F.try_variant_get("value", "$[0]", "variant").isNotNull()
-    list_tokens = F.posexplode(F.when(has_elements, json.tokens(F.to_json("value"))))
+    list_tokens = F.posexplode(F.when(has_elements, json.tokens(F.col("value_json"))))
     token = F.col("token")
     so_far = (
         Window.partitionBy(*ENTITY, "column_name")
