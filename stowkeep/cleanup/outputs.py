@@ -22,7 +22,7 @@ def output_sizes(flagged: DataFrame, workspaces: DataFrame, submissions: DataFra
     referenced = total("size_bytes", F.col("in_attributes")).alias("referenced_bytes")
     totals = (
         with_candidates(flagged, ids_by_bucket(submissions, workspaces))
-        .withColumn("submission_id", F.explode(F.array_distinct("candidates")))
+        .withColumn("submission_id", F.explode("candidates"))
         .groupBy(*SUBMISSION_ID)
         .agg(*object_totals(), referenced)
     )

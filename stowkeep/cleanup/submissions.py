@@ -5,7 +5,9 @@ few of its substrings that could be an id, and these are looked up. No id is mis
 its form; only the number of substrings offered depends on the form.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowkeep.functions.paths import object_name
@@ -21,6 +23,11 @@ _UUID_TAIL = "".join(f"-{_HEX}{{{length}}}" for length in (4, 4, 4, 12))
 # Looking back for the first group also finds a UUID that begins inside the end of another.
 _EVERY_UUID = _UUID_TAIL + "(?<=(.{36}))"
 
+# A bucket's Bloom filter has a 64-bit word per id up to this many. These parts of an id's hash
+# choose the bits that it sets in its word.
+_MAX_FILTER_WORDS = 16_384
+_BIT_SHIFTS = (34, 40, 46, 52, 58)
+
 
 def ids_by_bucket(submissions: DataFrame, workspaces: DataFrame) -> DataFrame:
     """The distinct `SUBMISSION_ID` pairs: each id with the bucket of its workspace."""
@@ -33,12 +40,14 @@ def with_candidates(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Add `candidates`: substrings of `path`, among them every id of its `bucket` that it holds.
 
     UUIDs, the usual ids, are found by their pattern. A bucket's other ids are summed up by their
-    lengths and characters, a summary that doesn't grow with their number.
+    lengths, their characters and a Bloom filter of bounded size. Substrings are tested against
+    that summary inside their row, so hardly any but true ids leave it.
     """
     uuids = F.regexp_extract_all(object_name("path"), F.lit(_EVERY_UUID), 1)
     runs = F.regexp_extract_all("path", F.col("pattern"), 1)
     others = F.transform(runs, lambda run: F.transform("lengths", lambda n: F.left(run, n)))
-    candidates = F.concat(uuids, F.coalesce(F.flatten(others), F.array()))
+    likely = F.filter(F.flatten(others), lambda text: F.exists(F.array(F.xxhash64(text)), _passes))
+    candidates = F.array_union(uuids, F.coalesce(likely, F.array()))
     shaped = join_dimension(rows, _unusual_shapes(ids), "bucket", "left", spread="path")
     return shaped.select(*rows.columns, candidates.alias("candidates"))
 
@@ -58,7 +67,7 @@ def with_submission_flag(listing: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _unusual_shapes(ids: DataFrame) -> DataFrame:
-    """The `lengths` of each bucket's other ids, and a `pattern` for the runs that may start one.
+    """The `lengths` and `filter` of each bucket's other ids, and a `pattern` for their starts.
 
     The bucket's own name isn't searched for UUIDs, so an id that is part of it counts here.
     """
@@ -71,14 +80,48 @@ def _unusual_shapes(ids: DataFrame) -> DataFrame:
         F.min("length") - 1,
         F.max("length") - 1,
     )
+    unusual = ids.where(~is_uuid | F.contains("bucket", "submission_id"))
     return (
-        ids.where(~is_uuid | F.contains("bucket", "submission_id"))
-        .select("bucket", F.length("submission_id").alias("length"), characters)
+        unusual.select("bucket", F.length("submission_id").alias("length"), characters)
         .groupBy("bucket")
         .agg(F.collect_set("length").alias("lengths"), pattern.alias("pattern"))
+        .join(_filters(unusual), "bucket")
+    )
+
+
+def _filters(ids: DataFrame) -> DataFrame:
+    """Each bucket's `filter`. It is built at full size and folded to fit the words in use."""
+    hashed = F.xxhash64("submission_id")
+    words = ids.groupBy("bucket", F.pmod(hashed, _MAX_FILTER_WORDS).alias("place")).agg(
+        F.bit_or(_bits(hashed)).alias("bits")
+    )
+    size = F.pow(2, F.ceil(F.log2(F.count("*").over(Window.partitionBy("bucket"))))).cast("int")
+    nth = F.row_number().over(Window.partitionBy("bucket").orderBy("place"))
+    # Each word also brings two empty ones, so that every place of the folded filter has a row.
+    places = F.array(F.col("place"), 2 * F.col("nth"), 2 * F.col("nth") + 1)
+    return (
+        words.withColumns({"size": size, "nth": nth})
+        .select("*", F.posexplode(places).alias("kind", "unfolded"))
+        .groupBy("bucket", (F.col("unfolded") % F.col("size")).alias("place"))
+        .agg(F.bit_or(F.when(F.col("kind") == 0, F.col("bits")).otherwise(0)).alias("bits"))
+        .groupBy("bucket")
+        .agg(F.array_sort(F.collect_list(F.struct("place", "bits")))["bits"].alias("filter"))
     )
 
 
+def _bits(hashed: Column) -> Column:
+    """A shift of a 64-bit number takes only the low six bits of its distance."""
+    one = F.lit(1).cast("bigint")
+    distances = (F.shiftright(hashed, shift).cast("int") for shift in _BIT_SHIFTS)
+    bits = (F.call_function("shiftleft", one, distance) for distance in distances)
+    return reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+
+
+def _passes(hashed: Column) -> Column:
+    word = F.get("filter", F.pmod(hashed, F.size("filter")).cast("int"))
+    return _bits(hashed).bitwiseAND(F.bitwise_not(word)) == 0
+
+
 def _character_class(character: Column) -> Column:
     """Aggregates characters into what goes between the square brackets of a pattern."""
     return F.regexp_replace(F.array_join(F.collect_set(character), ""), r"\p{Punct}", r"\\$0")
