@@ -8,6 +8,7 @@ from stowkeep.fleet.usage import latest_usage
 from stowkeep.functions.measures import GIB
 from stowkeep.functions.paths import is_log
 from stowkeep.inventory.objects import distinct_objects, per_workspace
+from stowkeep.operators.joins import prefilter
 from stowkeep.sources.schemas import WORKSPACE
 
 
@@ -44,7 +45,7 @@ def unpriceable(assessed: DataFrame) -> DataFrame:
 def with_file_counts(workspaces: DataFrame, listing: DataFrame) -> DataFrame:
     """Add `n_files` and `n_files_no_logs`, on which the per-file charges depend."""
     return per_workspace(
-        distinct_objects(listing),
+        distinct_objects(prefilter(listing, workspaces, "bucket")),
         workspaces,
         F.count("*").alias("n_files"),
         F.count_if(~is_log("path")).alias("n_files_no_logs"),

@@ -12,11 +12,13 @@ def join_folders(rows: DataFrame, folders: DataFrame) -> DataFrame:
 
     A folder is a storage path ending in a slash. Paths are cut only at the depths at which
     their bucket has folders, and the pieces are looked up, so no path meets unrelated folders.
+    If the rows have a `bucket` column, other buckets are dropped by it without a look at a path.
     """
     depths = folders.groupBy(bucket_of("folder").alias("_bucket")).agg(
         F.collect_set(slash_count("folder")).alias("_depths")
     )
-    bucketed = rows.withColumn("_bucket", bucket_of("path"))
+    bucket = F.col("bucket") if "bucket" in rows.columns else bucket_of("path")
+    bucketed = rows.withColumn("_bucket", bucket)
     cut = (
         join_dimension(bucketed, depths, "_bucket", spread="path")
         .withColumn("_depth", F.explode("_depths"))

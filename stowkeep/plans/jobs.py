@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowkeep.functions.paths import SCHEME
 from stowkeep.plans import copies, downloads, restores
 from stowkeep.plans.agenda import ENTRY, bucket_pairs, check_entries, tagged_agenda
 from stowkeep.session import side_by_side
@@ -127,7 +128,10 @@ def plan_restore_bucket(
     """
     tables = Tables(spark, data_dir)
     pairs = bucket_pairs(chosen_agenda(tables, agenda_file, workspace_bucket, archive))
-    return publish_table(restores.bucket_restores(pairs, tables.bucket_objects), output, "plan")
+    listing = tables.bucket_objects
+    if archive:
+        listing = listing.where(F.col("bucket") == archive.replace(SCHEME, "").partition("/")[0])
+    return publish_table(restores.bucket_restores(pairs, listing), output, "plan")
 
 
 def plan_restore_files(

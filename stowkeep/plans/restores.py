@@ -10,8 +10,11 @@ from stowkeep.plans.agenda import PAIR
 from stowkeep.sources.schemas import LOG_LINE
 
 
-def bucket_restores(pairs: DataFrame, listing: DataFrame) -> DataFrame:
-    """`gs://D/S/p` goes back to `gs://S/p`. The marker of the folder itself stays behind."""
+def bucket_restores(pairs: DataFrame, listing: DataFrame, *carry: str) -> DataFrame:
+    """`gs://D/S/p` goes back to `gs://S/p`. The marker of the folder itself stays behind.
+
+    `carry` names further columns of the listing to keep.
+    """
     route = ["workspace_bucket", "archive_root"]
     folders = (
         pairs.select(*PAIR)
@@ -20,7 +23,7 @@ def bucket_restores(pairs: DataFrame, listing: DataFrame) -> DataFrame:
     )
     inside = F.substr("path", F.length("folder") + 1)
     return (
-        join_folders(listing.select("path", "size_bytes"), folders)
+        join_folders(listing.select("bucket", "path", "size_bytes", *carry), folders)
         .where(F.col("path") != F.col("folder"))
         .distinct()
         .select(
@@ -29,6 +32,7 @@ def bucket_restores(pairs: DataFrame, listing: DataFrame) -> DataFrame:
             storage_path("workspace_bucket", inside).alias("destination"),
             "size_bytes",
             restore_log_name(*route).alias("log_name"),
+            *carry,
         )
     )
 
