@@ -75,4 +75,7 @@ def _best_model(points: DataFrame, k: int, total_weight: int, variance: float) -
         starts.append((n_empty, scatter, seed, model))
         if n_empty == 0 and scatter <= _GOOD_SCATTER_SHARE * variance * total_weight:
             break
-    return min(starts)[-1]
+    n_empty, *_, model = min(starts)
+    if n_empty:
+        raise ValueError(f"k-means left {n_empty} of {k} clusters empty; ask for fewer")
+    return model
