@@ -5,14 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowkeep.copylog.lines import is_ok
-from stowkeep.functions.paths import copy_log_name, storage_path, without_volume_number
+from stowkeep.functions.paths import copy_log_name, storage_path
 from stowkeep.operators.joins import join_dimension
 from stowkeep.plans.agenda import PAIR, cleaned, is_incomplete, record_paths
 from stowkeep.plans.copies import nested_plan
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.folders import list_files
-from stowkeep.transfers.copying import copy_files, in_store, outstanding
+from stowkeep.transfers.copying import copy_files, in_store, intact_copies, outstanding
 from stowkeep.transfers.records import log_lines, write_records
 
 
@@ -24,21 +23,32 @@ class Outcome:
     removable: DataFrame
 
 
-def archive(agenda: DataFrame, store: str, journal: str, replace: bool = False) -> Outcome:
+def archive(
+    agenda: DataFrame,
+    store: str,
+    journal: str,
+    replace: bool = False,
+    inventory: DataFrame | None = None,
+) -> Outcome:
     """Copy each bucket into a folder named after it, and leave log and list at both ends.
 
     With the same `journal`, a second run tries only what has failed, changed or been added.
-    A source is removable once the journal shows it, as it is now, at all its destinations.
-    Nothing is removed here.
+    A source is removable if the journal shows it, as it is listed, at all its destinations, and
+    files of that size still lie there. Nothing is removed here. The buckets are listed anew
+    unless there is an `inventory`.
     """
     entries = materialize(cleaned(agenda).distinct().withColumn("log_name", copy_log_name(*PAIR)))
     _refuse_harmful(entries)
     pairs = entries.select(*PAIR).distinct()
-    plan = materialize(nested_plan(pairs, _source_listing(entries, store), "updated_at"))
+    listing = _list_sources(entries, store) if inventory is None else inventory
+    records = entries.select(F.explode(F.array(*record_paths().values())).alias("path"))
+    files = join_dimension(listing, records, "path", "left_anti", spread="path")
+    plan = materialize(nested_plan(pairs, files, "updated_at"))
     attempts = copy_files(plan, store, journal, replace)
 
-    unfinished = outstanding(plan, attempts).select("source")
-    successes = attempts.where(is_ok()).select("log_name", "source").distinct()
+    intact = intact_copies(attempts, store)
+    unfinished = outstanding(plan, intact).select("source")
+    successes = intact.select("log_name", "source").distinct()
     copied = materialize(successes.join(unfinished, "source", "left_anti"))
     logs = _at_both_ends(log_lines(attempts), "log", entries, store)
     lists = _at_both_ends(copied.withColumn("line", F.col("source")), "list", entries, store)
@@ -57,17 +67,13 @@ def _refuse_harmful(entries: DataFrame) -> None:
         raise ValueError(f"can't archive {entry.source_bucket!r} to {entry.destination_bucket!r}")
 
 
-def _source_listing(entries: DataFrame, store: str) -> DataFrame:
-    """The files in the source buckets, without the records that an earlier run left there."""
+def _list_sources(entries: DataFrame, store: str) -> DataFrame:
     roots = entries.select(in_store(storage_path("source_bucket"), store).alias("root"))
-    files = (
+    return (
         list_files(roots)
         .withColumn("bucket", F.substring_index("root", "/", -1))
         .withColumn("path", storage_path("bucket", "relative_path"))
-        .withColumn("record", without_volume_number("path"))
     )
-    records = entries.select(F.explode(F.array(*record_paths().values())).alias("record"))
-    return join_dimension(files, records, "record", "left_anti", spread="path")
 
 
 def _at_both_ends(lines: DataFrame, record: str, entries: DataFrame, store: str) -> DataFrame:

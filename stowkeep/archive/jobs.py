@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from stowkeep.archive import audit, batch, candidates
 from stowkeep.cost.holdings import assess, priceable, with_file_counts
 from stowkeep.functions.paths import SCHEME
-from stowkeep.operators.joins import prefilter
 from stowkeep.sinks.files import write_path_list
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sinks.versions import new_version, output_root, publish_table
@@ -31,7 +30,7 @@ def archive_candidates(
     )
     idle = materialize(idle)
     priced = priceable(assess(idle, tables.bucket_location, tables.bucket_usage))
-    holdings = with_file_counts(priced, prefilter(tables.bucket_objects, idle, "bucket"))
+    holdings = with_file_counts(priced, tables.bucket_objects)
     return candidates.rank_by_saving(idle, holdings, horizon_days)
 
 
@@ -42,14 +41,18 @@ def archive_buckets(
     output: str,
     store: str = SCHEME,
     replace: bool = False,
+    data_dir: str | None = None,
 ) -> DataFrame:
     """Copy the buckets of an agenda to their destinations and leave the records at both ends.
 
     Every attempt is kept in `<output>/journal` and returned, so a run with the same output goes
     on where the last one stopped. The sources that may now be deleted are written to
     `<output>/removable` as the list `paths`, for the storage provider's own tool to remove.
+    With `data_dir`, the files are taken from its inventory, which spares listing huge buckets.
     """
-    outcome = batch.archive(read_agenda(spark, agenda_file), store, f"{output}/journal", replace)
+    agenda = read_agenda(spark, agenda_file)
+    inventory = Tables(spark, data_dir).bucket_objects if data_dir else None
+    outcome = batch.archive(agenda, store, f"{output}/journal", replace, inventory)
     with new_version(spark, f"{output}/removable") as folder:
         write_path_list(outcome.removable.select(F.col("url").alias("path")), f"{folder}/paths")
     return outcome.attempts.drop("source_updated_at")

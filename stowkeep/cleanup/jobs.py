@@ -9,20 +9,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowkeep.cleanup import outputs, reports, safety
+from stowkeep.cleanup import from_files, outputs, reports, safety
 from stowkeep.cleanup.rules import NOMINATED, OBJECT, Rules, annotated_rows, flag_objects
 from stowkeep.cleanup.submissions import ids_by_bucket
 from stowkeep.fleet.usage import with_location
+from stowkeep.functions.paths import bucket_of
 from stowkeep.inventory.listings import read_listing
 from stowkeep.inventory.objects import distinct_objects, in_buckets, with_owner
+from stowkeep.inventory.sizes import measure_paths, write_size_report
 from stowkeep.model.paths import mentioned_paths, own_paths, path_occurrences
+from stowkeep.operators.joins import join_dimension, prefilter
+from stowkeep.operators.multisets import with_membership
 from stowkeep.session import side_by_side
 from stowkeep.sinks.files import write_delimited, write_path_list, write_table
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sinks.versions import new_version
+from stowkeep.sources.requests import chosen_lists
 from stowkeep.sources.schemas import WORKSPACE
 from stowkeep.sources.tables import Tables
-from stowkeep.sources.text_files import read_attribute_table
+from stowkeep.sources.text_files import read_attribute_tables, read_list_lines
 
 
 def cleanup_annotate(
@@ -56,7 +61,9 @@ def cleanup_annotate_files(
 ) -> DataFrame:
     """Clean from an attribute table and a headerless listing, as after editing them by hand.
 
-    Writes and returns the same as `cleanup_annotate`.
+    The table is read by its header, and refused if that has no `path`. A path without a
+    `namespace` and `name` protects its file wherever it lies. Writes and returns the same as
+    `cleanup_annotate`.
     """
     tables = Tables(spark, data_dir)
     flagged = _flagged_files(tables, attributes_file, listing_file, Rules(keep, submissions_only))
@@ -64,6 +71,41 @@ def cleanup_annotate_files(
         return annotated_rows(_write_verdicts(flagged, tables.workspaces, folder))
 
 
+def cleanup_from_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    attributes_dir: str,
+    output: str | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Clean each workspace by its own attribute table, then measure and review the written list.
+
+    Tables lie at `<attributes_dir>/<namespace>/<name>.tsv` and may have any columns beside
+    `path`. A workspace without a usable table nominates nothing. Writes the `refused` tables,
+    the headerless `removal_list`, and its `sizes` as CSV. Returns each listed path with what lies
+    at and beneath it, and whether it is `in_use` by another workspace's table.
+    """
+    tables, read = Tables(spark, data_dir), read_attribute_tables(spark, attributes_dir)
+    files = materialize(from_files.refusals(from_files.by_file_name(read.files)))
+    accepted = files.where(F.isnull("reason")).drop("reason")
+    mentions = read.mentions.select("file", "path")
+    mentions = materialize(join_dimension(mentions, accepted, "file", spread="path").drop("file"))
+    buckets = tables.workspaces.select("bucket", *WORKSPACE)
+    cleaned = materialize(buckets.join(accepted, WORKSPACE, "left_semi"))
+    listing = in_buckets(tables.bucket_objects, cleaned)
+    flagged = flag_objects(listing, own_paths(mentions, cleaned), Rules(keep))
+    with new_version(spark, output) as folder, side_by_side(spark) as start:
+        start(write_table, files.dropna(subset="reason"), f"{folder}/refused")
+        write_path_list(flagged.where(NOMINATED), f"{folder}/removal_list")
+        lines = materialize(read_list_lines(spark, f"{folder}/removal_list", "removal_list"))
+        measured = materialize(measure_paths(lines, tables.bucket_objects))
+        write_size_report(measured, f"{folder}/sizes")
+    owned = with_owner(measured.withColumn("bucket", bucket_of("path")), cleaned)
+    reviewed = with_membership(owned, "in_use", mentions, ["path"])
+    return reviewed.select(*OBJECT, "n_objects", "size_bytes", "in_use")
+
+
 def cleanup_submission_outputs(
     spark: SparkSession,
     data_dir: str,
@@ -85,10 +127,12 @@ def cleanup_submission_outputs(
         attributes_file, listing_file = f"{folder}/attributes", f"{folder}/listing"
         with side_by_side(spark) as start:
             start(write_delimited, occurrences, attributes_file)
-            start(write_path_list, objects, listing_file)
+            objects = materialize(objects.drop("bucket"))
+            write_path_list(objects, listing_file)
         flagged = _flagged_files(tables, attributes_file, listing_file, rules)
         nominated = _write_verdicts(flagged, tables.workspaces, folder).where(NOMINATED)
-    return nominated.select(*OBJECT).join(objects, "path").select(*OBJECT, "size_bytes")
+    sizes = prefilter(objects, nominated, "path")
+    return nominated.select(*OBJECT).join(sizes, "path").select(*OBJECT, "size_bytes")
 
 
 def cleanup_guarded_list(
@@ -177,21 +221,27 @@ def cleanup_shared_conflicts(
 
 
 def removal_list_review(
-    spark: SparkSession, data_dir: str, *, lists: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, *, lists: Sequence[str] = (), list_file: str | None = None
 ) -> DataFrame:
-    """Check hand-made removal lists against the inventory and all data models."""
+    """Check removal lists against the inventory and all data models."""
     tables = Tables(spark, data_dir)
     mentions = mentioned_paths(tables.workspaces, tables.entities)
-    return safety.review_lists(tables.list_lines("remove", lists), tables.bucket_objects, mentions)
+    lines = chosen_lists(tables, "remove", lists, list_file)
+    return safety.review_lists(lines, tables.bucket_objects, mentions)
 
 
 def removal_list_compare(
-    spark: SparkSession, data_dir: str, *, lists: Sequence[str] = (), keep: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lists: Sequence[str] = (),
+    list_file: str | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Show where the hand-made removal lists and the cleaning rules agree and where they don't."""
     tables = Tables(spark, data_dir)
-    lines, flagged = tables.list_lines("remove", lists), _flagged(tables, Rules(keep))
-    return safety.compare_with_nominations(lines, flagged, tables.workspaces)
+    lines = chosen_lists(tables, "remove", lists, list_file)
+    return safety.compare_with_nominations(lines, _flagged(tables, Rules(keep)), tables.workspaces)
 
 
 def submission_output_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,10 +266,11 @@ def _flagged(tables: Tables, rules: Rules, all_flags: bool = False) -> DataFrame
 def _flagged_files(
     tables: Tables, attributes_file: str, listing_file: str, rules: Rules
 ) -> DataFrame:
+    attributes = read_attribute_tables(tables.spark, attributes_file)
     unknown_size = F.lit(None).cast("bigint")
     return flag_objects(
         read_listing(tables.spark, listing_file).withColumn("size_bytes", unknown_size),
-        own_paths(read_attribute_table(tables.spark, attributes_file), tables.workspaces),
+        from_files.protected_paths(attributes, tables.workspaces),
         rules,
         ids_by_bucket(tables.submissions, tables.workspaces),
     )

@@ -42,6 +42,7 @@ SHARED_HELP = {
     "workspace": "one workspace, written namespace/name",
     "logs": "only the copy logs with these names",
     "lists": "only the path lists with these names",
+    "list_file": "a plain list with one path per line, or a folder of its parts",
     "keep": "file types to spare besides notebooks",
     "submissions_only": "nominate only the outputs of workflow submissions",
     "agenda_file": "a headerless, tab-separated agenda",

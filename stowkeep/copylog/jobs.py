@@ -9,10 +9,10 @@ from stowkeep.copylog import audits, chains, lines, removals
 from stowkeep.model.footprints import missing_paths
 from stowkeep.model.paths import mentioned_paths, path_occurrences
 from stowkeep.session import side_by_side
-from stowkeep.sinks.files import write_path_list, write_path_lists, write_table
+from stowkeep.sinks.files import write_path_list, write_table
+from stowkeep.sinks.sorted_text import fetch_lines, write_sorted
 from stowkeep.sinks.versions import current_version, new_version, publish_table
 from stowkeep.sources.tables import Tables
-from stowkeep.sources.text_files import fetch_path_list
 
 
 def copy_log_summary(
@@ -31,19 +31,23 @@ def copy_log_removal_list(
 ) -> DataFrame:
     """List the source files that were copied successfully and may now be deleted.
 
-    Writes `removal_lists`, from which `removal_list_of` gets one by the name of its log, and
-    the table `lines`, which says what line each path comes from.
+    Writes `removal_lists` in files of even size, their `index`, with which `removal_list_of`
+    gets one by the name of its log, and the table `lines`, which says where each path comes from.
     """
     sources = lines.ok_sources(Tables(spark, data_dir).logs(logs))
     with new_version(spark, output) as folder:
         sources = write_table(sources, f"{folder}/lines")
-        write_path_lists(sources, f"{folder}/removal_lists", key="log_name", order="line_no")
+        lists = f"{folder}/removal_lists"
+        index = write_sorted(sources, lists, key="log_name", order=["line_no"], line="path")
+        write_table(index, f"{folder}/index")
     return sources
 
 
 def removal_list_of(spark: SparkSession, listed: str, *, log: str) -> DataFrame:
     """Fetch one log's list from the output of `copy_log_removal_list`."""
-    return fetch_path_list(spark, f"{current_version(spark, listed)}/removal_lists", log)
+    folder = current_version(spark, listed)
+    index = spark.read.parquet(f"{folder}/index")
+    return fetch_lines(index, f"{folder}/removal_lists", log).toDF("path")
 
 
 def copy_log_safe_removals(

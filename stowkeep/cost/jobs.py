@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from stowkeep.cleanup.rules import Rules, flag_objects
 from stowkeep.cost import choices, pages
 from stowkeep.cost.holdings import assess, priceable, unpriceable, with_file_counts, with_home
+from stowkeep.cost.restores import restore_fees
 from stowkeep.model.paths import mentioned_paths, own_paths
+from stowkeep.plans.agenda import bucket_pairs
+from stowkeep.plans.restores import bucket_restores
 from stowkeep.session import side_by_side
 from stowkeep.sinks.files import write_table
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sinks.versions import new_version
+from stowkeep.sources.requests import chosen_agenda
 from stowkeep.sources.tables import Tables
 
 # The tables of an estimate by name, the largest first so that the others are written beside it.
@@ -135,6 +139,16 @@ def cost_curve_daily(
     return pages.daily_curves(_counted(Tables(spark, data_dir, workspaces)), days)
 
 
+def restore_cost_estimate(
+    spark: SparkSession, data_dir: str, *, agenda_file: str | None = None, as_of: str = "2025-01-01"
+) -> DataFrame:
+    """Price bringing each archived bucket back, with the charge for leaving the archive early."""
+    tables = Tables(spark, data_dir)
+    pairs = bucket_pairs(chosen_agenda(tables, agenda_file))
+    files = bucket_restores(pairs, tables.bucket_objects, "updated_at")
+    return restore_fees(files, tables.bucket_location, as_of)
+
+
 def cleanup_then_archive(
     spark: SparkSession, data_dir: str, *, keep: Sequence[str] = (), days: int = 360
 ) -> DataFrame:

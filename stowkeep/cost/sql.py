@@ -2,6 +2,7 @@
 
 from stowkeep.cleanup.sql import FLAGGED_OBJECTS, IS_LOG
 from stowkeep.fleet.sql import LATEST_USAGE
+from stowkeep.plans.sql import BUCKET_RESTORES
 
 # The price list: storage per GiB-month, minimum days, retrieval per GiB, and per 10,000 writes.
 _OPTIONS = """(VALUES
@@ -134,3 +135,26 @@ SELECT namespace, name, scenario, n_files, total_bytes, location, storage_class,
        cost_with_fees AS cumulative_cost
 FROM ({_cheapest(_on_days(_SCENARIOS, "[360]"), "namespace, name, scenario")})
 """
+
+RESTORE_FEES = f"""
+WITH priced AS (
+    SELECT bucket, lower(location) AS place FROM bucket_location
+    WHERE location IN ('US', 'US-CENTRAL1')),
+files AS (
+    SELECT workspace_bucket, archive_root, coalesce(size_bytes, 0) AS size_bytes,
+           home.place <> away.place AS crossing, away.place,
+           greatest(date_diff('microsecond', updated_at, '2025-01-01') // 86400000000, 0) AS age
+    FROM ({BUCKET_RESTORES})
+    JOIN (SELECT DISTINCT path AS source, updated_at FROM bucket_objects) USING (source)
+    LEFT JOIN priced home ON home.bucket = workspace_bucket
+    LEFT JOIN priced away ON away.bucket = split_part(archive_root, '/', 1))
+SELECT workspace_bucket, archive_root, storage_class, count(*) AS n_files,
+       sum(size_bytes)::BIGINT AS total_bytes, n_files / 10000 * 0.05 AS operations_fee,
+       total_bytes / 2 ** 30 * retrieval_rate AS retrieval_fee,
+       total_bytes / 2 ** 30 * 0.01 * crossing::INT AS network_fee,
+       sum(size_bytes / 2 ** 30 * rate / 30 * greatest(minimum_days - age, 0))
+           FILTER (crossing IS NOT NULL) AS early_deletion_fee,
+       operations_fee + retrieval_fee + network_fee + early_deletion_fee AS total_fee
+FROM files JOIN {_OPTIONS} ON location = coalesce(place, 'us')
+GROUP BY workspace_bucket, archive_root, storage_class, retrieval_rate, crossing
+"""

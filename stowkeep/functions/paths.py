@@ -29,6 +29,15 @@ RESTORED_LOG_SUFFIX = ".restored.csv"
 REMOVAL_LIST_SUFFIX = ".files_to_remove.txt"
 LISTING_SUFFIX = ".bucket_contents.tsv"
 
+_NAME_ESCAPES = {
+    r"\+": "%20",
+    r"\*": "%2A",
+    r"\A\.": "%2E",
+    r"\A_": "%5F",
+    r"\A\z": "%",
+    ".{180}": "$0~/~",
+}
+
 
 def is_storage_path(text: Column | str) -> Column:
     """Whether the text starts with `gs://`, in just that spelling."""
@@ -120,9 +129,21 @@ def listing_name(namespace: Column | str, name: Column | str) -> Column:
     return F.concat(namespace, F.lit("."), escaped, F.lit(LISTING_SUFFIX))
 
 
-def without_volume_number(name: Column | str) -> Column:
-    """The name of a log or list without the `.2`, `.3` and so on that its further volumes have."""
-    return F.regexp_replace(name, r"(\.csv|\.txt)\.\d+\z", "$1")
+def escaped_name(text: Column | str) -> Column:
+    """Any text as a name that every store takes and no reader hides. Plain names stay as they are.
+
+    Other characters become `%XX`, empty text is `%`, and a long name goes on in a subfolder.
+    """
+    name = F.url_encode(text)
+    for pattern, escape in _NAME_ESCAPES.items():
+        name = F.regexp_replace(name, pattern, escape)
+    return name
+
+
+def unescaped_names(path: Column | str) -> Column:
+    """The texts that the parts of a path were made from by `escaped_name`."""
+    parts = F.split(F.regexp_replace(path, r"~/~|(?<![^/])%(?![^/])", ""), "/")
+    return F.transform(parts, lambda part: F.coalesce(percent_decode(part), part))
 
 
 def percent_decode(text: Column | str) -> Column:

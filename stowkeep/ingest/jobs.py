@@ -4,18 +4,23 @@
 them a data folder as `output`, and all other jobs read that table from then on.
 """
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowkeep.functions.json_values import with_fields
 from stowkeep.functions.paths import base_name
 from stowkeep.ingest.landing import READERS
+from stowkeep.ingest.refresh import apply_answers, fetch_times
 from stowkeep.session import side_by_side
 from stowkeep.sinks import filesystem
 from stowkeep.sinks.files import write_table
+from stowkeep.sinks.stored_table import StoredTable
 from stowkeep.sinks.versions import new_version, output_root, publish_table
 from stowkeep.sources.folders import list_files
-from stowkeep.sources.schemas import ENTITY, SCHEMAS, WORKSPACE
+from stowkeep.sources.payloads import KINDS, read_answers
+from stowkeep.sources.schemas import ENTITY, REFRESHED, SCHEMAS, WORKSPACE
 from stowkeep.sources.tables import stored_table
 
 # Completion marks, checksums and drafts that Spark, Hadoop and this library write beside data.
@@ -32,7 +37,8 @@ def land_tables(spark: SparkSession, landing_dir: str, *, output: str | None = N
     with new_version(spark, output) as folder:
         for table in sorted(READERS.keys() & filesystem.child_names(spark, landing_dir)):
             rows, rejected = READERS[table](spark, f"{landing_dir}/{table}")
-            rows = write_table(rows.select(*SCHEMAS[table].names), f"{folder}/{table}.parquet")
+            columns = (SCHEMAS | REFRESHED)[table].names
+            rows = write_table(rows.select(columns), f"{folder}/{table}.parquet")
             quarantine = f"{folder}/quarantine/{table}"
             n_rejected = 0 if rejected is None else write_table(rejected, quarantine).count()
             counts.append((table, rows.count(), n_rejected))
@@ -53,8 +59,9 @@ def load_workspaces(
 ) -> DataFrame:
     """Load JSON answers of the workspace list into a table that can be refreshed.
 
-    Records are merged into `<output>/workspaces` by namespace and name; those without a key or
-    a bucket go to `<output>/quarantine`. Returns the table with tags and attributes counted.
+    Records are merged into `<output>/workspaces` by namespace and name, unless the stored one
+    was modified later. Those without a key or a bucket go to `<output>/quarantine`. Returns the
+    table with tags and attributes counted.
     """
     workspaces = _load(spark, "workspaces", payload_dir, output)
     return with_fields(workspaces).select(
@@ -71,13 +78,36 @@ def load_workspaces(
 def load_entities(spark: SparkSession, payload_dir: str, *, output: str | None = None) -> DataFrame:
     """Load JSON answers about the workspaces' entities into a table that can be refreshed.
 
-    Records are merged into `<output>/entities`; failed answers and records without a key go to
-    `<output>/quarantine`. Returns the table with the attributes counted.
+    Works like `load_answers`, and returns the table with the attributes counted.
     """
-    entities = _load(spark, "entities", payload_dir, output)
+    entities = load_answers(spark, payload_dir, kind="entities", output=output)
     return with_fields(entities).select(*ENTITY, _n_attributes())
 
 
+def load_answers(
+    spark: SparkSession,
+    payload_dir: str,
+    *,
+    kind: Literal["entities", "submissions", "usage", "location"],
+    output: str | None = None,
+) -> DataFrame:
+    """Refresh one table from JSON answers about workspaces, in whatever order they are loaded.
+
+    `<output>/<kind>` holds the rows of each workspace's newest good answer and no others, and
+    `<output>/fetch_times` says when that was fetched. Failed, cut-off and misshapen answers go
+    to `<output>/quarantine` with the reason. Returns the table.
+    """
+    root = output_root(spark, output)
+    answers = read_answers(spark, payload_dir, KINDS[kind])
+    table, times = _seeded(spark, root, kind), fetch_times(spark, root, kind)
+    if table.exists():
+        times.seed(table.read().groupBy(WORKSPACE).agg(F.max("fetched_at").alias("fetched_at")))
+    with side_by_side(spark) as start:
+        start(publish_table, answers.rejected, f"{root}/quarantine/{kind}", "rejected")
+        apply_answers(answers, table, times)
+    return table.read()
+
+
 def list_folder_tree(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
     """List any folder tree into an inventory of paths and sizes, without bookkeeping files.
 
@@ -97,14 +127,30 @@ def _n_attributes() -> Column:
     return F.coalesce(F.array_size(F.map_keys("fields")), F.lit(0)).alias("n_attributes")
 
 
+def _seeded(spark: SparkSession, root: str, table: str) -> StoredTable:
+    """The stored table, which starts as the landed one if `root` is a data folder."""
+    stored, landed = stored_table(spark, root, table), f"{root}/{table}.parquet"
+    if filesystem.exists(spark, landed):
+        stored.seed(spark.read.schema(stored.schema).parquet(landed).distinct())
+    return stored
+
+
 def _load(spark: SparkSession, table: str, source: str, output: str | None) -> DataFrame:
     root = output_root(spark, output)
     rows, rejected = READERS[table](spark, source)
-    stored = stored_table(spark, root, table)
+    stored = _seeded(spark, root, table)
     rows = rows.select(*stored.schema.names)
-    if filesystem.exists(spark, f"{root}/{table}.parquet"):
-        stored.seed(spark.read.schema(stored.schema).parquet(f"{root}/{table}.parquet").distinct())
+    if stored.exists():
+        rows = rows.subtract(stored.read())
+        if table == "workspaces":
+            rows = _unless_outdated(rows, stored.read())
     with side_by_side(spark) as start:
         start(publish_table, rejected, f"{root}/quarantine/{table}", "rejected")
-        start(stored.merge, rows.subtract(stored.read()) if stored.exists() else rows)
+        start(stored.merge, rows)
     return stored.read()
+
+
+def _unless_outdated(workspaces: DataFrame, stored: DataFrame) -> DataFrame:
+    known = stored.select(*WORKSPACE, F.col("last_modified").alias("known"))
+    is_outdated = F.coalesce("last_modified", F.lit("")) < F.coalesce("known", F.lit(""))
+    return workspaces.join(known, WORKSPACE, "left").where(~is_outdated)

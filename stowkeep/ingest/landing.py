@@ -15,21 +15,22 @@ A reader returns the table and, if it can reject input, what it rejected.
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowkeep.functions.paths import bucket_of
+from stowkeep.ingest.refresh import one_per_key
 from stowkeep.sinks.files import CSV_DIALECT
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sources import payloads
 from stowkeep.sources.copy_logs import read_copy_logs
-from stowkeep.sources.lines import read_numbered_lines, relative_name, without_carriage_return
-from stowkeep.sources.schemas import ENTITY, HTTP_OK, KEYS, LOG_LINE, SCHEMAS, WORKSPACE
+from stowkeep.sources.lines import relative_name
+from stowkeep.sources.schemas import HTTP_OK, KEYS, LOG_LINE, REFRESHED, SCHEMAS, WORKSPACE
 from stowkeep.sources.settings import FleetSettings
-from stowkeep.sources.text_files import read_agenda, read_table_manifest
+from stowkeep.sources.text_files import read_agenda, read_list_lines, read_table_manifest
 
 Landed = tuple[DataFrame, DataFrame | None]
 
@@ -38,7 +39,7 @@ def land_workspaces(spark: SparkSession, path: str) -> Landed:
     """Of several records of one workspace the last modified wins."""
     records = payloads.read_workspace_records(spark, path)
     accepted, rejected = _split(records, _has(*WORKSPACE, "bucket") & F.isnull("malformed"))
-    return _one_per_key(accepted, "workspaces", greatest="last_modified"), rejected
+    return one_per_key(accepted, WORKSPACE, greatest="last_modified"), rejected
 
 
 def land_copy_log(spark: SparkSession, path: str) -> Landed:
@@ -47,18 +48,11 @@ def land_copy_log(spark: SparkSession, path: str) -> Landed:
     return accepted, rejected.select(*LOG_LINE, "record")
 
 
-def land_entities(spark: SparkSession, path: str) -> Landed:
-    """Of several records of one entity the last fetched wins."""
-    accepted, rejected = _split(payloads.read_entity_records(spark, path), _has(*ENTITY))
-    return _one_per_key(accepted, "entities", greatest="fetched_at"), rejected
-
-
-def land_submissions(spark: SparkSession, path: str) -> Landed:
-    """Of several records of one submission the last fetched wins, since its status moves on."""
-    complete = _has("submission_id", *WORKSPACE, "status", "submitted_at")
-    records = payloads.read_submission_records(spark, path)
-    accepted, rejected = _split(records, complete & (F.col("submission_id") != ""))
-    return _one_per_key(accepted, "submissions", greatest="fetched_at"), rejected
+def land_answers(table: str, spark: SparkSession, path: str) -> Landed:
+    """Of each workspace's answers only the newest good one counts. Rows keep its `fetched_at`."""
+    answers = payloads.read_answers(spark, path, payloads.KINDS[table])
+    rows = one_per_key(answers.rows, KEYS[table], greatest="fetched_at")
+    return rows.select(REFRESHED[table].names), answers.rejected
 
 
 def land_bucket_usage(spark: SparkSession, path: str) -> Landed:
@@ -69,7 +63,7 @@ def land_bucket_usage(spark: SparkSession, path: str) -> Landed:
 def land_bucket_location(spark: SparkSession, path: str) -> Landed:
     """A failed lookup names only its bucket, and gives way to one that succeeded."""
     accepted, rejected = _split(payloads.read_locations(spark, path), _has("bucket"))
-    return _one_per_key(accepted, "bucket_location", greatest="location"), rejected
+    return one_per_key(accepted, ["bucket"], greatest="location"), rejected
 
 
 def land_bucket_objects(spark: SparkSession, path: str) -> Landed:
@@ -93,12 +87,8 @@ def land_entity_exports(spark: SparkSession, path: str) -> Landed:
 
 def land_path_lists(spark: SparkSession, path: str) -> Landed:
     """Blank lines keep their numbers and have no path."""
-    lines = read_numbered_lines(spark, path).select(
-        F.col("name").alias("list_name"),
-        "line_no",
-        F.substring_index("name", "/", 1).alias("list_kind"),
-        F.nullif(without_carriage_return(F.col("line")), F.lit("")).alias("path"),
-    )
+    kind = F.substring_index("list_name", "/", 1)
+    lines = read_list_lines(spark, path).withColumn("list_kind", kind)
     return _split(lines, F.col("list_kind").isin("size", "remove"))
 
 
@@ -116,8 +106,8 @@ READERS: dict[str, Callable[[SparkSession, str], Landed]] = {
     "workspaces": land_workspaces,
     "bucket_location": land_bucket_location,
     "bucket_usage": land_bucket_usage,
-    "entities": land_entities,
-    "submissions": land_submissions,
+    "entities": partial(land_answers, "entities"),
+    "submissions": partial(land_answers, "submissions"),
     "bucket_objects": land_bucket_objects,
     "copy_log": land_copy_log,
     "agenda": lambda spark, path: (read_agenda(spark, path), None),
@@ -136,9 +126,3 @@ def _split(rows: DataFrame, accept: Column) -> Landed:
 
 def _has(*columns: str) -> Column:
     return reduce(and_, map(F.isnotnull, columns))
-
-
-def _one_per_key(records: DataFrame, table: str, greatest: str) -> DataFrame:
-    """Each key's record with the `greatest` value. In a tie the rest decides, so reruns agree."""
-    winner = F.max(F.struct(greatest, F.struct(*SCHEMAS[table].names).alias("row")))["row"]
-    return records.groupBy(*KEYS[table]).agg(winner.alias("row")).select("row.*")

@@ -9,10 +9,11 @@ from stowkeep.fleet.usage import latest_usage
 from stowkeep.inventory import estimates, listings, profiles, sizes, upkeep
 from stowkeep.inventory.objects import distinct_objects
 from stowkeep.model.paths import mentioned_paths
-from stowkeep.sinks.files import write_delimited, write_path_list, write_table
+from stowkeep.sinks.files import write_path_list, write_table
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sinks.stored_table import StoredTable
 from stowkeep.sinks.versions import current_version, new_version, output_root
+from stowkeep.sources.requests import chosen_lists
 from stowkeep.sources.tables import Tables, parse_workspace, stored_table
 
 
@@ -41,6 +42,7 @@ def path_sizes(
     *,
     output: str | None = None,
     lists: Sequence[str] = (),
+    list_file: str | None = None,
     batch_size: int = 1_000,
 ) -> DataFrame:
     """Give the size of every file, folder or bucket that the size lists name.
@@ -49,14 +51,13 @@ def path_sizes(
     second, and the returned rows as `measured`. Lines are numbered in batches of `batch_size`.
     """
     tables = Tables(spark, data_dir)
-    lines = tables.list_lines("size", lists).where(F.col("path").isNotNull())
+    lines = chosen_lists(tables, "size", lists, list_file).where(F.col("path").isNotNull())
     batched = materialize(sizes.with_batch_numbers(lines, batch_size))
     measured = sizes.measure_paths(batched, tables.bucket_objects)
     columns = ["list_name", "line_no", "path", "batch_no", "n_objects", "size_bytes"]
     with new_version(spark, output) as folder:
         measured = write_table(measured.select(*columns), f"{folder}/measured")
-        report = measured.orderBy("list_name", "line_no").select("size_bytes", "path")
-        write_delimited(report, f"{folder}/sizes", separator=",", header=False)
+        sizes.write_size_report(measured, f"{folder}/sizes")
     return measured
 
 
@@ -122,7 +123,12 @@ def approx_common_file_names(
 
 
 def removal_apply(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, lists: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    lists: Sequence[str] = (),
+    list_file: str | None = None,
 ) -> DataFrame:
     """Apply the removal lists to the stored inventory and report what each bucket lost.
 
@@ -132,7 +138,7 @@ def removal_apply(
     tables = Tables(spark, data_dir)
     root = output_root(spark, output)
     inventory = _seeded_inventory(tables, root)
-    paths = tables.list_lines("remove", lists).select("path").dropna().distinct()
+    paths = chosen_lists(tables, "remove", lists, list_file).select("path").dropna().distinct()
     stored = inventory.read().withColumn("is_stored", F.lit(True))
     listed = materialize(paths.join(stored, "path", "left"))
     with new_version(spark, f"{root}/unmatched") as folder:

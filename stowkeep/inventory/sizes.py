@@ -8,6 +8,7 @@ from stowkeep.functions.paths import SCHEME, bucket_of, leading_folder, parent_f
 from stowkeep.inventory.objects import distinct_objects, per_workspace
 from stowkeep.operators.joins import join_large, prefilter
 from stowkeep.operators.ordering import with_running
+from stowkeep.sinks.files import write_delimited
 from stowkeep.sources.schemas import WORKSPACE
 
 # The slashes of `gs://bucket/`.
@@ -61,6 +62,12 @@ def measure_paths(lines: DataFrame, listing: DataFrame) -> DataFrame:
     return join_large(lines, measured, "path", spread=["list_name", "line_no"])
 
 
+def write_size_report(measured: DataFrame, path: str) -> None:
+    """Write measured lines in their order as headerless CSV, the size first and the path second."""
+    report = measured.orderBy("list_name", "line_no").select("size_bytes", "path")
+    write_delimited(report, path, separator=",", header=False)
+
+
 def with_batch_numbers(lines: DataFrame, batch_size: int) -> DataFrame:
     """Add `batch_no`, which counts each list's lines off in batches, from 1."""
     if batch_size < 1:

@@ -1,11 +1,16 @@
 """Checks requests for data-model tables and extracts the tables from their exports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowkeep.functions.paths import escaped_name
 from stowkeep.operators.multisets import with_membership
+from stowkeep.sinks.sorted_text import write_single_files
 from stowkeep.sources.exports import export_records
+from stowkeep.sources.probes import with_found
+from stowkeep.sources.records import tab_cells, tab_record
 from stowkeep.sources.schemas import ENTITY_TABLE, HTTP_OK, WORKSPACE
+from stowkeep.sources.tables import is_workspace
 
 
 def check_requests(
@@ -58,6 +63,7 @@ def table_cells(chunks: DataFrame) -> DataFrame:
     columns = F.posexplode("header").alias("index", "column_name")
     return (
         export_records(chunks)
+        .withColumn("cells", tab_cells(F.col("record")))
         .select(*ENTITY_TABLE, "row_no", "cells", columns)
         .select(
             *ENTITY_TABLE,
@@ -69,11 +75,48 @@ def table_cells(chunks: DataFrame) -> DataFrame:
     )
 
 
-def wide_table(cells: DataFrame, namespace: str, name: str, entity_type: str) -> DataFrame:
+def table_headers(chunks: DataFrame) -> DataFrame:
+    """The `header` and `n_records` of each table that could be read."""
+    n_records = F.sum(F.array_size("records")).alias("n_records")
+    return chunks.where(F.isnull("problem")).groupBy(*ENTITY_TABLE, "header").agg(n_records)
+
+
+def wide_table(
+    headers: DataFrame, cells: DataFrame, namespace: str, name: str, entity_type: str
+) -> DataFrame:
     """One extracted table in its own shape: its columns as text, its records in file order."""
-    for column, value in zip(ENTITY_TABLE, (namespace, name, entity_type)):
-        cells = cells.where(F.col(column) == value)
-    first_record = cells.where(F.col("row_no") == 1).select("column_no", "column_name")
-    header = dict(sorted(first_record.collect()))
-    records = cells.groupBy("row_no").pivot("column_no", list(header)).agg(F.max("cell"))
-    return records.orderBy("row_no").drop("row_no").toDF(*header.values())
+    is_wanted = is_workspace(namespace, name) & (F.col("entity_type") == entity_type)
+    if (table := headers.where(is_wanted).first()) is None:
+        raise ValueError(f"no table {entity_type} of {namespace}/{name} was extracted")
+    numbers = list(range(1, len(table.header) + 1))
+    records = cells.where(is_wanted).groupBy("row_no").pivot("column_no", numbers).agg(F.max("cell"))
+    return records.orderBy("row_no").drop("row_no").toDF(*table.header)
+
+
+def write_table_files(chunks: DataFrame, folder: str) -> DataFrame:
+    """Write each table of the stored chunks as one tab-separated file, and describe the files.
+
+    Dots may fall differently in two tables' names, so each workspace has a folder of its own.
+    """
+
+    def as_wide_as_header(record: Column) -> Column:
+        width = F.array_size("header")
+        filled = F.concat(tab_cells(record), F.array_repeat(F.lit(""), width))
+        return tab_record(F.slice(filled, 1, width))
+
+    file_name = F.concat_ws(".", *ENTITY_TABLE, F.lit("txt"))
+    url = F.concat_ws("/", F.lit(folder), *map(escaped_name, [*WORKSPACE, file_name]))
+    header = F.when(F.col("rows_before") == 0, tab_record(F.col("header")))
+    write_single_files(
+        chunks.where(F.isnull("problem")).withColumn("url", url),
+        order=["rows_before"],
+        line=F.concat_ws("\n", header, F.transform("records", as_wide_as_header)),
+    )
+    return with_found(table_headers(chunks), url, checksum=True).select(
+        *ENTITY_TABLE,
+        file_name.alias("file_name"),
+        F.array_size("header").alias("n_columns"),
+        "n_records",
+        F.col("found_bytes").alias("size_bytes"),
+        F.col("found_md5").alias("md5"),
+    )

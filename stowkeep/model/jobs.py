@@ -9,6 +9,7 @@ from stowkeep.model import extraction, footprints, rewrite, sharing, values
 from stowkeep.model.paths import mentioned_paths, path_occurrences
 from stowkeep.plans.agenda import bucket_pairs
 from stowkeep.session import side_by_side
+from stowkeep.sinks import filesystem
 from stowkeep.sinks.files import clustered, write_delimited, write_table
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sinks.versions import current_version, new_version
@@ -109,20 +110,20 @@ def model_path_rewrite(
 
     Writes `entities.parquet` and `workspaces.parquet` with the paths of the chosen layout.
     Sources with several destinations are left alone and listed in `ambiguous_sources`.
+    A source inside another one goes its own way, and is listed in `overlapping_sources`.
     Returns each changed path under both layouts.
     """
     tables = Tables(spark, data_dir)
     pairs = bucket_pairs(chosen_agenda(tables, agenda_file))
     occurrences = path_occurrences(tables.workspaces, tables.entities)
-    moved = materialize(rewrite.moved_paths(occurrences, pairs))
+    changes = rewrite.path_changes(rewrite.moved_paths(occurrences, pairs))
+    edits = changes.withColumnRenamed(f"{layout}_path", "new_path")
     ambiguous = rewrite.destinations_by_source(pairs).where(F.col("n_destinations") > 1)
     with new_version(spark, output) as folder, side_by_side(spark) as start:
-        entities = rewrite.rewrite_entities(tables.entities, moved, layout)
-        start(write_table, entities, f"{folder}/entities.parquet")
-        workspaces = rewrite.rewrite_workspaces(tables.workspaces, moved, layout)
-        start(write_table, workspaces, f"{folder}/workspaces.parquet")
         start(write_table, ambiguous.drop("destination_bucket"), f"{folder}/ambiguous_sources")
-    return rewrite.path_changes(moved)
+        start(write_table, rewrite.overlapping_sources(pairs), f"{folder}/overlapping_sources")
+        rewrite.write_rewritten(tables.entities, tables.workspaces, edits, folder)
+    return changes
 
 
 def table_manifest_validate(
@@ -147,29 +148,63 @@ def entity_table_extract(
 ) -> DataFrame:
     """Extract the requested data-model tables from their plain or zipped exports.
 
-    Writes `cells`, ordered so that `table_of` reads only the table that it is asked for, and
-    `rejected` with the reason for every request that gave none. A single table asked for by
-    `workspace` and `entity_type` is also written in its own shape, as the tab-separated `table`.
+    Writes `cells`, ordered so that `table_of` reads only the table that it is asked for, their
+    `headers`, and `rejected` with the reason for every request that gave none. A single table
+    asked for by `workspace` and `entity_type` is also written in its own shape, as `table`.
     """
-    tables = Tables(spark, data_dir, [workspace] if workspace else ())
-    manifest = chosen_manifest(tables, manifest_file, workspace, entity_type)
-    checked = materialize(
-        extraction.check_requests(manifest, tables.entities, tables.entity_exports)
-    )
-    accepted = checked.where(F.col("status") == "ok")
-    exports = tables.entity_exports.join(accepted, ENTITY_TABLE, "left_semi")
-    chunks = materialize(read_export_chunks(exports))
+    checked, chunks = _open_requested(spark, data_dir, manifest_file, workspace, entity_type)
     with new_version(spark, output) as folder, side_by_side(spark) as start:
         start(write_table, extraction.rejected_requests(checked, chunks), f"{folder}/rejected")
+        headers = start(write_table, extraction.table_headers(chunks), f"{folder}/headers")
         spread = clustered(chunks, *ENTITY_TABLE, "rows_before")
         cells = write_table(extraction.table_cells(spread), f"{folder}/cells")
-        if workspace and not cells.isEmpty():
-            table = extraction.wide_table(cells, *parse_workspace(workspace), entity_type)
-            write_delimited(table, f"{folder}/table")
+        if workspace and not headers.result().isEmpty():
+            key = *parse_workspace(workspace), entity_type
+            write_delimited(extraction.wide_table(headers.result(), cells, *key), f"{folder}/table")
     return cells
 
 
+def entity_table_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    manifest_file: str | None = None,
+    workspace: str | None = None,
+    entity_type: str | None = None,
+) -> DataFrame:
+    """Deliver each requested data-model table as one tab-separated file with its own columns.
+
+    Writes `tables/<namespace>/<name>/<namespace>.<name>.<entity type>.txt`, their `index`, and
+    `rejected` with the reason for every request that gave no file.
+    """
+    checked, chunks = _open_requested(spark, data_dir, manifest_file, workspace, entity_type)
+    with new_version(spark, output) as folder, side_by_side(spark) as start:
+        start(write_table, extraction.rejected_requests(checked, chunks), f"{folder}/rejected")
+        files = extraction.write_table_files(chunks, filesystem.qualified(spark, f"{folder}/tables"))
+        return write_table(files, f"{folder}/index")
+
+
 def table_of(spark: SparkSession, extracted: str, *, workspace: str, entity_type: str) -> DataFrame:
     """Fetch one table, in its own shape, from the output of `entity_table_extract`."""
-    cells = spark.read.parquet(f"{current_version(spark, extracted)}/cells")
-    return extraction.wide_table(cells, *parse_workspace(workspace), entity_type)
+    folder = current_version(spark, extracted)
+    headers, cells = (spark.read.parquet(f"{folder}/{part}") for part in ("headers", "cells"))
+    return extraction.wide_table(headers, cells, *parse_workspace(workspace), entity_type)
+
+
+def _open_requested(
+    spark: SparkSession,
+    data_dir: str,
+    manifest_file: str | None,
+    workspace: str | None,
+    entity_type: str | None,
+) -> tuple[DataFrame, DataFrame]:
+    """The checked requests, and the chunks of the exports of those that are in order."""
+    tables = Tables(spark, data_dir, [workspace] if workspace else ())
+    manifest = chosen_manifest(tables, manifest_file, workspace, entity_type)
+    checked = materialize(
+        extraction.check_requests(manifest, tables.entities, tables.entity_exports)
+    )
+    accepted = checked.where(F.col("status") == "ok")
+    exports = tables.entity_exports.join(accepted, ENTITY_TABLE, "left_semi")
+    return checked, materialize(read_export_chunks(exports))

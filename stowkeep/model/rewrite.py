@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from stowkeep.functions.json_values import STRING_TOKEN
 from stowkeep.functions.paths import storage_path
 from stowkeep.model.paths import MODEL_CELL
+from stowkeep.operators.multisets import repeat_rows
 from stowkeep.operators.prefixes import join_folders
+from stowkeep.session import side_by_side
+from stowkeep.sinks.files import write_table
+from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.schemas import ENTITY, WORKSPACE
-from stowkeep.workers import ship_with_tasks
+from stowkeep.workers import Rows, map_partitions, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -29,22 +33,30 @@ def destinations_by_source(pairs: DataFrame) -> DataFrame:
     )
 
 
+def moving_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs whose source has exactly one destination, other than itself."""
+    elsewhere = F.col("source_bucket") != F.col("destination_bucket")
+    return destinations_by_source(pairs).where((F.col("n_destinations") == 1) & elsewhere)
+
+
 def moved_paths(occurrences: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The occurrences of paths in a source that has exactly one destination other than itself.
+    """Each occurrence of a path in a moving source, once. Of two sources the inner one counts.
 
     Adds the source as `folder`, and what replaces it as `nested_folder` and `mirror_folder`.
     """
-    source, destination, end = F.col("source_bucket"), F.col("destination_bucket"), F.lit("")
-    moves = (
-        destinations_by_source(pairs)
-        .where((F.col("n_destinations") == 1) & (source != destination))
-        .select(
-            storage_path(source, end).alias("folder"),
-            storage_path(destination, source, end).alias("nested_folder"),
-            storage_path(destination, end).alias("mirror_folder"),
-        )
-    )
-    return join_folders(occurrences, moves)
+    moves = _moves(pairs)
+    matches = join_folders(occurrences, moves)
+    innermost = F.max(F.struct(*moves.columns, "count")).alias("move")
+    counted = matches.groupBy(matches.columns).count()
+    chosen = counted.groupBy(occurrences.columns).agg(innermost)
+    return repeat_rows(materialize(chosen.select(*occurrences.columns, "move.*")), "count")
+
+
+def overlapping_sources(pairs: DataFrame) -> DataFrame:
+    """Each moving `inner` folder with every other moving folder that is `outer` to it."""
+    folders = _moves(pairs).select("folder")
+    nested = join_folders(folders.toDF("path"), folders).where(F.col("path") != F.col("folder"))
+    return nested.select(F.col("path").alias("inner"), F.col("folder").alias("outer"))
 
 
 def path_changes(moved: DataFrame) -> DataFrame:
@@ -58,57 +70,60 @@ def path_changes(moved: DataFrame) -> DataFrame:
     )
 
 
-def rewrite_entities(entities: DataFrame, moved: DataFrame, layout: Layout) -> DataFrame:
-    """The distinct entities with the paths of `moved_paths` replaced."""
-    cells = moved.where(F.col("entity").isNotNull()).withColumnRenamed("table_name", "entity_type")
-    return _rewrite(entities.dropDuplicates(ENTITY), cells, ENTITY, layout)
-
-
-def rewrite_workspaces(workspaces: DataFrame, moved: DataFrame, layout: Layout) -> DataFrame:
-    """The workspaces with the paths of `moved_paths` replaced in their own attributes."""
-    return _rewrite(workspaces, moved.where(F.col("entity").isNull()), WORKSPACE, layout)
+def write_rewritten(entities: DataFrame, workspaces: DataFrame, edits: DataFrame, folder: str) -> None:
+    """Write both tables with each `old_path` replaced by its `new_path` in the cell named."""
+    of_entities = edits.dropna(subset="entity").withColumnRenamed("table_name", "entity_type")
+    tables = {
+        "entities": _rewrite(entities.dropDuplicates(ENTITY), of_entities, ENTITY),
+        "workspaces": _rewrite(workspaces, edits.where(F.isnull("entity")), WORKSPACE),
+    }
+    with side_by_side(edits.sparkSession) as start:
+        for name, rows in tables.items():
+            start(write_table, rows, f"{folder}/{name}.parquet")
 
 
-def replace_folders(attributes: str | None, edits: list[list[str]] | None) -> str | None:
-    """Apply `[key, old folder, new folder]` edits to the paths of a valid JSON object.
+def replace_paths(attributes: str, edits: dict[tuple[str, str], str]) -> str:
+    """Give the paths of a valid JSON object the new text that `edits` has for their key and them.
 
     Only strings that count as paths change. The text around them is kept as it is written,
     so key order, spacing and the digits of numbers all survive.
     """
-    if attributes is None:
-        return None
-    by_key: dict[str, list[tuple[str, str]]] = {}
-    for key, old, new in sorted(map(tuple, edits), reverse=True):
-        by_key.setdefault(key, []).append((old, new))
+    pieces, copied = [], 0
     # The way to the current token: a key for each open object, None for each open list.
     trail: list[str | None] = []
-
-    def visit(match: re.Match) -> str:
-        token = match[0]
-        if token in ("[", "{"):
+    for match in _KEY_STRING_OR_BRACKET.finditer(attributes):
+        if match[0] in "[{":
             trail.append(None)
-        elif token in ("]", "}"):
+        elif match[0] in "]}":
             trail.pop()
         elif match["colon"]:
             trail[-1] = json.loads(match["string"])
-        elif trail[0] in by_key and (set(trail[1:]) <= {None} or trail[1:] == ["items", None]):
-            path = json.loads(token)
-            for old, new in by_key[trail[0]]:
-                if path.startswith(old):
-                    return json.dumps(new + path.removeprefix(old))
-        return token
-
-    return _KEY_STRING_OR_BRACKET.sub(visit, attributes)
-
-
-def _rewrite(rows: DataFrame, moved: DataFrame, key: list[str], layout: Layout) -> DataFrame:
-    # A row has no more edits than it has paths, and only edited attributes go to Python.
-    edit = F.array("column_name", "folder", f"{layout}_folder")
-    edits = moved.groupBy(*key).agg(F.collect_set(edit).alias("edits"))
-    affected = F.when(F.col("edits").isNotNull(), F.col("attributes"))
-    edited = F.udf(replace_folders, "string", useArrow=True)(affected, "edits")
-    return (
-        rows.join(edits, key, "left")
-        .withColumn("attributes", F.coalesce(edited, "attributes"))
-        .select(*rows.columns)
+        elif (new := edits.get((trail[0], json.loads(match[0])))) and (
+            set(trail[1:]) <= {None} or trail[1:] == ["items", None]
+        ):
+            pieces += attributes[copied : match.start()], json.dumps(new)
+            copied = match.end()
+    return "".join(pieces) + attributes[copied:]
+
+
+def _moves(pairs: DataFrame) -> DataFrame:
+    source, destination, end = F.col("source_bucket"), F.col("destination_bucket"), F.lit("")
+    return moving_pairs(pairs).select(
+        storage_path(source, end).alias("folder"),
+        storage_path(destination, source, end).alias("nested_folder"),
+        storage_path(destination, end).alias("mirror_folder"),
     )
+
+
+def _rewrite(rows: DataFrame, edits: DataFrame, key: list[str]) -> DataFrame:
+    """Only the rows with edits go to Python, and a row has no more edits than it has paths."""
+    edit = F.array("column_name", "old_path", "new_path")
+    affected = rows.join(edits.groupBy(*key).agg(F.collect_set(edit).alias("edits")), key)
+    edited = map_partitions(affected, _edit_rows, rows.schema.toNullable().toDDL())
+    return edited.unionByName(rows.join(edits.select(*key).distinct(), key, "left_anti"))
+
+
+def _edit_rows(rows: Rows) -> Rows:
+    for row in rows:
+        edits = {(key, old): new for key, old, new in row["edits"]}
+        yield row | {"attributes": replace_paths(row["attributes"], edits)}

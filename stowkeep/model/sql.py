@@ -165,14 +165,18 @@ SELECT namespace, name, min(bucket) AS group_bucket, count(*) AS group_size
 FROM connected GROUP BY ALL
 """
 
+MOVING_SOURCES = f"""
+SELECT source_bucket, min(destination_bucket) AS target FROM ({BUCKET_PAIRS})
+GROUP BY source_bucket HAVING count(*) = 1 AND target <> source_bucket
+"""
+
 PATH_CHANGES = f"""
-WITH moves AS (
-    SELECT source_bucket, min(destination_bucket) AS target FROM ({BUCKET_PAIRS})
-    GROUP BY source_bucket HAVING count(*) = 1 AND target <> source_bucket)
 SELECT namespace, name, table_name, entity, column_name, path AS old_path,
        'gs://' || target || '/' || substr(path, 6) AS nested_path,
        'gs://' || target || substr(path, 6 + length(source_bucket)) AS mirror_path
-FROM ({PATH_OCCURRENCES}) JOIN moves ON starts_with(path, 'gs://' || source_bucket || '/')
+FROM ({PATH_OCCURRENCES})
+JOIN ({MOVING_SOURCES}) ON starts_with(path, 'gs://' || source_bucket || '/')
+QUALIFY length(source_bucket) = max(length(source_bucket)) OVER (PARTITION BY path)
 """
 
 CHECKED_REQUESTS = """

@@ -8,6 +8,7 @@ from stowkeep.functions.paths import base_name, storage_path, without_scheme
 from stowkeep.operators.joins import join_dimension
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.exports import export_records, is_set_type, read_export_chunks
+from stowkeep.sources.records import tab_cells
 from stowkeep.sources.schemas import ENTITY_TABLE, HTTP_OK
 
 REQUEST = [*ENTITY_TABLE, "download_column"]
@@ -25,16 +26,17 @@ def plan_downloads(
         raise ValueError("batches must be at least 1")
     requests = manifest.select(*REQUEST).dropna().distinct()
     readable = exports.where((F.col("status_code") == HTTP_OK) & ~is_set_type("entity_type"))
-    chunks = materialize(read_export_chunks(readable.join(requests, ENTITY_TABLE, "left_semi")))
-    checked = materialize(_check(requests, exports, chunks))
+    chunks = read_export_chunks(readable.join(requests, ENTITY_TABLE, "left_semi"))
+    columns = materialize(_requested_columns(chunks, requests))
+    checked = materialize(_check(requests, exports, columns))
 
-    served = checked.where(F.col("reason").isNull()).select(*REQUEST, "column_index", "n_records")
-    records = export_records(join_dimension(chunks, served, ENTITY_TABLE, spread="rows_before"))
+    served = checked.where(F.col("reason").isNull()).select(*REQUEST, "n_records")
+    records = export_records(join_dimension(columns, served, REQUEST, spread="rows_before"))
     downloads = records.select(
         *REQUEST,
         "row_no",
         batch_number(F.col("row_no"), F.col("n_records"), batches).alias("batch_no"),
-        F.get("cells", "column_index").alias("path"),
+        F.col("record").alias("path"),
     )
     rejected = checked.where(F.col("reason").isNotNull()).select(*REQUEST, "reason")
     return downloads.where(F.col("path") != ""), rejected
@@ -72,20 +74,28 @@ def download_copies(downloads: DataFrame, target: str) -> DataFrame:
     ).distinct()
 
 
-def _check(requests: DataFrame, exports: DataFrame, chunks: DataFrame) -> DataFrame:
-    tables = chunks.groupBy(*ENTITY_TABLE, "problem", "header").agg(
-        F.sum(F.array_size("records")).alias("n_records")
+def _requested_columns(chunks: DataFrame, requests: DataFrame) -> DataFrame:
+    """The chunks of each request, with only the cell of its column left of each record."""
+    index = (F.array_position("header", F.col("download_column")) - 1).cast("int")
+    cells = F.transform("records", lambda record: F.get(tab_cells(record), "index"))
+    problem = F.coalesce("problem", F.when(F.col("index") < 0, "unknown_column"))
+    return (
+        join_dimension(chunks, requests, ENTITY_TABLE, spread="rows_before")
+        .withColumn("index", index)
+        .select(*REQUEST, "rows_before", problem.alias("problem"), cells.alias("records"))
     )
-    column_index = (F.array_position("header", F.col("download_column")) - 1).cast("int")
+
+
+def _check(requests: DataFrame, exports: DataFrame, columns: DataFrame) -> DataFrame:
+    n_records = F.sum(F.array_size("records")).alias("n_records")
     reason = (
         F.when(is_set_type("entity_type"), "set_type")
         .when(F.col("status_code").isNull(), "no_export")
         .when(F.col("status_code") != HTTP_OK, "export_failed")
-        .when(F.col("problem").isNotNull(), F.col("problem"))
-        .when(column_index < 0, "unknown_column")
+        .otherwise(F.col("problem"))
     )
     return (
         requests.join(exports.select(*ENTITY_TABLE, "status_code"), ENTITY_TABLE, "left")
-        .join(tables, ENTITY_TABLE, "left")
-        .select(*REQUEST, column_index.alias("column_index"), "n_records", reason.alias("reason"))
+        .join(columns.groupBy(*REQUEST, "problem").agg(n_records), REQUEST, "left")
+        .select(*REQUEST, "n_records", reason.alias("reason"))
     )

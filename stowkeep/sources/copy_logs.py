@@ -1,18 +1,12 @@
-"""The CSV format of copy logs.
-
-Descriptions may hold line breaks. Spark's CSV source can then only read a file in a single
-task, and one log may be most of the data, so records are put together from numbered lines.
-"""
+"""The CSV format of copy logs."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stowkeep.functions.measures import quotient
-from stowkeep.operators.ordering import with_running
 from stowkeep.sinks.files import CSV_DIALECT, TIME_FORMAT
-from stowkeep.sinks.scratch import materialize
-from stowkeep.sources.lines import quote_count, read_numbered_lines, without_carriage_return
+from stowkeep.sources.lines import quote_count, read_numbered_lines
+from stowkeep.sources.records import join_records
 from stowkeep.sources.schemas import LOG_LINE, SCHEMAS
 
 # The header of a copy log, and the column that each of its fields is loaded into.
@@ -30,16 +24,6 @@ LOG_FIELDS = {
 }
 LOG_HEADER = ",".join(LOG_FIELDS)
 
-# Logs, and the numbered further volumes of very long ones.
-_LOG_FILES = "*.{csv,csv.[0-9]*}"
-
-# A quote that is never closed would make one record of the rest of its file. That text is
-# looked at in pieces of this many lines instead.
-_LINES_PER_PIECE = 100_000
-
-_FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LOG_FIELDS) - 1}}}\r?\z"
-
 
 def log_record() -> Column:
     """The ten fields of a row as one CSV record."""
@@ -47,52 +31,22 @@ def log_record() -> Column:
     return F.to_csv(F.struct(*LOG_FIELDS.values()), options)
 
 
-def read_copy_logs(spark: SparkSession, folder: str, pattern: str = _LOG_FILES) -> DataFrame:
+def read_copy_logs(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """The records of all logs in a folder, typed like the `copy_log` table.
 
     A log is named by its path below the folder, and `line_no` is the line that a record starts
     on. `record` is its text. It `is_broken` if it is malformed or lacks destination or result.
+    A log needn't have a header.
     """
-    lines = read_numbered_lines(spark, folder, pattern).withColumnRenamed("name", "log_name")
+    records = join_records(read_numbered_lines(spark, folder, pattern), ",", single_line_fields=2)
     schema = StructType([SCHEMAS["copy_log"][column] for column in LOG_FIELDS.values()])
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "malformed"}
     fields = F.from_csv("record", schema.add("malformed", "string").toDDL(), options)
     cut_off = (quote_count("record") % 2 == 1) | F.isnull("destination") | F.isnull("result")
     return (
-        _records(materialize(lines.where(~F.col("is_first"))))
-        .withColumn("record", without_carriage_return(F.col("record")))
-        .where(F.col("record") != "")
+        records.where(F.replace("record", F.lit('"'), F.lit("")) != LOG_HEADER)
+        .withColumnRenamed("name", "log_name")
         .select(*LOG_LINE, F.inline(F.array(fields)), "record")
         .withColumn("is_broken", F.isnotnull("malformed") | cut_off)
         .drop("malformed")
     )
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """Join the lines that a quoted field spans. All other lines are records as they stand.
-
-    So are lines that don't add up to a whole record. A line that was cut off inside a quoted
-    field therefore doesn't take along the lines that were appended after it.
-    """
-    in_long_record = F.col("starts_quoted") | F.col("ends_quoted")
-    pieces = with_running(
-        lines.where(in_long_record),
-        "opened_on",
-        F.max,
-        F.when(~F.col("starts_quoted"), F.col("line_no")).otherwise(0),
-        group=["log_name"],
-        block=quotient(F.col("line_no"), _LINES_PER_PIECE),
-        order=["line_no"],
-    )
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    piece_no = quotient(F.col("line_no") - F.col("opened_on"), _LINES_PER_PIECE)
-    text = F.array_join("lines.line", "\n")
-    as_one = F.array(F.col("lines")[0].withField("line", text))
-    joined = (
-        pieces.groupBy("log_name", "opened_on", piece_no)
-        .agg(in_order.alias("lines"))
-        .withColumn("lines", F.when(text.rlike(_WHOLE_RECORD), as_one).otherwise(F.col("lines")))
-        .select("log_name", F.inline("lines"))
-    )
-    single = lines.where(~in_long_record).select(*LOG_LINE, "line")
-    return single.unionByName(joined).withColumnRenamed("line", "record")

@@ -9,12 +9,14 @@ import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowkeep.sources.records import tab_cells
 from stowkeep.sources.schemas import ENTITY_TABLE
 from stowkeep.workers import Rows, map_partitions, ship_with_tasks
 
@@ -25,10 +27,10 @@ _CHUNKS_PER_BATCH = 32
 
 _CHUNK = """
     namespace string, name string, entity_type string, problem string,
-    header array<string>, rows_before bigint, records array<array<string>>"""
+    header string, rows_before bigint, records array<string>"""
 
-# An optional quoted part, any plain text, and what ends the cell.
-_CELL = re.compile(r'(?:"((?:[^"]++|"")*+)"?)?((?:[^\t\r\n]++|\r(?!\n))*+)(\t|\r?\n|\Z)')
+# Any whole cells, and then one whose quotes are still open.
+_ENDS_IN_QUOTES = re.compile(r'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^\t]*+\t)*+"(?:[^"]++|"")*+')
 
 _ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -51,57 +53,49 @@ def is_set_type(entity_type: Column | str) -> Column:
 
 
 def read_export_chunks(exports: DataFrame) -> DataFrame:
-    """Open each export and return its `header` and its `records`, in one or more chunks.
+    """Open each export and return the cells of its `header` and its unsplit `records`, in chunks.
 
     `rows_before` counts the records of earlier chunks. Every export has exactly one chunk in
     which that is 0. If the export can't be read, this chunk has a `problem` and nothing else.
     """
     member = F.when(is_set_type("entity_type"), F.concat("entity_type", F.lit("_entity.tsv")))
     bodies = exports.select(*ENTITY_TABLE, member.alias("member"), "content")
-    return map_partitions(bodies, _open_exports, _CHUNK, _CHUNKS_PER_BATCH)
+    chunks = map_partitions(bodies, _open_exports, _CHUNK, _CHUNKS_PER_BATCH)
+    return chunks.withColumn("header", tab_cells(F.col("header")))
 
 
 def export_records(chunks: DataFrame) -> DataFrame:
-    """One row per record, with its `row_no` from 1 and its `cells`."""
+    """One row per element of `records`, as `record`, with its `row_no` from 1."""
     return (
-        chunks.select("*", F.posexplode("records").alias("position", "cells"))
+        chunks.select("*", F.posexplode("records").alias("position", "record"))
         .withColumn("row_no", F.col("rows_before") + F.col("position") + 1)
         .drop("records", "rows_before", "position")
     )
 
 
-def split_records(text: str) -> Iterator[list[str]]:
-    """The records of tab-separated text with double-quoted cells, skipping empty lines."""
-    start = 0
-    while start < len(text):
-        end = text.find("\n", start) + 1 or len(text)
-        line = text[start:end]
-        if '"' in line:
-            cells, end = _quoted_record(text, start)
-            yield cells
-        elif line := line.removesuffix("\r\n").removesuffix("\n"):
-            yield line.split("\t")
-        start = end
+def cut_records(lines: Iterable[str]) -> Iterator[str]:
+    """Join the lines that a quoted cell spans, and drop line ends and empty lines."""
+    unfinished = []
+    for line in lines:
+        if unfinished or '"' in line:
+            if _ENDS_IN_QUOTES.fullmatch(f'"{line}' if unfinished else line):
+                unfinished.append(line)
+                continue
+            line, unfinished = "".join([*unfinished, line]), []
+        if record := line.removesuffix("\r\n").removesuffix("\n"):
+            yield record
+    if unfinished:
+        yield "".join(unfinished)
 
 
-def _quoted_record(text: str, start: int) -> tuple[list[str], int]:
-    cells, ending = [], "\t"
-    while ending == "\t":
-        match = _CELL.match(text, start)
-        quoted, plain, ending = match.groups("")
-        cells.append(quoted.replace('""', '"') + plain)
-        start = match.end()
-    return cells, start
-
-
-def _table_text(content: bytes | None, member: str | None) -> str:
+def _lines(content: bytes | None, member: str | None) -> Iterator[str]:
+    """The lines of a table, inflated and decoded one by one."""
     if content is None:
         raise UnreadableExport("no_content")
     try:
-        if member is not None:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                content = archive.read(member)
-        return content.decode("utf-8")
+        body = io.BytesIO(content)
+        with zipfile.ZipFile(body).open(member) if member else body as table:
+            yield from io.TextIOWrapper(table, "utf-8", newline="\n")
     except KeyError as error:
         raise UnreadableExport("missing_member") from error
     except UnicodeDecodeError as error:
@@ -111,13 +105,18 @@ def _table_text(content: bytes | None, member: str | None) -> str:
 
 
 def _chunks(export: dict) -> Rows:
+    """A fault may show only at the very end, so the table is read through once beforehand."""
     first = {column: export[column] for column in ENTITY_TABLE} | {"rows_before": 0}
     try:
-        records = split_records(_table_text(export["content"], export["member"]))
+        deque(_lines(export["content"], export["member"]), maxlen=0)
     except UnreadableExport as error:
         yield first | {"problem": str(error)}
         return
-    first["header"] = next(records, [])
+    records = cut_records(_lines(export["content"], export["member"]))
+    if (header := next(records, None)) is None:
+        yield first | {"problem": "no_header"}
+        return
+    first["header"] = header
     chunks = batched(records, RECORDS_PER_CHUNK)
     yield first | {"records": next(chunks, [])}
     for number, chunk in enumerate(chunks, start=1):

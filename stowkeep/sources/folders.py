@@ -4,10 +4,13 @@ Spark's file sources hold a whole listing in one process and leave out empty fil
 that start with a dot or an underscore, so they won't do for an inventory.
 """
 
+import os
 from collections import deque
+from collections.abc import Iterator
+from contextlib import suppress
 from functools import reduce
 
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +57,11 @@ def _walk(storage: Storage, root: str, relative_path: str) -> Rows:
         if not waiting:
             break
         folder = waiting.popleft()
-        system, path = storage.resolve(f"{root}/{folder}")
-        for info in system.get_file_info(FileSelector(path, allow_not_found=True)):
+        for info in _entries(*storage.resolve(f"{root}/{folder}")):
             if info.type == FileType.Directory:
                 waiting.append(f"{folder}{info.base_name}/")
+                if len(waiting) > FOLDERS_PER_VISIT:
+                    yield {"root": root, "relative_path": waiting.pop(), "is_folder": True}
             elif info.type == FileType.File:
                 yield {
                     "root": root,
@@ -68,3 +72,12 @@ def _walk(storage: Storage, root: str, relative_path: str) -> Rows:
                 }
     for folder in waiting:
         yield {"root": root, "relative_path": folder, "is_folder": True}
+
+
+def _entries(system: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """What lies directly in a folder. Arrow gives it all at once, so a mounted one is streamed."""
+    if system.type_name != "local":
+        yield from system.get_file_info(FileSelector(folder, allow_not_found=True))
+        return
+    with suppress(FileNotFoundError), os.scandir(folder) as entries:
+        yield from (system.get_file_info(entry.path) for entry in entries)

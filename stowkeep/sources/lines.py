@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowkeep.functions.paths import percent_decode, without_volume_number
+from stowkeep.functions.paths import percent_decode
 from stowkeep.operators.joins import join_dimension
 from stowkeep.sinks import filesystem
 from stowkeep.sources.storage import split_url
@@ -16,13 +16,13 @@ def relative_name(spark: SparkSession, file_url: Column | str, folder: str) -> C
     return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, folder: str, pattern: str = "*", *, joined_as: str | None = None
+) -> DataFrame:
     """Every `line` of the files at any depth in a folder, with its file's `name` and `line_no`.
 
-    The numbered volumes of a file go by its name and continue its line numbers. For CSV,
-    `is_first` marks the first line of a volume, and `starts_quoted` and `ends_quoted` say whether
-    a double quote is open there. One pass counts the lines and quotes of each file split; with
-    the counts of the splits before it, every split can then number itself.
+    With `joined_as`, the files are the parts of one text of that name. One pass counts the lines
+    of each file split; with the counts of the splits before it, every split can number itself.
     """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
     lines = text.select(
@@ -30,35 +30,18 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*") ->
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
-        quote_count("value").alias("n_quotes"),
     )
-
-    name = without_volume_number(relative_name(spark, "file", folder))
-    in_text = Window.partitionBy("name").orderBy(F.length("file"), "file", "split")
-    in_file = Window.partitionBy("name", "file").orderBy("split")
+    name = relative_name(spark, "file", folder) if joined_as is None else F.lit(joined_as)
+    so_far = F.sum("count").over(Window.partitionBy("name").orderBy("file", "split"))
     offsets = (
         lines.groupBy("file", "split")
-        .agg(F.count("*").alias("lines"), F.sum("n_quotes").alias("quotes"))
+        .count()
         .withColumn("name", name)
-        .select(
-            "file",
-            "split",
-            "name",
-            (F.sum("lines").over(in_text) - F.col("lines")).alias("lines_before"),
-            (F.sum("quotes").over(in_file) - F.col("quotes")).alias("quotes_before"),
-        )
+        .withColumn("lines_before", so_far - F.col("count"))
     )
-
-    in_split = Window.partitionBy("file", "split").orderBy("position")
-    number = F.row_number().over(in_split)
-    quotes_so_far = F.col("quotes_before") + F.sum("n_quotes").over(in_split)
+    number = F.row_number().over(Window.partitionBy("file", "split").orderBy("position"))
     return join_dimension(lines, offsets, ["file", "split"], spread="position").select(
-        "name",
-        (F.col("lines_before") + number).alias("line_no"),
-        "line",
-        ((F.col("split") == 0) & (number == 1)).alias("is_first"),
-        ((quotes_so_far - F.col("n_quotes")) % 2 == 1).alias("starts_quoted"),
-        (quotes_so_far % 2 == 1).alias("ends_quoted"),
+        "name", (F.col("lines_before") + number).alias("line_no"), "line"
     )
 
 

@@ -2,15 +2,19 @@
 
 The workspace list is landed as it comes: a line is a record or a list of records. Answers to
 requests about one workspace are wrapped as
-`{"namespace", "name", "fetched_at", "status_code", "body"}`; a long answer may be landed as
-many lines, one per page.
+`{"namespace", "name", "fetched_at", "status_code", "body"}`, with the body last. A long answer
+may be landed as many lines, one per page, that have the same `fetched_at`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowkeep.functions.json_values import field
-from stowkeep.sources.schemas import HTTP_ACCEPTED, TAGS_KEY, WORKSPACE
+from stowkeep.operators.joins import join_dimension
+from stowkeep.sinks.scratch import materialize
+from stowkeep.sources.schemas import HTTP_ACCEPTED, HTTP_OK, TAGS_KEY, WORKSPACE
 
 WORKSPACE_RECORD = """
     accessLevel string,
@@ -18,14 +22,64 @@ WORKSPACE_RECORD = """
         namespace: string, name: string, bucketName: string, lastModified: string,
         createdBy: string, attributes: map<string, variant>
     >"""
-ENTITIES_BODY = "array<struct<entityType: string, name: string, attributes: variant>>"
-SUBMISSIONS_BODY = """array<struct<
-    submissionId: string, methodConfigurationName: string, status: string,
-    submissionDate: timestamp
->>"""
-USAGE_BODY = "struct<usageInBytes: bigint>"
 
-_ANSWER = [*WORKSPACE, "fetched_at", "status_code", "malformed"]
+FETCH = [*WORKSPACE, "fetched_at"]
+
+_WRAPPER = "namespace string, name string, fetched_at timestamp, status_code int"
+_ANSWER = [*FETCH, "status_code"]
+
+
+@dataclass(frozen=True)
+class Kind:
+    """A kind of answer: the type of a record, the columns made from it, and those it needs.
+
+    The body is a list of records if the kind `is_list`, and else a single one.
+    """
+
+    record: str
+    columns: dict[str, str]
+    required: tuple[str, ...] = ()
+    is_list: bool = False
+
+
+KINDS = {
+    "entities": Kind(
+        "struct<entityType: string, name: string, attributes: variant>",
+        {
+            "entity_type": "record.entityType",
+            "entity": "record.name",
+            "attributes": "nullif(to_json(record.attributes), 'null')",
+        },
+        required=("entity_type", "entity"),
+        is_list=True,
+    ),
+    "submissions": Kind(
+        """struct<submissionId: string, methodConfigurationName: string, status: string,
+                  submissionDate: string>""",
+        {
+            "submission_id": "nullif(record.submissionId, '')",
+            "method_name": "record.methodConfigurationName",
+            "status": "record.status",
+            "submitted_at": "try_cast(record.submissionDate AS timestamp)",
+        },
+        required=("submission_id", "status", "submitted_at"),
+        is_list=True,
+    ),
+    "usage": Kind("struct<usageInBytes: bigint>", {"usage_bytes": "record.usageInBytes"}),
+    "location": Kind(
+        "struct<locationType: string, location: string>",
+        {"location_type": "record.locationType", "location": "record.location"},
+    ),
+}
+
+
+@dataclass(frozen=True)
+class Answers:
+    """The `FETCH` of each workspace's `newest` good answer, its `rows`, and the `rejected` answers."""
+
+    newest: DataFrame
+    rows: DataFrame
+    rejected: DataFrame
 
 
 def read_workspace_records(spark: SparkSession, path: str) -> DataFrame:
@@ -44,32 +98,42 @@ def read_workspace_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_entity_records(spark: SparkSession, path: str) -> DataFrame:
-    """The columns of the `entities` table, beside those of the answer that each row came in."""
-    return _read_records(spark, path, ENTITIES_BODY).select(
-        *_ANSWER,
-        F.col("record.entityType").alias("entity_type"),
-        F.col("record.name").alias("entity"),
-        F.nullif(F.to_json("record.attributes"), F.lit("null")).alias("attributes"),
-    )
-
+def read_answers(spark: SparkSession, path: str, kind: Kind) -> Answers:
+    """Judge each answer by all of its pages. One bad page or record spoils it, with a `reason`.
 
-def read_submission_records(spark: SparkSession, path: str) -> DataFrame:
-    """The columns of the `submissions` table, beside those of the answer that each row came in."""
-    return _read_records(spark, path, SUBMISSIONS_BODY).select(
-        *_ANSWER,
-        F.col("record.submissionId").alias("submission_id"),
-        F.col("record.methodConfigurationName").alias("method_name"),
-        "record.status",
-        F.col("record.submissionDate").alias("submitted_at"),
+    An answer says what there is, so one with a gap would make the rest seem to have vanished.
+    """
+    pages = _read_pages(spark, path, f"array<{kind.record}>" if kind.is_list else kind.record)
+    records = F.col("body") if kind.is_list else F.array("body")
+    statuses = HTTP_ACCEPTED if kind.is_list else [HTTP_OK]
+    reason = (
+        F.when(_lacks_any(*_ANSWER), "unidentified")
+        .when(~F.col("status_code").isin(*statuses), "failed")
+        .when(F.isnotnull("malformed"), "cut_off")
+        .when(F.col("has_no_body") | F.isnotnull("nth") & _lacks_any(*kind.required), "misshapen")
+    )
+    parsed = materialize(
+        pages.withColumn("has_no_body", F.isnull("body"))
+        .select("*", F.posexplode_outer(records).alias("nth", "record"))
+        .withColumns({name: F.expr(source) for name, source in kind.columns.items()})
+        .select(*_ANSWER, "nth", *kind.columns, reason.alias("reason"), "malformed")
+    )
+    unidentified = F.when(F.col("reason") == "unidentified", F.col("malformed")).alias("text")
+    verdicts = materialize(parsed.groupBy(*_ANSWER, unidentified).agg(F.min("reason").alias("reason")))
+    good = verdicts.where(F.isnull("reason")).groupBy(WORKSPACE)
+    newest = good.agg(F.max(F.struct("fetched_at", "status_code")).alias("last"))
+    newest = newest.select(*WORKSPACE, "last.*")
+    rows = join_dimension(parsed.dropna(subset="nth"), newest, _ANSWER, spread=list(kind.columns))
+    return Answers(
+        newest.select(FETCH), rows.select(*FETCH, *kind.columns), verdicts.dropna(subset="reason")
     )
 
 
 def read_polls(spark: SparkSession, path: str) -> DataFrame:
     """The columns of the `bucket_usage` table, one row per answer, and `malformed`."""
     return (
-        _read_answers(spark, path, USAGE_BODY)
-        .select(*_ANSWER, F.col("body.usageInBytes").alias("usage_bytes"))
+        _read_pages(spark, path, KINDS["usage"].record)
+        .select(*_ANSWER, "malformed", F.col("body.usageInBytes").alias("usage_bytes"))
         .withColumnRenamed("fetched_at", "polled_at")
     )
 
@@ -79,17 +143,22 @@ def read_locations(spark: SparkSession, path: str) -> DataFrame:
     return _read_json(spark, path, "bucket string, location_type string, location string")
 
 
-def _read_records(spark: SparkSession, path: str, body: str) -> DataFrame:
-    """Each `record` of each answer. A failed or misshapen answer gives one row without any."""
-    records = F.when(F.col("status_code").isin(*HTTP_ACCEPTED), F.col("body"))
-    answers = _read_answers(spark, path, body)
-    return answers.withColumn("record", F.explode(F.coalesce(records, F.array(F.lit(None)))))
+def _read_pages(spark: SparkSession, path: str, body: str) -> DataFrame:
+    """Wrapped pages with `body` cast to the given type, which is null if it doesn't fit.
+
+    A line that was cut off inside its body still tells which answer it belongs to.
+    """
+    head = F.concat(F.regexp_extract("malformed", r'\A(.*?),\s*"body"\s*:', 1), F.lit("}"))
+    salvaged = F.from_json(head, _WRAPPER, {"timeZone": "UTC"})
+    return _read_json(spark, path, f"{_WRAPPER}, body variant").select(
+        *(F.coalesce(column, salvaged[column]).alias(column) for column in _ANSWER),
+        "malformed",
+        F.try_variant_get("body", "$", body).alias("body"),
+    )
 
 
-def _read_answers(spark: SparkSession, path: str, body: str) -> DataFrame:
-    """Wrapped answers with `body` cast to the given type, which is null if it doesn't fit."""
-    wrapper = "namespace string, name string, fetched_at timestamp, status_code int, body variant"
-    return _read_json(spark, path, wrapper).withColumn("body", F.try_variant_get("body", "$", body))
+def _lacks_any(*columns: str) -> Column:
+    return F.array_contains(F.array(F.lit(False), *map(F.isnull, columns)), True)
 
 
 def _read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """What a job is asked to work on: a single item, a file of items, or the stored table of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowkeep.sources.schemas import SCHEMAS
 from stowkeep.sources.tables import Tables, parse_workspace
-from stowkeep.sources.text_files import read_agenda, read_table_manifest
+from stowkeep.sources.text_files import read_agenda, read_list_lines, read_table_manifest
 
 
 def chosen_agenda(
@@ -40,6 +42,17 @@ def chosen_manifest(
     return tables.table_manifest
 
 
+def chosen_lists(
+    tables: Tables, kind: str, names: Sequence[str] = (), list_file: str | None = None
+) -> DataFrame:
+    """The lines of one plain list, a file or a folder of parts, or else of the stored lists."""
+    if names and list_file:
+        raise ValueError("give the names of stored lists, or a list file, or neither")
+    if list_file:
+        return read_list_lines(tables.spark, list_file, joined_as=list_file)
+    return tables.list_lines(kind, names)
+
+
 def _single_row(tables: Tables, table: str, *values: str | None) -> DataFrame:
     """Built from literals, since Spark knows the size of that and not of a Python list."""
     row = tables.spark.range(1, numPartitions=1).select(*(F.lit(v).cast("string") for v in values))

@@ -25,6 +25,8 @@ KEYS = {
     "submissions": ["submission_id"],
     "bucket_objects": ["path"],
     "copy_log": LOG_LINE,
+    "usage": WORKSPACE,
+    "location": WORKSPACE,
 }
 
 # The attribute in which the platform keeps a workspace's tags.
@@ -96,4 +98,16 @@ SCHEMAS = {
     ),
     "path_lists": _table(list_name=_TEXT, line_no=_LONG, list_kind=_TEXT, path=_TEXT),
     "fleet_config": _table(setting=_TEXT, ordinal=_INT, entry=_TEXT),
+    "object_contents": _table(path=_TEXT, content=BinaryType()),
+}
+
+# The tables that are refreshed from answers about workspaces, with the time of each row's answer.
+REFRESHED = {
+    name: StructType([*columns, StructField("fetched_at", _TIME)])
+    for name, columns in {
+        "entities": SCHEMAS["entities"],
+        "submissions": SCHEMAS["submissions"],
+        "usage": _table(namespace=_TEXT, name=_TEXT, usage_bytes=_LONG),
+        "location": _table(namespace=_TEXT, name=_TEXT, location_type=_TEXT, location=_TEXT),
+    }.items()
 }

@@ -15,7 +15,7 @@ ship_with_tasks(__name__)
 
 _URL = re.compile(r"(?s)(?:(?P<scheme>[a-z][a-z0-9]*):(?://(?P<host>[^/]*))?)?(?P<path>.*)")
 
-# Arrow's names for the stores that have no folders and show an upload only once it is closed.
+# Arrow's names for the stores that have no folders.
 _OBJECT_STORES = ("gcs", "s3", "abfs")
 
 
@@ -38,32 +38,35 @@ class Storage:
         system, root = self._connect(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
         return system, root.rstrip("/") + path
 
-    def exists(self, url: str) -> bool:
-        """Whether a file lies at the location."""
+    def size(self, url: str) -> int | None:
+        """The length of the file at the location, or None if there is none."""
         system, path = self._resolve_file(url)
-        return system.get_file_info(path).is_file
+        info = system.get_file_info(path)
+        return info.size if info.is_file else None
 
     def open(self, url: str) -> NativeFile:
         """The bytes of a file as they are stored, even if its name says `.gz`."""
         system, path = self._resolve_file(url)
-        return system.open_input_stream(path, compression=None)
+        return system.open_input_file(path)
 
     @contextmanager
-    def create(self, url: str) -> Iterator[NativeFile]:
-        """Write a file so that a task which is lost halfway leaves no half file at `url`."""
+    def create(self, url: str, drafts: str | None = None) -> Iterator[NativeFile]:
+        """Write a file so that an error or a lost task leaves no half file at `url`.
+
+        The bytes go to a hidden draft first, in the folder `drafts` or else beside the file.
+        """
         system, path = self._resolve_file(url)
-        if system.type_name in _OBJECT_STORES:
-            with system.open_output_stream(path, compression=None) as file:
-                yield file
-            return
         folder = path.rpartition("/")[0]
-        draft = f"{folder}/.{uuid4().hex}.draft"
-        system.create_dir(folder)
+        draft_folder = self.resolve(drafts)[1] if drafts else folder
+        draft = f"{draft_folder}/.{uuid4().hex}.draft"
+        if system.type_name not in _OBJECT_STORES:
+            for needed in {folder, draft_folder}:
+                system.create_dir(needed)
         try:
             with system.open_output_stream(draft, compression=None) as file:
                 yield file
             system.move(draft, path)
-        except OSError:
+        except BaseException:
             with suppress(OSError):
                 system.delete_file(draft)
             raise

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from stowkeep.sinks import filesystem
 from stowkeep.sinks.stored_table import PARTS, StoredTable
-from stowkeep.sources.schemas import KEYS, SCHEMAS, WORKSPACE
+from stowkeep.sources.schemas import HTTP_OK, KEYS, REFRESHED, SCHEMAS, WORKSPACE
 
 
 class Tables:
     """Gives each table of `SCHEMAS` as an attribute, read from `<data_dir>/<table>.parquet`.
 
     If a job keeps a `stored_table` of that name in the data folder, this is read instead.
+    Refreshed answers about usage and location add to the landed polls and lookups.
     With `workspaces`, each written `namespace/name`, tables that belong to workspaces are
     narrowed to these by filters that reach the Parquet scan.
     """
@@ -32,6 +33,7 @@ class Tables:
     entity_exports: DataFrame
     path_lists: DataFrame
     fleet_config: DataFrame
+    object_contents: DataFrame
 
     def __init__(self, spark: SparkSession, data_dir: str, workspaces: Sequence[str] = ()):
         self.spark = spark
@@ -74,13 +76,22 @@ class Tables:
 
     def _read(self, table: str) -> DataFrame:
         if table in KEYS and (stored := stored_table(self.spark, self._data_dir, table)).exists():
-            return stored.read()
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self._data_dir}/{table}.parquet")
+            return stored.read().select(SCHEMAS[table].names)
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(f"{self._data_dir}/{table}.parquet")
+        kind = {"bucket_usage": "usage", "bucket_location": "location"}.get(table)
+        if not kind or not (answers := stored_table(self.spark, self._data_dir, kind)).exists():
+            return rows
+        if kind == "usage":
+            as_poll = {"polled_at": F.col("fetched_at"), "status_code": F.lit(HTTP_OK)}
+            key, newer = [*WORKSPACE, "polled_at"], answers.read().withColumns(as_poll)
+        else:
+            key, newer = ["bucket"], answers.read().join(self._read("workspaces"), WORKSPACE)
+        return newer.select(rows.columns).unionByName(rows.join(newer, key, "left_anti"))
 
 
 def stored_table(spark: SparkSession, folder: str, table: str) -> StoredTable:
     """One of the tables of `KEYS` in the form that takes merges, at `<folder>/<table>`."""
-    return StoredTable(spark, f"{folder}/{table}", SCHEMAS[table], KEYS[table])
+    return StoredTable(spark, f"{folder}/{table}", (SCHEMAS | REFRESHED)[table], KEYS[table])
 
 
 def parse_workspace(text: str) -> tuple[str, str]:

@@ -1,22 +1,29 @@
 """Readers for the text files that people edit and that jobs hand to each other.
 
-Each takes a file, a folder of files or a pattern, and declares its schema.
+Each takes a file or a folder of files.
 """
 
+from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stowkeep.sinks import filesystem
-from stowkeep.sinks.files import CSV_DIALECT, LIST_FOLDER, list_folder
-from stowkeep.sources.schemas import ENTITY_TABLE, SCHEMAS
+from stowkeep.operators.joins import join_dimension
+from stowkeep.sinks.files import CSV_DIALECT
+from stowkeep.sinks.scratch import materialize
+from stowkeep.sources.lines import read_numbered_lines, without_carriage_return
+from stowkeep.sources.records import join_records, tab_cells
+from stowkeep.sources.schemas import ENTITY_TABLE, SCHEMAS, WORKSPACE
 
-ATTRIBUTE_TABLE = (
-    "namespace string, name string, table_name string, entity string, "
-    "column_name string, path string"
-)
+
+@dataclass(frozen=True)
+class AttributeTables:
+    """Each `file` with whether it `has_path`, and its `(namespace, name, path)` mentions."""
+
+    files: DataFrame
+    mentions: DataFrame
 
 
 def read_delimited(
@@ -45,9 +52,27 @@ def read_table_manifest(spark: SparkSession, path: str) -> DataFrame:
     return requests.select(*ENTITY_TABLE, column.cast("string").alias("download_column"))
 
 
-def read_attribute_table(spark: SparkSession, path: str) -> DataFrame:
-    """The tab-separated table of the paths that data models mention."""
-    return read_delimited(spark, path, ATTRIBUTE_TABLE)
+def read_attribute_tables(spark: SparkSession, path: str) -> AttributeTables:
+    """Tab-separated tables of the paths that data models mention, each read by its own header.
+
+    Only the column `path` is needed; `namespace` and `name` are null where a table lacks them.
+    """
+    records = join_records(read_numbered_lines(spark, path), "\t").withColumnRenamed("name", "file")
+    header = tab_cells(F.min_by("record", "line_no")).alias("header")
+    headers = materialize(records.groupBy("file").agg(F.min("line_no").alias("header_no"), header))
+
+    def cell(column: str) -> Column:
+        index = F.array_position("header", column).cast("int") - 1
+        return F.nullif(F.get("cells", index), F.lit("")).alias(column)
+
+    mentions = (
+        join_dimension(records, headers, "file", spread="line_no")
+        .where(F.col("line_no") > F.col("header_no"))
+        .withColumn("cells", F.explode(F.array(tab_cells(F.col("record")))))
+        .select("file", *map(cell, [*WORKSPACE, "path"]))
+    )
+    files = headers.select("file", F.array_contains("header", "path").alias("has_path"))
+    return AttributeTables(files, mentions.dropna(subset="path"))
 
 
 def read_path_list(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -55,8 +80,13 @@ def read_path_list(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.schema("path string").text(path)
 
 
-def fetch_path_list(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The list of one key among those made by `write_path_lists`; empty if it has none."""
-    (name,) = spark.range(1).select(list_folder(F.lit(key))).first()
-    folder = f"{path}/{LIST_FOLDER}={name}"
-    return read_path_list(spark, [folder] if filesystem.exists(spark, folder) else [])
+def read_list_lines(spark: SparkSession, path: str, joined_as: str | None = None) -> DataFrame:
+    """Path lists as `(list_name, line_no, path)`: one per file, or all `joined_as` one.
+
+    Blank lines keep their numbers and have no path.
+    """
+    return read_numbered_lines(spark, path, joined_as=joined_as).select(
+        F.col("name").alias("list_name"),
+        "line_no",
+        F.nullif(without_carriage_return(F.col("line")), F.lit("")).alias("path"),
+    )

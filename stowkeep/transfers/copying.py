@@ -1,11 +1,13 @@
 """Makes the copies of a plan and keeps a journal of every attempt.
 
 Plans name files `gs://bucket/name`. `store` is what stands for `gs://` when they are opened:
-the scheme itself, another one, or a shared folder with one subfolder per bucket.
+the scheme itself, another one, or a shared folder with one subfolder per bucket. For any other
+layout it is a function from a column of paths to their locations.
 """
 
 import base64
 import hashlib
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
@@ -25,11 +27,15 @@ from stowkeep.operators.partitions import spread_out
 from stowkeep.plans.copies import COPY
 from stowkeep.sinks import filesystem
 from stowkeep.sinks.files import read_tables
+from stowkeep.sinks.scratch import materialize
+from stowkeep.sources.probes import with_found
 from stowkeep.sources.storage import Storage
 from stowkeep.workers import Rows, for_each_partition, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Store = str | Callable[[Column | str], Column]
+
 # What a plan says about each copy. The size and write time of the source may be null.
 PLANNED_COPY = ["log_name", *COPY, "size_bytes", "updated_at"]
 
@@ -58,8 +64,10 @@ _ATTEMPT = pa.schema(
 )
 
 
-def in_store(path: Column | str, store: str) -> Column:
+def in_store(path: Column | str, store: Store) -> Column:
     """Where the file with a `gs://` path really lies; null for any other text."""
+    if callable(store):
+        return F.when(is_storage_path(path), store(path))
     prefix = store if store.endswith("/") else f"{store}/"
     url = F.concat(F.lit(prefix), F.substr(path, F.lit(len(SCHEME) + 1)))
     return F.when(is_storage_path(path), url)
@@ -71,9 +79,15 @@ def read_journal(spark: SparkSession, journal: str) -> DataFrame:
     return read_tables(spark, folders, from_arrow_schema(_ATTEMPT))
 
 
-def outstanding(plan: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The planned copies without a success for the source at its planned size and write time."""
-    done = attempts.where(is_ok()).select(*COPY, "source_size", "source_updated_at")
+def intact_copies(attempts: DataFrame, store: Store) -> DataFrame:
+    """The successful attempts whose destination still holds a file of the logged size."""
+    probed = with_found(attempts.where(is_ok()), in_store("destination", store))
+    return materialize(probed.where(F.col("found_bytes") == F.col("source_size")))
+
+
+def outstanding(plan: DataFrame, intact: DataFrame) -> DataFrame:
+    """The planned copies without an intact one of the source at its planned size and write time."""
+    done = intact.select(*COPY, "source_size", "source_updated_at")
     same = [plan[end] == done[end] for end in COPY] + [
         F.isnull(planned) | (F.col(planned) == F.col(copied))
         for planned, copied in (("size_bytes", "source_size"), ("updated_at", "source_updated_at"))
@@ -81,16 +95,19 @@ def outstanding(plan: DataFrame, attempts: DataFrame) -> DataFrame:
     return plan.join(done, same, "left_anti")
 
 
-def copy_files(plan: DataFrame, store: str, journal: str, replace: bool = False) -> DataFrame:
+def copy_files(plan: DataFrame, store: Store, journal: str, replace: bool = False) -> DataFrame:
     """Make the outstanding copies of a stored plan and return the whole journal.
 
     A copy fails if another one has the same destination, or if a different file already lies
     there and `replace` is off. A failed copy is journaled and doesn't stop the others. Making a
-    copy twice does no harm, so lost executors and restarts cost only time.
+    copy twice does no harm, so lost executors and restarts cost only time. A copy that was lost
+    or damaged since it was journaled is outstanding again.
     """
     spark = plan.sparkSession
     contested = plan.groupBy("destination").agg((F.count("*") > 1).alias("is_contested"))
-    due = outstanding(plan.select(*PLANNED_COPY), read_journal(spark, journal))
+    due = plan.select(*PLANNED_COPY)
+    if filesystem.exists(spark, journal):
+        due = outstanding(due, intact_copies(read_journal(spark, journal), store))
     due = join_dimension(due, contested.where("is_contested"), "destination", "left", spread=COPY)
     refusal = (
         F.when(~is_storage_path("source") | ~is_storage_path("destination"), "not a storage path")
@@ -135,7 +152,7 @@ def _copy(storage: Storage, replace: bool, copy: dict) -> tuple[int, str]:
     if copy["refusal"]:
         raise OSError(copy["refusal"])
     with storage.open(copy["from_url"]) as source:
-        if replace or not storage.exists(copy["to_url"]):
+        if replace or storage.size(copy["to_url"]) is None:
             with storage.create(copy["to_url"]) as target:
                 return _read_through(source, copy["size_bytes"], target)
         content = _read_through(source, copy["size_bytes"])

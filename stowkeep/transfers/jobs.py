@@ -1,20 +1,25 @@
-"""Jobs that move bytes. Their input is the output of a planning job, once it has been reviewed.
+"""Jobs that move bytes. The `run_` jobs take the output of a planning job, once it is reviewed.
 
-Every attempt is kept in `<output>/journal` and returned, so a run with the same output makes
-only the copies that haven't succeeded yet. `<output>/logs` gets them as CSV copy logs. Copies that
-would overwrite each other are logged as errors and not made. No source is removed.
+Every attempt to copy a file is kept in `<output>/journal`, so a run with the same output makes
+only the copies that haven't succeeded yet. The `run_` jobs return them and write them as CSV copy
+logs to `<output>/logs`. Copies that would overwrite each other aren't made. No source is removed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowkeep.functions.paths import SCHEME
-from stowkeep.plans.downloads import download_copies
+from stowkeep.plans.downloads import download_copies, plan_downloads
 from stowkeep.plans.restores import restore_copies
 from stowkeep.sinks import filesystem
+from stowkeep.sinks.files import write_table
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sinks.versions import current_version, new_version
+from stowkeep.sources.requests import chosen_agenda, chosen_manifest
+from stowkeep.sources.tables import Tables
 from stowkeep.transfers.copying import copy_files
+from stowkeep.transfers.fetching import fetch
+from stowkeep.transfers.moves import move_and_relink
 from stowkeep.transfers.records import log_lines, write_records
 
 
@@ -45,6 +50,49 @@ def run_downloads(
     return _run(materialize(download_copies(downloads, target)), store, output, replace)
 
 
+def download_execute(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    manifest_file: str | None = None,
+    workspace: str | None = None,
+    entity_type: str | None = None,
+    column: str | None = None,
+) -> DataFrame:
+    """Lay out the files of the requested data-model columns, from the table of file contents.
+
+    Writes `files/<namespace>/<name>/<entity type>/<column>/`, the returned `report`, which says
+    why any file was left out, and the `rejected` requests.
+    """
+    tables = Tables(spark, data_dir, [workspace] if workspace else ())
+    manifest = chosen_manifest(tables, manifest_file, workspace, entity_type, column)
+    planned, rejected = plan_downloads(manifest, tables.entity_exports, batches=1)
+    with new_version(spark, output) as folder:
+        write_table(rejected, f"{folder}/rejected")
+        report = fetch(planned, tables.object_contents, filesystem.qualified(spark, folder))
+        return write_table(report, f"{folder}/report")
+
+
+def move_buckets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str,
+    agenda_file: str | None = None,
+    store: str = SCHEME,
+) -> DataFrame:
+    """Mirror the buckets of an agenda and update the data models, so that no working link breaks.
+
+    A file stays if another lies at its destination in the inventory, or is due there too.
+    `<output>/moved` gets the `logs`, the updated `entities.parquet` and `workspaces.parquet`,
+    the returned `report`, and the `removal_list` to apply once those tables are in use.
+    """
+    tables = Tables(spark, data_dir)
+    agenda = chosen_agenda(tables, agenda_file)
+    return move_and_relink(tables, agenda, tables.bucket_objects, store, output)
+
+
 def _run(plan: DataFrame, store: str, output: str, replace: bool) -> DataFrame:
     spark = plan.sparkSession
     undated = plan.withColumn("updated_at", F.lit(None).cast("timestamp"))

@@ -1,23 +1,11 @@
 """Writes copy logs and removal lists as single files with the names that people look for."""
 
-from itertools import batched, groupby
-from operator import itemgetter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowkeep.functions.measures import quotient
-from stowkeep.operators.joins import join_dimension
 from stowkeep.sinks.scratch import materialize
+from stowkeep.sinks.sorted_text import write_single_files
 from stowkeep.sources.copy_logs import LOG_HEADER, log_record
-from stowkeep.sources.storage import Storage
-from stowkeep.workers import Rows, for_each_partition, ship_with_tasks
-
-ship_with_tasks(__name__)
-
-# A longer record goes on in files `<name>.2`, `<name>.3` and so on, each written by its own task.
-LINES_PER_VOLUME = 100_000
-_LINES_PER_WRITE = 5_000
 
 
 def log_lines(attempts: DataFrame) -> DataFrame:
@@ -31,29 +19,16 @@ def log_lines(attempts: DataFrame) -> DataFrame:
     )
 
 
-def write_records(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) -> None:
+def write_records(lines: DataFrame) -> None:
     """Write each `line` to the file at its `url`, below the `header` if there is one.
 
-    Lines follow each other as they were `started_at`. Those about one `source` share a volume.
+    Lines follow each other as they were `started_at`. A record is one file at any size.
     """
     lines = materialize(lines.select("url", "header", "source", "started_at", "line"))
-    n_volumes = (quotient(F.count("*") - 1, lines_per_volume) + 1).alias("n_volumes")
-    volume_no = F.pmod(F.xxhash64("source"), "n_volumes") + 1
-    file = F.when(volume_no == 1, F.col("url")).otherwise(F.concat_ws(".", "url", volume_no))
-    in_order = (
-        join_dimension(lines, lines.groupBy("url").agg(n_volumes), "url", spread="source")
-        .withColumn("url", file)
-        .repartition("url")
-        .sortWithinPartitions("url", "started_at", "source")
+    headers = lines.select("url", F.col("header").alias("line")).dropna().distinct()
+    below = lines.drop("header").withColumn("is_below_header", F.lit(True))
+    write_single_files(
+        below.unionByName(headers, allowMissingColumns=True),
+        order=["is_below_header", "started_at", "source"],
+        line="line",
     )
-    for_each_partition(in_order.select("url", "header", "line"), _write_volumes)
-
-
-def _write_volumes(lines: Rows) -> None:
-    storage = Storage()
-    for (url, header), volume in groupby(lines, itemgetter("url", "header")):
-        with storage.create(url) as file:
-            if header is not None:
-                file.write(f"{header}\n".encode())
-            for some in batched(volume, _LINES_PER_WRITE):
-                file.write("".join(f"{row['line']}\n" for row in some).encode())

@@ -87,6 +87,7 @@ DEFINITIONS = {
     cost.cost_curve_monthly: cost_sql.MONTHLY_CURVE,
     cost.cost_curve_daily: cost_sql.DAILY_CURVES,
     cost.cleanup_then_archive: cost_sql.BEFORE_AND_AFTER_CLEANING,
+    cost.restore_cost_estimate: cost_sql.RESTORE_FEES,
     plans.archive_agenda: plans_sql.TAGGED_AGENDA,
     plans.agenda_validate: plans_sql.CHECKED_AGENDA,
     plans.plan_copy_nested: plans_sql.NESTED_PLAN,
@@ -109,7 +110,7 @@ DEFINITIONS = {
 
 # Steps that pair all rows, sort all rows in one task, or call Python row by row.
 UNSCALABLE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython"
     r"|Sort \[.*\n.*Exchange SinglePartition"
 )
 

@@ -6,14 +6,18 @@ import pytest
 
 from stowkeep.cleanup import jobs
 from stowkeep.cleanup.sql import NOMINATED_OBJECTS
+from stowkeep.cleanup.submissions import with_candidates
+from stowkeep.inventory.jobs import path_sizes
 from tests.awkward import ID_1, ID_2, ID_3
 from tests.build import (
     entity,
+    frame,
     lines_in,
     records_in,
     stored,
     submission,
     workspace,
+    write_files,
     write_tables,
     written,
 )
@@ -54,6 +58,64 @@ def test_ids_of_any_form_are_found_anywhere_in_a_path(spark, tmp_path, either_jo
     assert rows_of(flags) == in_order(expected)
 
 
+@pytest.mark.parametrize("n_ids", [30, 3_000])
+def test_a_path_offers_hardly_any_candidates_but_its_word_like_ids(spark, n_ids):
+    ids = [f"{('align', 'sort-call', 'mark')[n % 3]}_{n}" for n in range(n_ids)]
+    paths = [f"gs://a/submissions/{ids[n % n_ids]}/call-mark/shard-{n}/all.bam" for n in range(500)]
+    rows = frame(spark, [("a", path) for path in paths], "bucket string, path string")
+    known = frame(spark, [("a", one) for one in ids], "bucket string, submission_id string")
+    offered = dict(with_candidates(rows, known).select("path", "candidates").collect())
+    held = {path: {one for one in ids if one in path} for path in paths}
+    assert all(held[path] <= set(offered[path]) for path in paths)
+    assert sum(len(offered[path]) - len(held[path]) for path in paths) < len(paths) / 2
+
+
+@pytest.mark.parametrize(
+    "table",
+    [
+        "path\ngs://a/kept\n",
+        'note\tpath\tname\tnamespace\r\n"two\nlines"\t"gs://a/kept"\ta\tlab\r\n',
+        "namespace\tname\tpath\n\t\tgs://a/kept\nlab\tb\tgs://a/dead",
+    ],
+    ids=["only path", "reordered", "no workspace"],
+)
+def test_an_attribute_table_of_any_layout_protects_its_files(spark, data_dir, tmp_path, table):
+    write_files(tmp_path, {"table": table.encode(), "listing": b"gs://a/dead\ngs://a/kept\n"})
+    files = {"attributes_file": str(tmp_path / "table"), "listing_file": str(tmp_path / "listing")}
+    annotated = jobs.cleanup_annotate_files(spark, data_dir, **files)
+    assert rows_of(annotated.where("nominated_for_removal = 1").select("path")) == [("gs://a/dead",)]
+
+
+@pytest.mark.parametrize("table", [b"", b"gs://a/kept\n", b"name\tPath\na\tgs://a/kept\n"])
+def test_an_attribute_table_without_a_path_column_is_refused(spark, data_dir, tmp_path, table):
+    write_files(tmp_path, {"table": table, "listing": b"gs://a/kept\n"})
+    files = {"attributes_file": str(tmp_path / "table"), "listing_file": str(tmp_path / "listing")}
+    with pytest.raises(ValueError, match="column named path"):
+        jobs.cleanup_annotate_files(spark, data_dir, **files)
+
+
+def test_only_workspaces_with_a_usable_table_are_cleaned(spark, data_dir, tmp_path, output):
+    kept = b"path\ngs://a/used.txt\ngs://a/run1/out.vcf\ngs://a/run1/out.bam\n"
+    folder = tmp_path / "tables"
+    write_files(folder, {"lab/a.tsv": kept, "lab/b.tsv": b"file\n", "stray.tsv": kept})
+    listed = jobs.cleanup_from_tables(spark, data_dir, attributes_dir=str(folder), output=output)
+    assert rows_of(listed) == [("lab", "a", "gs://a/dead.txt", 1, 1, False)]
+    assert lines_in(written(spark, output, "sizes")) == ["1,gs://a/dead.txt"]
+    refused = spark.read.parquet(written(spark, output, "refused")).select("file", "reason")
+    assert rows_of(refused) == [("lab/b.tsv", "no_path_column"), ("stray.tsv", "misplaced")]
+
+
+def test_a_written_list_can_be_measured_and_reviewed(spark, data_dir, output):
+    jobs.cleanup_annotate(spark, data_dir, output=output)
+    list_file = written(spark, output, "removal_list")
+    measured = path_sizes(spark, data_dir, list_file=list_file)
+    assert rows_of(measured.select("line_no", "path", "size_bytes")) == [
+        (number, path, 1) for number, path in enumerate(lines_in(list_file), start=1)
+    ]
+    (review,) = jobs.removal_list_review(spark, data_dir, list_file=list_file).collect()
+    assert (review.n_lines, review.n_in_use) == (4, 1)
+
+
 def test_the_written_files_hold_the_returned_rows(spark, awkward_dir, output):
     annotated = rows_of(jobs.cleanup_annotate(spark, awkward_dir, output=output))
     records = records_in(written(spark, output, "annotated"))

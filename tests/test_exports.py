@@ -1,23 +1,44 @@
 """Extraction and download plans against Python's own ZIP and CSV readers."""
 
 import csv
+import hashlib
 import io
+import random
 import zipfile
 from collections import defaultdict
+from itertools import islice
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stowkeep.model.jobs import entity_table_extract, table_of
+from stowkeep.model.jobs import entity_table_extract, entity_table_files, table_of
 from stowkeep.plans.jobs import download_batches, download_list_of, download_name_collisions
-from stowkeep.sources.exports import split_records
+from stowkeep.sources.exports import cut_records
+from stowkeep.sources.records import tab_cells, tab_record
 from stowkeep.sources.schemas import ENTITY_TABLE
-from tests.build import read_table, records_in, written
+from tests.build import (
+    entity,
+    files_under,
+    frame,
+    lines_in,
+    read_table,
+    records_in,
+    row,
+    write_tables,
+    written,
+)
 from tests.compare import in_order, rows_of
 
 
+def as_line(record: list[str]) -> str:
+    text = io.StringIO()
+    csv.writer(text, delimiter="\t").writerow(record)
+    return text.getvalue().removesuffix("\r\n")
+
+
 def table_key(row: dict) -> tuple:
     return tuple(row[column] for column in ENTITY_TABLE)
 
@@ -57,10 +78,44 @@ def expected_downloads(data_dir: str) -> list[tuple]:
     st.lists(st.lists(st.text('ab"\t\n\r  '), min_size=1), max_size=6),
     st.sampled_from(["\n", "\r\n"]),
 )
-def test_written_records_are_split_again(records, line_end):
-    text = io.StringIO()
-    csv.writer(text, delimiter="\t", lineterminator=line_end).writerows(records)
-    assert list(split_records(text.getvalue())) == records
+def test_written_records_are_cut_apart_again(records, line_end):
+    lines = [as_line(record) for record in records]
+    text = io.StringIO("".join(line + line_end for line in lines), newline="\n")
+    assert list(cut_records(text)) == lines
+
+
+def test_cells_are_split_and_joined_as_python_does(spark):
+    draw = random.Random(1)
+    cells = ("".join(draw.choices('ab"\t\n\r ', k=draw.randrange(4))) for _ in range(9_000))
+    records = [list(islice(cells, draw.randint(1, 4))) for _ in range(2_000)]
+    rows = frame(spark, zip(map(as_line, records), records), "line string, cells array<string>")
+    converted = rows.select(tab_record(rows.cells), tab_cells(rows.line))
+    assert list(map(tuple, converted.collect())) == list(map(tuple, rows.collect()))
+
+
+def test_each_requested_table_becomes_one_file(spark, any_dir, output):
+    requested, existing = (
+        set(map(table_key, read_table(any_dir, table))) for table in ("table_manifest", "entities")
+    )
+    expected, contents = [], []
+    for key, table in readable_tables(any_dir).items():
+        if key in requested & existing:
+            width = len(table[0])
+            data = "".join(as_line([*each, *[""] * width][:width]) + "\n" for each in table).encode()
+            sizes = width, len(table) - 1, len(data)
+            expected.append((*key, ".".join(key) + ".txt", *sizes, hashlib.md5(data).hexdigest()))
+            contents.append(data)
+    assert rows_of(entity_table_files(spark, any_dir, output=output)) == in_order(expected)
+    assert sorted(files_under(Path(written(spark, output, "tables"))).values()) == sorted(contents)
+
+
+def test_a_table_of_only_a_header_keeps_its_columns(spark, tmp_path, output):
+    exports = [row("entity_exports", "lab", "a", "sample", 200, b"id\tfile\r\n")]
+    data_dir = write_tables(tmp_path, entities=[entity("a", "s1", {})], entity_exports=exports)
+    request = {"workspace": "lab/a", "entity_type": "sample"}
+    assert entity_table_extract(spark, data_dir, output=output, **request).isEmpty()
+    assert table_of(spark, output, **request).columns == ["id", "file"]
+    assert lines_in(written(spark, output, "table")) == ["id\tfile"]
 
 
 def test_extracted_cells(spark, any_dir):

@@ -3,10 +3,13 @@ from datetime import UTC, date, datetime
 from fractions import Fraction
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stowkeep.functions import json_values, paths, times
 from stowkeep.functions.constants import constant
+from stowkeep.functions.json_scan import scan_object
 from stowkeep.functions.measures import percent
 from tests.build import frame
 
@@ -26,7 +29,7 @@ def evaluate(spark, function, values, schema="value string"):
         (paths.parent_folder, {"gs://b/x//y": "gs://b/x//", "gs://b/x/": "gs://b/x/"}),
         (paths.without_scheme, {"gs://gs://b/gs://x": "b/x", None: None}),
         (paths.is_log, {"gs://b/catalog": True, "gs://b/rc": True, "gs://b/arc": False}),
-        (paths.without_volume_number, {"a.csv.12": "a.csv", "a.tar.1": "a.tar.1"}),
+        (paths.escaped_name, {"a-b_c.txt": "a-b_c.txt", "_a b/*": "%5Fa%20b%2F%2A", "..": "%2E."}),
         (paths.percent_decode, {"a+b%20%C3%A9": "a+b é"}),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -64,6 +67,37 @@ def test_only_a_whole_json_object_has_fields(spark):
     assert [found for (found,) in keys.collect()] == [["A", "a"], [], *[None] * 12]
 
 
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.text('a"\\é:,]'),
+    lambda inner: st.lists(inner) | st.dictionaries(st.text("ab", max_size=2), inner),
+)
+
+
+@settings(deadline=None)
+@given(st.dictionaries(st.text("ab", max_size=2), JSON_VALUES), st.data())
+def test_the_scanner_takes_just_what_a_json_parser_takes(value, data):
+    # A made-up slip somewhere in the text, which may or may not leave it valid.
+    text = json.dumps(value)
+    at, slip = data.draw(st.integers(0, len(text))), data.draw(st.text('[]{},:"1 ', max_size=1))
+    for variant in (text, text[:at], text[:at] + slip + text[at:], text[:at] + slip + text[at + 1 :]):
+        try:
+            expected = json.loads(variant)
+        except ValueError:
+            expected = None
+        found = scan_object(variant)
+        assert expected == (found and {key: json.loads(part) for key, part in found[1].items()})
+
+
+def test_escaped_names_come_back(spark):
+    texts = ["", ".", "%", "~/~", "a+b %41", "é" * 300, "x" * 180, "line\nbreak"]
+
+    def there_and_back(text):
+        name = paths.escaped_name(text)
+        return paths.unescaped_names(F.concat_ws("/", name, name))
+
+    assert evaluate(spark, there_and_back, texts) == [[text, text] for text in texts]
+
+
 def test_nested_strings_leave_objects_closed(spark):
     value = ["a", [["\n{", []], {"k": ["closed"]}, 1], None, '"],\\', {}, [[["}"]]]]
     (found,) = evaluate(

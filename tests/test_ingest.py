@@ -14,7 +14,8 @@ from stowkeep.session import overriding
 from stowkeep.sinks.versions import current_version
 from stowkeep.sources.copy_logs import LOG_HEADER
 from stowkeep.sources.folders import FOLDERS_PER_VISIT
-from tests.build import at, read_table, write_files, written
+from stowkeep.sources.tables import Tables
+from tests.build import at, located, poll, read_table, workspace, write_files, write_tables, written
 from tests.compare import in_order, rows_of
 
 
@@ -61,6 +62,75 @@ def test_a_line_cut_off_inside_quotes_costs_no_other_line(spark, tmp_path, outpu
     assert rows_of(rejected) == [("log.csv", 2, lines[1])]
 
 
+@pytest.mark.parametrize("header", [[LOG_HEADER], []], ids=["with header", "without header"])
+def test_long_records_after_cut_off_lines_stay_whole(spark, tmp_path, output, header):
+    lookalike, cut_off = "gs://a/needed,gs://v/x,,,,,1,1,OK,", 'cut,d,,,,,1,1,error,"it bro'
+    descriptions = ["first", f"see:\n{lookalike}\nend", "\nboth ends\n", f"x\n{lookalike}", '"\n"']
+    descriptions = [*descriptions * 10, "\n" * 100_001]
+    lines = list(header)
+    for n, description in enumerate(descriptions):
+        quoted = description.replace('"', '""')
+        lines.append(f's,d,,,,,{n},0,error,"{quoted}"')
+        lines += [cut_off] * (n % 3) + ["s,d,,,,,,,skip,"] * (n % 2)
+    write_files(tmp_path / "logs", {"log.csv": "\n".join(lines).encode()})
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        loaded = jobs.load_copy_logs(spark, str(tmp_path / "logs"), output=output)
+    assert rows_of(loaded.groupBy("result").count()) == [("error", 51), ("skip", 25)]
+    errors = loaded.where("result = 'error'").select("source_size", "description")
+    assert rows_of(errors) == list(enumerate(descriptions))
+    rejected = spark.read.parquet(written(spark, f"{output}/quarantine/copy_log", "rejected"))
+    assert rows_of(rejected.select("record")) == [(cut_off,)] * lines.count(cut_off)
+
+
+@pytest.mark.parametrize("order", ["1231", "321"])
+def test_the_newest_good_answer_is_stored_in_any_order_of_loading(spark, tmp_path, output, order):
+    def samples(**paths: str) -> list:
+        return [
+            {"entityType": "sample", "name": name, "attributes": {"file": path}}
+            for name, path in paths.items()
+        ]
+
+    cut_off = json_lines(answer(samples(s1="x"), 4), answer(samples(s3="x"), 4))[:-9]
+    days = {
+        "1/a": json_lines(answer(samples(s1="old", gone="old"))),
+        "2/a": json_lines(answer(samples(s1="new"), 2), answer(samples(s3="new"), 2)),
+        "3/a": json_lines(answer([], 3, 500)) + cut_off,
+    }
+    write_files(tmp_path, days)
+    for day in order:
+        jobs.load_entities(spark, str(tmp_path / day), output=output)
+        if day == "3":
+            rejected = spark.read.parquet(written(spark, f"{output}/quarantine/entities", "rejected"))
+            assert rows_of(rejected.select("name", "reason")) == [("a", "cut_off"), ("a", "failed")]
+    stored = Tables(spark, output).entities.select("entity", "attributes")
+    assert rows_of(stored) == [("s1", '{"file":"new"}'), ("s3", '{"file":"new"}')]
+
+
+def test_an_empty_answer_clears_a_workspace_for_good(spark, tmp_path, output):
+    run = {"submissionId": "run1", "status": "Done", "submissionDate": "2024-01-01T00:00:00Z"}
+    write_files(tmp_path, {"1/a": json_lines(answer([run])), "2/a": json_lines(answer([], 2))})
+    loads = (
+        jobs.load_answers(spark, str(tmp_path / day), kind="submissions", output=output)
+        for day in "121"
+    )
+    assert [table.count() for table in loads] == [1, 0, 0]
+
+
+def test_other_jobs_see_refreshed_usage_and_locations(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        workspaces=[workspace("a")],
+        bucket_usage=[poll("a", 0, 1)],
+        bucket_location=[located("a"), located("vault")],
+    )
+    for kind, body in {"usage": {"usageInBytes": 2}, "location": {"location": "EU"}}.items():
+        write_files(tmp_path, {f"{kind}/a": json_lines(answer(body, 2))})
+        jobs.load_answers(spark, str(tmp_path / kind), kind=kind, output=data_dir)
+    tables = Tables(spark, data_dir)
+    assert rows_of(tables.bucket_usage.select("usage_bytes", "status_code")) == [(1, 200), (2, 200)]
+    assert rows_of(tables.bucket_location.drop("location_type")) == [("a", "EU"), ("vault", "US")]
+
+
 def test_a_growing_log_is_loaded_again_without_repeats(spark, tmp_path, output):
     log = tmp_path / "logs" / "log.csv"
     write_files(log.parent, {log.name: f"{LOG_HEADER}\na,b,,,,,1,1,OK,\nc,d,,,,,2".encode()})
@@ -83,11 +153,10 @@ def test_workspaces_are_refreshed_by_key(spark, tmp_path, output):
     jobs.load_workspaces(spark, str(tmp_path / "1"), output=output)
     rejected = spark.read.parquet(written(spark, f"{output}/quarantine/workspaces", "rejected"))
     assert rows_of(rejected.select("name", "malformed")) == [(None, '{"cut'), ("c", None)]
-    loaded = jobs.load_workspaces(spark, str(tmp_path / "2"), output=output)
-    assert rows_of(loaded.select("name", "n_tags", "n_attributes")) == [
-        ("a", 2, 1),
-        ("b", None, 0),
-    ]
+    for folder in "21":
+        loaded = jobs.load_workspaces(spark, str(tmp_path / folder), output=output)
+        counted = loaded.select("name", "n_tags", "n_attributes")
+        assert rows_of(counted) == [("a", 2, 1), ("b", None, 0)]
 
 
 def test_a_tree_is_listed_whole(spark, tmp_path, output):
@@ -117,7 +186,7 @@ def test_a_landing_folder_becomes_a_data_folder(spark, tmp_path, output):
         "entities/a.json": json_lines(
             answer([sample("gs://a/run1/old")]),
             answer([sample("gs://a/used")], 2),
-            answer([], 3),
+            answer([], 3) | {"name": "without entities"},
             answer({"message": "no"}, 4, 403),
         ),
         "submissions/a.json": json_lines(answer([run("Done")], 2), answer([run("Running")])),

@@ -3,10 +3,11 @@ import random
 
 import pytest
 
+from stowkeep.cleanup.jobs import cleanup_annotate
 from stowkeep.model import jobs
 from stowkeep.sinks.versions import current_version
-from stowkeep.sources.text_files import read_attribute_table
-from tests.build import entity, read_table, row, workspace, write_tables, written
+from stowkeep.sources.text_files import read_delimited
+from tests.build import entity, link, read_table, row, stored, workspace, write_tables, written
 from tests.compare import in_order, rows_of
 
 _SCALARS = [None, True, 7, 1.5, "", "text", "gs://b/x", 'gs://b/"]{\\\né', '["gs://b/no"]']
@@ -66,7 +67,7 @@ def test_leaves_of_random_lists(spark, random_dir, random_values):
 
 def test_the_attribute_table_and_the_quarantine_are_written(spark, awkward_dir, output):
     paths = jobs.model_paths(spark, awkward_dir, output=output)
-    table = read_attribute_table(spark, written(spark, output, "attributes"))
+    table = read_delimited(spark, written(spark, output, "attributes"), paths.schema)
     assert rows_of(table) == rows_of(paths)
     problems = spark.read.parquet(written(spark, output, "quarantine"))
     found = rows_of(problems.select("name", "entity", "problem"))
@@ -110,3 +111,62 @@ def test_rewritten_tables_mention_exactly_the_new_paths(spark, medium_dir, outpu
     after = jobs.model_paths(spark, current_version(spark, output))
     assert not changes.isEmpty()
     assert rows_of(after) == rows_of(unchanged.union(changes.drop("old_path")))
+
+
+@pytest.mark.parametrize("depth", [1_100, 5_000])
+def test_lists_may_be_nested_to_any_depth(spark, tmp_path, depth):
+    inner = '"gs://a/deep", {"closed": ["gs://a/dead"]}, ' + "9" * 2_000
+    text = f'{{"f": "gs://a/plain", "l": {"[" * depth}{inner}{"]" * depth}}}'
+    data_dir = write_tables(
+        tmp_path,
+        workspaces=[workspace("a")],
+        # The cut-off attributes are made up for the test.
+        entities=[entity("a", "whole", text), entity("a", "cut", text[:-2])],
+        bucket_objects=[stored(f"gs://a/{name}") for name in ("plain", "deep", "dead")],
+    )
+    nominated = cleanup_annotate(spark, data_dir).where("nominated_for_removal = 1")
+    assert rows_of(nominated.select("path")) == [("gs://a/dead",)]
+    flat = jobs.nested_list_flatten(spark, data_dir).select("leaf_no", "depth", "leaf_type")
+    assert rows_of(flat) == [(1, depth, "string"), (2, depth, "object"), (3, depth, "number")]
+    errors = jobs.model_value_errors(spark, data_dir).select("entity", "problem")
+    assert rows_of(errors) == [("cut", "unreadable")]
+
+
+def test_numbers_of_any_size_stay_as_they_are_written(spark, tmp_path):
+    numbers = ["1e400", "1234567890" * 4 + "123", "-0.0", "0." + "3" * 50, "12.5"]
+    workspaces = [workspace(number, f'{{"n": {number}}}') for number in numbers]
+    found = jobs.workspace_attributes_all(spark, write_tables(tmp_path, workspaces=workspaces))
+    expected = in_order((number, "number", number) for number in numbers)
+    assert rows_of(found.select("name", "value_type", found.value_json.alias("text"))) == expected
+
+
+def test_of_overlapping_sources_the_inner_one_moves_a_path(spark, tmp_path, output):
+    data_dir = write_tables(
+        tmp_path,
+        entities=[entity("a", "s1", {"f": ["gs://a/sub/x", "gs://a/y", "gs://a/sub/x"]})],
+        agenda=[row("agenda", "a", "v"), row("agenda", "a/sub", "w")],
+    )
+    changes = jobs.model_path_rewrite(spark, data_dir, output=output, layout="mirror")
+    expected, folder = ["gs://w/x", "gs://v/y", "gs://w/x"], current_version(spark, output)
+    assert rows_of(changes.select("mirror_path")) == in_order(zip(expected))
+    assert json.loads(read_table(folder, "entities")[0]["attributes"]) == {"f": expected}
+    overlaps = spark.read.parquet(f"{folder}/overlapping_sources")
+    assert rows_of(overlaps) == [("gs://a/sub/", "gs://a/")]
+
+
+def test_a_set_reaches_through_a_busy_entity_a_deep_chain_and_a_cycle(spark, tmp_path):
+    members = [f"m{n}" for n in range(12_000)]
+    everyone = {"itemsType": "EntityReference", "items": [link(name) for name in members]}
+    entities = [
+        *(entity("a", f"set{n}", {"all": link("hub")}, "sample_set") for n in range(4)),
+        entity("a", "hub", {"members": everyone}),
+        *(entity("a", name, {"file": "gs://a/shared"}) for name in members),
+        entity("a", "ring", {"next": link("c1")}, "sample_set"),
+        *(entity("a", f"c{n}", {"next": link(f"c{n + 1}")}) for n in range(1, 18)),
+        entity("a", "c18", {"next": link("ring", "sample_set"), "file": "gs://a/far"}),
+    ]
+    objects = [stored("gs://a/shared", 5), stored("gs://a/far", 7)]
+    data_dir = write_tables(tmp_path, entities=entities, bucket_objects=objects)
+    found = jobs.entity_set_footprint(spark, data_dir).drop("namespace", "name", "entity_type")
+    expected = [("ring", 18, 18, 1, 7), *((f"set{n}", 12_001, 2, 1, 5) for n in range(4))]
+    assert rows_of(found) == expected

@@ -1,12 +1,46 @@
 """Jobs read only the rows and columns that they need."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from stowkeep.cleanup.jobs import cleanup_submission_outputs
 from stowkeep.copylog.jobs import copy_error_breakdown
-from stowkeep.inventory.jobs import usage_from_inventory
+from stowkeep.inventory.jobs import bucket_contents, usage_from_inventory
 from stowkeep.model.jobs import table_manifest_validate
+from stowkeep.plans.jobs import plan_restore_bucket
 from stowkeep.sources.tables import Tables
 from tests.compare import plan_of
 
 
+@pytest.fixture
+def inventory_plans(monkeypatch):
+    """The plans of those writes during the test that read the inventory."""
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        if "bucket_objects.parquet" in (plan := plan_of(rows)):
+            plans.append(plan)
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
+def test_listings_take_one_shuffle_of_the_inventory(spark, awkward_dir, inventory_plans):
+    bucket_contents(spark, awkward_dir)
+    assert [plan.count("partitioning(") for plan in inventory_plans] == [1]
+
+
+def test_restoring_one_bucket_reads_only_its_archive(spark, awkward_dir, inventory_plans):
+    plan_restore_bucket(spark, awkward_dir, workspace_bucket="a", archive="gs://vault/cold")
+    assert ["EqualTo(bucket,vault)" in plan for plan in inventory_plans] == [True]
+
+
+def test_cleaning_submission_outputs_reads_the_inventory_once(spark, awkward_dir, inventory_plans):
+    nominated = cleanup_submission_outputs(spark, awkward_dir)
+    assert len(inventory_plans) == 1 and "bucket_objects" not in plan_of(nominated)
+
+
 def test_the_choice_of_workspaces_reaches_the_files(spark, awkward_dir):
     tables = Tables(spark, awkward_dir, ["other lab/a"])
     assert "EqualTo(bucket,a2)" in plan_of(tables.bucket_objects)

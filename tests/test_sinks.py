@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 from stowkeep.session import side_by_side
 from stowkeep.sinks import files, scratch, versions
 from stowkeep.sinks.jobs import obsolete_versions
+from stowkeep.sinks.sorted_text import fetch_lines, write_sorted
 from stowkeep.sinks.stored_table import StoredTable
-from stowkeep.sources.text_files import fetch_path_list, read_delimited
+from stowkeep.sources.text_files import read_delimited
 from tests.awkward import ODD_NAMES
 from tests.build import frame, lines_in, local_path
 from tests.compare import in_order, rows_of
@@ -82,15 +83,16 @@ def test_delimited_text_comes_back_unchanged(spark, output):
     assert rows_of(read_delimited(spark, output, "id int, text string")) == rows
 
 
-def test_path_lists_keep_their_order_and_are_fetched_by_any_key(spark, output):
+def test_path_lists_share_files_keep_their_order_and_are_fetched_by_any_key(spark, output):
     keys = ["a/b", "a_b", "A_b", "", "é" * 300]
     lists = {key: [f"gs://{n}/{name}" for name in ODD_NAMES] for n, key in enumerate(keys)}
     rows = [(key, n, path) for key in keys for n, path in enumerate(lists[key])]
     lines = frame(spark, reversed(rows), "key string, n int, path string")
-    files.write_path_lists(lines, output, key="key", order="n")
-    assert sorted(map(lines_in, Path(output).glob("list=*"))) == list(lists.values())
+    index = scratch.materialize(write_sorted(lines, output, key="key", order=["n"], line="path"))
+    assert lines_in(output) == [path for key in sorted(keys) for path in lists[key]]
+    assert len(list(Path(output).iterdir())) == 1
     for key in [*keys, "unknown"]:
-        assert rows_of(fetch_path_list(spark, output, key)) == in_order(zip(lists.get(key, [])))
+        assert [line for (line,) in fetch_lines(index, output, key).collect()] == lists.get(key, [])
 
 
 def test_steps_are_stored_in_the_shared_folder(spark):

@@ -5,19 +5,21 @@ import hashlib
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stowkeep.archive.jobs import archive_buckets
 from stowkeep.ingest.jobs import load_copy_logs
 from stowkeep.plans import jobs as plans
 from stowkeep.sources.copy_logs import LOG_HEADER
 from stowkeep.sources.storage import Storage
-from stowkeep.transfers.jobs import run_downloads, run_plan
+from stowkeep.transfers.jobs import download_execute, move_buckets, run_downloads, run_plan
 from stowkeep.transfers.records import write_records
 from tests.build import (
+    entity,
     files_under,
-    frame,
     line,
     lines_in,
+    read_table,
     row,
     stored,
     write_files,
@@ -156,14 +158,84 @@ def test_downloads_skip_files_that_would_overwrite_each_other(spark, store, tmp_
     assert rows_of(skipped.select("source")) == [("gs://a/1/same",), ("gs://a/2/same",)]
 
 
-def test_a_long_log_is_cut_into_volumes_that_load_as_one(spark, tmp_path):
-    url = str(tmp_path / "logs" / "long.csv")
-    lines = [(url, LOG_HEADER, f"s{n}", None, f"s{n},d,,,,,1,1,OK,") for n in range(90)]
-    schema = "url string, header string, source string, started_at timestamp, line string"
-    write_records(frame(spark, lines, schema), lines_per_volume=30)
-    assert set(files_under(tmp_path / "logs")) == {"long.csv", "long.csv.2", "long.csv.3"}
-    loaded = load_copy_logs(spark, str(tmp_path / "logs")).select("log_name", "source")
-    assert rows_of(loaded) == in_order(("long.csv", f"s{n}") for n in range(90))
+@pytest.mark.parametrize("n_lines", [10, 250_000])
+def test_a_record_is_one_whole_file_at_any_size(spark, tmp_path, n_lines):
+    lines = spark.range(n_lines).select(
+        F.lit(str(tmp_path / "logs" / "long.csv")).alias("url"),
+        F.lit("header").alias("header"),
+        F.lit("gs://a/x").alias("source"),
+        F.timestamp_seconds(n_lines - F.col("id")).alias("started_at"),
+        F.col("id").cast("string").alias("line"),
+    )
+    write_records(lines)
+    expected = "".join(f"{text}\n" for text in ["header", *reversed(range(n_lines))])
+    assert files_under(tmp_path / "logs") == {"long.csv": expected.encode()}
+
+
+def test_a_lost_copy_is_made_again_and_a_damaged_one_keeps_its_source(spark, archive, store, output):
+    archive()
+    (store / "vault/cold/a/x.gz").write_bytes(b"")
+    (store / "vault/cold/a/deep/er/_y").unlink()
+    archive()
+    assert files_under(store / "vault/cold/a") == FILES | {"x.gz": b""}
+    assert removable(spark, output, store) == set(FILES) - {"x.gz"}
+    assert b"x.gz" not in (store / "a" / LIST).read_bytes()
+
+
+def test_an_archive_can_take_its_files_from_the_inventory(spark, archive, store, tmp_path, output):
+    listing = [stored("gs://a/x.gz", len(FILES["x.gz"])), stored("gs://b/other")]
+    archive(data_dir=write_tables(tmp_path, bucket_objects=listing))
+    assert removable(spark, output, store) == set(files_under(store / "vault/cold/a")) == {"x.gz"}
+
+
+def test_a_move_relinks_just_the_files_that_arrived(spark, tmp_path, output):
+    files = {name: name.encode() for name in ["a/x", "a/taken", "a/both", "b/both", "v/taken"]}
+    write_files(tmp_path / "store", files)
+    data_dir = write_tables(
+        tmp_path,
+        agenda=[row("agenda", "a", "v"), row("agenda", "b", "v")],
+        bucket_objects=[stored(f"gs://{name}", len(name)) for name in [*files, "a/gone"]],
+        entities=[entity("z", "s1", {"f": ["gs://a/x", "gs://a/taken", "gs://a/x", "gs://a/gone"]})],
+    )
+    for _ in range(2):
+        report = move_buckets(spark, data_dir, output=output, store=str(tmp_path / "store"))
+    stay = [f"gs://{name}" for name in ("a/both", "a/gone", "a/taken", "b/both")]
+    expected = [("gs://a/x", True, "gs://v/x", 2), *((path, False, path, 0) for path in stay)]
+    assert rows_of(report) == in_order(expected)
+    assert files_under(tmp_path / "store") == files | {"v/x": b"a/x"}
+
+    folder = written(spark, f"{output}/moved", "")
+    assert lines_in(f"{folder}removal_list") == ["gs://a/x"]
+    assert Path(folder, "logs/a-to-v.gsutil_copy_log.csv").read_text().count(",OK,") == 1
+    (relinked,) = read_table(folder, "entities")
+    assert relinked["attributes"] == '{"f": ["gs://v/x", "gs://a/taken", "gs://v/x", "gs://a/gone"]}'
+
+
+def test_each_download_is_in_its_folder_or_has_a_reason(spark, tmp_path, output, either_join):
+    fetched = {"gs://a/é *\\ ": b"\0\xff", "gs://a/empty": b"", "gs://a/" + "n" * 255: b"long"}
+    statuses = {
+        **dict.fromkeys(fetched, "fetched"),
+        **dict.fromkeys(["gs://a/", "gs://a/..", "gs://a/\0", "é" * 128], "bad_name"),
+        **dict.fromkeys(["gs://a/1/same", "gs://a/2/same"], "collision"),
+        "gs://a/gone": "missing",
+        "gs://a/locked": "unreadable",
+    }
+    contents = fetched | {"gs://a/locked": None, "gs://a/1/same": b"1", "gs://a/..": b"2"}
+    table = "".join(f"{text}\n" for text in ["../file", *statuses, *fetched]).encode()
+    data_dir = write_tables(
+        tmp_path,
+        entity_exports=[row("entity_exports", "lab", "a", "sample", 200, table)],
+        object_contents=[row("object_contents", *item) for item in contents.items()] * 2,
+    )
+    request = {"workspace": "lab/a", "entity_type": "sample", "column": "../file"}
+    report = download_execute(spark, data_dir, output=output, **request)
+    assert rows_of(report.select("path", "status")) == in_order(statuses.items())
+    assert rows_of(report.select("path", "size_bytes", "md5").dropna()) == in_order(
+        (path, len(data), hashlib.md5(data).hexdigest()) for path, data in fetched.items()
+    )
+    assert files_under(Path(written(spark, output, "files"))) == {
+        path.replace("gs://a", "lab/a/sample/%2E.%2Ffile"): data for path, data in fetched.items()
+    }
 
 
 def test_a_write_that_fails_leaves_the_earlier_file(store):
