@@ -48,12 +48,17 @@ class Verdicts(NamedTuple):
 
 
 class Cuts(NamedTuple):
-    """The passages of a batch of texts, in order."""
+    """The passages of a batch of texts, in order.
+
+    `n_anchors` is 2 where it matters that a passage has its anchor twice, as in periodic text,
+    since its windows may then equal each other.
+    """
 
     text: np.ndarray
     start: np.ndarray
     n_windows: np.ndarray
     anchor: np.ndarray
+    n_anchors: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -90,7 +95,12 @@ class WordWindows:
 
     def cut(self, texts: Ragged, gram: int) -> Cuts:
         hashes = find_words(texts).hashes()
-        return _cut_at_anchors(hashes, lambda some: rolling_hashes(some, gram), gram, self.width)
+        cuts = _cut_at_anchors(hashes, lambda some: rolling_hashes(some, gram), gram, self.width)
+        n_grams = cuts.n_windows + self.width - gram
+        places = ranges(hashes.starts[cuts.text] + cuts.start, n_grams)
+        is_anchor = mix(rolling_hashes(hashes.values, gram))[places] == cuts.anchor.repeat(n_grams)
+        n_anchors = Ragged.of_lengths(is_anchor.astype(np.int64), n_grams).sums()
+        return cuts._replace(n_anchors=np.minimum(n_anchors, 2))
 
     def spell(self, texts: Ragged, batches: list[Cuts]) -> Iterator[pa.Array]:
         words = find_words(texts)
@@ -182,12 +192,14 @@ def _candidate_passages(texts: DataFrame, windows: Windows, gram: int) -> DataFr
         for batch, data in text_batches(batches):
             cuts = windows.cut(data, gram)
             slots = ranges(0, np.bincount(cuts.text))
-            yield Keys(cuts.anchor, batch["text_id"].to_numpy()[cuts.text], slots)
+            columns = cuts.anchor, batch["text_id"].to_numpy()[cuts.text], slots
+            yield Keys(*(column.repeat(cuts.n_anchors) for column in columns))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data in text_batches(batches):
             every, slots = windows.cut(data, gram), Ragged.of_lists(batch["slots"])
-            chosen = np.sort(np.searchsorted(every.text, slots.owners()) + slots.values)
+            chosen = np.searchsorted(every.text, slots.owners()) + slots.values
+            chosen = np.flatnonzero(np.bincount(chosen))
             parts = np.array_split(chosen, len(chosen) // _PASSAGES_AT_ONCE + 1)
             wanted = [Cuts(*(column[part] for column in every)) for part in parts]
             for cuts, spelled in zip(wanted, windows.spell(data, wanted)):
@@ -269,7 +281,7 @@ def _cut_at_anchors(
     n_pieces = (end - start + n_grams - 1) // n_grams
     text, run, start, end = (column.repeat(n_pieces) for column in (text, run, start, end))
     start += ranges(0, n_pieces) * n_grams
-    return Cuts(text, start, np.minimum(end - start, n_grams), mix(anchors[run]))
+    return Cuts(text, start, np.minimum(end - start, n_grams), mix(anchors[run]), np.ones_like(run))
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

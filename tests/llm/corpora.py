@@ -61,6 +61,7 @@ def awkward_docs() -> Docs:
         (13, "la " * 3000),
         (14, "a" * 70 + " " + "la " * 36),
         (15, prose(rng, 300)),
+        (16, f"{'ho ' * 36}{prose(rng, 40)} {'tick tock ' * 19}"),
         *((20 + n, copied) for n in range(6)),
         *((30 + n, edited(rng, copied, n % 5)) for n in range(30)),
         *((100 + n, f"{prose(rng, 12)} {line} {prose(rng, 12)}") for n in range(70)),
