@@ -9,6 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,9 +60,8 @@ WRITERS = {"parquet": write_table, "tsv": write_delimited, "paths": write_path_l
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every job under the name of its command."""
-    modules = [import_module(f"stowkeep.{package}.jobs") for package in PACKAGES]
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of the modules under the name of its command."""
     return {
         name.replace("_", "-"): job
         for module in modules
@@ -70,11 +70,16 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def all_jobs() -> dict[str, Job]:
+    """The jobs of all `PACKAGES`."""
+    return jobs_of(*(import_module(f"stowkeep.{package}.jobs") for package in PACKAGES))
+
+
+def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="stowkeep", description="Storage housekeeping on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -95,9 +100,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: dict[str, Job] | None = None,
+) -> None:
     """Run one job, and save or print the rows that it returns."""
-    parser = build_parser()
+    parser = build_parser(jobs or all_jobs())
     options = vars(parser.parse_args(arguments))
     job, save, save_format, show = (options.pop(key) for key in ("job", "save", "format", "show"))
     logging.basicConfig(format="%(message)s")

@@ -21,7 +21,9 @@ _ALWAYS_PARSED_BYTES = 1_000
 _INEXACT_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9.]++[eE]|-?[0-9.]{38})"
 
 
-def with_fields(rows: DataFrame, text: str = "attributes", exact_numbers: bool = False) -> DataFrame:
+def with_fields(
+    rows: DataFrame, text: str = "attributes", exact_numbers: bool = False
+) -> DataFrame:
     """Add `fields`: the JSON object in `text` as `map<string,variant>`, or null if it is none.
 
     The few long texts that Spark's parser refuses get a second look, which has no limit on

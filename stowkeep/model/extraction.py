@@ -89,8 +89,8 @@ def wide_table(
     if (table := headers.where(is_wanted).first()) is None:
         raise ValueError(f"no table {entity_type} of {namespace}/{name} was extracted")
     numbers = list(range(1, len(table.header) + 1))
-    records = cells.where(is_wanted).groupBy("row_no").pivot("column_no", numbers).agg(F.max("cell"))
-    return records.orderBy("row_no").drop("row_no").toDF(*table.header)
+    records = cells.where(is_wanted).groupBy("row_no").pivot("column_no", numbers)
+    return records.agg(F.max("cell")).orderBy("row_no").drop("row_no").toDF(*table.header)
 
 
 def write_table_files(chunks: DataFrame, folder: str) -> DataFrame:

@@ -181,8 +181,8 @@ def entity_table_files(
     checked, chunks = _open_requested(spark, data_dir, manifest_file, workspace, entity_type)
     with new_version(spark, output) as folder, side_by_side(spark) as start:
         start(write_table, extraction.rejected_requests(checked, chunks), f"{folder}/rejected")
-        files = extraction.write_table_files(chunks, filesystem.qualified(spark, f"{folder}/tables"))
-        return write_table(files, f"{folder}/index")
+        target = filesystem.qualified(spark, f"{folder}/tables")
+        return write_table(extraction.write_table_files(chunks, target), f"{folder}/index")
 
 
 def table_of(spark: SparkSession, extracted: str, *, workspace: str, entity_type: str) -> DataFrame:

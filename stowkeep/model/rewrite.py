@@ -70,7 +70,9 @@ def path_changes(moved: DataFrame) -> DataFrame:
     )
 
 
-def write_rewritten(entities: DataFrame, workspaces: DataFrame, edits: DataFrame, folder: str) -> None:
+def write_rewritten(
+    entities: DataFrame, workspaces: DataFrame, edits: DataFrame, folder: str
+) -> None:
     """Write both tables with each `old_path` replaced by its `new_path` in the cell named."""
     of_entities = edits.dropna(subset="entity").withColumnRenamed("table_name", "entity_type")
     tables = {

@@ -83,8 +83,8 @@ def _append(batch: pa.RecordBatch, file: pa.NativeFile, name: str) -> pa.RecordB
     for text in pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), ""):
         offsets.append(file.tell())
         lengths.append(file.write(text.as_buffer()))
-    names = [name] * len(offsets)
-    return pa.record_batch({"key": keys.values, "file": names, "offset": offsets, "length": lengths})
+    pieces = {"file": [name] * len(offsets), "offset": offsets, "length": lengths}
+    return pa.record_batch({"key": keys.values, **pieces})
 
 
 def _read_pieces(storage: Storage, folder: str, pieces: Rows) -> Iterator[bytes]:

@@ -75,7 +75,7 @@ KINDS = {
 
 @dataclass(frozen=True)
 class Answers:
-    """The `FETCH` of each workspace's `newest` good answer, its `rows`, and the `rejected` answers."""
+    """The `FETCH` of each workspace's `newest` good answer, its `rows`, and the `rejected`."""
 
     newest: DataFrame
     rows: DataFrame
@@ -119,7 +119,8 @@ def read_answers(spark: SparkSession, path: str, kind: Kind) -> Answers:
         .select(*_ANSWER, "nth", *kind.columns, reason.alias("reason"), "malformed")
     )
     unidentified = F.when(F.col("reason") == "unidentified", F.col("malformed")).alias("text")
-    verdicts = materialize(parsed.groupBy(*_ANSWER, unidentified).agg(F.min("reason").alias("reason")))
+    by_answer = parsed.groupBy(*_ANSWER, unidentified)
+    verdicts = materialize(by_answer.agg(F.min("reason").alias("reason")))
     good = verdicts.where(F.isnull("reason")).groupBy(WORKSPACE)
     newest = good.agg(F.max(F.struct("fetched_at", "status_code")).alias("last"))
     newest = newest.select(*WORKSPACE, "last.*")

@@ -69,11 +69,11 @@ def _spans(lines: DataFrame, separator: str, single_line_fields: int) -> DataFra
     """The `first` and `last` line of each record that has several."""
     field = rf'(?:"{_QUOTED}"|[^"{separator}]*+)'
     inside = rf'\A{_QUOTED}(?:"{separator}(?:{field}{separator})*+"{_QUOTED})*+'
+    opening = rf'\A(?:{field}{separator}){{{single_line_fields},}}+"{_QUOTED}\z'
+    closing = rf'{inside}"(?:{separator}{field})*+\r?\z'
     line = F.col("line")
     marks = lines.where(line.contains('"') & ~line.rlike(rf"{inside}\z")).select(
-        *_LINE,
-        line.rlike(rf'\A(?:{field}{separator}){{{single_line_fields},}}+"{_QUOTED}\z').alias("opens"),
-        line.rlike(rf'{inside}"(?:{separator}{field})*+\r?\z').alias("closes"),
+        *_LINE, line.rlike(opening).alias("opens"), line.rlike(closing).alias("closes")
     )
 
     # In a chain, each line could close what the one before opens. It nearly always has two

@@ -27,16 +27,17 @@ def fetch(downloads: DataFrame, contents: DataFrame, folder: str) -> DataFrame:
     wanted = materialize(wanted.withColumn("file_name", base_name("path")))
     shared = materialize(wanted.groupBy(place).count().where(F.col("count") > 1))
     named = materialize(join_large(wanted, shared, place, "left", spread="path"))
-    is_bad = name.isin("", ".", "..") | name.contains("\0") | (F.octet_length(name) > MAX_NAME_BYTES)
+    is_too_long = F.octet_length(name) > MAX_NAME_BYTES
     status = (
-        F.when(is_bad, "bad_name")
+        F.when(name.isin("", ".", "..") | name.contains("\0") | is_too_long, "bad_name")
         .when(F.isnotnull("count"), "collision")
         .when(F.isnull("is_stored"), "missing")
         .when(F.isnull("content"), "unreadable")
         .otherwise(FETCHED)
     )
     stored = contents.select("path", "content", F.lit(True).alias("is_stored"))
-    judged = materialize(look_up(named, stored, "path", spread=REQUEST).withColumn("status", status))
+    filled = look_up(named, stored, "path", spread=REQUEST)
+    judged = materialize(filled.withColumn("status", status))
 
     def write(files: Rows) -> None:
         storage = Storage()
@@ -46,6 +47,7 @@ def fetch(downloads: DataFrame, contents: DataFrame, folder: str) -> DataFrame:
 
     target = F.concat_ws("/", F.lit(f"{folder}/files"), *map(escaped_name, REQUEST), name)
     url = F.when(F.col("status") == FETCHED, target)
-    for_each_partition(spread_out(judged.select(url.alias("url"), "content").dropna(), "url"), write)
+    due = judged.select(url.alias("url"), "content").dropna()
+    for_each_partition(spread_out(due, "url"), write)
     found = with_found(judged.select(*REQUEST, "path", name, "status"), url, checksum=True)
     return found.withColumnsRenamed({"found_bytes": "size_bytes", "found_md5": "md5"})

@@ -49,10 +49,11 @@ def move_and_relink(
             F.zeroifnull("count").alias("n_links_updated"),
         )
     )
-    with new_version(tables.spark, f"{output}/moved") as folder, side_by_side(tables.spark) as start:
-        url = F.concat(F.lit(f"{filesystem.qualified(tables.spark, folder)}/logs/"), "log_name")
+    spark, removable = tables.spark, moved.withColumnRenamed("old_path", "path")
+    with new_version(spark, f"{output}/moved") as folder, side_by_side(spark) as start:
+        url = F.concat(F.lit(f"{filesystem.qualified(spark, folder)}/logs/"), "log_name")
         start(write_records, log_lines(attempts).withColumn("url", url))
-        start(write_path_list, moved.withColumnRenamed("old_path", "path"), f"{folder}/removal_list")
+        start(write_path_list, removable, f"{folder}/removal_list")
         start(write_rewritten, tables.entities, tables.workspaces, edits, folder)
         return write_table(report, f"{folder}/report")
 

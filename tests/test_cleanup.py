@@ -83,7 +83,8 @@ def test_an_attribute_table_of_any_layout_protects_its_files(spark, data_dir, tm
     write_files(tmp_path, {"table": table.encode(), "listing": b"gs://a/dead\ngs://a/kept\n"})
     files = {"attributes_file": str(tmp_path / "table"), "listing_file": str(tmp_path / "listing")}
     annotated = jobs.cleanup_annotate_files(spark, data_dir, **files)
-    assert rows_of(annotated.where("nominated_for_removal = 1").select("path")) == [("gs://a/dead",)]
+    nominated = annotated.where("nominated_for_removal = 1")
+    assert rows_of(nominated.select("path")) == [("gs://a/dead",)]
 
 
 @pytest.mark.parametrize("table", [b"", b"gs://a/kept\n", b"name\tPath\na\tgs://a/kept\n"])

@@ -101,7 +101,8 @@ def test_each_requested_table_becomes_one_file(spark, any_dir, output):
     for key, table in readable_tables(any_dir).items():
         if key in requested & existing:
             width = len(table[0])
-            data = "".join(as_line([*each, *[""] * width][:width]) + "\n" for each in table).encode()
+            filled = ([*record, *[""] * width][:width] for record in table)
+            data = "".join(as_line(record) + "\n" for record in filled).encode()
             sizes = width, len(table) - 1, len(data)
             expected.append((*key, ".".join(key) + ".txt", *sizes, hashlib.md5(data).hexdigest()))
             contents.append(data)

@@ -79,7 +79,8 @@ def test_the_scanner_takes_just_what_a_json_parser_takes(value, data):
     # A made-up slip somewhere in the text, which may or may not leave it valid.
     text = json.dumps(value)
     at, slip = data.draw(st.integers(0, len(text))), data.draw(st.text('[]{},:"1 ', max_size=1))
-    for variant in (text, text[:at], text[:at] + slip + text[at:], text[:at] + slip + text[at + 1 :]):
+    head, tail = text[:at], text[at:]
+    for variant in (text, head, head + slip + tail, head + slip + tail[1:]):
         try:
             expected = json.loads(variant)
         except ValueError:

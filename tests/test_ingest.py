@@ -100,7 +100,8 @@ def test_the_newest_good_answer_is_stored_in_any_order_of_loading(spark, tmp_pat
     for day in order:
         jobs.load_entities(spark, str(tmp_path / day), output=output)
         if day == "3":
-            rejected = spark.read.parquet(written(spark, f"{output}/quarantine/entities", "rejected"))
+            quarantine = f"{output}/quarantine/entities"
+            rejected = spark.read.parquet(written(spark, quarantine, "rejected"))
             assert rows_of(rejected.select("name", "reason")) == [("a", "cut_off"), ("a", "failed")]
     stored = Tables(spark, output).entities.select("entity", "attributes")
     assert rows_of(stored) == [("s1", '{"file":"new"}'), ("s3", '{"file":"new"}')]

@@ -172,7 +172,7 @@ def test_a_record_is_one_whole_file_at_any_size(spark, tmp_path, n_lines):
     assert files_under(tmp_path / "logs") == {"long.csv": expected.encode()}
 
 
-def test_a_lost_copy_is_made_again_and_a_damaged_one_keeps_its_source(spark, archive, store, output):
+def test_a_lost_copy_is_redone_and_a_damaged_one_keeps_its_source(spark, archive, store, output):
     archive()
     (store / "vault/cold/a/x.gz").write_bytes(b"")
     (store / "vault/cold/a/deep/er/_y").unlink()
@@ -191,11 +191,12 @@ def test_an_archive_can_take_its_files_from_the_inventory(spark, archive, store,
 def test_a_move_relinks_just_the_files_that_arrived(spark, tmp_path, output):
     files = {name: name.encode() for name in ["a/x", "a/taken", "a/both", "b/both", "v/taken"]}
     write_files(tmp_path / "store", files)
+    attributes = '{"f": ["gs://a/x", "gs://a/taken", "gs://a/x", "gs://a/gone"]}'
     data_dir = write_tables(
         tmp_path,
         agenda=[row("agenda", "a", "v"), row("agenda", "b", "v")],
         bucket_objects=[stored(f"gs://{name}", len(name)) for name in [*files, "a/gone"]],
-        entities=[entity("z", "s1", {"f": ["gs://a/x", "gs://a/taken", "gs://a/x", "gs://a/gone"]})],
+        entities=[entity("z", "s1", attributes)],
     )
     for _ in range(2):
         report = move_buckets(spark, data_dir, output=output, store=str(tmp_path / "store"))
@@ -208,7 +209,7 @@ def test_a_move_relinks_just_the_files_that_arrived(spark, tmp_path, output):
     assert lines_in(f"{folder}removal_list") == ["gs://a/x"]
     assert Path(folder, "logs/a-to-v.gsutil_copy_log.csv").read_text().count(",OK,") == 1
     (relinked,) = read_table(folder, "entities")
-    assert relinked["attributes"] == '{"f": ["gs://v/x", "gs://a/taken", "gs://v/x", "gs://a/gone"]}'
+    assert relinked["attributes"] == attributes.replace("gs://a/x", "gs://v/x")
 
 
 def test_each_download_is_in_its_folder_or_has_a_reason(spark, tmp_path, output, either_join):
