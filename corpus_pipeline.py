@@ -8,7 +8,7 @@ called. A null text counts as empty and a null id as the largest, and no rows in
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowkeep.llm import queries
+from stowkeep.llm import inputs
 from stowkeep.llm.corpus import document_key, store
 from stowkeep.llm.decontamination import with_contamination
 from stowkeep.llm.jaccard import with_near_duplicate_groups
@@ -20,9 +20,9 @@ from stowkeep.llm.training import with_scores
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Without any toxic label, all stay."""
-    model = fit_toxicity(docs, queries.read_table(spark, sf_dir, "labels"))
+    model = fit_toxicity(docs, inputs.read_table(spark, sf_dir, "labels"))
     scored = with_scores(_wrapped(docs), model)
-    return scored.where(F.col("score") < queries.TOXIC_FROM).select("row.*")
+    return scored.where(F.col("score") < inputs.TOXIC_FROM).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,14 +52,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that cover half of a benchmark item or more."""
-    marked = with_contamination(_wrapped(docs), queries.read_table(spark, sf_dir, "benchmark"))
+    marked = with_contamination(_wrapped(docs), inputs.read_table(spark, sf_dir, "benchmark"))
     return marked.where(~F.col("contaminated")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a training sequence. An empty text is one end token."""
-    tokenizer = queries.tokenizer_file(queries.PACKING_TOKENIZER)
-    return pack_documents(docs, tokenizer, capacity=queries.CONTEXT_TOKENS)
+    tokenizer = inputs.tokenizer_file(inputs.PACKING_TOKENIZER)
+    return pack_documents(docs, tokenizer, capacity=inputs.CONTEXT_TOKENS)
 
 
 STAGES = [
@@ -73,7 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each is written to the shared checkpoint folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = inputs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs

@@ -39,7 +39,7 @@ _PLACE = """
 
 
 class Verdicts(NamedTuple):
-    """Runs of repeated windows in a shard's passages and, if known, the least rank that has them."""
+    """Runs of repeated windows in passages and, if known, the least rank that has them."""
 
     passage: np.ndarray
     offset: np.ndarray

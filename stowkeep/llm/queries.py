@@ -1,8 +1,5 @@
 """Each operator applied, with its production settings, to a whole table of a data folder."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +7,14 @@ from stowkeep.llm import warc
 from stowkeep.llm.corpus import store, utf8
 from stowkeep.llm.decontamination import with_contamination
 from stowkeep.llm.embedding_dedup import with_similar_vectors
+from stowkeep.llm.inputs import (
+    CONTEXT_TOKENS,
+    COUNTING_TOKENIZER,
+    PACKING_TOKENIZER,
+    TOXIC_FROM,
+    read_table,
+    tokenizer_file,
+)
 from stowkeep.llm.jaccard import with_near_duplicate_groups
 from stowkeep.llm.packing import pack_documents
 from stowkeep.llm.quality import fit_quality
@@ -20,21 +25,6 @@ from stowkeep.llm.toxicity import fit_toxicity
 from stowkeep.llm.training import Classifier, in_fold, with_scores
 from stowkeep.sinks.scratch import scratch_path
 
-CONTEXT_TOKENS = 2048
-COUNTING_TOKENIZER = "word_bpe_49k.json"
-PACKING_TOKENIZER = "byte_bpe_50k.json"
-TOXIC_FROM = 0.3
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table at `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """A file in `folder`, by default in the one that `TOKENIZER_DIR` names."""
-    return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
-
 
 def token_counts(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None

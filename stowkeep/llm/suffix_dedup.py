@@ -79,7 +79,8 @@ def first_holders(shard: pa.Table, width: int) -> Verdicts:
     suffixes = suffixes[suffixes + width <= data.bounds[passage_at[suffixes] + 1]]
 
     firsts, sizes = runs(sliding_window_view(data.values, width)[suffixes].view(f"V{width}")[:, 0])
-    ranks, copies = (shard[name].to_numpy()[passage_at[suffixes]] for name in ("first_id", "copies"))
+    ranks = shard["first_id"].to_numpy()[passage_at[suffixes]]
+    copies = shard["copies"].to_numpy()[passage_at[suffixes]]
     holder, is_repeated = np.zeros(len(data.values), np.int64), np.zeros(len(data.values), bool)
     holder[suffixes] = np.minimum.reduceat(ranks, firsts).repeat(sizes)
     is_repeated[suffixes] = (np.add.reduceat(copies, firsts) > 1).repeat(sizes)
@@ -97,8 +98,9 @@ def _kept_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    pieces = map(_kept_pieces, texts, spans)
-    return pa.array(("".join(p.decode(errors="ignore") for p in row) for row in pieces), pa.string())
+    rows = map(_kept_pieces, texts, spans)
+    decoded = ([piece.decode(errors="ignore") for piece in pieces] for pieces in rows)
+    return pa.array(map("".join, decoded), pa.string())
 
 
 def _kept_pieces(text: pa.Scalar, spans: pa.Scalar) -> list[bytes]:

@@ -35,7 +35,7 @@ def greedy_tiles(pattern: Sequence[int], text: Sequence[int | None], min_match:
         while queue:
             shortness, p, t = heapq.heappop(queue)
             length = -shortness
-            is_free = [None not in pair for pair in zip(pattern[p : p + length], text[t : t + length])]
+            is_free = [None not in (pattern[p + n], text[t + n]) for n in range(length)]
             if all(is_free):
                 pattern[p : p + length] = text[t : t + length] = [None] * length
                 tiles.append(Tile(p, t, length))

@@ -125,10 +125,9 @@ class Encoder:
 
     def _learn(self, fragments: pa.Array) -> None:
         ended = Ragged.of_bytes(pc.binary_join_element_wise(fragments, b"", _SEPARATOR.encode()))
-        inputs = (
-            str(ended.values[ended.bounds[rows.start] : ended.bounds[rows.stop]], "utf-8", "replace")
-            for rows in balanced_slices(ended.bounds, _INPUT_BYTES)
-        )
+        stops = [rows.stop for rows in balanced_slices(ended.bounds, _INPUT_BYTES)]
+        joined = Ragged(ended.values, ended.bounds[[0, *stops]])
+        inputs = (str(data, "utf-8", "replace") for data in joined)
         encoded = [
             np.array(encoding.ids, "<u4")
             for some in batched(inputs, _INPUTS_PER_CALL)

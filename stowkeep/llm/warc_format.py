@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyarrow import NativeFile
@@ -81,7 +81,8 @@ class SalvageReader:
 
     def _records_at(self, offset: int) -> tuple[list[Record], int]:
         if self._read(offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
-            record, end = _parse(self._read, offset, min(self._size, offset + self._max_record_bytes))
+            limit = min(self._size, offset + self._max_record_bytes)
+            record, end = _parse(self._read, offset, limit)
             return [record], end
         data, end = self._inflate(offset)
         records, position = [], 0
@@ -119,7 +120,7 @@ class SalvageReader:
         return self._buffer[start : start + size]
 
 
-def _parse(read, offset: int, limit: int) -> tuple[Record, int]:
+def _parse(read: Callable[[int, int], bytes], offset: int, limit: int) -> tuple[Record, int]:
     """Check the plain record at `offset`, which must end by `limit`. Returns it and its end."""
     size = _STEP_BYTES
     if not _VERSION_LINE.match(head := read(offset, size)):

@@ -56,7 +56,11 @@ def test_every_row_gets_a_score_that_depends_on_its_whole_text_alone(spark, fit)
 
 @pytest.mark.parametrize(
     ("docs", "labels", "expected"),
-    [([], [(1, 1, 1)], [[], []]), ([(1, "a")], [], [[0], [0.5]]), ([(1, "a")], [(1, 1, 0)], [[1], [0]])],
+    [
+        ([], [(1, 1, 1)], [[], []]),
+        ([(1, "a")], [], [[0], [0.5]]),
+        ([(1, "a")], [(1, 1, 0)], [[1], [0]]),
+    ],
     ids=["no documents", "no labels", "one class"],
 )
 def test_too_few_examples_give_a_constant_score(spark, docs, labels, expected):

@@ -50,7 +50,8 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_is_linked(sp
     rng = np.random.default_rng(2)
     originals = unit_length(rng.standard_normal((1500, 64)))
     vectors = np.concatenate([originals, turned(rng, originals, rng.uniform(0.89, 0.92, 1500))])
-    found = with_similar_vectors(frame(spark, list(enumerate(vectors.tolist())), SCHEMA), cell_size=16)
+    rows = frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    found = with_similar_vectors(rows, cell_size=16)
     n_links = found.orderBy("vec_id").select("n_links").toArrow()[0].to_numpy()
     expected = true_links(vectors).sum(axis=1)
     assert (n_links <= expected).all()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from stowkeep.llm import queries, sql
 from stowkeep.llm.corpus import store
+from stowkeep.llm.inputs import read_table
 from tests.compare import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import awkward_docs, bag, edited, frame, prose
@@ -27,15 +28,16 @@ DEFINITIONS = {
 def test_a_query_matches_its_sql(spark, medium_dir, query):
     with duckdb.connect() as connection:
         for table in ("documents", "pages"):
-            connection.register(table, queries.read_table(spark, medium_dir, table).toArrow())
+            connection.register(table, read_table(spark, medium_dir, table).toArrow())
         expected = connection.sql(DEFINITIONS[query]).to_arrow_table()
     found = query(spark, medium_dir).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert rows_of(found) == rows_of(expected)
 
 
 def test_suffix_array_dedup_matches_brute_force(spark, small_dir):
-    docs = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    docs = read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     found = queries.suffix_array_dedup(spark, small_dir)
     assert bag(found, "doc_id", F.expr("n_bytes - n_removed"), "kept_sha256") == Counter(
         (doc_id, len(kept), hashlib.sha256(kept).hexdigest())
@@ -47,7 +49,7 @@ def test_suffix_array_dedup_matches_brute_force(spark, small_dir):
     ("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
 )
 def test_held_out_labels_of_both_classes_are_predicted(spark, large_dir, query, label):
-    labels = queries.read_table(spark, large_dir, "labels")
+    labels = read_table(spark, large_dir, "labels")
     held_out = store(query(spark, large_dir).where("held_out").join(labels, "doc_id"))
     accuracy = F.avg((F.col("predicted") == F.col(label)).cast("int"))
     assert held_out.agg(accuracy).first()[0] >= 0.97
@@ -67,7 +69,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     }
     labels = [(n, int(n in toxic), 1) for n in [*clean, *toxic] if n % 4]
     frame(spark, labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
-    frame(spark, [(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = frame(spark, [(1, item)], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = frame(spark, [*awkward_docs(), *(clean | toxic | planted).items()])
     docs = store(docs.withColumn("n_chars", F.length("text").cast("long")))
 
@@ -79,14 +82,15 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
         gone = bag(before.where(watched), "doc_id") - bag(docs, "doc_id")
         assert {doc_id for (doc_id,) in gone} == dropped
     assert dict(list(bag(docs.where(watched), "doc_id", "text"))) == clean | {3002: own_part}
-    assert set(bag(docs, F.expr("n_chars <=> length(text)"), "row", "key")) == {(True, "extra", "extra")}
+    assert docs.where("not n_chars <=> length(text)").isEmpty()
+    assert set(bag(docs, "row", "key")) == {("extra", "extra")}
     assert bag(docs.where("doc_id in (1, 2, 4, 5, 6, 8)"), "doc_id") == Counter(zip([1, 2, 4, 8]))
     assert bag(pack(spark, docs, str(tmp_path)).where("piece = 0"), "doc_id") == bag(docs, "doc_id")
 
 
 def test_the_pipeline_turns_no_documents_into_no_pieces(spark, small_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
-        no_rows = queries.read_table(spark, small_dir, table).limit(0)
+        no_rows = read_table(spark, small_dir, table).limit(0)
         no_rows.write.parquet(f"{tmp_path}/{table}.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert pieces.isEmpty() and "sequence_id" in pieces.columns

@@ -46,7 +46,9 @@ def test_grouping_sorts_the_suffixes_of_each_text(texts):
 @given(FEW_SYMBOLS, st.lists(st.integers(0, 4), max_size=30).map(bytes), st.integers(1, 3))
 def test_matching_statistics_are_the_longest_matches(texts, query, min_count):
     texts = [*texts, b"\0\1\2"]
-    counts = Counter(w for text in texts for n in range(1, 31) for w in brute_force.windows(text, n))
+    counts = Counter(
+        part for text in texts for size in range(1, 31) for part in brute_force.windows(text, size)
+    )
     expected = [
         sum(counts[query[start:end]] >= min_count for end in range(start + 1, len(query) + 1))
         for start in range(len(query))

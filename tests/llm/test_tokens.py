@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
 from stowkeep.llm.arrays import Ragged, balanced_slices
+from stowkeep.llm.inputs import COUNTING_TOKENIZER, PACKING_TOKENIZER, tokenizer_file
 from stowkeep.llm.packing import assemble_sequences, pack_documents, sum_of_squares
-from stowkeep.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, tokenizer_file
 from stowkeep.llm.tokens import Encoder, with_token_counts
 from tests.compare import plan_of
 from tests.llm.corpora import awkward_docs, bag, frame
@@ -82,8 +82,8 @@ def test_each_piece_goes_where_the_sum_of_squares_becomes_smallest(lengths):
 
 def test_packing_wastes_next_to_nothing():
     rng = random.Random(0)
-    lengths = sorted((int(rng.lognormvariate(6.4, 1)) % 2048 + 1 for _ in range(9_000)), reverse=True)
-    openers, _ = sum_of_squares(lengths, 2048)
+    lengths = [int(rng.lognormvariate(6.4, 1)) % 2048 + 1 for _ in range(9_000)]
+    openers, _ = sum_of_squares(sorted(lengths, reverse=True), 2048)
     assert len(set(openers)) <= 1.002 * sum(lengths) / 2048
 
 
@@ -91,7 +91,9 @@ def test_packing_wastes_next_to_nothing():
 def test_every_document_can_be_read_back_from_the_sequences(spark, corpus):
     file = tokenizer_file(PACKING_TOKENIZER)
     docs = CORPORA[corpus] and [*CORPORA[corpus], *((n, " a" * n) for n in (62, 63, 64, 127, 128))]
-    packed = pack_documents(frame(spark, docs), file, capacity=64, with_ids=True, pieces_per_group=50)
+    packed = pack_documents(
+        frame(spark, docs), file, capacity=64, with_ids=True, pieces_per_group=50
+    )
     sequences = dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
     found, filled = Counter(), Counter()
     for piece in packed.orderBy("offset").collect():

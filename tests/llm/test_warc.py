@@ -53,8 +53,9 @@ def test_records_that_damage_does_not_touch_are_recovered(compress, nth, offset,
 )
 def test_a_gap_names_the_check_that_failed(old, new, reason):
     good = format_record(FIELDS, b"hello", compress=False)
-    assert salvage(good.replace(old, new) * 2 + good) == [reason, b"hello"]
-    assert salvage(gzip.compress(good.replace(old, new)) + gzip.compress(good)) == [reason, b"hello"]
+    bad = good.replace(old, new)
+    assert salvage(bad * 2 + good) == [reason, b"hello"]
+    assert salvage(gzip.compress(bad) + gzip.compress(good)) == [reason, b"hello"]
 
 
 def test_records_of_other_writers_are_understood():
@@ -73,13 +74,14 @@ def test_a_member_that_inflates_beyond_the_bound_is_quarantined():
 
 @pytest.mark.parametrize("compress", [True, False])
 def test_pages_come_back_with_their_revisits_resolved(spark, at_scale, output, compress):
-    page, small, long = "é" * 50, "x" * 99, prose(random.Random(1), 400_000)
+    small = ["x" * 99, "x" * 99, None, ""]
+    page, long = "é" * 50, prose(random.Random(1), 400_000)
     rows = [
         (5, "http://a/", page, "revisit", 2),
         *[(2, "http://b/", page, "response", None)] * 2,
         (None, "http://c/", page, "revisit", 2),
         (None, "http://d/", long, "response", None),
-        *((n, "http://e/", html, "response", None) for n, html in enumerate([small, small, None, ""])),
+        *((n, "http://e/", html, "response", None) for n, html in enumerate(small)),
     ]
     urls = {None: "about:blank", "http://f/ é\r\nWARC/1.1": "http://f/%20%C3%A9%0D%0AWARC/1.1"}
     rows += [(-1, url, "\r\n\r\n", "response", None) for url in urls]
