@@ -5,8 +5,8 @@
 1. A set is dropped if too few of its segment subsets occur in any other set.
 2. The subsets of the other sets, and each subset less one shingle, go into inverted lists.
 3. Each set skips its longest lists as far as the pigeonhole principle allows, and probes the rest.
-4. Each set is verified against one *hub*, the most typical set that it found. This connects the
-   bulk of any group of near copies at a cost that is linear in its size.
+4. Each set is verified against one *hub*, the set that heads most of its lists. This connects
+   the bulk of any group of near copies at a cost that is linear in its size.
 5. Sets that share a list and still aren't connected are verified in blocks of bounded size.
 """
 
@@ -24,11 +24,13 @@ from stowkeep.llm.repeats import Keys, repeated_keys
 from stowkeep.llm.shingles import Bands, shingle_sets, similar_pairs
 from stowkeep.operators.graphs import connected_components
 
-SHINGLES_PER_BLOCK = 1 << 17
+SHINGLES_PER_BLOCK = 1 << 19
 
 # Each set takes this much room in a block besides its shingles, which bounds the sets per block.
-_ROOM_PER_SET = 128
+_ROOM_PER_SET = 256
+_SHINGLES_AT_ONCE = 1 << 17
 _LIST = ["signature", "deleted"]
+_ROLES = ["host", "guest"]
 
 
 def with_near_duplicate_groups(
@@ -52,8 +54,8 @@ def with_near_duplicate_groups(
         texts = corpus.distinct_texts(docs)
         sets = store(_sets_that_may_link(texts, shingle_words, bands))
         entries = _index_entries(sets, bands)
-        probes = store(_allocate_probes(entries))
-        hubs = store(_best_hub(probes, "text_id", "visiting"))
+        allocated = store(_allocate_probes(entries))
+        probes, hubs = allocated.where("is_probed"), allocated.where("is_dearest")
         labels = store(connected_components(_links_to_hubs(hubs, sets, percent)))
         members = store(_deal_into_blocks(sets, hubs, labels, shingles_per_block))
         links = _verify_blocks(_block_pairs(probes, entries, members), members, sets, percent)
@@ -127,7 +129,7 @@ def _index_entries(sets: DataFrame, bands: Bands) -> DataFrame:
         def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 every = Ragged.of_lists(batch["shingles"])
-                for rows in balanced_slices(every.bounds, SHINGLES_PER_BLOCK):
+                for rows in balanced_slices(every.bounds, _SHINGLES_AT_ONCE):
                     for visiting in (False, True):
                         yield _entries_of(batch[rows], every.take(rows), bands, visiting, deleted)
 
@@ -161,20 +163,17 @@ def _entries_of(
 
 
 def _allocate_probes(entries: DataFrame) -> DataFrame:
-    """The lists that each set must probe, with the most typical member of each as `hub`.
+    """The lists that each set must probe in a band, and its dearest one, with the set's `hub`.
 
     A segment's first unit is the list of equal subsets. Its second is the lists of subsets with
     one shingle more or less, and counts only together with the first. A unit costs the other sets
-    on its lists. Those that cost nothing find nothing, and need no row.
+    on its lists. Those that cost nothing find nothing, and need no row. A list is headed by its
+    most typical member.
     """
     lists = store(
         entries.where(~F.col("visiting"))
         .groupBy(_LIST)
-        .agg(
-            F.count("*").alias("length"),
-            F.max_by("text_id", "typicality").alias("hub"),
-            F.max("typicality").alias("typicality"),
-        )
+        .agg(F.count("*").alias("length"), F.max_by("text_id", "typicality").alias("head"))
     )
     is_first_unit = ~F.col("shortened") & ~F.col("deleted")
     own_entry = (is_first_unit & ~F.col("visiting")).cast("int")
@@ -197,14 +196,15 @@ def _allocate_probes(entries: DataFrame) -> DataFrame:
         F.desc("price"), F.desc("unit"), "segment"
     )
     skipped = F.dense_rank().over(dearest_first) + F.count_if("takes_both").over(dearest_first)
-    probed = priced.withColumn("skipped", skipped).where(F.col("skipped") > F.col("spare"))
-    return probed.select("text_id", "visiting", *_LIST, "hub", "typicality")
-
-
-def _best_hub(found: DataFrame, *keys: str) -> DataFrame:
-    return found.groupBy(*keys).agg(
-        F.max_by("hub", "typicality").alias("hub"), F.max("typicality").alias("typicality")
-    )
+    whole_set = dearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return priced.select(
+        "text_id",
+        "visiting",
+        *_LIST,
+        (skipped > F.col("spare")).alias("is_probed"),
+        (F.row_number().over(dearest_first) == 1).alias("is_dearest"),
+        F.mode("head").over(whole_set).alias("hub"),
+    ).where("is_probed or is_dearest")
 
 
 def _links_to_hubs(hubs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -213,8 +213,9 @@ def _links_to_hubs(hubs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = hubs.where(F.col("text_id") != F.col("hub")).join(own, "text_id")
     common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
     both = F.size("shingles").cast("long") + F.size("theirs")
-    linked = pairs.join(theirs.hint("merge"), "hub").where((100 + percent) * common >= percent * both)
-    return store(linked.select(F.col("text_id").alias("node"), F.col("hub").alias("target")))
+    is_similar = (100 + percent) * common >= percent * both
+    linked = pairs.join(theirs.hint("merge"), "hub").where(is_similar)
+    return linked.select(F.col("text_id").alias("node"), F.col("hub").alias("target"))
 
 
 def _deal_into_blocks(
@@ -225,60 +226,67 @@ def _deal_into_blocks(
     The sets connected to their hub are one *party* with it, however many blocks they fill. Those
     that failed against a hub are alike, so they share blocks, each a party of its own.
     """
-    near = sets.select("text_id", "size").join(_best_hub(hubs, "text_id"), "text_id", "left")
+    hubs = hubs.groupBy("text_id").agg(F.min_by("hub", "visiting").alias("hub"))
+    near = sets.select("text_id", "size").join(hubs, "text_id", "left")
     near = _relabelled(near.withColumn("hub", F.coalesce("hub", "text_id")), "hub", labels, "home")
     near = _relabelled(near, "text_id", labels, "label")
     near = store(near.withColumn("connected", F.col("label") == F.col("home")))
-    n_blocks = F.ceil(F.sum(F.col("size") + _ROOM_PER_SET) / shingles_per_block)
-    counts = store(near.groupBy("home", "connected").agg(n_blocks.alias("n_blocks")))
-    part = F.pmod(F.xxhash64("text_id"), "n_blocks")
-    return near.join(counts, ["home", "connected"]).select(
+    room = F.sum(F.col("size") + _ROOM_PER_SET) / shingles_per_block
+    rooms = store(near.groupBy("home", "connected").agg(room.alias("room")))
+    part, fullness = F.pmod(F.xxhash64("text_id"), F.ceil("room")), F.col("room") / F.ceil("room")
+    party_part = F.when(F.col("connected"), -1).otherwise(part)
+    return near.join(rooms, ["home", "connected"]).select(
         "text_id",
         "label",
-        F.struct("home", F.when(F.col("connected"), -1).otherwise(part).alias("part")).alias("party"),
-        F.struct("home", "connected", part.alias("part")).alias("block"),
+        F.struct("home", party_part.alias("part")).alias("party"),
+        F.struct(fullness.alias("fill"), "home", "connected", part.alias("part")).alias("block"),
     )
 
 
 def _block_pairs(probes: DataFrame, entries: DataFrame, members: DataFrame) -> DataFrame:
-    """The `(left, right)` blocks that meet in a list, unless they are one connected party."""
+    """The blocks that meet in a list and aren't one connected party. The fuller is the `host`."""
 
     def by_block(rows: DataFrame) -> DataFrame:
         return store(rows.join(members, "text_id").select(*_LIST, "party", "block").distinct())
 
     asking = by_block(probes)
-    holding = by_block(entries.where(~F.col("visiting"))).toDF(*_LIST, "other_party", "other")
+    probed = entries.where(~F.col("visiting")).join(asking.select(_LIST).distinct(), _LIST)
+    holding = by_block(probed).toDF(*_LIST, "other_party", "other")
     meetings = (
         asking.join(holding.drop("other").distinct(), _LIST)
         .where(~F.col("block.connected") | (F.col("party") != F.col("other_party")))
         .join(holding, [*_LIST, "other_party"])
     )
-    ends = F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
+    ends = F.greatest("block", "other").alias("host"), F.least("block", "other").alias("guest")
     return store(meetings.select(*ends).distinct())
 
 
 def _verify_blocks(
     pairs: DataFrame, members: DataFrame, sets: DataFrame, percent: int
 ) -> DataFrame:
-    """Enough `(node, target)` links between labels to connect all similar sets of the pairs."""
+    """Enough `(node, target)` links between labels to connect all similar sets of the pairs.
 
-    def verify(both: pa.Table) -> pa.Table:
-        left, right = both.filter(both["in_left"]), both.filter(both["in_right"])
-        rows = similar_pairs(*(Ragged.of_lists(side["shingles"]) for side in (left, right)), percent)
-        labels = (side["label"].to_numpy()[own] for side, own in zip((left, right), rows))
+    A host receives its guests in *sittings* of about one full block, so that it isn't copied
+    for every small one.
+    """
+
+    def verify(sitting: pa.Table) -> pa.Table:
+        hosts, guests = (np.flatnonzero(sitting[role].to_numpy()) for role in _ROLES)
+        rows = similar_pairs(Ragged.of_lists(sitting["shingles"]), hosts, guests, percent)
+        labels = (sitting["label"].to_numpy()[side] for side in rows)
         return pa.table(spanning_links(*labels), names=["node", "target"])
 
-    uses = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    wanted = uses.join(members, "block").select(
-        "text_id",
-        "label",
-        "left",
-        "right",
-        (F.col("block") == F.col("left")).alias("in_left"),
-        (F.col("block") == F.col("right")).alias("in_right"),
+    n_sittings = pairs.groupBy("host").agg(F.ceil(F.sum("guest.fill")).alias("n_sittings"))
+    sitting = F.xxhash64("host", F.pmod(F.xxhash64("guest"), "n_sittings"))
+    seats = (
+        pairs.join(n_sittings, "host")
+        .withColumn("block", F.explode(F.array(*_ROLES)))
+        .groupBy(sitting.alias("sitting"), "block")
+        .agg(*(F.bool_or(F.col("block") == F.col(role)).alias(role) for role in _ROLES))
     )
-    filled = wanted.join(sets.select("text_id", "shingles").hint("merge"), "text_id")
-    return store(filled.groupBy("left", "right").applyInArrow(verify, "node long, target long"))
+    seated = seats.join(members, "block").select("text_id", "label", "sitting", *_ROLES)
+    filled = seated.join(sets.select("text_id", "shingles").hint("merge"), "text_id")
+    return filled.groupBy("sitting").applyInArrow(verify, "node long, target long")
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame, result: str) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from stowkeep.llm.arrays import Ragged, bounds_of, ranges
+from stowkeep.llm.arrays import Ragged, bounds_of, ranges, runs
 from stowkeep.llm.words import GOLDEN, find_words, lower_ascii, mix, ngram_hashes, rolling_hashes
 
 _BAND_GROWTH_PERCENT = 150
@@ -101,25 +101,25 @@ class Bands:
         return 2 * cut.signatures.lengths - difference - 1
 
 
-def similar_pairs(left: Ragged, right: Ragged, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the similar sets of two blocks, by exact counts of their common shingles."""
-    common = np.intersect1d(left.values, right.values)
-    cells = [_cells(sets, common) for sets in (left, right)]
-    overlaps = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, len(common), _SHINGLES_AT_ONCE):
-        width, matrices = min(_SHINGLES_AT_ONCE, len(common) - first), []
-        for (rows, columns), n_rows in zip(cells, overlaps.shape):
-            inside = slice(*np.searchsorted(columns, [first, first + width]))
-            matrices.append(np.zeros((n_rows, width), np.float32))
-            matrices[-1][rows[inside], columns[inside] - first] = 1
-        overlaps += (matrices[0] @ matrices[1].T).astype(np.int64)
-    unions = left.lengths[:, None] + right.lengths - overlaps
-    return np.nonzero(100 * overlaps >= percent * unions)
-
-
-def _cells(sets: Ragged, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row of each occurrence of a common shingle, and the shingle's place, by that place."""
+def similar_pairs(
+    sets: Ragged, left: np.ndarray, right: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The similar pairs of a left and a right row, by exact counts of their common shingles.
+
+    The counts are products of 0/1 matrices, with a column for each shingle that two sets have.
+    """
     order = np.argsort(sets.values)
-    firsts, ends = (np.searchsorted(sets.values[order], common, side) for side in ("left", "right"))
-    counts = ends - firsts
-    return sets.owners()[order[ranges(firsts, counts)]], np.arange(len(common)).repeat(counts)
+    _, counts = runs(sets.values[order])
+    owners, counts = sets.owners()[order[np.repeat(counts > 1, counts)]], counts[counts > 1]
+    columns, bounds = np.arange(len(counts)).repeat(counts), bounds_of(counts)
+    overlaps = np.zeros((len(left), len(right)))
+    for first in range(0, len(counts), _SHINGLES_AT_ONCE):
+        end = min(first + _SHINGLES_AT_ONCE, len(counts))
+        cells = slice(bounds[first], bounds[end])
+        matrix = np.zeros((len(sets), end - first), np.float32)
+        matrix[owners[cells], columns[cells] - first] = 1
+        overlaps += matrix[left] @ matrix[right].T
+    both = np.add.outer(sets.lengths[left], sets.lengths[right])
+    is_similar = (100 + percent) * overlaps >= percent * both
+    rows, columns = np.nonzero(is_similar & np.not_equal.outer(left, right))
+    return left[rows], right[columns]

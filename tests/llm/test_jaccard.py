@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -55,7 +56,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, at_scale, case):
 
 
 def test_a_similarity_right_at_the_threshold_links(spark):
-    texts = [" ".join(f"{kind}{n}" for n in range(size)) for kind, size in zip("aabb", (20, 17, 20, 16))]
+    sizes = ("a", 20), ("a", 17), ("b", 20), ("b", 16)
+    texts = [" ".join(f"{kind}{n}" for n in range(size)) for kind, size in sizes]
     docs = frame(spark, list(enumerate(texts)))
     grouped = with_near_duplicate_groups(docs, shingle_words=1, percent=85)
     assert set(bag(grouped, "doc_id", "component_id")) == {(0, 0), (1, 0), (2, 2), (3, 3)}
@@ -85,8 +87,7 @@ def test_similar_sets_agree_in_enough_segments_of_a_common_band(common, percent,
 def test_blocks_are_verified_by_exact_counts():
     sets = [set(range(start, start + 3000)) for start in (0, 243, 244, 5000)]
     block = Ragged.of_lengths(np.concatenate([sorted(each) for each in sets]), [3000] * 4)
-    expected = [
-        (a, b) for a in range(4) for b in range(4) if brute_force.similar(sets[a], sets[b], 85)
-    ]
-    assert list(zip(*similar_pairs(block, block, 85))) == expected
+    pairs, rows = permutations(range(4), 2), np.arange(4)
+    expected = [(a, b) for a, b in pairs if brute_force.similar(sets[a], sets[b], 85)]
+    assert list(zip(*similar_pairs(block, rows, rows, 85))) == expected
     assert (0, 1) in expected and (0, 2) not in expected
