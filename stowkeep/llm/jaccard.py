@@ -8,6 +8,9 @@
 4. Each set is verified against one *hub*, the set that heads most of its lists. This connects
    the bulk of any group of near copies at a cost that is linear in its size.
 5. Sets that share a list and still aren't connected are verified in blocks of bounded size.
+
+Wherever a key may be hot, both sides of a join are stored or shuffled anew, so that adaptive
+execution can split it.
 """
 
 from collections.abc import Iterator
@@ -59,14 +62,9 @@ def with_near_duplicate_groups(
         labels = store(connected_components(_links_to_hubs(hubs, sets, percent)))
         members = store(_deal_into_blocks(sets, hubs, labels, shingles_per_block))
         links = _verify_blocks(_block_pairs(probes, entries, members), members, sets, percent)
-        grouped = store(
-            _relabelled(
-                _relabelled(texts.select("text_id", "key"), "text_id", labels, "group"),
-                "group",
-                store(connected_components(links)),
-                "group",
-            )
-        )
+        merged = store(connected_components(links))
+        labelled = _relabelled(texts.select("text_id", "key"), "text_id", labels, "group")
+        grouped = store(_relabelled(labelled, "group", merged, "group"))
         firsts = store(grouped.groupBy("group").agg(F.min("key").alias("first")))
         size = F.size(_shingles(shingle_words)).cast("long").alias("n_shingles")
         described = texts.select("text_id", digest.alias("key"), size)
@@ -250,8 +248,9 @@ def _block_pairs(probes: DataFrame, entries: DataFrame, members: DataFrame) -> D
         return store(rows.join(members, "text_id").select(*_LIST, "party", "block").distinct())
 
     asking = by_block(probes)
-    probed = entries.where(~F.col("visiting")).join(asking.select(_LIST).distinct(), _LIST)
-    holding = by_block(probed).toDF(*_LIST, "other_party", "other")
+    probed = store(asking.select(_LIST).distinct())
+    listed = entries.where(~F.col("visiting")).join(probed, _LIST)
+    holding = by_block(listed).toDF(*_LIST, "other_party", "other")
     meetings = (
         asking.join(holding.drop("other").distinct(), _LIST)
         .where(~F.col("block.connected") | (F.col("party") != F.col("other_party")))
