@@ -100,7 +100,7 @@ def _filters(ids: DataFrame) -> DataFrame:
     # Each word also brings two empty ones, so that every place of the folded filter has a row.
     places = F.array(F.col("place"), 2 * F.col("nth"), 2 * F.col("nth") + 1)
     return (
-        words.withColumns({"size": size, "nth": nth})
+        words.withColumns({"size": F.least(size, F.lit(_MAX_FILTER_WORDS)), "nth": nth})
         .select("*", F.posexplode(places).alias("kind", "unfolded"))
         .groupBy("bucket", (F.col("unfolded") % F.col("size")).alias("place"))
         .agg(F.bit_or(F.when(F.col("kind") == 0, F.col("bits")).otherwise(0)).alias("bits"))

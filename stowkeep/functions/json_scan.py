@@ -7,6 +7,9 @@ from stowkeep.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Spark's parser refuses over 1,000 levels or digits, so it takes all valid JSON shorter than this.
+ALWAYS_PARSED_BYTES = 1_000
+
 # Below this level no job looks into an object, or tells one list from another inside it.
 _LEVELS_KEPT = 8
 
@@ -27,10 +30,20 @@ def scan_object(text: str) -> tuple[str, dict[str, str]] | None:
     The outline is JSON of bounded depth in which all numbers are 0. Deeper lists are merged into
     the list around them, and deeper objects are emptied.
     """
+    return _scan(text, "{")
+
+
+def scan_list(text: str) -> list[str] | None:
+    """The text of each element of a JSON list; None if it is no list."""
+    found = _scan(text, "[")
+    return found and list(found[1].values())
+
+
+def _scan(text: str, opening: str) -> tuple[str, dict] | None:
     outline, written = [], {}
     # For each open list or object: its closing sign, and where the outline takes its values.
     trail: list[tuple[str, list | dict]] = [("end", outline)]
-    expected, key, position = ("{",), None, 0
+    expected, key, position = (opening,), None, 0
     while match := _TOKEN.match(text, position):
         kind, token, position = match.lastgroup, match[match.lastgroup], match.end()
         if kind == "string" and "key" in expected:
@@ -47,7 +60,7 @@ def scan_object(text: str) -> tuple[str, dict[str, str]] | None:
             trail.pop()
         else:
             if len(trail) == 2:
-                top_key, start = key, match.start(kind)
+                top_key, start = key if opening == "{" else len(written), match.start(kind)
             holder = _place(kind, token, key, trail[-1][1], len(trail) > _LEVELS_KEPT)
         if kind == "opening":
             trail.append((_CLOSING[token], holder))

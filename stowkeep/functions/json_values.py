@@ -6,7 +6,7 @@ None of these expressions takes a lambda, so all of them stay inside generated c
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowkeep.functions.json_scan import scan_object
+from stowkeep.functions.json_scan import ALWAYS_PARSED_BYTES, scan_object
 from stowkeep.workers import Rows, map_partitions
 
 # Possessive quantifiers keep the stack flat on very long strings.
@@ -15,8 +15,6 @@ _ANY_TOKEN = STRING_TOKEN + r"|[\[\]{}]|[^\[\]{},:\s]++"
 
 _END_MARK = "end-of-text-7c1f0e52"
 
-# Spark's parser refuses over 1,000 levels or digits, so it takes all valid JSON shorter than this.
-_ALWAYS_PARSED_BYTES = 1_000
 # The start of a number that a VARIANT may not hold exactly.
 _INEXACT_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9.]++[eE]|-?[0-9.]{38})"
 
@@ -30,7 +28,7 @@ def with_fields(
     depth. Their `fields` are an outline (see `scan_object`), and `written` maps their keys to
     the values' own text. With `exact_numbers`, so do texts whose numbers might be rounded.
     """
-    may_be_odd = F.octet_length(text) >= _ALWAYS_PARSED_BYTES
+    may_be_odd = F.octet_length(text) >= ALWAYS_PARSED_BYTES
     is_odd = may_be_odd & F.isnull("fields")
     if exact_numbers:
         is_inexact = F.col(text).rlike(_INEXACT_NUMBER)

@@ -6,15 +6,20 @@ requests about one workspace are wrapped as
 may be landed as many lines, one per page, that have the same `fetched_at`.
 """
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowkeep.functions.json_scan import ALWAYS_PARSED_BYTES, scan_list, scan_object
 from stowkeep.functions.json_values import field
 from stowkeep.operators.joins import join_dimension
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.schemas import HTTP_ACCEPTED, HTTP_OK, TAGS_KEY, WORKSPACE
+from stowkeep.workers import Rows, map_partitions, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 WORKSPACE_RECORD = """
     accessLevel string,
@@ -44,11 +49,13 @@ class Kind:
 
 KINDS = {
     "entities": Kind(
-        "struct<entityType: string, name: string, attributes: variant>",
+        "struct<entityType: string, name: string, attributes: variant, attributesText: string>",
         {
             "entity_type": "record.entityType",
             "entity": "record.name",
-            "attributes": "nullif(to_json(record.attributes), 'null')",
+            "attributes": (
+                "nullif(coalesce(to_json(record.attributes), record.attributesText), 'null')"
+            ),
         },
         required=("entity_type", "entity"),
         is_list=True,
@@ -151,13 +158,35 @@ def _read_pages(spark: SparkSession, path: str, body: str) -> DataFrame:
     """
     head = F.concat(F.regexp_extract("malformed", r'\A(.*?),\s*"body"\s*:', 1), F.lit("}"))
     salvaged = F.from_json(head, _WRAPPER, {"timeZone": "UTC"})
-    return _read_json(spark, path, f"{_WRAPPER}, body variant").select(
-        *(F.coalesce(column, salvaged[column]).alias(column) for column in _ANSWER),
-        "malformed",
-        F.try_variant_get("body", "$", body).alias("body"),
+    pages = _read_json(spark, path, f"{_WRAPPER}, body variant").withColumns(
+        {column: F.coalesce(column, salvaged[column]) for column in _ANSWER}
+    )
+    may_be_deep = (F.octet_length("malformed") >= ALWAYS_PARSED_BYTES).eqNullSafe(True)
+    schema = f"{_WRAPPER}, body string, malformed string"
+    rescued = map_partitions(pages.where(may_be_deep).drop("body"), _rescue_deep_pages, schema)
+    return (
+        pages.where(~may_be_deep)
+        .unionByName(rescued.withColumn("body", F.try_parse_json("body")))
+        .withColumn("body", F.try_variant_get("body", "$", body))
     )
 
 
+def _rescue_deep_pages(pages: Rows) -> Rows:
+    """Give valid pages that Spark's parser refused a body with the attributes as text."""
+
+    def shallow(record: str) -> dict:
+        _, fields = scan_object(record) or ("", {})
+        kept = {key: json.loads(text) for key, text in fields.items() if text.startswith('"')}
+        return kept | {"attributesText": fields.get("attributes")}
+
+    for page in pages:
+        _, fields = scan_object(page["malformed"]) or ("", {})
+        records = scan_list(fields.get("body", ""))
+        if records is not None:
+            page |= {"body": json.dumps(list(map(shallow, records))), "malformed": None}
+        yield page
+
+
 def _lacks_any(*columns: str) -> Column:
     return F.array_contains(F.array(F.lit(False), *map(F.isnull, columns)), True)
 

@@ -117,6 +117,16 @@ def test_a_written_list_can_be_measured_and_reviewed(spark, data_dir, output):
     assert (review.n_lines, review.n_in_use) == (4, 1)
 
 
+def test_a_hand_made_list_is_compared_with_the_nominations(spark, data_dir, tmp_path):
+    write_files(tmp_path, {"list": b"gs://a/used.txt\r\ngs://a/dead.txt\r\n\r\ngs://a/gone\r\n"})
+    assert rows_of(jobs.removal_list_compare(spark, data_dir, list_file=f"{tmp_path}/list")) == [
+        ("lab", "a", "both", 1, 1),
+        ("lab", "a", "hand", 1, 1),
+        ("lab", "a", "rules", 2, 2),
+        ("lab", "b", "rules", 1, 1),
+    ]
+
+
 def test_the_written_files_hold_the_returned_rows(spark, awkward_dir, output):
     annotated = rows_of(jobs.cleanup_annotate(spark, awkward_dir, output=output))
     records = records_in(written(spark, output, "annotated"))

@@ -8,7 +8,7 @@ from stowkeep.cost import choices, jobs, pages
 from stowkeep.cost.rates import LOCATIONS
 from stowkeep.sinks.versions import current_version
 from stowkeep.sources.schemas import WORKSPACE
-from tests.build import frame, written
+from tests.build import GIB, at, frame, located, row, stored, write_tables, written
 from tests.compare import rows_of
 
 HOLDING = "namespace string, name string, home string, usage_gib double, n_files bigint"
@@ -98,3 +98,20 @@ def test_workspaces_without_a_price_are_set_aside(spark, awkward_dir, output, jo
         "unpolled": "usage_missing",
     }
     assert not Path(written(spark, output, "daily_curves")).exists()
+
+
+def test_a_restore_pays_for_the_days_that_its_files_fall_short(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        agenda=[row("agenda", "a", "vault/cold")],
+        bucket_location=[located("a"), located("vault", "US-CENTRAL1")],
+        bucket_objects=[
+            stored("gs://vault/cold/a/young", 30 * GIB, updated_at=at(days=39.5)),
+            stored("gs://vault/cold/a/old", 70 * GIB, updated_at=at()),
+        ],
+    )
+    fees = jobs.restore_cost_estimate(spark, data_dir, as_of=at(days=100).isoformat())
+    # Only the young file, 60 whole days old, is short of coldline's 90 days.
+    expected = [0.00001, 100 * 0.02, 100 * 0.01, 30 * 0.004]
+    coldline = fees.where("storage_class = 'coldline'").first()
+    assert coldline[3:] == pytest.approx((2, 100 * GIB, *expected, sum(expected)))

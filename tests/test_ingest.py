@@ -107,6 +107,15 @@ def test_the_newest_good_answer_is_stored_in_any_order_of_loading(spark, tmp_pat
     assert rows_of(stored) == [("s1", '{"file":"new"}'), ("s3", '{"file":"new"}')]
 
 
+def test_an_answer_is_loaded_however_deep_its_attributes_are(spark, tmp_path):
+    deep = '{"file": ' + "[" * 5_000 + '"gs://a/x"' + "]" * 5_000 + "}"
+    records = [{"entityType": "sample", "name": "s1", "attributes": "?"}]
+    page = json_lines(answer([*records, {"entityType": "sample", "name": "s2"}]))
+    write_files(tmp_path, {"a": page.replace(b'"?"', deep.encode())})
+    loaded = jobs.load_answers(spark, str(tmp_path), kind="entities")
+    assert rows_of(loaded.select("entity", "attributes")) == [("s1", deep), ("s2", None)]
+
+
 def test_an_empty_answer_clears_a_workspace_for_good(spark, tmp_path, output):
     run = {"submissionId": "run1", "status": "Done", "submissionDate": "2024-01-01T00:00:00Z"}
     write_files(tmp_path, {"1/a": json_lines(answer([run])), "2/a": json_lines(answer([], 2))})
