@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stowkeep.llm.arrays import Ragged, balanced_slices, bounds_of, ranges
@@ -73,6 +74,7 @@ def train(examples: Examples, n_buckets: int, dimensions: int, epochs: int) -> S
     learns at a rate that grows with how unevenly its n-grams fall into the two classes.
     """
     bags = Bags(examples.texts, n_buckets)
+    pa.default_memory_pool().release_unused()
     rates = _unevenness(bags, examples.labels).astype(np.float32)[:, None]
     rng = np.random.default_rng(0)
     embeddings = np.zeros((n_buckets, dimensions), np.float32)
@@ -95,43 +97,44 @@ def train(examples: Examples, n_buckets: int, dimensions: int, epochs: int) -> S
 
 
 class Bags:
-    """The subwords of some texts, kept as texts of words and words of hash buckets."""
+    """The subwords of some texts, kept as texts of words and, in slices, words of hash buckets."""
 
     def __init__(self, texts: Ragged, n_buckets: int):
-        self._n_buckets = n_buckets
         self._words, vocabulary = find_words(lower(texts)).numbered()
-        slices = balanced_slices(vocabulary.bounds, _VOCABULARY_BYTES_AT_ONCE)
-        parts = [subword_buckets(vocabulary.take(rows), n_buckets) for rows in (*slices, slice(0))]
-        self._buckets = Ragged.of_lengths(
-            np.concatenate([part.values for part in parts]),
-            np.concatenate([part.lengths for part in parts]),
-        )
-        self.sizes = np.maximum(self._sums_by_text(self._buckets.lengths), 1)
+        self._n_words, self._n_buckets = len(vocabulary), n_buckets
+        self._slices = [
+            (words, subword_buckets(vocabulary.take(words), n_buckets))
+            for words in balanced_slices(vocabulary.bounds, _VOCABULARY_BYTES_AT_ONCE)
+        ]
+        self.sizes = np.maximum(self._sums_by_text(np.ones(n_buckets, np.int32)), 1)
 
     def averages(self, by_bucket: np.ndarray) -> np.ndarray:
         """The average over each text's subwords of a number per bucket."""
-        by_word = Ragged(by_bucket[self._buckets.values], self._buckets.bounds).sums()
-        return self._sums_by_text(by_word.astype(np.float64)) / self.sizes
+        return self._sums_by_text(by_bucket) / self.sizes
 
     def spread(self, by_text: np.ndarray) -> np.ndarray:
         """The sum over each bucket's occurrences of a number per text."""
-        by_word = np.zeros(len(self._buckets))
+        by_word = np.zeros(self._n_words)
         np.add.at(by_word, self._words.values, np.repeat(by_text, self._words.lengths))
         return self._sums_by_bucket(by_word)
 
     def occurrences(self, rows: np.ndarray) -> np.ndarray:
         """How often each bucket occurs in some texts, counting a word once per text."""
-        by_word = np.zeros(len(self._buckets))
+        by_word = np.zeros(self._n_words)
         for row in rows:
             by_word[self._words[row]] += 1
         return self._sums_by_bucket(by_word)
 
     def _sums_by_bucket(self, by_word: np.ndarray) -> np.ndarray:
         by_bucket = np.zeros(self._n_buckets)
-        np.add.at(by_bucket, self._buckets.values, np.repeat(by_word, self._buckets.lengths))
+        for words, buckets in self._slices:
+            np.add.at(by_bucket, buckets.values, by_word[words].repeat(buckets.lengths))
         return by_bucket
 
-    def _sums_by_text(self, by_word: np.ndarray) -> np.ndarray:
+    def _sums_by_text(self, by_bucket: np.ndarray) -> np.ndarray:
+        by_word = np.zeros(self._n_words)
+        for words, buckets in self._slices:
+            by_word[words] = Ragged(by_bucket[buckets.values], buckets.bounds).sums()
         return Ragged(by_word[self._words.values], self._words.bounds).sums()
 
 
@@ -152,7 +155,8 @@ def subword_buckets(vocabulary: Ragged, n_buckets: int) -> Ragged:
 
 def _unevenness(bags: Bags, labels: np.ndarray) -> np.ndarray:
     """The squared log ratio of each bucket's rates in the two classes, if it can't be chance."""
-    counts = np.stack([bags.occurrences(np.flatnonzero(labels == value)) for value in (0, 1)])
+    classes = (np.flatnonzero(labels == value) for value in (0, 1))
+    counts = np.array([bags.occurrences(rows) for rows in classes], np.float32)
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     clean, toxic = counts / shares + _PRIOR_OCCURRENCES
     expected = counts.sum(axis=0) * shares
@@ -169,8 +173,18 @@ class _Adam:
         self._steps = 0
 
     def step(self, gradient: np.ndarray) -> None:
+        """The gradient is used up as working space."""
         self._steps += 1
-        self._mean += (1 - _MOMENTUM) * (gradient - self._mean)
-        self._square += (1 - _SQUARE_MOMENTUM) * (gradient * gradient - self._square)
-        unbiased = (1 - _SQUARE_MOMENTUM**self._steps) ** 0.5 / (1 - _MOMENTUM**self._steps)
-        self._parameters -= unbiased * self._rates * self._mean / (np.sqrt(self._square) + 1e-12)
+        self._mean *= _MOMENTUM
+        self._mean += gradient
+        self._square *= _SQUARE_MOMENTUM
+        self._square += np.square(gradient, out=gradient)
+        mean_weight, square_weight = (
+            (1 - momentum**self._steps) / (1 - momentum)
+            for momentum in (_MOMENTUM, _SQUARE_MOMENTUM)
+        )
+        change = np.sqrt(self._square, out=gradient)
+        change += 1e-12
+        np.divide(self._mean, change, out=change)
+        change *= self._rates * (square_weight**0.5 / mean_weight)
+        self._parameters -= change

@@ -24,13 +24,14 @@ class Words:
     """The byte range of every word of a batch; those of text `i` start at `bounds[i]`."""
 
     texts: Ragged
+    inside: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
 
     def spellings(self) -> Ragged:
         """One row of bytes per word."""
-        return self.texts.spans(self.starts, self.ends - self.starts)
+        return Ragged.of_lengths(self.texts.values[self.inside], self.ends - self.starts)
 
     def hashes(self) -> Ragged:
         """One row per text, with a 64-bit hash of each word."""
@@ -55,7 +56,7 @@ def find_words(texts: Ragged, word_bytes: bytes = NOT_SPACE) -> Words:
     joined[texts.bounds] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    return Words(texts, starts, ends, np.searchsorted(starts, texts.bounds))
+    return Words(texts, inside, starts, ends, np.searchsorted(starts, texts.bounds))
 
 
 def lower_ascii(texts: Ragged) -> Ragged:
