@@ -266,14 +266,13 @@ def _flagged(tables: Tables, rules: Rules, all_flags: bool = False) -> DataFrame
 def _flagged_files(
     tables: Tables, attributes_file: str, listing_file: str, rules: Rules
 ) -> DataFrame:
-    attributes = read_attribute_tables(tables.spark, attributes_file)
+    with side_by_side(tables.spark) as start:
+        ids = start(ids_by_bucket, tables.submissions, tables.workspaces)
+        attributes = read_attribute_tables(tables.spark, attributes_file)
+        in_use = from_files.protected_paths(attributes, tables.workspaces)
     unknown_size = F.lit(None).cast("bigint")
-    return flag_objects(
-        read_listing(tables.spark, listing_file).withColumn("size_bytes", unknown_size),
-        from_files.protected_paths(attributes, tables.workspaces),
-        rules,
-        ids_by_bucket(tables.submissions, tables.workspaces),
-    )
+    listing = read_listing(tables.spark, listing_file).withColumn("size_bytes", unknown_size)
+    return flag_objects(listing, in_use, rules, ids.result())
 
 
 def _write_verdicts(flagged: DataFrame, workspaces: DataFrame, folder: str) -> DataFrame:

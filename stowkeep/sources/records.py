@@ -28,19 +28,15 @@ def join_records(lines: DataFrame, separator: str, single_line_fields: int = 0)
     first `single_line_fields` fields of a record never hold a line break.
     """
     lines = materialize(lines)
-    members = _spans(lines, separator, single_line_fields).withColumn(
-        "line_no", F.explode(F.sequence("first", "last"))
-    )
-    members = materialize(members.select(*_LINE, "first"))
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"]
-    joined = lines.join(members, _LINE).groupBy("name", "first").agg(F.array_join(in_order, "\n"))
-    return (
-        lines.join(members, _LINE, "left_anti")
-        .select(*_LINE, "line")
-        .union(joined)
-        .select(*_LINE, without_carriage_return(F.col("line")).alias("record"))
-        .where(F.col("record") != "")
-    )
+    marks = _marks(lines, separator, single_line_fields)
+    if not marks.where("opens").isEmpty():
+        members = _spans(marks).withColumn("line_no", F.explode(F.sequence("first", "last")))
+        members = materialize(members.select(*_LINE, "first"))
+        text = F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+        joined = lines.join(members, _LINE).groupBy("name", "first").agg(text)
+        lines = lines.join(members, _LINE, "left_anti").select(*_LINE, "line").union(joined)
+    records = lines.select(*_LINE, without_carriage_return(F.col("line")).alias("record"))
+    return records.where(F.col("record") != "")
 
 
 def tab_cells(record: Column) -> Column:
@@ -65,19 +61,24 @@ def tab_record(cells: Column) -> Column:
     return F.regexp_replace(F.array_join(F.transform(cells, written), "\t"), r"\A\z", '""')
 
 
-def _spans(lines: DataFrame, separator: str, single_line_fields: int) -> DataFrame:
-    """The `first` and `last` line of each record that has several."""
+def _marks(lines: DataFrame, separator: str, single_line_fields: int) -> DataFrame:
+    """The lines that can't continue a record, with whether each `opens` and `closes` one."""
     field = rf'(?:"{_QUOTED}"|[^"{separator}]*+)'
     inside = rf'\A{_QUOTED}(?:"{separator}(?:{field}{separator})*+"{_QUOTED})*+'
     opening = rf'\A(?:{field}{separator}){{{single_line_fields},}}+"{_QUOTED}\z'
     closing = rf'{inside}"(?:{separator}{field})*+\r?\z'
     line = F.col("line")
-    marks = lines.where(line.contains('"') & ~line.rlike(rf"{inside}\z")).select(
+    return lines.where(line.contains('"') & ~line.rlike(rf"{inside}\z")).select(
         *_LINE, line.rlike(opening).alias("opens"), line.rlike(closing).alias("closes")
     )
 
-    # In a chain, each line could close what the one before opens. It nearly always has two
-    # lines. If their number is odd, one was cut off: the last if it can open, else the first.
+
+def _spans(marks: DataFrame) -> DataFrame:
+    """The `first` and `last` line of each record that has several.
+
+    In a chain, each line could close what the one before opens. It nearly always has two lines.
+    If their number is odd, one was cut off: the last if it can open, else the first.
+    """
     ends_chain, starts_chain = (~F.col("opens")).cast("int"), (~F.col("closes")).cast("int")
     chained = with_running(
         marks,

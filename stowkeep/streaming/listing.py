@@ -11,6 +11,7 @@ from stowkeep.inventory.objects import with_owner
 from stowkeep.model.paths import own_paths
 from stowkeep.operators.joins import prefilter
 from stowkeep.session import side_by_side
+from stowkeep.sinks.files import clustered
 from stowkeep.sinks.scratch import materialize, short_lived_scratch
 from stowkeep.sinks.stored_table import StoredTable
 from stowkeep.sinks.versions import append_batch, read_batches
@@ -40,9 +41,10 @@ class ChunkAnnotator:
         self._workspaces = workspaces
         self._rules = rules
         with side_by_side(spark) as start:
-            in_use = start(materialize, own_paths(mentions, workspaces))
-            self._submission_ids = ids_by_bucket(submissions, workspaces)
-        self._in_use = in_use.result()
+            ids = start(ids_by_bucket, submissions, workspaces)
+            in_use = materialize(own_paths(mentions, workspaces).distinct())
+            self._in_use = materialize(clustered(in_use, "path"))
+        self._submission_ids = ids.result()
         numbers = ", ".join(f"{count} bigint" for count in (*COUNTS, "last_chunk"))
         schema = StructType.fromDDL(f"namespace string, name string, {numbers}")
         self.counts = StoredTable(spark, f"{root}/counts", schema, WORKSPACE)
@@ -55,11 +57,17 @@ class ChunkAnnotator:
             self._add_counts(flag_counts(flagged, *WORKSPACE).toDF(*WORKSPACE, *COUNTS), chunk_no)
 
     def _flag(self, chunk: DataFrame) -> DataFrame:
-        """Few mentions and submissions but those of the chunk's buckets are shuffled with it."""
-        buckets = materialize(chunk.select("bucket").distinct())
+        """Few mentions and submissions but those of the chunk's buckets are shuffled with it.
+
+        Listings come sorted, so of the sorted mentions only the range of the chunk is read.
+        """
+        ends = F.min("path").alias("first"), F.max("path").alias("last")
+        buckets = materialize(chunk.groupBy("bucket").agg(*ends))
+        first, last = buckets.agg(F.min("first"), F.max("last")).first()
+        nearby = self._in_use.where(F.col("path").between(first, last))
         in_use, ids, owners = (
             prefilter(table, buckets, "bucket")
-            for table in (self._in_use, self._submission_ids, self._workspaces)
+            for table in (nearby, self._submission_ids, self._workspaces)
         )
         flagged = flag_objects(chunk, in_use, self._rules, ids)
         return with_owner(flagged, owners).drop("bucket", "size_bytes")
