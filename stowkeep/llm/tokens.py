@@ -28,7 +28,7 @@ _INPUTS_PER_CALL = 32
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 # It spans a safe boundary, so no fragment contains it.
 _SEPARATOR = "~ "
-_PROBE = "It's  12 o'clock.\n\n New line,\tend . \n"
+_PROBE = "It's  12 o'clock.\n\n New line,\tend\r\nof\x0cit . \n"
 
 
 def with_token_counts(
@@ -71,11 +71,12 @@ def share_encoder(spark: SparkSession, tokenizer_file: str) -> Broadcast:
 def safe_cuts(texts: Ragged) -> np.ndarray:
     """Where texts may be split without changing their tokens, their own bounds included.
 
-    That is before a space or line feed which follows something other than white space.
+    That is before ASCII white space which follows something other than white space.
     """
     data = texts.values
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
+    is_space = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
+    cuts[1:-1] = is_space[1:] & (data[:-1] > 0x20)
     after_wide = np.flatnonzero(cuts[2:-1] & (data[1:-1] > 0x7F)) + 2
     cuts[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)
     cuts[texts.bounds] = True

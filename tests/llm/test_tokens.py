@@ -13,11 +13,11 @@ from tokenizers import Tokenizer, normalizers
 from stowkeep.llm.arrays import Ragged, balanced_slices
 from stowkeep.llm.inputs import COUNTING_TOKENIZER, PACKING_TOKENIZER, tokenizer_file
 from stowkeep.llm.packing import assemble_sequences, pack_documents, sum_of_squares
-from stowkeep.llm.tokens import Encoder, with_token_counts
+from stowkeep.llm.tokens import Encoder, safe_cuts, with_token_counts
 from tests.compare import plan_of
 from tests.llm.corpora import awkward_docs, bag, frame
 
-PIECES = [*"aZ1.~' \n\t\r\x1c\x85\xa0    　é́Σ😀", "'s", "<|endoftext|>"]
+PIECES = [*"aZ1.~' \n\t\r\v\f\x1c\x85\xa0    　é́Σ😀", "'s", "<|endoftext|>"]
 CORPORA = {"awkward": awkward_docs(), "empty": []}
 
 
@@ -39,6 +39,15 @@ def test_splitting_at_safe_boundaries_changes_no_token(encoders, texts):
     assert [ids.tolist() for ids in found] == whole_ids(tokenizer, texts)
 
 
+@pytest.mark.parametrize("gap", ["\t", "\r\n", "\r", "\f"])
+def test_a_long_text_without_spaces_is_split_too(encoders, gap):
+    tokenizer, encoder = encoders
+    text = gap.join(f"cell{n % 50}" for n in range(5_000))
+    texts = Ragged.of_bytes([text.encode()])
+    assert np.diff(safe_cuts(texts)).max() <= len(f"{gap}cell49")
+    assert [ids.tolist() for ids in encoder.ids(texts)] == whole_ids(tokenizer, [text])
+
+
 def test_batches_are_balanced_by_bytes():
     slices = balanced_slices(np.cumsum([0, 4, 4, 2, 30, 0, 9, 2]), 10)
     assert list(slices) == [slice(0, 3), slice(3, 4), slice(4, 6), slice(6, 7)]
