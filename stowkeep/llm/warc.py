@@ -75,8 +75,11 @@ def read_archives(files: DataFrame, *, max_record_bytes: int = MAX_RECORD_BYTES)
     Each record must pass its gzip checksum, version line, required fields, length and block
     digest. After a failure the reader searches for the next gzip member or version line that
     passes and goes on from there. The bytes between are quarantined as one row whose `damage`
-    names the failure; it is null for records. A file is streamed by one task, which holds one
-    record at a time. A record above `max_record_bytes` is quarantined too.
+    names the failure; it is null for records. The same search goes on inside an intact member
+    of many records, and all that it finds there has the offset and length of that member.
+
+    A file is streamed by one task, which holds one record or member at a time. One above
+    `max_record_bytes` is quarantined too. Null paths and empty files give no rows.
     """
 
     def read(rows: Rows) -> Rows:

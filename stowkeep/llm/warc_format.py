@@ -7,7 +7,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyarrow import NativeFile
+from pyarrow import BufferReader, NativeFile
 
 MAX_RECORD_BYTES = 1 << 30
 
@@ -57,9 +57,11 @@ def format_record(fields: dict[str, str], block: bytes, compress: bool = True) -
 class SalvageReader:
     """Reads plain records and gzip members from one file, however much of it is damaged."""
 
-    def __init__(self, file: NativeFile, max_record_bytes: int = MAX_RECORD_BYTES):
+    def __init__(
+        self, file: NativeFile, max_record_bytes: int = MAX_RECORD_BYTES, *, inflate: bool = True
+    ):
         self._file, self._size, self._max_record_bytes = file, file.size(), max_record_bytes
-        self._buffer, self._buffer_offset = b"", 0
+        self._inflates, self._buffer, self._buffer_offset = inflate, b"", 0
 
     def __iter__(self) -> Iterator[tuple[int, int, Record | Damaged]]:
         """Account for every byte: `(start, end, record)`, or the first failure of a gap."""
@@ -79,17 +81,18 @@ class SalvageReader:
         if failure is not None:
             yield gap_start, self._size, failure
 
-    def _records_at(self, offset: int) -> tuple[list[Record], int]:
-        if self._read(offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+    def _records_at(self, offset: int) -> tuple[list[Record | Damaged], int]:
+        """A member may hold a whole file, so its content is salvaged like a plain one."""
+        if not self._inflates or self._read(offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
             limit = min(self._size, offset + self._max_record_bytes)
             record, end = _parse(self._read, offset, limit)
             return [record], end
         data, end = self._inflate(offset)
-        records, position = [], 0
-        while not records or position < len(data):
-            record, position = _parse(lambda at, size: data[at : at + size], position, len(data))
-            records.append(record)
-        return records, end
+        content = SalvageReader(BufferReader(data), self._max_record_bytes, inflate=False)
+        found = [item for _, _, item in content] or [Damaged("gzip member is empty")]
+        if len(found) == 1 and isinstance(found[0], Damaged):
+            raise found[0]
+        return found, end
 
     def _inflate(self, offset: int) -> tuple[bytes, int]:
         """The content of a gzip member whose checksum holds, and where the member ends."""

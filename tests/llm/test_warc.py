@@ -67,6 +67,19 @@ def test_records_of_other_writers_are_understood():
     assert salvage(gzip.compress(record * 2) + record) == [b"hi"] * 3
 
 
+def test_a_bad_record_costs_no_other_of_a_file_compressed_as_a_whole():
+    first, second, third = (format_record(FIELDS, b"%d" % n, compress=False) for n in (1, 2, 3))
+    data = gzip.compress(first + second[:-2] + third)
+    assert salvage(data) == [b"1", "block doesn't have the stated length", b"3"]
+
+
+def test_empty_and_nested_members_are_quarantined():
+    member = format_record(FIELDS, b"hello")
+    assert salvage(b"") == []
+    assert salvage(gzip.compress(b"") + member) == ["gzip member is empty", b"hello"]
+    assert salvage(gzip.compress(member * 9)) == ["no version line"]
+
+
 def test_a_member_that_inflates_beyond_the_bound_is_quarantined():
     data = format_record(FIELDS, bytes(10**6)) + format_record(FIELDS, b"small")
     assert salvage(data, max_record_bytes=1_000) == ["gzip member is too large", b"small"]
