@@ -39,6 +39,16 @@ def scan_list(text: str) -> list[str] | None:
     return found and list(found[1].values())
 
 
+def written_values(text: str) -> dict[str, str]:
+    """The text of each value of a JSON object; none if it is no object."""
+    return found[1] if (found := scan_object(text)) else {}
+
+
+def as_string(text: str) -> str | None:
+    """A JSON value as Spark reads it into a string column."""
+    return _decoded(text) if text.startswith('"') else None if text == "null" else text
+
+
 def _scan(text: str, opening: str) -> tuple[str, dict] | None:
     outline, written = [], {}
     # For each open list or object: its closing sign, and where the outline takes its values.

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowkeep.functions.json_scan import ALWAYS_PARSED_BYTES, scan_list, scan_object
+from stowkeep.functions.json_scan import ALWAYS_PARSED_BYTES, as_string, scan_list, written_values
 from stowkeep.functions.json_values import field
 from stowkeep.operators.joins import join_dimension
 from stowkeep.sinks.scratch import materialize
@@ -30,6 +30,14 @@ WORKSPACE_RECORD = """
 
 FETCH = [*WORKSPACE, "fetched_at"]
 
+# The columns that are plain fields of a record's `workspace`.
+_WORKSPACE_FIELDS = {
+    "bucket": "bucketName",
+    "namespace": "namespace",
+    "name": "name",
+    "last_modified": "lastModified",
+    "created_by": "createdBy",
+}
 _WRAPPER = "namespace string, name string, fetched_at timestamp, status_code int"
 _ANSWER = [*FETCH, "status_code"]
 
@@ -92,7 +100,7 @@ class Answers:
 def read_workspace_records(spark: SparkSession, path: str) -> DataFrame:
     """The columns of the `workspaces` table, and as `malformed` any text that wasn't understood."""
     attributes = F.col("workspace.attributes")
-    return _read_json(spark, path, WORKSPACE_RECORD).select(
+    records = _read_json(spark, path, WORKSPACE_RECORD).select(
         F.col("workspace.bucketName").alias("bucket"),
         "workspace.namespace",
         "workspace.name",
@@ -103,6 +111,9 @@ def read_workspace_records(spark: SparkSession, path: str) -> DataFrame:
         F.col("workspace.createdBy").alias("created_by"),
         "malformed",
     )
+    refused = records.where(_may_be_deep()).dropDuplicates(["malformed"])
+    rescued = map_partitions(refused, _rescue_deep_workspaces, records.schema.toNullable().toDDL())
+    return records.where(~_may_be_deep()).unionByName(rescued)
 
 
 def read_answers(spark: SparkSession, path: str, kind: Kind) -> Answers:
@@ -161,7 +172,7 @@ def _read_pages(spark: SparkSession, path: str, body: str) -> DataFrame:
     pages = _read_json(spark, path, f"{_WRAPPER}, body variant").withColumns(
         {column: F.coalesce(column, salvaged[column]) for column in _ANSWER}
     )
-    may_be_deep = (F.octet_length("malformed") >= ALWAYS_PARSED_BYTES).eqNullSafe(True)
+    may_be_deep = _may_be_deep()
     schema = f"{_WRAPPER}, body string, malformed string"
     rescued = map_partitions(pages.where(may_be_deep).drop("body"), _rescue_deep_pages, schema)
     return (
@@ -171,17 +182,43 @@ def _read_pages(spark: SparkSession, path: str, body: str) -> DataFrame:
     )
 
 
+def _may_be_deep() -> Column:
+    return (F.octet_length("malformed") >= ALWAYS_PARSED_BYTES).eqNullSafe(True)
+
+
+def _rescue_deep_workspaces(lines: Rows) -> Rows:
+    """Read the records of valid lines that Spark's parser refused, each by itself."""
+
+    def columns(record: str) -> dict:
+        outer = written_values(record)
+        inner = written_values(outer.get("workspace", ""))
+        written = inner.get("attributes", "null")
+        if not inner or not written.startswith(("{", "null")):
+            return {"malformed": record}
+        attributes = written_values(written)
+        tags = scan_list(written_values(attributes.pop(TAGS_KEY, "")).get("items", ""))
+        others = ",".join(f"{json.dumps(key)}:{text}" for key, text in attributes.items())
+        return {
+            **{name: as_string(inner.get(key, "null")) for name, key in _WORKSPACE_FIELDS.items()},
+            "access_level": as_string(outer.get("accessLevel", "null")),
+            "tags": tags and list(map(as_string, tags)),
+            "attributes": None if written == "null" else f"{{{others}}}",
+        }
+
+    for line in lines:
+        yield from map(columns, scan_list(line["malformed"]) or [line["malformed"]])
+
+
 def _rescue_deep_pages(pages: Rows) -> Rows:
     """Give valid pages that Spark's parser refused a body with the attributes as text."""
 
     def shallow(record: str) -> dict:
-        _, fields = scan_object(record) or ("", {})
+        fields = written_values(record)
         kept = {key: json.loads(text) for key, text in fields.items() if text.startswith('"')}
         return kept | {"attributesText": fields.get("attributes")}
 
     for page in pages:
-        _, fields = scan_object(page["malformed"]) or ("", {})
-        records = scan_list(fields.get("body", ""))
+        records = scan_list(written_values(page["malformed"]).get("body", ""))
         if records is not None:
             page |= {"body": json.dumps(list(map(shallow, records))), "malformed": None}
         yield page

@@ -169,6 +169,24 @@ def test_workspaces_are_refreshed_by_key(spark, tmp_path, output):
         assert rows_of(counted) == [("a", 2, 1), ("b", None, 0)]
 
 
+def test_a_deep_workspace_is_loaded_with_its_list_and_protects_its_files(spark, tmp_path):
+    tags = {"itemsType": "AttributeValue", "items": ["é"]}
+    deep = workspace_record("a", attributes={"tag:tags": tags, "deep": "?", "file": "gs://a/used"})
+    line = json_lines([deep, workspace_record("b"), workspace_record("c", attributes=7)])
+    line = line.replace(b'"?"', b"[" * 5_000 + b"]" * 5_000)
+    write_files(tmp_path, {"landed/list.json": line + line[:-9]})
+    objects = [{"bucket": "a", "path": f"gs://a/{name}"} for name in ("used", "dead")]
+    data_dir = write_tables(tmp_path, bucket_objects=objects)
+
+    loaded = jobs.load_workspaces(spark, str(tmp_path / "landed"), output=data_dir)
+    counted = loaded.select("name", "access_level", "n_tags", "n_attributes")
+    assert rows_of(counted) == [("a", "OWNER", 1, 2), ("b", "OWNER", None, 0)]
+    rejected = spark.read.parquet(written(spark, f"{data_dir}/quarantine/workspaces", "rejected"))
+    assert rejected.count() == 2
+    nominated = cleanup_annotate(spark, data_dir).where("nominated_for_removal = 1")
+    assert rows_of(nominated.select("path")) == [("gs://a/dead",)]
+
+
 def test_a_tree_is_listed_whole(spark, tmp_path, output):
     files = {f"{n}/sub/file": b"x" * n for n in range(FOLDERS_PER_VISIT + 5)}
     files |= {".hidden": b"", "_under/a b%20+é:*": b"abc", "d/" * 70 + "deep": b"1"}
