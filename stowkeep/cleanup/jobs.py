@@ -13,13 +13,14 @@ from stowkeep.cleanup import from_files, outputs, reports, safety
 from stowkeep.cleanup.rules import NOMINATED, OBJECT, Rules, annotated_rows, flag_objects
 from stowkeep.cleanup.submissions import ids_by_bucket
 from stowkeep.fleet.usage import with_location
-from stowkeep.functions.paths import bucket_of
+from stowkeep.functions.paths import bucket_of, is_log
 from stowkeep.inventory.listings import read_listing
-from stowkeep.inventory.objects import distinct_objects, in_buckets, with_owner
+from stowkeep.inventory.objects import in_buckets, with_owner
 from stowkeep.inventory.sizes import measure_paths, write_size_report
 from stowkeep.model.paths import mentioned_paths, own_paths, path_occurrences
-from stowkeep.operators.joins import join_dimension, prefilter
+from stowkeep.operators.joins import join_dimension
 from stowkeep.operators.multisets import with_membership
+from stowkeep.operators.ranges import KeyRanges, look_up_in_order
 from stowkeep.session import side_by_side
 from stowkeep.sinks.files import write_delimited, write_path_list, write_table
 from stowkeep.sinks.scratch import materialize
@@ -121,18 +122,21 @@ def cleanup_submission_outputs(
     """
     tables = Tables(spark, data_dir, workspaces)
     occurrences = path_occurrences(tables.workspaces, tables.entities)
-    objects = distinct_objects(in_buckets(tables.bucket_objects, tables.workspaces), "size_bytes")
+    listing = in_buckets(tables.bucket_objects, tables.workspaces)
+    ranges = KeyRanges.of(tables.bucket_objects, "path")
+    objects = ranges.aggregate(listing, F.max("size_bytes").alias("size_bytes"))
     rules = Rules(keep, submissions_only=True)
     with new_version(spark, output) as folder:
         attributes_file, listing_file = f"{folder}/attributes", f"{folder}/listing"
         with side_by_side(spark) as start:
             start(write_delimited, occurrences, attributes_file)
-            objects = materialize(objects.drop("bucket"))
+            objects = materialize(objects, "zstd")
             write_path_list(objects, listing_file)
         flagged = _flagged_files(tables, attributes_file, listing_file, rules)
         nominated = _write_verdicts(flagged, tables.workspaces, folder).where(NOMINATED)
-    sizes = prefilter(objects, nominated, "path")
-    return nominated.select(*OBJECT).join(sizes, "path").select(*OBJECT, "size_bytes")
+    sizes = objects.where(~is_log("path") & ~rules.keeps_type("path"))
+    sized = look_up_in_order(nominated.select(*OBJECT), sizes, ["path"], "inner", spread="path")
+    return sized.select(*OBJECT, "size_bytes")
 
 
 def cleanup_guarded_list(

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from stowkeep.cleanup.submissions import with_submission_flag
 from stowkeep.functions.paths import bucket_of, has_file_type, is_log
 from stowkeep.operators.multisets import repeat_rows
+from stowkeep.operators.ranges import KeyRanges
+from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.schemas import WORKSPACE
 
 # Notebooks are always kept.
@@ -38,9 +40,11 @@ def flag_objects(
     An object is kept if its path is among those `in_use`, if it is a log, or if it has a keep
     type. `from_submission` costs a join and is left out without `submission_ids`.
 
-    Listing rows and paths in use meet in one aggregation by path. So the inventory is shuffled
-    once and never sorted, and a large bucket spreads over all tasks.
+    Listing rows and paths in use meet in one aggregation over ranges of paths. So a large bucket
+    spreads over many tasks, and the result is sorted, which makes it small to shuffle or store.
     """
+    in_use = materialize(in_use.select("path"), "zstd")
+    ranges = KeyRanges.of(listing.select("path").union(in_use), "path")
     rows = listing.select("bucket", "path", "size_bytes")
     marks = ["in_attributes"]
     if submission_ids is not None:
@@ -54,9 +58,8 @@ def flag_objects(
     mentions = in_use.select("path", F.lit(True).alias("in_attributes"))
     dead = ~(F.col("in_attributes") | F.col("is_log") | F.col("file_type_in_keep_list"))
     return (
-        rows.unionByName(mentions, allowMissingColumns=True)
-        .groupBy("path")
-        .agg(
+        ranges.aggregate(
+            rows.unionByName(mentions, allowMissingColumns=True),
             F.max("size_bytes").alias("size_bytes"),
             F.sum("n_listed").alias("n_listed"),
             *((F.count(mark) > 0).alias(mark) for mark in marks),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowkeep.functions.paths import object_name
-from stowkeep.operators.joins import join_dimension
+from stowkeep.operators.joins import estimated_size, fits_broadcast, hashed_if_small, join_dimension
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.schemas import WORKSPACE
 
@@ -48,19 +48,29 @@ def with_candidates(rows: DataFrame, ids: DataFrame) -> DataFrame:
     others = F.transform(runs, lambda run: F.transform("lengths", lambda n: F.left(run, n)))
     likely = F.filter(F.flatten(others), lambda text: F.exists(F.array(F.xxhash64(text)), _passes))
     candidates = F.array_union(uuids, F.coalesce(likely, F.array()))
-    shaped = join_dimension(rows, _unusual_shapes(ids), "bucket", "left", spread="path")
+    shaped = join_dimension(rows, _unusual_shapes(ids), "bucket", "left")
     return shaped.select(*rows.columns, candidates.alias("candidates"))
 
 
 def with_submission_flag(listing: DataFrame, ids: DataFrame) -> DataFrame:
-    """Each listing row with `n_listed` 1, and `from_submission` on it or on a copy that has 0."""
-    known = ids.withColumn("from_submission", F.lit(True))
+    """Each listing row with `n_listed` 1, and `from_submission` on it or on a copy that has 0.
+
+    The ids are too many to copy for every salt, so the paths of one submission stay together
+    unless adaptive execution splits them. Paths without a candidate are dealt out by partition.
+    """
+    known = ids.withColumns({"from_submission": F.lit(True), "share": F.hash("submission_id")})
+    if fits_broadcast(ids):
+        known = F.broadcast(known)
+    else:
+        known = hashed_if_small(known, estimated_size(ids))
     probes = with_candidates(listing, ids).select(
         *listing.columns, F.posexplode_outer("candidates").alias("position", "submission_id")
     )
+    share = F.nvl2("submission_id", F.hash("submission_id"), F.spark_partition_id())
     is_first = F.coalesce("position", F.lit(0)) == 0
     return (
-        join_dimension(probes, known, SUBMISSION_ID, "left", spread="path")
+        probes.withColumn("share", share)
+        .join(known, [*SUBMISSION_ID, "share"], "left")
         .where(is_first | F.col("from_submission"))
         .select(*listing.columns, is_first.cast("int").alias("n_listed"), "from_submission")
     )

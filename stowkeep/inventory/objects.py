@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowkeep.functions.paths import bucket_of
-from stowkeep.operators.joins import join_dimension
+from stowkeep.operators.joins import Names, join_dimension
 from stowkeep.sources.schemas import WORKSPACE
 
 
@@ -27,14 +27,14 @@ def stored_sizes(listing: DataFrame) -> DataFrame:
     return listing.select("path", "size_bytes", F.lit(True).alias("is_stored"))
 
 
-def with_owner(rows: DataFrame, workspaces: DataFrame, spread: str = "path") -> DataFrame:
+def with_owner(rows: DataFrame, workspaces: DataFrame, spread: Names = ()) -> DataFrame:
     """Add the workspace that each row's `bucket` belongs to, dropping rows of other buckets."""
     return join_dimension(rows, workspaces.select("bucket", *WORKSPACE), "bucket", spread=spread)
 
 
 def in_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
     """The rows whose `bucket` is one of the `bucket` column of `buckets`."""
-    return join_dimension(rows, buckets.select("bucket"), "bucket", "left_semi", spread="path")
+    return join_dimension(rows, buckets.select("bucket"), "bucket", "left_semi")
 
 
 def per_workspace(objects: DataFrame, workspaces: DataFrame, *counters: Column) -> DataFrame:

@@ -41,7 +41,7 @@ def own_paths(mentions: DataFrame, workspaces: DataFrame) -> DataFrame:
     """The `path` and `bucket` of the mentions that point into their own workspace's bucket."""
     home = ["bucket", *WORKSPACE]
     placed = mentions.withColumn("bucket", bucket_of("path"))
-    own = join_dimension(placed, workspaces.select(*home), home, spread=mentions.columns)
+    own = join_dimension(placed, workspaces.select(*home), home)
     return own.select("path", "bucket")
 
 

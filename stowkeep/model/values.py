@@ -40,7 +40,7 @@ def tagged_items(value: Column, items_type: str, element_type: str) -> Column:
 def without_link_columns(values: DataFrame, entities: DataFrame) -> DataFrame:
     """Drop the values whose key is an entity type of their workspace: those link to a table."""
     types = entities.select(*WORKSPACE, F.col("entity_type").alias("column_name")).distinct()
-    return join_dimension(values, types, [*WORKSPACE, "column_name"], "left_anti", spread="entity")
+    return join_dimension(values, types, [*WORKSPACE, "column_name"], "left_anti")
 
 
 def workspace_attributes(workspaces: DataFrame) -> DataFrame:

@@ -26,16 +26,22 @@ _SALT = "_salt"
 _BYTES_PER_SLOT = 16
 _MAX_SLOTS = 2**24
 
+# The most stored bytes of a dimension that one shuffle partition may hold as a hash table.
+_MAX_HASHED_BYTES = 32 * 2**20
+
 Names = str | Sequence[str]
 
 
 def join_dimension(
-    rows: DataFrame, dimension: DataFrame, on: Names, how: str = "inner", *, spread: Names
+    rows: DataFrame, dimension: DataFrame, on: Names, how: str = "inner", *, spread: Names = ()
 ) -> DataFrame:
     """Join with a table that is far smaller than `rows`.
 
     Estimates for joined or aggregated tables are much too high, so a dimension that looks too
     large is computed and measured. If it really is too large, each salt gets a copy.
+
+    Without `spread`, the rows of a key are dealt out by the partition that they come from. That
+    keeps neighbours together, so sorted paths take a fraction of the bytes in the shuffle.
     """
     fits = fits_broadcast(dimension)
     if not fits and _broadcast_limit(dimension) > 0:
@@ -44,8 +50,9 @@ def join_dimension(
     if fits:
         return rows.join(F.broadcast(dimension), _listed(on), how)
     copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn(_SALT, salt(*_listed(spread)))
-    return salted.join(copies, [_SALT, *_listed(on)], how).drop(_SALT)
+    share = salt(*_listed(spread)) if spread else F.spark_partition_id() % SALTS
+    hashed = hashed_if_small(copies, SALTS * estimated_size(dimension))
+    return rows.withColumn(_SALT, share).join(hashed, [_SALT, *_listed(on)], how).drop(_SALT)
 
 
 def join_large(
@@ -103,8 +110,18 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Names) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for the table is within the session's broadcast limit."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _broadcast_limit(table)
+    return estimated_size(table) <= _broadcast_limit(table)
+
+
+def estimated_size(table: DataFrame) -> int:
+    """Spark's estimate in bytes, which for a stored table is the size of its files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def hashed_if_small(table: DataFrame, size: int) -> DataFrame:
+    """Have a join hash this side, if each task's share is small, and so not sort the other."""
+    n_partitions = table.sparkSession._jconf.numShufflePartitions()
+    return table.hint("shuffle_hash") if size <= n_partitions * _MAX_HASHED_BYTES else table
 
 
 def salt(*columns: Column | str) -> Column:

@@ -40,7 +40,7 @@ def read_numbered_lines(
         .withColumn("lines_before", so_far - F.col("count"))
     )
     number = F.row_number().over(Window.partitionBy("file", "split").orderBy("position"))
-    return join_dimension(lines, offsets, ["file", "split"], spread="position").select(
+    return join_dimension(lines, offsets, ["file", "split"]).select(
         "name", (F.col("lines_before") + number).alias("line_no"), "line"
     )
 

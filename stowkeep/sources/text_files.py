@@ -66,7 +66,7 @@ def read_attribute_tables(spark: SparkSession, path: str) -> AttributeTables:
         return F.nullif(F.get("cells", index), F.lit("")).alias(column)
 
     mentions = (
-        join_dimension(records, headers, "file", spread="line_no")
+        join_dimension(records, headers, "file")
         .where(F.col("line_no") > F.col("header_no"))
         .withColumn("cells", F.explode(F.array(tab_cells(F.col("record")))))
         .select("file", *map(cell, [*WORKSPACE, "path"]))
