@@ -1,14 +1,15 @@
 """Traces files through successive moves and restores."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowkeep.copylog.lines import is_ok, with_both_ends
 from stowkeep.functions.times import MINUTE, slot_number
 from stowkeep.inventory.objects import stored_sizes
 from stowkeep.operators.graphs import follow_chains
-from stowkeep.operators.joins import join_large, look_up
+from stowkeep.operators.joins import join_large
 from stowkeep.operators.ordering import with_running
+from stowkeep.operators.ranges import KeyRanges, look_up_in_order
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.schemas import LOG_LINE, WORKSPACE
 
@@ -21,22 +22,24 @@ def final_places(copy_log: DataFrame, listing: DataFrame) -> DataFrame:
 
     A hop is a successful line with a destination and an end time. A file that arrived at a
     path leaves with the first strictly later hop from there, so time rules out cycles.
+    Hops are numbered, and chains are followed by these numbers rather than by their long paths.
     """
-    events = materialize(_path_events(copy_log))
-    starts = (
-        events.where(~F.col("arrives"))
-        .groupBy(F.col("path").alias("original_path"))
-        .agg(_arrival(F.min("hop")).alias("node"))
-    )
-    journeys = follow_chains(_onward_links(events))
-    end = F.coalesce("target", "node")
-    traced = join_large(starts, journeys, "node", "left", spread="original_path").select(
+    hops = _numbered_hops(copy_log)
+    turns = materialize(_starts_and_links(hops))
+    starts = turns.where(F.isnull("target")).drop("target")
+    journeys = follow_chains(turns.where(F.isnotnull("target")).select("node", "target"))
+    last_hops = starts.join(journeys, "node", "left").select(
         "original_path",
-        end["path"].alias("path"),
+        F.coalesce("target", "node").alias("node"),
         (F.coalesce("steps", F.lit(0)) + 1).alias("n_hops"),
-        end["time"].alias("arrived_at"),
     )
-    found = look_up(materialize(traced), stored_sizes(listing), "path", spread="original_path")
+    arrivals = hops.select(
+        "node", F.col("destination").alias("path"), F.col("ended_at").alias("arrived_at")
+    )
+    last_hops = materialize(last_hops, "zstd")
+    traced = look_up_in_order(last_hops, arrivals, ["node"], spread="original_path")
+    traced = materialize(traced, "zstd")
+    found = look_up_in_order(traced, stored_sizes(listing), ["path"], spread="original_path")
     return found.select(
         "original_path",
         F.col("path").alias("final_path"),
@@ -62,32 +65,57 @@ def with_whereabouts(missing: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _path_events(copy_log: DataFrame) -> DataFrame:
-    """The moments at which files arrive at and depart from each path, with the first hop out."""
+def _numbered_hops(copy_log: DataFrame) -> DataFrame:
+    """The hops, each with a number as its `node`. They are stored, so the numbers can't change."""
     hops = copy_log.where(is_ok()).dropna(subset=["destination", "ended_at"])
-    hop = F.when(~F.col("arrives"), F.struct("ended_at", *LOG_LINE, "destination"))
-    return (
-        with_both_ends(hops)
-        .groupBy(F.col("ended_at").alias("time"), "path", "arrives")
-        .agg(F.min(hop).alias("hop"))
+    node = F.monotonically_increasing_id().alias("node")
+    return materialize(hops.select(node, "source", "destination", "ended_at", *LOG_LINE), "zstd")
+
+
+def _starts_and_links(hops: DataFrame) -> DataFrame:
+    """Each `original_path` with its first hop as `node`, and each `node` with its next as `target`.
+
+    The next hop is the least one that is seen leaving the destination, going back in time.
+    """
+    hop = F.when(~F.col("arrives"), F.struct("ended_at", *LOG_LINE, "destination", "node"))
+    events = with_both_ends(hops).select("path", "ended_at", "arrives", "node", hop.alias("hop"))
+    ranges = KeyRanges.of(events, "path")
+    backwards = Window.partitionBy("path").orderBy(F.desc("ended_at"), F.desc("arrives"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ever = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first = ~F.col("arrives") & (F.col("node") == F.min("hop").over(ever)["node"])
+    target = F.when(F.col("arrives"), F.min("hop").over(later)["node"])
+    usual = (
+        ranges.cut(events.where(~ranges.is_hot()))
+        .withColumns({"is_first": is_first, "target": target})
+        .where(F.col("is_first") | F.isnotnull("target"))
+        .select(F.when(F.col("is_first"), F.col("path")).alias("original_path"), "node", "target")
     )
+    if not ranges.hot_slots:
+        return usual
+    return usual.unionByName(_at_busy_paths(events.where(ranges.is_hot())))
 
 
-def _onward_links(events: DataFrame) -> DataFrame:
-    """Link each arrival to that of the next hop: the least hop seen going back in time."""
+def _at_busy_paths(events: DataFrame) -> DataFrame:
+    """The rows of `_starts_and_links` for paths with more traffic than one task can take."""
+    moments = events.groupBy("path", "ended_at", "arrives").agg(F.min("hop").alias("hop"))
+    moments = materialize(moments)
+    starts = (
+        moments.where(~F.col("arrives"))
+        .groupBy(F.col("path").alias("original_path"))
+        .agg(F.min("hop")["node"].alias("node"))
+    )
     scanned = with_running(
-        events,
+        moments,
         "next_hop",
         F.min,
         F.col("hop"),
         group=["path"],
-        block=-slot_number("time", _TIME_BLOCK),
-        order=[F.desc("time"), F.desc("arrives")],
+        block=-slot_number("ended_at", _TIME_BLOCK),
+        order=[F.desc("ended_at"), F.desc("arrives")],
     )
-    return scanned.where(F.col("arrives") & F.col("next_hop").isNotNull()).select(
-        F.struct("path", "time").alias("node"), _arrival(F.col("next_hop")).alias("target")
+    onward = scanned.where(F.col("arrives") & F.col("next_hop").isNotNull()).select(
+        "path", "ended_at", F.col("next_hop.node").alias("target")
     )
-
-
-def _arrival(hop: Column) -> Column:
-    return F.struct(hop["destination"].alias("path"), hop["ended_at"].alias("time"))
+    links = join_large(events.where("arrives"), onward, ["path", "ended_at"], spread="node")
+    return starts.unionByName(links.select("node", "target"), allowMissingColumns=True)

@@ -11,6 +11,7 @@ from stowkeep.model.sharing import is_own_bucket, with_path_owner
 from stowkeep.model.values import ENTITY_LIST, tagged_items, top_level_values
 from stowkeep.operators.graphs import shortest_distances
 from stowkeep.operators.joins import join_large, look_up
+from stowkeep.operators.ranges import look_up_in_order
 from stowkeep.session import side_by_side
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.schemas import ENTITY, WORKSPACE
@@ -20,7 +21,8 @@ def missing_paths(occurrences: DataFrame, listing: DataFrame) -> DataFrame:
     """The paths that no object has, with each workspace's `n_mentions` of them."""
     counted = occurrences.groupBy(*WORKSPACE, "path").agg(F.count("*").alias("n_mentions"))
     stored = listing.select("path")
-    return look_up(materialize(counted), stored, "path", "left_anti", spread=WORKSPACE)
+    counted = materialize(counted, "zstd")
+    return look_up_in_order(counted, stored, ["path"], "left_anti", spread=WORKSPACE)
 
 
 def with_bucket_kind(missing: DataFrame, workspaces: DataFrame) -> DataFrame:

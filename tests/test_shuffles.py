@@ -7,6 +7,7 @@ from uuid import UUID
 import pytest
 
 from stowkeep.cleanup import jobs as cleanup
+from stowkeep.copylog import jobs as copylog
 from stowkeep.session import overriding
 from tests import build
 
@@ -65,3 +66,9 @@ def test_submission_outputs_are_nominated_with_small_shuffles(run):
     rows, shuffled = run(cleanup.cleanup_submission_outputs)
     assert sorted(row.path for row in rows) == sorted(PATHS[len(USED) :])
     assert shuffled < 1
+
+
+def test_missing_paths_are_traced_with_small_shuffles(run):
+    rows, shuffled = run(copylog.missing_paths_traced)
+    assert {row.path: row.final_path for row in rows} == {path: f"{path}~~" for path in GONE}
+    assert shuffled < 4
