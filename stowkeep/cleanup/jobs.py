@@ -19,7 +19,6 @@ from stowkeep.inventory.objects import in_buckets, with_owner
 from stowkeep.inventory.sizes import measure_paths, write_size_report
 from stowkeep.model.paths import mentioned_paths, own_paths, path_occurrences
 from stowkeep.operators.joins import join_dimension
-from stowkeep.operators.multisets import with_membership
 from stowkeep.operators.ranges import KeyRanges, look_up_in_order
 from stowkeep.session import side_by_side
 from stowkeep.sinks.files import write_delimited, write_path_list, write_table
@@ -91,7 +90,7 @@ def cleanup_from_tables(
     files = materialize(from_files.refusals(from_files.by_file_name(read.files)))
     accepted = files.where(F.isnull("reason")).drop("reason")
     mentions = read.mentions.select("file", "path")
-    mentions = materialize(join_dimension(mentions, accepted, "file", spread="path").drop("file"))
+    mentions = materialize(join_dimension(mentions, accepted, "file").drop("file"))
     buckets = tables.workspaces.select("bucket", *WORKSPACE)
     cleaned = materialize(buckets.join(accepted, WORKSPACE, "left_semi"))
     listing = in_buckets(tables.bucket_objects, cleaned)
@@ -102,9 +101,10 @@ def cleanup_from_tables(
         lines = materialize(read_list_lines(spark, f"{folder}/removal_list", "removal_list"))
         measured = materialize(measure_paths(lines, tables.bucket_objects))
         write_size_report(measured, f"{folder}/sizes")
-    owned = with_owner(measured.withColumn("bucket", bucket_of("path")), cleaned)
-    reviewed = with_membership(owned, "in_use", mentions, ["path"])
-    return reviewed.select(*OBJECT, "n_objects", "size_bytes", "in_use")
+    used = mentions.select("path", F.lit(True).alias("in_use"))
+    reviewed = look_up_in_order(measured, used, ["path"], spread="line_no")
+    owned = with_owner(reviewed.withColumn("bucket", bucket_of("path")), cleaned)
+    return owned.select(*OBJECT, "n_objects", "size_bytes", F.isnotnull("in_use").alias("in_use"))
 
 
 def cleanup_submission_outputs(

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from stowkeep.functions.measures import object_totals, quotient, total
 from stowkeep.functions.paths import SCHEME, bucket_of, leading_folder, parent_folder, slash_count
 from stowkeep.inventory.objects import distinct_objects, per_workspace
-from stowkeep.operators.joins import join_large, prefilter
+from stowkeep.operators.joins import prefilter
 from stowkeep.operators.ordering import with_running
+from stowkeep.operators.ranges import KeyRanges, look_up_in_order
 from stowkeep.sinks.files import write_delimited
+from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.schemas import WORKSPACE
 
 # The slashes of `gs://bucket/`.
@@ -26,12 +28,16 @@ def folder_totals(objects: DataFrame, needed: DataFrame | None = None) -> DataFr
     Folders that aren't among those `needed` may be left out.
     """
     direct = objects.groupBy(parent_folder("path").alias("parent")).agg(*object_totals())
+    direct = materialize(direct.sortWithinPartitions("parent"), "zstd")
     levels = direct.withColumn("slashes", F.explode(F.sequence(F.lit(1), slash_count("parent"))))
     shares = levels.withColumn("folder", leading_folder("parent", "slashes"))
     if needed is not None:
         shares = prefilter(shares, needed, "folder")
-    return shares.groupBy("folder", (F.col("slashes") - _ROOT_SLASHES).alias("depth")).agg(
-        F.sum("n_objects").alias("n_objects"), F.sum("total_bytes").alias("total_bytes")
+    return KeyRanges.of(shares, "folder").aggregate(
+        shares,
+        (F.min("slashes") - _ROOT_SLASHES).alias("depth"),
+        F.sum("n_objects").alias("n_objects"),
+        F.sum("total_bytes").alias("total_bytes"),
     )
 
 
@@ -41,25 +47,24 @@ def measure_paths(lines: DataFrame, listing: DataFrame) -> DataFrame:
     as_folder = F.when(path.endswith("/"), path).otherwise(F.concat(path, F.lit("/")))
     if lines.where(as_folder.isin(SCHEME, SCHEME[:-1])).isEmpty():
         listing = prefilter(listing, lines.withColumn("bucket", bucket_of(path)), "bucket")
-    objects = distinct_objects(listing, "size_bytes")
-    folders = folder_totals(objects, lines.withColumn("folder", as_folder))
+    size = F.max("size_bytes").alias("size_bytes")
+    objects = materialize(KeyRanges.of(listing, "path").aggregate(listing, size), "zstd")
+    asking = lines.where(path.isNotNull()).withColumn("folder", as_folder)
+    folders = materialize(folder_totals(objects, asking).drop("depth"), "zstd")
 
     # A folder marker is already counted among the objects beneath its own path.
-    itself = F.col("bucket").isNotNull() & ~path.endswith("/")
-    measured = (
-        lines.select(path)
-        .distinct()
-        .join(prefilter(objects, lines, "path"), "path", "left")
-        .withColumn("folder", as_folder)
-        .join(folders, "folder", "left")
-        .fillna(0, ["size_bytes", "n_objects", "total_bytes"])
-        .select(
-            path,
-            (F.col("n_objects") + itself.cast("int")).alias("n_objects"),
-            (F.col("total_bytes") + itself.cast("int") * F.col("size_bytes")).alias("size_bytes"),
-        )
+    is_file = ~path.endswith("/")
+    files = objects.where(is_file).select(
+        as_folder.alias("folder"), F.zeroifnull("size_bytes").alias("own_bytes")
+    )
+    known = folders.unionByName(files, allowMissingColumns=True)
+    own_bytes = F.when(is_file, F.col("own_bytes"))
+    return look_up_in_order(asking, known, ["folder"], spread=["list_name", "line_no"]).select(
+        path,
+        *lines.drop("path").columns,
+        (F.zeroifnull("n_objects") + own_bytes.isNotNull().cast("int")).alias("n_objects"),
+        (F.zeroifnull("total_bytes") + F.zeroifnull(own_bytes)).alias("size_bytes"),
     )
-    return join_large(lines, measured, "path", spread=["list_name", "line_no"])
 
 
 def write_size_report(measured: DataFrame, path: str) -> None:

@@ -72,3 +72,10 @@ def test_missing_paths_are_traced_with_small_shuffles(run):
     rows, shuffled = run(copylog.missing_paths_traced)
     assert {row.path: row.final_path for row in rows} == {path: f"{path}~~" for path in GONE}
     assert shuffled < 4
+
+
+def test_cleaning_from_tables_takes_small_shuffles(run, tmp_path):
+    build.write_files(tmp_path, {"lab/a.tsv": "\n".join(["path", *USED]).encode()})
+    rows, shuffled = run(cleanup.cleanup_from_tables, attributes_dir=str(tmp_path))
+    assert {row.path: row.n_objects for row in rows} == dict.fromkeys(PATHS[len(USED) :], 1)
+    assert shuffled < 2
