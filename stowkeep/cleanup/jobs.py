@@ -281,7 +281,7 @@ def _flagged_files(
 
 def _write_verdicts(flagged: DataFrame, workspaces: DataFrame, folder: str) -> DataFrame:
     """Write the two outputs of cleaning, and return the flagged objects of the workspaces."""
-    owned = materialize(with_owner(flagged, workspaces).drop("bucket", "size_bytes"))
+    owned = materialize(with_owner(flagged, workspaces).drop("bucket", "size_bytes"), "zstd")
     with side_by_side(flagged.sparkSession) as start:
         start(write_path_list, owned.where(NOMINATED), f"{folder}/removal_list")
         start(write_delimited, annotated_rows(owned), f"{folder}/annotated")

@@ -79,3 +79,9 @@ def test_cleaning_from_tables_takes_small_shuffles(run, tmp_path):
     rows, shuffled = run(cleanup.cleanup_from_tables, attributes_dir=str(tmp_path))
     assert {row.path: row.n_objects for row in rows} == dict.fromkeys(PATHS[len(USED) :], 1)
     assert shuffled < 2
+
+
+def test_objects_are_annotated_with_small_shuffles(run):
+    rows, shuffled = run(cleanup.cleanup_annotate)
+    assert sum(row.nominated_for_removal for row in rows) == len(PATHS) - len(USED)
+    assert shuffled < 1
