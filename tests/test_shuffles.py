@@ -8,8 +8,10 @@ import pytest
 
 from stowkeep.cleanup import jobs as cleanup
 from stowkeep.copylog import jobs as copylog
+from stowkeep.copylog.sql import FINAL_PLACES
 from stowkeep.session import overriding
 from tests import build
+from tests.compare import assert_matches_sql
 
 # Made up for the tests: folders whose long, random names compress only beside their neighbours.
 RUN = str(UUID(int=1))
@@ -85,3 +87,23 @@ def test_objects_are_annotated_with_small_shuffles(run):
     rows, shuffled = run(cleanup.cleanup_annotate)
     assert sum(row.nominated_for_removal for row in rows) == len(PATHS) - len(USED)
     assert shuffled < 1
+
+
+def test_chains_are_resolved_with_small_shuffles(run):
+    rows, shuffled = run(copylog.copy_chain_resolve)
+    expected = dict.fromkeys(PATHS, 2) | {f"{path}~": 1 for path in PATHS}
+    assert {row.original_path: row.n_hops for row in rows} == expected
+    assert shuffled < 3
+
+
+def test_chains_through_busy_paths_end_at_the_same_places(spark, tmp_path, monkeypatch):
+    draw = random.Random(4)
+    paths = [*["gs://a/busy"] * 20, *(f"gs://a/{number}" for number in range(40))]
+    copies = [
+        build.line(draw.choice("xy"), number, *draw.choices(paths, k=2), minute=draw.randrange(4))
+        for number in range(120)
+    ]
+    objects = [build.stored(path) for path in paths[::2]]
+    data_dir = build.write_tables(tmp_path, copy_log=copies * 2, bucket_objects=objects)
+    monkeypatch.setattr("stowkeep.operators.ranges.ROWS_PER_RANGE", 50)
+    assert_matches_sql(copylog.copy_chain_resolve(spark, data_dir), FINAL_PLACES, data_dir)
