@@ -10,8 +10,8 @@ from stowkeep.cleanup.submissions import ids_by_bucket
 from stowkeep.inventory.objects import with_owner
 from stowkeep.model.paths import own_paths
 from stowkeep.operators.joins import prefilter
+from stowkeep.operators.ranges import distinct_in_order
 from stowkeep.session import side_by_side
-from stowkeep.sinks.files import clustered
 from stowkeep.sinks.scratch import materialize, short_lived_scratch
 from stowkeep.sinks.stored_table import StoredTable
 from stowkeep.sinks.versions import append_batch, read_batches
@@ -42,8 +42,8 @@ class ChunkAnnotator:
         self._rules = rules
         with side_by_side(spark) as start:
             ids = start(ids_by_bucket, submissions, workspaces)
-            in_use = materialize(own_paths(mentions, workspaces).distinct())
-            self._in_use = materialize(clustered(in_use, "path"))
+            in_use = materialize(own_paths(mentions, workspaces), "zstd")
+            self._in_use = materialize(distinct_in_order(in_use, "path"), "zstd")
         self._submission_ids = ids.result()
         numbers = ", ".join(f"{count} bigint" for count in (*COUNTS, "last_chunk"))
         schema = StructType.fromDDL(f"namespace string, name string, {numbers}")
@@ -52,7 +52,7 @@ class ChunkAnnotator:
     def __call__(self, chunk: DataFrame, chunk_no: int) -> None:
         spark = chunk.sparkSession
         with short_lived_scratch(spark), side_by_side(spark) as start:
-            flagged = materialize(self._flag(chunk))
+            flagged = materialize(self._flag(chunk), "zstd")
             start(append_batch, annotated_rows(flagged), f"{self._root}/annotated", chunk_no)
             self._add_counts(flag_counts(flagged, *WORKSPACE).toDF(*WORKSPACE, *COUNTS), chunk_no)
 

@@ -10,6 +10,7 @@ from stowkeep.cleanup import jobs as cleanup
 from stowkeep.copylog import jobs as copylog
 from stowkeep.copylog.sql import FINAL_PLACES
 from stowkeep.session import overriding
+from stowkeep.streaming import jobs as streaming
 from tests import build
 from tests.compare import assert_matches_sql
 
@@ -107,3 +108,9 @@ def test_chains_through_busy_paths_end_at_the_same_places(spark, tmp_path, monke
     data_dir = build.write_tables(tmp_path, copy_log=copies * 2, bucket_objects=objects)
     monkeypatch.setattr("stowkeep.operators.ranges.ROWS_PER_RANGE", 50)
     assert_matches_sql(copylog.copy_chain_resolve(spark, data_dir), FINAL_PLACES, data_dir)
+
+
+def test_a_streamed_listing_is_counted_with_small_shuffles(run):
+    (counts,), shuffled = run(streaming.stream_cleanup_counts)
+    assert counts.n_nominated == len(PATHS) - len(USED)
+    assert shuffled < 1
