@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stowkeep.functions.paths import bucket_of, listing_name
 from stowkeep.inventory.objects import in_buckets, with_owner
+from stowkeep.operators.ranges import distinct_in_order
 from stowkeep.sinks.files import write_path_list, write_table
 from stowkeep.sources.schemas import WORKSPACE
 from stowkeep.sources.tables import is_workspace
@@ -18,8 +19,8 @@ from stowkeep.sources.text_files import read_path_list
 
 def write_listings(listing: DataFrame, workspaces: DataFrame, folder: str) -> DataFrame:
     """Write `listings` and their `index`, and return the lines as they are read back."""
-    paths = in_buckets(listing, workspaces).select("path").repartitionByRange("path")
-    write_path_list(paths.distinct().sortWithinPartitions("path"), f"{folder}/listings")
+    paths = in_buckets(listing, workspaces).select("path")
+    write_path_list(distinct_in_order(paths, "path"), f"{folder}/listings")
 
     lines = read_listing(listing.sparkSession, f"{folder}/listings")
     name = listing_name(*WORKSPACE).alias("listing_name")

@@ -9,6 +9,7 @@ import pytest
 from stowkeep.cleanup import jobs as cleanup
 from stowkeep.copylog import jobs as copylog
 from stowkeep.copylog.sql import FINAL_PLACES
+from stowkeep.inventory import jobs as inventory
 from stowkeep.session import overriding
 from stowkeep.streaming import jobs as streaming
 from tests import build
@@ -114,3 +115,14 @@ def test_a_streamed_listing_is_counted_with_small_shuffles(run):
     (counts,), shuffled = run(streaming.stream_cleanup_counts)
     assert counts.n_nominated == len(PATHS) - len(USED)
     assert shuffled < 1
+
+
+def test_a_long_listing_gets_more_tasks_than_there_are_shuffle_partitions(spark, tmp_path, output):
+    objects = [{"path": f"gs://a/{number}", "bucket": "a"} for number in range(600_000)]
+    owners = [build.workspace("a")]
+    data_dir = build.write_tables(tmp_path, workspaces=owners, bucket_objects=objects)
+    with overriding(spark, {"spark.sql.shuffle.partitions": "1"}):
+        inventory.bucket_contents(spark, data_dir, output=output)
+    index = spark.read.parquet(build.written(spark, output, "index"))
+    lengths = [piece.n_paths for piece in index.collect()]
+    assert sum(lengths) == len(objects) and max(lengths) <= len(objects) / 2
