@@ -126,3 +126,9 @@ def test_a_long_listing_gets_more_tasks_than_there_are_shuffle_partitions(spark,
     index = spark.read.parquet(build.written(spark, output, "index"))
     lengths = [piece.n_paths for piece in index.collect()]
     assert sum(lengths) == len(objects) and max(lengths) <= len(objects) / 2
+
+
+def test_flags_are_summarised_with_small_shuffles(run):
+    rows, shuffled = run(cleanup.cleanup_summary)
+    assert [row.n_files for row in rows] == [len(PATHS) - len(GONE)] * 5
+    assert shuffled < 0.6
