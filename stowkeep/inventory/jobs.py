@@ -9,6 +9,7 @@ from stowkeep.fleet.usage import latest_usage
 from stowkeep.inventory import estimates, listings, profiles, sizes, upkeep
 from stowkeep.inventory.objects import distinct_objects
 from stowkeep.model.paths import mentioned_paths
+from stowkeep.operators.ranges import distinct_in_order, look_up_in_order
 from stowkeep.sinks.files import write_path_list, write_table
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sinks.stored_table import StoredTable
@@ -140,7 +141,7 @@ def removal_apply(
     inventory = _seeded_inventory(tables, root)
     paths = chosen_lists(tables, "remove", lists, list_file).select("path").dropna().distinct()
     stored = inventory.read().withColumn("is_stored", F.lit(True))
-    listed = materialize(paths.join(stored, "path", "left"))
+    listed = materialize(look_up_in_order(materialize(paths), stored, ["path"], spread="path"))
     with new_version(spark, f"{root}/unmatched") as folder:
         write_path_list(listed.where(F.isnull("is_stored")), f"{folder}/paths")
     return upkeep.apply_removals(inventory, listed.where("is_stored"))
@@ -161,5 +162,6 @@ def move_apply_to_inventory(
 
 def _seeded_inventory(tables: Tables, root: str) -> StoredTable:
     inventory = stored_table(tables.spark, root, "bucket_objects")
-    inventory.seed(tables.bucket_objects.distinct())
+    if not inventory.exists():
+        inventory.seed(distinct_in_order(tables.bucket_objects, "path"))
     return inventory

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from stowkeep.operators.joins import fits_broadcast
+from stowkeep.operators.ranges import look_up_in_order
 from stowkeep.sinks import filesystem
 from stowkeep.sinks.files import read_tables
 from stowkeep.sinks.versions import complete_versions, current_version, new_version
@@ -71,7 +73,12 @@ class StoredTable:
             return base
         changes = self._last_changes(change_sets)
         current = changes.where(~F.col(DELETED)).select(*self.schema.names)
-        return current.unionByName(base.join(changes, list(self.key), "left_anti"))
+        changed = read_tables(self.spark, change_sets, self.schema).select(*self.key)
+        if not snapshots or fits_broadcast(changed):
+            untouched = base.join(changed, list(self.key), "left_anti")
+        else:
+            untouched = look_up_in_order(base, changed, self.key, "left_anti", spread=self.key)
+        return current.unionByName(untouched)
 
     def _write(self, rows: DataFrame, part: str, *more: Column) -> None:
         columns = [

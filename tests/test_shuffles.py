@@ -132,3 +132,9 @@ def test_flags_are_summarised_with_small_shuffles(run):
     rows, shuffled = run(cleanup.cleanup_summary)
     assert [row.n_files for row in rows] == [len(PATHS) - len(GONE)] * 5
     assert shuffled < 0.6
+
+
+def test_removals_are_applied_with_small_shuffles(run):
+    (report,), shuffled = run(inventory.removal_apply)
+    assert (report.n_removed, report.n_after) == (len(USED) - len(GONE), len(PATHS) - len(USED))
+    assert shuffled < 1
