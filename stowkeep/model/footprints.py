@@ -11,7 +11,7 @@ from stowkeep.model.sharing import is_own_bucket, with_path_owner
 from stowkeep.model.values import ENTITY_LIST, tagged_items, top_level_values
 from stowkeep.operators.graphs import shortest_distances
 from stowkeep.operators.joins import join_large, look_up
-from stowkeep.operators.ranges import look_up_in_order
+from stowkeep.operators.ranges import distinct_in_order, look_up_in_order
 from stowkeep.session import side_by_side
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.schemas import ENTITY, WORKSPACE
@@ -55,46 +55,72 @@ def column_footprints(mentions: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def set_footprints(entities: DataFrame, mentions: DataFrame, listing: DataFrame) -> DataFrame:
-    """For each entity of a set type, the entities it leads to and the files they all need."""
-    held = mentions.where(F.isnotnull("entity")).withColumn("node", _node("table_name", "entity"))
+    """For each entity of a set type, the entities it leads to and the files they all need.
+
+    Entities and files are numbered first. So the search, and the pairs of sets and files, which
+    far outnumber both, carry neither names nor paths.
+    """
+    keyed = entities.select(_key("entity_type", "entity").alias("key"), *ENTITY)
+    numbered = _numbered(distinct_in_order(keyed, "key"), "node")
+    nodes = numbered.select("key", "node")
     with side_by_side(entities.sparkSession) as start:
-        search = start(_reached_by_sets, entities)
-        files = materialize(held.select("node", "path").distinct())
+        search = start(_reached_by_sets, entities, nodes)
+        files = _held_files(mentions, listing, nodes)
     others = search.result()
     reach = others.groupBy("root").agg(
         F.count("*").alias("n_reached"), F.max("distance").alias("max_depth")
     )
 
-    root = _node("entity_type", "entity")
-    sets = entities.where(_is_set()).select(*ENTITY).distinct().withColumn("root", root)
+    sets = numbered.where(_is_set()).select(*ENTITY, F.col("node").alias("root"))
     members = others.select("root", "node").union(sets.select("root", "root"))
-    needed = join_large(members, files, "node", spread="root").select("root", "path").distinct()
     sizes = (
-        look_up(materialize(needed), stored_sizes(listing), "path", spread="root")
+        join_large(members, files, "node", spread="root")
+        .select("root", "file", "size_bytes")
+        .distinct()
         .groupBy("root")
         .agg(F.count("*").alias("n_paths"), total("size_bytes").alias("total_bytes"))
     )
     return sets.join(reach, "root", "left").join(sizes, "root", "left").drop("root").fillna(0)
 
 
-def _reached_by_sets(entities: DataFrame) -> DataFrame:
-    existing = entities.select(_node("entity_type", "entity").alias("target"))
-    edges = look_up(materialize(_links(entities)), existing, "target", "left_semi", spread="node")
-    return shortest_distances(materialize(edges))
+def _numbered(rows: DataFrame, number: str) -> DataFrame:
+    """Give each row a number of its own. The rows are stored, so the numbers can't change."""
+    return materialize(rows.withColumn(number, F.monotonically_increasing_id()))
+
+
+def _held_files(mentions: DataFrame, listing: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each entity's `node` with the number of each `file` that it mentions, and its size."""
+    held = mentions.where(F.isnotnull("entity")).withColumn("key", _key("table_name", "entity"))
+    held = materialize(held.select("key", "path"), "zstd")
+    placed = look_up_in_order(held, nodes, ["key"], "inner", spread="path")
+    placed = materialize(placed.select("node", "path"), "zstd")
+    paths = _numbered(distinct_in_order(placed.select("path"), "path"), "file")
+    known = paths.unionByName(listing.select("path", "size_bytes"), allowMissingColumns=True)
+    sized = look_up_in_order(placed, known, ["path"], spread="node")
+    return materialize(sized.drop("path").distinct())
+
+
+def _reached_by_sets(entities: DataFrame, nodes: DataFrame) -> DataFrame:
+    links = materialize(_links(entities), "zstd")
+    links = look_up_in_order(links, nodes, ["key"], "inner", spread="target_key")
+    links = materialize(links.drop("key"), "zstd")
+    targets = nodes.toDF("target_key", "target")
+    edges = look_up_in_order(links, targets, ["target_key"], "inner", spread="node")
+    return shortest_distances(materialize(edges.select("node", "target", "from_root").distinct()))
 
 
 def _is_set() -> Column:
     return F.col("entity_type").endswith("_set")
 
 
-def _node(entity_type: Column | str, entity: Column | str) -> Column:
+def _key(entity_type: Column | str, entity: Column | str) -> Column:
     """An entity's key as one text. The lengths at its end keep different keys apart."""
-    parts = entity, entity_type, *WORKSPACE
+    parts = *WORKSPACE, entity_type, entity
     return F.concat_ws(" ", *parts, *(F.octet_length(part).cast("string") for part in parts))
 
 
 def _links(entities: DataFrame) -> DataFrame:
-    """The distinct edges made by values and entity-list items that name an entity."""
+    """The edges made by values and entity-list items that name an entity."""
     value, link = F.col("value"), F.col("link")
     items = F.coalesce(tagged_items(value, ENTITY_LIST, "variant"), F.array())
     target_type = json.string_value(json.field(link, "entityType"))
@@ -104,9 +130,8 @@ def _links(entities: DataFrame) -> DataFrame:
         .select(*ENTITY, F.explode(F.concat(F.array(value), items)).alias("link"))
         .where(target_type.isNotNull() & target_name.isNotNull())
         .select(
-            _node("entity_type", "entity").alias("node"),
-            _node(target_type, target_name).alias("target"),
+            _key("entity_type", "entity").alias("key"),
+            _key(target_type, target_name).alias("target_key"),
             _is_set().alias("from_root"),
         )
-        .distinct()
     )

@@ -10,6 +10,7 @@ from stowkeep.cleanup import jobs as cleanup
 from stowkeep.copylog import jobs as copylog
 from stowkeep.copylog.sql import FINAL_PLACES
 from stowkeep.inventory import jobs as inventory
+from stowkeep.model import jobs as model
 from stowkeep.session import overriding
 from stowkeep.streaming import jobs as streaming
 from tests import build
@@ -138,3 +139,10 @@ def test_removals_are_applied_with_small_shuffles(run):
     (report,), shuffled = run(inventory.removal_apply)
     assert (report.n_removed, report.n_after) == (len(USED) - len(GONE), len(PATHS) - len(USED))
     assert shuffled < 1
+
+
+def test_the_files_of_sets_are_totalled_with_small_shuffles(run):
+    rows, shuffled = run(model.entity_set_footprint)
+    totals = [(row.n_paths, row.total_bytes) for row in rows]
+    assert totals == [(len(USED), len(USED) - len(GONE))] * 20
+    assert shuffled < 0.6
