@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stowkeep.copylog.lines import is_ok, with_both_ends
 from stowkeep.functions.measures import total
 from stowkeep.functions.paths import bucket_of
+from stowkeep.operators.ranges import KeyRanges
 from stowkeep.sinks.stored_table import StoredTable
 from stowkeep.sources.schemas import LOG_LINE
 
@@ -43,17 +44,14 @@ def apply_moves(inventory: StoredTable, copy_log: DataFrame) -> None:
     """
     moves = copy_log.where(is_ok() & F.col("destination").isNotNull())
     event = F.struct("ended_at", *LOG_LINE, "arrives", "source_size", "md5")
-    last_events = (
-        with_both_ends(moves)
-        .groupBy("path")
-        .agg(F.max(event).alias("last"))
-        .select(
-            "path",
-            bucket_of("path").alias("bucket"),
-            F.col("last.source_size").alias("size_bytes"),
-            "last.md5",
-            F.col("last.ended_at").alias("updated_at"),
-            "last.arrives",
-        )
+    events = with_both_ends(moves)
+    latest = KeyRanges.of(events, "path").aggregate(events, F.max(event).alias("last"))
+    last_events = latest.select(
+        "path",
+        bucket_of("path").alias("bucket"),
+        F.col("last.source_size").alias("size_bytes"),
+        "last.md5",
+        F.col("last.ended_at").alias("updated_at"),
+        "last.arrives",
     )
     inventory.merge(last_events, delete_where=~F.col("arrives"))

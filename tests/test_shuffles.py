@@ -146,3 +146,9 @@ def test_the_files_of_sets_are_totalled_with_small_shuffles(run):
     totals = [(row.n_paths, row.total_bytes) for row in rows]
     assert totals == [(len(USED), len(USED) - len(GONE))] * 20
     assert shuffled < 0.6
+
+
+def test_moves_are_merged_with_small_shuffles(run):
+    rows, shuffled = run(inventory.move_apply_to_inventory)
+    assert sorted(row.path for row in rows) == sorted(f"{path}~~" for path in PATHS)
+    assert shuffled < 1.5
