@@ -1,13 +1,13 @@
 """Traces files through successive moves and restores."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowkeep.copylog.lines import is_ok, with_both_ends
 from stowkeep.functions.times import MINUTE, slot_number
 from stowkeep.inventory.objects import stored_sizes
 from stowkeep.operators.graphs import follow_chains
-from stowkeep.operators.joins import join_large
+from stowkeep.operators.joins import join_large, look_up, prefilter
 from stowkeep.operators.ordering import with_running
 from stowkeep.operators.ranges import KeyRanges, look_up_in_order
 from stowkeep.sinks.scratch import materialize
@@ -25,22 +25,22 @@ def final_places(copy_log: DataFrame, listing: DataFrame) -> DataFrame:
     Hops are numbered, and chains are followed by these numbers rather than by their long paths.
     """
     hops = _numbered_hops(copy_log)
-    turns = materialize(_starts_and_links(hops))
-    starts = turns.where(F.isnull("target")).drop("target")
+    arrivals = hops.select(
+        "node", F.col("destination").alias("path"), F.col("ended_at").alias("arrived_at")
+    )
+    stored = prefilter(stored_sizes(listing).drop("size_bytes"), arrivals, "path")
+    turns = materialize(_starts_and_links(hops, stored), "zstd")
+    starts = turns.where("is_first").select("original_path", "node")
     journeys = follow_chains(turns.where(F.isnotnull("target")).select("node", "target"))
-    last_hops = starts.join(journeys, "node", "left").select(
+    last_hops = look_up_in_order(starts, journeys, ["node"], spread="original_path").select(
         "original_path",
         F.coalesce("target", "node").alias("node"),
         (F.coalesce("steps", F.lit(0)) + 1).alias("n_hops"),
     )
-    arrivals = hops.select(
-        "node", F.col("destination").alias("path"), F.col("ended_at").alias("arrived_at")
-    )
     last_hops = materialize(last_hops, "zstd")
-    traced = look_up_in_order(last_hops, arrivals, ["node"], spread="original_path")
-    traced = materialize(traced, "zstd")
-    found = look_up_in_order(traced, stored_sizes(listing), ["path"], spread="original_path")
-    return found.select(
+    still_there = turns.where("is_stored").select("node", "is_stored")
+    ends = arrivals.unionByName(still_there, allowMissingColumns=True)
+    return look_up_in_order(last_hops, ends, ["node"], spread="original_path").select(
         "original_path",
         F.col("path").alias("final_path"),
         "n_hops",
@@ -72,38 +72,51 @@ def _numbered_hops(copy_log: DataFrame) -> DataFrame:
     return materialize(hops.select(node, "source", "destination", "ended_at", *LOG_LINE), "zstd")
 
 
-def _starts_and_links(hops: DataFrame) -> DataFrame:
-    """Each `original_path` with its first hop as `node`, and each `node` with its next as `target`.
+def _starts_and_links(hops: DataFrame, stored: DataFrame) -> DataFrame:
+    """What the paths at its ends tell about each `node`, from one shuffle with the stored paths.
 
-    The next hop is the least one that is seen leaving the destination, going back in time.
+    A hop `is_first` from its `original_path`, has its next hop as `target`, or ends at a path that
+    `is_stored`. The next hop is the least one seen leaving the destination, going back in time.
     """
-    hop = F.when(~F.col("arrives"), F.struct("ended_at", *LOG_LINE, "destination", "node"))
-    events = with_both_ends(hops).select("path", "ended_at", "arrives", "node", hop.alias("hop"))
-    ranges = KeyRanges.of(events, "path")
+    line = F.when(~F.col("arrives"), F.struct(*LOG_LINE, "destination")).alias("line")
+    events = with_both_ends(hops).select("path", "ended_at", "arrives", "node", line)
+    sightings = events.unionByName(stored, allowMissingColumns=True)
+    ranges = KeyRanges.of(sightings, "path")
+    hot, arrives = ranges.is_hot(), F.col("arrives")
     backwards = Window.partitionBy("path").orderBy(F.desc("ended_at"), F.desc("arrives"))
     later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ever = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_first = ~F.col("arrives") & (F.col("node") == F.min("hop").over(ever)["node"])
-    target = F.when(F.col("arrives"), F.min("hop").over(later)["node"])
+    facts = {
+        "is_first": ~arrives & (F.col("node") == _least_hop().over(ever)["node"]),
+        "target": F.when(arrives, _least_hop().over(later)["node"]),
+        "is_stored": arrives & F.max("is_stored").over(ever),
+    }
     usual = (
-        ranges.cut(events.where(~ranges.is_hot()))
-        .withColumns({"is_first": is_first, "target": target})
-        .where(F.col("is_first") | F.isnotnull("target"))
-        .select(F.when(F.col("is_first"), F.col("path")).alias("original_path"), "node", "target")
+        ranges.cut(sightings.where(~hot))
+        .withColumns(facts)
+        .where(F.col("is_first") | F.isnotnull("target") | F.col("is_stored"))
+        .select(F.when(F.col("is_first"), F.col("path")).alias("original_path"), "node", *facts)
     )
     if not ranges.hot_slots:
         return usual
-    return usual.unionByName(_at_busy_paths(events.where(ranges.is_hot())))
+    found = look_up(events.where(hot & arrives), stored.where(hot), "path", "inner", spread="node")
+    turns = usual.unionByName(_at_busy_paths(events.where(hot)), allowMissingColumns=True)
+    return turns.unionByName(found.select("node", "is_stored"), allowMissingColumns=True)
+
+
+def _least_hop() -> Column:
+    """Aggregates the events at a path into the earliest hop that leaves it."""
+    return F.min(F.when(~F.col("arrives"), F.struct("ended_at", "line", "node")))
 
 
 def _at_busy_paths(events: DataFrame) -> DataFrame:
-    """The rows of `_starts_and_links` for paths with more traffic than one task can take."""
-    moments = events.groupBy("path", "ended_at", "arrives").agg(F.min("hop").alias("hop"))
+    """The starts and links of paths with more traffic than one task can take."""
+    moments = events.groupBy("path", "ended_at", "arrives").agg(_least_hop().alias("hop"))
     moments = materialize(moments)
     starts = (
         moments.where(~F.col("arrives"))
         .groupBy(F.col("path").alias("original_path"))
-        .agg(F.min("hop")["node"].alias("node"))
+        .agg(F.min("hop")["node"].alias("node"), F.lit(True).alias("is_first"))
     )
     scanned = with_running(
         moments,

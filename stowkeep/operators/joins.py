@@ -9,6 +9,7 @@ one shape in which adaptive execution can go on to split a share that is still t
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,10 @@ _SALT_BITS = 63
 _SALT = "_salt"
 
 # What a slot of a prefilter takes in a broadcast, and a number of slots that Spark can send.
-_BYTES_PER_SLOT = 16
+_BYTES_PER_SLOT = 24
 _MAX_SLOTS = 2**24
+# These parts of a key's hash choose the bits that it sets in its slot.
+_BIT_SHIFTS = (46, 52, 58)
 
 # The most stored bytes of a dimension that one shuffle partition may hold as a hash table.
 _MAX_HASHED_BYTES = 32 * 2**20
@@ -96,16 +99,25 @@ def look_up(
 def prefilter(rows: DataFrame, wanted: DataFrame, on: Names) -> DataFrame:
     """Keep every row whose key is in `wanted`, and drop many others, without shuffling `rows`.
 
-    Keys are hashed into just as many slots as the broadcast limit has room for, and only the
-    used slots are sent. The more keys are wanted, the more of the other rows get through.
+    This is a Bloom filter with as many 64-bit slots as the broadcast limit has room for, and only
+    the used slots are sent. The more keys share a slot, the more of the other rows get through.
     """
     n_slots = min(_broadcast_limit(rows) // _BYTES_PER_SLOT, _MAX_SLOTS)
     if n_slots < 2:
         return rows
     keys = [F.col(key).cast(rows.schema[key].dataType) for key in _listed(on)]
-    slot = _hash_below(n_slots, *keys)
-    used = wanted.select(slot.alias("_slot")).distinct()
-    return rows.join(F.broadcast(used), slot == F.col("_slot"), "left_semi")
+    slot, bits = _hash_below(n_slots, *keys), chosen_bits(F.xxhash64(*keys), _BIT_SHIFTS)
+    used = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = bits.bitwiseAND(F.bitwise_not("_bits")) == 0
+    return rows.join(F.broadcast(used), (slot == F.col("_slot")) & all_set, "left_semi")
+
+
+def chosen_bits(hashed: Column, shifts: Sequence[int]) -> Column:
+    """A 64-bit word with a bit for each shift, placed by the low six bits of the shifted hash."""
+    one = F.lit(1).cast("bigint")
+    distances = (F.shiftright(hashed, shift).cast("int") for shift in shifts)
+    bits = (F.call_function("shiftleft", one, distance) for distance in distances)
+    return reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -80,6 +80,13 @@ def test_a_prefilter_loses_no_wanted_row_however_few_slots_it_has(spark):
         assert kept[:50] == rows_of(wanted) and len(kept) <= most
 
 
+def test_a_prefilter_stays_selective_with_more_keys_than_slots(spark):
+    rows, wanted = spark.range(20_000), spark.range(2_000)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        kept = rows_of(prefilter(rows, wanted, "id"))
+    assert kept[:2_000] == rows_of(wanted) and len(kept) <= 3_000
+
+
 def test_running_sums_carry_over_from_block_to_block(skewed):
     running = with_running(
         skewed, "sum", F.sum, F.col("id"), group=["key"], block=F.expr("id div 300"), order=["id"]

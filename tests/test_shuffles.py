@@ -99,6 +99,12 @@ def test_chains_are_resolved_with_small_shuffles(run):
     assert shuffled < 3
 
 
+def test_original_paths_are_not_scattered_to_meet_their_chains(run):
+    rows, shuffled = run(copylog.copy_chain_resolve)
+    assert {row.final_path for row in rows} == {f"{path}~~" for path in PATHS}
+    assert shuffled < 0.5
+
+
 def test_chains_through_busy_paths_end_at_the_same_places(spark, tmp_path, monkeypatch):
     draw = random.Random(4)
     paths = [*["gs://a/busy"] * 20, *(f"gs://a/{number}" for number in range(40))]
