@@ -43,28 +43,24 @@ def flag_objects(
     Listing rows and paths in use meet in one aggregation over ranges of paths. So a large bucket
     spreads over many tasks, and the result is sorted, which makes it small to shuffle or store.
     """
-    in_use = materialize(in_use.select("path"), "zstd")
-    ranges = KeyRanges.of(listing.select("path").union(in_use), "path")
-    rows = listing.select("bucket", "path", "size_bytes")
-    marks = ["in_attributes"]
-    if submission_ids is not None:
-        rows = with_submission_flag(rows, submission_ids)
-        marks.append("from_submission")
-    elif rules.submissions_only:
+    if submission_ids is None and rules.submissions_only:
         raise ValueError("cleaning only submission outputs needs the submission ids")
+    mentions = materialize(in_use.select("path"), "zstd").withColumn("in_attributes", F.lit(True))
+    listed = listing.select("bucket", "path", "size_bytes", F.lit(1).alias("n_listed"))
+    totals = (
+        F.max("size_bytes").alias("size_bytes"),
+        F.sum("n_listed").alias("n_listed"),
+        (F.count("in_attributes") > 0).alias("in_attributes"),
+    )
+    if submission_ids is None:
+        rows = listed.unionByName(mentions, allowMissingColumns=True)
+        objects = KeyRanges.of(rows, "path").aggregate(rows, *totals)
     else:
-        rows = rows.withColumn("n_listed", F.lit(1))
+        objects = with_submission_flag(listed, mentions, submission_ids, *totals)
 
-    mentions = in_use.select("path", F.lit(True).alias("in_attributes"))
     dead = ~(F.col("in_attributes") | F.col("is_log") | F.col("file_type_in_keep_list"))
     return (
-        ranges.aggregate(
-            rows.unionByName(mentions, allowMissingColumns=True),
-            F.max("size_bytes").alias("size_bytes"),
-            F.sum("n_listed").alias("n_listed"),
-            *((F.count(mark) > 0).alias(mark) for mark in marks),
-        )
-        .where(F.col("n_listed") > 0)
+        objects.where(F.col("n_listed") > 0)
         .withColumns(
             {
                 "bucket": bucket_of("path"),

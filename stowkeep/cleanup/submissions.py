@@ -5,13 +5,14 @@ few of its substrings that could be an id, and these are looked up. No id is mis
 its form; only the number of substrings offered depends on the form.
 """
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowkeep.functions.paths import object_name
-from stowkeep.operators.joins import estimated_size, fits_broadcast, hashed_if_small, join_dimension
+from stowkeep.operators.joins import chosen_bits, fits_broadcast, join_dimension, prefilter
+from stowkeep.operators.ranges import KeyRanges, look_up_in_order
 from stowkeep.sinks.scratch import materialize
 from stowkeep.sources.schemas import WORKSPACE
 
@@ -23,6 +24,10 @@ _UUID_TAIL = "".join(f"-{_HEX}{{{length}}}" for length in (4, 4, 4, 12))
 # Looking back for the first group also finds a UUID that begins inside the end of another.
 _EVERY_UUID = _UUID_TAIL + "(?<=(.{36}))"
 
+# A path's stem is its bucket and this many characters more. Every length gives the same flags;
+# with this one, the outputs of a submission usually share a single look-up.
+_STEM_LENGTH = len("/submissions/") + 36
+
 # A bucket's Bloom filter has a 64-bit word per id up to this many. These parts of an id's hash
 # choose the bits that it sets in its word.
 _MAX_FILTER_WORDS = 16_384
@@ -52,28 +57,88 @@ def with_candidates(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return shaped.select(*rows.columns, candidates.alias("candidates"))
 
 
-def with_submission_flag(listing: DataFrame, ids: DataFrame) -> DataFrame:
-    """Each listing row with `n_listed` 1, and `from_submission` on it or on a copy that has 0.
+def with_submission_flag(
+    listing: DataFrame, others: DataFrame, ids: DataFrame, *aggregates: Column
+) -> DataFrame:
+    """Aggregate the rows of `listing` and `others` by `path`, and add `from_submission`.
 
-    The ids are too many to copy for every salt, so the paths of one submission stay together
-    unless adaptive execution splits them. Paths without a candidate are dealt out by partition.
+    The paths are shuffled once, however many ids there are, and come out sorted within each task.
+    Aggregates must ignore nulls. Inputs are read several times, so they should be stored.
     """
-    known = ids.withColumns({"from_submission": F.lit(True), "share": F.hash("submission_id")})
-    if fits_broadcast(ids):
-        known = F.broadcast(known)
-    else:
-        known = hashed_if_small(known, estimated_size(ids))
+    if not fits_broadcast(ids):
+        return _flagged_by_prefix(listing, others, ids, aggregates).sortWithinPartitions("path")
+    known = F.broadcast(ids.withColumn("holds_id", F.lit(True)))
     probes = with_candidates(listing, ids).select(
         *listing.columns, F.posexplode_outer("candidates").alias("position", "submission_id")
     )
-    share = F.nvl2("submission_id", F.hash("submission_id"), F.spark_partition_id())
     is_first = F.coalesce("position", F.lit(0)) == 0
-    return (
-        probes.withColumn("share", share)
-        .join(known, [*SUBMISSION_ID, "share"], "left")
-        .where(is_first | F.col("from_submission"))
-        .select(*listing.columns, is_first.cast("int").alias("n_listed"), "from_submission")
+    values = [F.when(is_first, F.col(name)).alias(name) for name in listing.drop("path").columns]
+    marked = probes.join(known, SUBMISSION_ID, "left").where(is_first | F.col("holds_id"))
+    rows = marked.select("path", *values, "holds_id").unionByName(others, allowMissingColumns=True)
+    ranges = KeyRanges.of(listing.select("path").union(others.select("path")), "path")
+    return ranges.aggregate(rows, *aggregates, (F.count("holds_id") > 0).alias("from_submission"))
+
+
+def _flagged_by_prefix(
+    listing: DataFrame, others: DataFrame, ids: DataFrame, aggregates: Sequence[Column]
+) -> DataFrame:
+    """Look each id up once for all paths that begin alike, and sort that prefix in among them.
+
+    Ranges are cut between stems, so a prefix reaches the task of its paths, just ahead of them.
+    Where a stem has more paths than one task can take, each of them is a stem of its own.
+    """
+    whole = listing.unionByName(others, allowMissingColumns=True).withColumn("is_path", F.lit(True))
+    rows, offers = _with_stem(whole), _with_stem(with_candidates(listing, ids))
+    ranges = KeyRanges.of(rows, "stem")
+    if ranges.hot_slots:
+        stem = F.when(ranges.is_hot(), F.concat("stem", "rest")).otherwise(F.col("stem"))
+        undivided = {"stem": stem, "rest": F.when(ranges.is_hot(), "").otherwise(F.col("rest"))}
+        rows, offers = rows.withColumns(undivided), offers.withColumns(undivided)
+        ranges = KeyRanges.of(rows, "stem")
+    rows = rows.unionByName(_prefixes_with_ids(offers, ids), allowMissingColumns=True)
+
+    # No text has the byte FF, so all that begins with a prefix sorts below the prefix plus FF.
+    rest = F.col("rest").cast("binary")
+    bound = F.when(F.col("holds_id"), F.concat(rest, F.lit(b"\xff")))
+    so_far = Window.partitionBy("stem").orderBy("rest").rowsBetween(Window.unboundedPreceding, 0)
+    is_covered = F.coalesce(rest < F.max(bound).over(so_far), F.lit(False))
+    marks = [F.max(mark).alias(mark) for mark in ("is_path", "holds_id")]
+
+    def flagged(some: DataFrame) -> DataFrame:
+        return (
+            some.groupBy("stem", "rest")
+            .agg(*aggregates, *marks)
+            .select(F.concat("stem", "rest").alias("path"), "*")
+            .withColumn("from_submission", is_covered)
+            .where("is_path")
+            .drop("stem", "rest", "is_path", "holds_id")
+        )
+
+    usual = flagged(ranges.cut(rows.where(~ranges.is_hot())))
+    return usual.union(flagged(rows.where(ranges.is_hot()))) if ranges.hot_slots else usual
+
+
+def _with_stem(rows: DataFrame) -> DataFrame:
+    """Split each `path` into its `stem` and the `rest`."""
+    measured = rows.withColumn("cut", F.length(F.substring_index("path", "/", 3)) + _STEM_LENGTH)
+    parts = {"stem": F.left("path", "cut"), "rest": F.substr("path", F.col("cut") + 1)}
+    return measured.withColumns(parts).drop("path", "cut")
+
+
+def _prefixes_with_ids(offers: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each `stem` with as much of a `rest` as it takes to hold one of its bucket's ids."""
+    probes = offers.withColumn("submission_id", F.explode_outer("candidates"))
+    start = F.position("submission_id", F.concat("stem", "rest"))
+    needed = F.left("rest", start - 1 + F.length("submission_id") - F.length("stem"))
+    prefixes = (
+        prefilter(probes.dropna(subset="submission_id"), ids, SUBMISSION_ID)
+        .select(*SUBMISSION_ID, "stem", needed.alias("rest"))
+        .distinct()
+        .sortWithinPartitions("stem", "rest")
     )
+    prefixes = materialize(prefixes, "zstd")
+    found = look_up_in_order(prefixes, ids, SUBMISSION_ID, "left_semi", spread=["stem", "rest"])
+    return found.select("stem", "rest", F.lit(True).alias("holds_id"))
 
 
 def _unusual_shapes(ids: DataFrame) -> DataFrame:
@@ -103,7 +168,7 @@ def _filters(ids: DataFrame) -> DataFrame:
     """Each bucket's `filter`. It is built at full size and folded to fit the words in use."""
     hashed = F.xxhash64("submission_id")
     words = ids.groupBy("bucket", F.pmod(hashed, _MAX_FILTER_WORDS).alias("place")).agg(
-        F.bit_or(_bits(hashed)).alias("bits")
+        F.bit_or(chosen_bits(hashed, _BIT_SHIFTS)).alias("bits")
     )
     size = F.pow(2, F.ceil(F.log2(F.count("*").over(Window.partitionBy("bucket"))))).cast("int")
     nth = F.row_number().over(Window.partitionBy("bucket").orderBy("place"))
@@ -119,17 +184,9 @@ def _filters(ids: DataFrame) -> DataFrame:
     )
 
 
-def _bits(hashed: Column) -> Column:
-    """A shift of a 64-bit number takes only the low six bits of its distance."""
-    one = F.lit(1).cast("bigint")
-    distances = (F.shiftright(hashed, shift).cast("int") for shift in _BIT_SHIFTS)
-    bits = (F.call_function("shiftleft", one, distance) for distance in distances)
-    return reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
-
-
 def _passes(hashed: Column) -> Column:
     word = F.get("filter", F.pmod(hashed, F.size("filter")).cast("int"))
-    return _bits(hashed).bitwiseAND(F.bitwise_not(word)) == 0
+    return chosen_bits(hashed, _BIT_SHIFTS).bitwiseAND(F.bitwise_not(word)) == 0
 
 
 def _character_class(character: Column) -> Column:

@@ -1,12 +1,14 @@
 """Jobs keep their shuffles small beside the text of their paths, even if nothing is broadcast."""
 
 import random
+from itertools import product
 from pathlib import Path
 from uuid import UUID
 
 import pytest
 
 from stowkeep.cleanup import jobs as cleanup
+from stowkeep.cleanup.sql import FLAG_SUMMARY
 from stowkeep.copylog import jobs as copylog
 from stowkeep.copylog.sql import FINAL_PLACES
 from stowkeep.inventory import jobs as inventory
@@ -141,6 +143,43 @@ def test_flags_are_summarised_with_small_shuffles(run):
     assert shuffled < 0.6
 
 
+def test_paths_are_shuffled_once_if_the_ids_are_too_many_to_broadcast(spark, run, tmp_path):
+    # Made up for the test: random file names, which no shuffle can compress.
+    draw = random.Random(8)
+    ids = [str(UUID(bytes=draw.randbytes(16))) for _ in range(1_000)]
+    paths = [f"gs://a/{ids[n % 20]}/{draw.randbytes(300).hex()}" for n in range(len(PATHS))]
+    data_dir = build.write_tables(
+        tmp_path,
+        workspaces=[build.workspace("a")],
+        submissions=[build.submission("a", known) for known in ids[10:]],
+        bucket_objects=[build.stored(path) for path in paths],
+    )
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        rows, shuffled = run(lambda spark, _: cleanup.cleanup_summary(spark, data_dir))
+    assert {row.flag: row.n_true for row in rows}["from_submission"] == len(paths) / 2
+    assert shuffled < 1.4
+
+
+@pytest.mark.parametrize("rows_per_range", [20, 10_000])
+def test_ids_flag_just_the_paths_that_hold_them(
+    spark, tmp_path, monkeypatch, at_scale, rows_per_range
+):
+    other, unknown = str(UUID(int=2)), str(UUID(int=3))
+    parts = ["", "/", "é", "\U0010ffff", RUN, other, unknown, "run 7", "run 8"]
+    names = ["".join(chosen) for chosen in product(parts, repeat=3)]
+    paths = [f"gs://{bucket}/{name}" for bucket in "abc" for name in [*names, *[RUN] * 30]]
+    known = [("a", RUN), ("a", other), ("a", "run 7"), ("b", other), ("b", "3/"), ("c", "/c/é")]
+    data_dir = build.write_tables(
+        tmp_path,
+        workspaces=[build.workspace(name) for name in "abc"],
+        entities=[build.entity("a", "s", {"files": [*paths[::7], f"gs://a/{RUN}/gone"]})],
+        submissions=[build.submission(*pair) for pair in known],
+        bucket_objects=[build.stored(path) for path in paths],
+    )
+    monkeypatch.setattr("stowkeep.operators.ranges.ROWS_PER_RANGE", rows_per_range)
+    assert_matches_sql(cleanup.cleanup_summary(spark, data_dir), FLAG_SUMMARY, data_dir)
+
+
 def test_removals_are_applied_with_small_shuffles(run):
     (report,), shuffled = run(inventory.removal_apply)
     assert (report.n_removed, report.n_after) == (len(USED) - len(GONE), len(PATHS) - len(USED))
