@@ -1,11 +1,13 @@
 """Jobs keep their shuffles small beside the text of their paths, even if nothing is broadcast."""
 
 import random
+import re
 from itertools import product
 from pathlib import Path
 from uuid import UUID
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stowkeep.cleanup import jobs as cleanup
 from stowkeep.cleanup.sql import FLAG_SUMMARY
@@ -16,7 +18,7 @@ from stowkeep.model import jobs as model
 from stowkeep.session import overriding
 from stowkeep.streaming import jobs as streaming
 from tests import build
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 # Made up for the tests: folders whose long, random names compress only beside their neighbours.
 RUN = str(UUID(int=1))
@@ -101,10 +103,21 @@ def test_chains_are_resolved_with_small_shuffles(run):
     assert shuffled < 3
 
 
-def test_original_paths_are_not_scattered_to_meet_their_chains(run):
-    rows, shuffled = run(copylog.copy_chain_resolve)
-    assert {row.final_path for row in rows} == {f"{path}~~" for path in PATHS}
-    assert shuffled < 0.5
+def test_original_paths_are_not_scattered_to_meet_their_chains(
+    spark, data_dir, at_scale, monkeypatch
+):
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(plan_of(rows, "formatted"))
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    places = copylog.copy_chain_resolve(spark, data_dir)
+    plans.append(plan_of(places, "formatted"))
+    assert {row.final_path for row in places.collect()} == {f"{path}~~" for path in PATHS}
+    shuffles = re.findall(r"Exchange\nInput .*original_path.*\nArguments: (\w+)", "".join(plans))
+    assert set(shuffles) == {"rangepartitioning"}
 
 
 def test_chains_through_busy_paths_end_at_the_same_places(spark, tmp_path, monkeypatch):
